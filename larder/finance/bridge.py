@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.conventions import FINANCE_WEEK_ANCHOR
-from larder.functions.amounts import exact, line_value, reported
+from larder.functions.amounts import exact, gross_value, reported
 from larder.functions.times import week_of
 from larder.models.marts import with_outlet
 from larder.models.staging import merge_pos_layouts, stg_pos_transactions
@@ -22,7 +22,7 @@ def finance_gap_bridge(
     on their sale day instead of their arrival day, and under the master's channel instead of the till's.
     Each effect is the step between two totals; what separates the report from the raw total is unexplained.
     """
-    value = F.sum(line_value()).alias("value")
+    value = gross_value().alias("value")
     as_delivered = (
         merge_pos_layouts(raw_pos)
         .groupBy(F.lit("raw").alias("step"), week_of("ingest_date", anchor).alias("week_ending"), "channel")

@@ -78,7 +78,8 @@ def store_reconstruction(raw: RawData, warehouse: Warehouse) -> DataFrame:
 
 def store_comparison(raw: RawData, warehouse: Warehouse) -> DataFrame:
     """Store the rebuilt report and its comparison, replacing earlier ones, and return the comparison."""
-    return warehouse.store(COMPARISON_TABLE, legacy_comparison(raw.read(FINANCE_REPORT), store_reconstruction(raw, warehouse)))
+    rebuilt = store_reconstruction(raw, warehouse)
+    return warehouse.store(COMPARISON_TABLE, legacy_comparison(raw.read(FINANCE_REPORT), rebuilt))
 
 
 def _extremes() -> list[Column]:

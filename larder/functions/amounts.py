@@ -1,7 +1,7 @@
 """Money and percentages.
 
 Feeds carry money as doubles, whose sums depend on the order of addition. Amounts are therefore
-added as decimals and turned back into doubles only when reported, so that a figure is the same
+added exactly and turned back into doubles only when reported, so that a figure is the same
 on every run and on any number of partitions.
 """
 
@@ -21,14 +21,21 @@ def reported(value: ColumnOrName, places: int = 2) -> Column:
     return F.round(value, places).cast("double")
 
 
-def line_value() -> Column:
-    """A sale line's gross value. Prices are per unit sold, so cases are not converted to eaches."""
-    return exact("unit_price") * F.col("qty")
+def gross_value() -> Column:
+    """Aggregate: price times quantity over sale lines, as a decimal; null if no line has both.
+
+    Prices are per unit sold, so cases are not converted to eaches. Whole paise are added as integers,
+    which is as exact as decimals and several times faster. Fractions of a paisa, if any, are added apart.
+    """
+    price, quantity = F.col("unit_price"), F.col("qty")
+    paise = F.rint(price * 100)
+    whole = F.sum(paise.cast("long") * quantity).cast("decimal(20,0)") / 100
+    return exact(whole) + exact(F.sum((price - paise / 100) * quantity))
 
 
 def gross_sales() -> Column:
-    """Aggregate: the gross value of sale lines in rupees and paise, null if no line has a value."""
-    return reported(F.sum(line_value()))
+    """Aggregate: :func:`gross_value` as it is reported, in rupees and paise."""
+    return reported(gross_value())
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName, places: int | None = None) -> Column:

@@ -62,7 +62,8 @@ def correct_clock_skew(
     time: ColumnOrName, firmware: ColumnOrName, fast_clocks: Mapping[str, timedelta] = FAST_CLOCKS
 ) -> Column:
     """A device's time, less the amount by which its firmware is known to run ahead."""
-    return as_column(time) - mapped(firmware, fast_clocks, timedelta(0))
+    time = as_column(time)
+    return mapped(firmware, {version: time - F.lit(ahead) for version, ahead in fast_clocks.items()}, time)
 
 
 def epoch_seconds(time: ColumnOrName) -> Column:

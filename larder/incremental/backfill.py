@@ -33,4 +33,6 @@ def backfill_telemetry(raw: RawData, warehouse: Warehouse, days: Collection[date
 
 
 def _daily_counts(fact: DataFrame, when: str) -> DataFrame:
-    return fact.groupBy("source_dt").agg(F.count("*").alias(f"rows_{when}"), F.count_if("above_band").alias(f"excursions_{when}"))
+    return fact.groupBy("source_dt").agg(
+        F.count("*").alias(f"rows_{when}"), F.count_if("above_band").alias(f"excursions_{when}")
+    )

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import month_of
 from larder.operators.changelog import close_versions
-from larder.operators.frames import distinct_days
-from larder.scratch import checkpointed
+from larder.operators.dedup import dedup_by_key
+from larder.operators.frames import distinct_days, join_groups, stack
+from larder.scratch import saved_briefly
 from larder.sources.warehouse import Table
 
 # A history's folders go by the month in which a version ended. Open versions share one folder, and the
@@ -39,17 +40,17 @@ def merge_best(
         return
     table.check_fits(arrivals, day_column)
     keys, rank = list(keys), F.struct(*(part.alias(f"_{position}") for position, part in enumerate(precedence)))
-    rivals = (
-        table.stored()
-        .join(arrivals, keys, "left_semi")
-        .select(*keys, F.struct(rank.alias("rank"), F.col(day_column).alias("day"), *keep_stored).alias("_stored"))
-    )
-    winners = (
-        arrivals.join(rivals, keys, "left")
-        .where(F.col("_stored").isNull() | (rank < F.col("_stored.rank")))
-        .withColumns({name: F.coalesce(F.col("_stored")[name], name) for name in keep_stored})
-    )
-    _apply(table, winners, keys, day_column)
+    rivals = table.stored().select(*keys, rank.alias("stored_rank"), day_column, *keep_stored)
+    verdict = F.struct((F.col("rank") < F.col("stored_rank")).alias("is_replaced"), day_column, *keep_stored)
+    contests = arrivals.select(*keys, rank.alias("rank")).join(rivals, keys).select(*keys, verdict.alias("_stored"))
+    with saved_briefly(contests) as verdicts:
+        winners = (
+            arrivals.join(verdicts, keys, "left")
+            .where(F.col("_stored").isNull() | F.col("_stored.is_replaced"))
+            .withColumns({name: F.coalesce(F.col("_stored")[name], name) for name in keep_stored})
+        )
+        losers = verdicts.where("_stored.is_replaced").select(*keys, f"_stored.{day_column}")
+        _exchange_rows(table, losers, winners.drop("_stored"), keys, day_column)
 
 
 def merge_history(table: Table, arrivals: DataFrame, key: str) -> None:
@@ -67,13 +68,14 @@ def merge_history(table: Table, arrivals: DataFrame, key: str) -> None:
         table.amend(closed(arrivals.dropDuplicates(identity)), CLOSED_IN)
         return
     table.check_fits(closed(arrivals), CLOSED_IN)
-    known = checkpointed(table.stored().join(arrivals.select(key).distinct(), key, "left_semi"))
-    unseen = arrivals.dropDuplicates(identity).join(known, identity, "left_anti")
-    remembered = known.withColumn("_stored", F.struct("valid_to", F.col(CLOSED_IN).alias("day")))
-    changes = closed(remembered.unionByName(unseen, allowMissingColumns=True)).where(
-        F.col("_stored").isNull() | ~F.col("valid_to").eqNullSafe(F.col("_stored.valid_to"))
-    )
-    _apply(table, changes, identity, CLOSED_IN)
+    named = join_groups(table.stored(), arrivals.select(key).distinct(), [key], "left_semi")
+    known = named.withColumn("_stored", F.struct("valid_to", CLOSED_IN))
+    records = dedup_by_key(stack([known, arrivals]), identity, [F.col("_stored").isNull()])
+    is_known = F.col("_stored").isNotNull()
+    is_unchanged = is_known & F.col("valid_to").eqNullSafe(F.col("_stored.valid_to"))
+    with saved_briefly(closed(records).where(~is_unchanged)) as changes:
+        outdated = changes.where(is_known).select(*identity, f"_stored.{CLOSED_IN}")
+        _exchange_rows(table, outdated, changes.drop("_stored"), identity, CLOSED_IN)
 
 
 def merge_distinct(table: Table, arrivals: DataFrame, day_column: str) -> None:
@@ -82,18 +84,12 @@ def merge_distinct(table: Table, arrivals: DataFrame, day_column: str) -> None:
     if table.exists():
         table.check_fits(arrivals, day_column)
         stored = table.stored(distinct_days(arrivals, day_column))
-        unseen = checkpointed(unseen.subtract(stored.select(*arrivals.columns)))
-        if unseen.isEmpty():
-            return
+        unseen = join_groups(unseen, stored, arrivals.columns, "left_anti")
     table.amend(unseen, day_column)
 
 
-def _apply(table: Table, changes: DataFrame, keys: list[str], day_column: str) -> None:
-    """Write ``changes``, whose ``_stored`` is null for a new key and otherwise holds the replaced row's ``day``."""
-    changes = checkpointed(changes)
-    if changes.isEmpty():
-        return
-    replacements = changes.where(F.col("_stored").isNotNull())
-    vacated_days = distinct_days(replacements, "_stored.day")
-    survivors = table.stored(vacated_days).join(replacements.select(*keys), keys, "left_anti")
-    table.amend(survivors.unionByName(changes.drop("_stored")), day_column, vacated_days)
+def _exchange_rows(table: Table, outgoing: DataFrame, incoming: DataFrame, keys: list[str], day_column: str) -> None:
+    """Take out the stored rows that ``outgoing`` names by key and day, and put in ``incoming``."""
+    days = distinct_days(outgoing, day_column)
+    staying = table.stored(days).join(outgoing, keys, "left_anti")
+    table.amend(staying.unionByName(incoming), day_column, replace_days=days)

@@ -1,4 +1,4 @@
-"""One call per incremental job: apply a folder of raw tables load by load, and return the stored result.
+"""One call per incremental job: apply the raw input load by load, and return the stored result.
 
 ``cuts`` are the arrival days on which a new load starts. Without a ``warehouse_dir`` the tables start
 empty in shared scratch space.
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.incremental import loads, sales
 from larder.models.catalog import table_of
-from larder.sources.raw import RawData, TableFolder
+from larder.sources.raw import RawData
+from larder.sources.screening import open_readable
 from larder.sources.warehouse import Warehouse
 
 LOAD_CUTS = (date(2025, 12, 1), date(2026, 2, 1))
@@ -22,7 +23,7 @@ def pos_incremental_staging(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Sequence[date] = LOAD_CUTS
 ) -> DataFrame:
     """Staged till lines, merged one load at a time."""
-    warehouse = _apply_loads(loads.load_pos_lines, TableFolder(spark, data_dir), warehouse_dir, cuts)
+    warehouse = _apply_loads(loads.load_pos_lines, open_readable(spark, data_dir), warehouse_dir, cuts)
     return table_of(warehouse, "stg_pos_transactions").read()
 
 
@@ -30,7 +31,7 @@ def orders_current_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Sequence[date] = LOAD_CUTS
 ) -> DataFrame:
     """Current orders, upserted one load at a time."""
-    warehouse = _apply_loads(loads.load_orders, TableFolder(spark, data_dir), warehouse_dir, cuts)
+    warehouse = _apply_loads(loads.load_orders, open_readable(spark, data_dir), warehouse_dir, cuts)
     return table_of(warehouse, "orders_current").read()
 
 
@@ -39,14 +40,14 @@ def dim_outlet_incremental_merge(
 ) -> DataFrame:
     """The outlet history, spliced together one load at a time."""
     job = partial(loads.load_history, history="dim_outlet")
-    return table_of(_apply_loads(job, TableFolder(spark, data_dir), warehouse_dir, cuts), "dim_outlet").read()
+    return table_of(_apply_loads(job, open_readable(spark, data_dir), warehouse_dir, cuts), "dim_outlet").read()
 
 
 def fact_sales_incremental_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Sequence[date] = LOAD_CUTS
 ) -> DataFrame:
     """The sales fact, refreshed one load at a time."""
-    warehouse = _apply_loads(sales.refresh_fact_sales, TableFolder(spark, data_dir), warehouse_dir, cuts)
+    warehouse = _apply_loads(sales.refresh_fact_sales, open_readable(spark, data_dir), warehouse_dir, cuts)
     return table_of(warehouse, "fact_sales").read()
 
 
@@ -54,7 +55,7 @@ def daily_sales_restatements(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Sequence[date] = LOAD_CUTS
 ) -> DataFrame:
     """The log of what each load did to the published daily sales."""
-    warehouse = _apply_loads(sales.restate_daily_sales, TableFolder(spark, data_dir), warehouse_dir, cuts)
+    warehouse = _apply_loads(sales.restate_daily_sales, open_readable(spark, data_dir), warehouse_dir, cuts)
     return warehouse.read(sales.RESTATEMENTS_TABLE)
 
 

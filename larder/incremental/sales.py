@@ -21,7 +21,7 @@ from larder.models.marts import OUTLET_ATTRIBUTES, PRODUCT_ATTRIBUTES, fact_sale
 from larder.operators.changelog import DELETED
 from larder.operators.frames import distinct_days, join_groups
 from larder.operators.point_in_time import point_in_time_join
-from larder.scratch import checkpointed
+from larder.scratch import saved
 from larder.session import run_together
 from larder.sources.raw import RawData
 from larder.sources.warehouse import Table, Warehouse
@@ -50,9 +50,11 @@ def restate_daily_sales(raw: RawData, warehouse: Warehouse, load: Load) -> None:
         reached = _reached_by(load, lines.read(other_days), outlets, "outlet_code", {"channel": "channel"})
         days |= distinct_days(reached, "business_date")
 
-    fresh = checkpointed(daily_channel_sales(with_outlet(lines.read(days), outlets.read())))
-    published = figures.table.read().where(is_among("business_date", days)) if figures.table.exists() else fresh.limit(0)
-    changes = checkpointed(figure_changes(published, fresh))
+    fresh = saved(daily_channel_sales(with_outlet(lines.read(days), outlets.read())))
+    published = fresh.limit(0)
+    if figures.table.exists():
+        published = figures.table.read().where(is_among("business_date", days))
+    changes = saved(figure_changes(published, fresh))
     if changes.isEmpty() and not figures.needs_refresh(figures.stale_days()):
         return
     # The log is written first, under the version of the figures that it departs from. A run that stops

@@ -17,7 +17,7 @@ from larder.operators.components import connected_components
 from larder.operators.frames import join_groups, stack
 from larder.operators.ranks import exact_median
 from larder.operators.timeline import with_latest_earlier
-from larder.scratch import checkpointed
+from larder.scratch import saved
 
 PALLET_LOAD = ("warehouse_code", "pallet_id", "batch_id")
 
@@ -84,9 +84,11 @@ def dock_to_dispatch_cycle_time(scans: DataFrame) -> DataFrame:
     Handhelds lose scans, so the median comes with how many of the dispatches could be linked.
     """
     docked = dock_scans(scans).select(*PALLET_LOAD, "event_type", "event_ts_ist")
-    linkable = with_latest_earlier(docked.where(_names_load()), "received_at", _is_stage(RECEIVE), PALLET_LOAD, "event_ts_ist")
+    linkable = with_latest_earlier(
+        docked.where(_names_load()), "received_at", _is_stage(RECEIVE), PALLET_LOAD, "event_ts_ist"
+    )
     seconds = epoch_seconds("event_ts_ist") - epoch_seconds("received_at")
-    cycles = checkpointed(
+    cycles = saved(
         stack([linkable, docked.where(~_names_load())])
         .where(_is_stage(DISPATCH))
         .groupBy("warehouse_code", seconds.alias("seconds"))
@@ -103,7 +105,7 @@ def dock_to_dispatch_cycle_time(scans: DataFrame) -> DataFrame:
 
 
 def dispatch_pairs(dispatching: DataFrame, receiving: DataFrame, max_dwell: timedelta = MAX_DWELL) -> DataFrame:
-    """Pair the dispatches among some scans with the receives among others: same pallet load, at most ``max_dwell`` earlier.
+    """Pair dispatches among some scans with receives among others: same pallet load, at most ``max_dwell`` earlier.
 
     Time is cut into slots of ``max_dwell``, and a receive meets only the dispatches of its own slot and
     the next. A load that is scanned all year is thus spread out and never compared with itself in full.
@@ -145,7 +147,10 @@ def wms_missing_scan_rate(scans: DataFrame) -> DataFrame:
         loads.select("warehouse_code", "scanned", F.posexplode(F.lit(list(STAGES))).alias("position", "stage"))
         .where("shiftright(scanned, position + 1) > 0")
         .groupBy("warehouse_code", "stage")
-        .agg(F.count("*").alias("expected_loads"), F.count_if(F.bit_get("scanned", "position") == 0).alias("missing_loads"))
+        .agg(
+            F.count("*").alias("expected_loads"),
+            F.count_if(F.bit_get("scanned", "position") == 0).alias("missing_loads"),
+        )
         .withColumn("missing_pct", percent("missing_loads", "expected_loads"))
     )
 
@@ -158,7 +163,7 @@ def wms_job_stitching(scans: DataFrame) -> DataFrame:
     """
     order = _node("warehouse_code", "order_number")
     load = _node(*PALLET_LOAD)
-    links = checkpointed(
+    links = saved(
         scans.groupBy(order.alias("order"), F.coalesce(load, order, _node("scan_id")).alias("node")).agg(
             F.min("scan_id").alias("first_scan"),
             F.count("*").alias("scans"),
@@ -183,7 +188,7 @@ def wms_job_stitching(scans: DataFrame) -> DataFrame:
 
 def _node(*columns: str) -> Column:
     """Text that identifies a combination of values, null if any is. Length prefixes keep it unambiguous."""
-    return F.concat(*(part for name in columns for part in (F.octet_length(name).cast("string"), F.lit(":"), F.col(name))))
+    return F.concat(*(F.concat(F.octet_length(name).cast("string"), F.lit(":"), name) for name in columns))
 
 
 def _names_load() -> Column:

@@ -12,7 +12,7 @@ from larder.functions.times import date_of, midnight, month_of
 from larder.metrics.periods import on_days
 from larder.operators.point_in_time import point_in_time_join
 from larder.operators.ranks import exact_median
-from larder.scratch import checkpointed
+from larder.scratch import saved
 
 # Orders due this close to the end of the data may still be on the road, so they are not judged.
 GRACE_DAYS = 2
@@ -47,14 +47,20 @@ def service_level(orders: DataFrame, start: date, end: date, grace_days: int = G
     )
 
 
-def service_level_by_channel_warehouse(orders: DataFrame, outlets: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
+def service_level_by_channel_warehouse(
+    orders: DataFrame, outlets: DataFrame, grace_days: int = GRACE_DAYS
+) -> DataFrame:
     """On-time delivery per the order's own site and its outlet's channel at the start of the order date."""
     due = _due(orders, grace_days).where(F.col("order_date").isNotNull())
     channels = outlets.select("outlet_code", "valid_from", "valid_to", "channel")
+    timed = due.withColumn("ordered_at", midnight(F.col("order_date")))
     return (
-        point_in_time_join(due.withColumn("ordered_at", midnight(F.col("order_date"))), channels, "outlet_code", "ordered_at")
+        point_in_time_join(timed, channels, "outlet_code", "ordered_at")
         .groupBy("warehouse_code", "channel")
-        .agg(F.count("*").alias("evaluable_orders"), F.count_if(_is_delivered() & _is_in_time()).alias("delivered_on_time"))
+        .agg(
+            F.count("*").alias("evaluable_orders"),
+            F.count_if(_is_delivered() & _is_in_time()).alias("delivered_on_time"),
+        )
         .withColumn("service_level_pct", percent("delivered_on_time", "evaluable_orders", 2))
     )
 
@@ -62,12 +68,14 @@ def service_level_by_channel_warehouse(orders: DataFrame, outlets: DataFrame, gr
 def order_source_comparability(orders: DataFrame) -> DataFrame:
     """Per month and source, the mean and exact median order value, and the mean's ratio to the other sources'."""
     group = ["month", "source_system"]
-    values = checkpointed(
+    values = saved(
         orders.dropna(subset=["order_date", "source_system", "order_value_gross"])
         .groupBy(month_of("order_date").alias("month"), "source_system", F.col("order_value_gross").alias("value"))
         .count()
     )
-    totals = values.groupBy(*group).agg(F.sum("count").alias("orders"), F.sum(exact("value") * F.col("count")).alias("total"))
+    totals = values.groupBy(*group).agg(
+        F.sum("count").alias("orders"), F.sum(exact("value") * F.col("count")).alias("total")
+    )
 
     def of_others(column: str) -> Column:
         return F.sum(column).over(Window.partitionBy("month")) - F.col(column)
@@ -93,7 +101,7 @@ def order_value_uplift_model(orders: DataFrame, sources: Sequence[str] = ORDER_S
     The fit is unique if every source has orders and at least one has orders of different sizes; otherwise
     the coefficients are null.
     """
-    training = orders.where((F.col("order_value_gross") > 0) & (F.col("line_count") > 0) & F.col("source_system").isin(*sources))
+    training = orders.where(F.col("source_system").isin(*sources)).where("order_value_gross > 0 AND line_count > 0")
     size, value = F.log("line_count"), F.log("order_value_gross")
     moments = training.groupBy("source_system").agg(
         F.count("*").alias("orders"),
@@ -122,7 +130,10 @@ def order_value_uplift_model(orders: DataFrame, sources: Sequence[str] = ORDER_S
         *(coefficient.alias(term) for term, coefficient in terms.items()),
     )
     return fit.unpivot("training_orders", list(terms), "term", "coefficient").select(
-        "term", "coefficient", F.when(F.col("term").isin(others), F.exp("coefficient")).alias("value_factor"), "training_orders"
+        "term",
+        "coefficient",
+        F.when(F.col("term").isin(others), F.exp("coefficient")).alias("value_factor"),
+        "training_orders",
     )
 
 

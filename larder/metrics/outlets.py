@@ -10,7 +10,9 @@ from larder.metrics.periods import at_times
 from larder.operators.timeline import with_previous
 
 
-def channel_reclassification_history(outlets: DataFrame, start: date, end: date, whole_end_day: bool = False) -> DataFrame:
+def channel_reclassification_history(
+    outlets: DataFrame, start: date, end: date, whole_end_day: bool = False
+) -> DataFrame:
     """Each change of an outlet from one known channel to another.
 
     Versions are compared over the whole history before the period is applied; otherwise the period's
@@ -44,8 +46,9 @@ def outlet_monthly_snapshots(outlets: DataFrame, first_month: date, last_month:
 
     first_covered = F.greatest(last_snapshot_before("valid_from") + 1, F.lit(0))
     last_covered = F.least(last_snapshot_before("valid_to"), F.lit(last))
+    covered = F.when(first_covered <= last_covered, F.sequence(first_covered, last_covered))
     return (
-        outlets.withColumn("snapshot", F.explode(F.when(first_covered <= last_covered, F.sequence(first_covered, last_covered))))
+        outlets.withColumn("snapshot", F.explode(covered))
         .groupBy(F.add_months(F.lit(origin), "snapshot").alias("snapshot_date"), "channel")
         .agg(F.count("*").alias("outlets"), F.sum("credit_limit").alias("credit_limit_total"))
     )

@@ -1,7 +1,8 @@
-"""One call per business question, answered from a folder of raw tables.
+"""One call per business question.
 
-Most are a single lazy plan that reads only the feeds and columns it needs. Those that store something
-take the place for it as an argument and otherwise use shared scratch space.
+``data_dir`` is a built warehouse, a landing zone or a folder of raw tables. On raw input, a question is a
+single lazy plan that reads only the feeds and columns it needs. Calls that store something take the place
+for it as an argument and otherwise use shared scratch space.
 """
 
 from datetime import date, timedelta
@@ -12,19 +13,15 @@ from pyspark.sql import functions as F
 from larder.conventions import BAND_HIGH_C
 from larder.metrics import baskets, catalogue, cold_chain, handling, orders, outlets, sales
 from larder.metrics.adhoc import SqlDesk
-from larder.models.catalog import derive, materialize
-from larder.models.marts import with_outlet, with_product
-from larder.models.staging import repair_readings
+from larder.models.access import open_models
 from larder.operators import compare
-from larder.scratch import scratch_folder
+from larder.scratch import saved, scratch_folder
 from larder.sources.csv_files import export_csv, read_export
-from larder.sources.raw import TableFolder
-from larder.sources.schemas import TELEMETRY
 from larder.sources.warehouse import Warehouse
 
 # The reporting period, and the day from which "last month" and "last quarter" are seen, unless given.
-PERIOD_START = date(2025, 7, 1)
-PERIOD_END = date(2026, 2, 28)
+START = date(2025, 7, 1)
+END = date(2026, 2, 28)
 AS_OF = date(2026, 3, 3)
 
 SALES_BY_QUARTER_REGION_AND_CATEGORY = """\
@@ -37,178 +34,168 @@ LEFT JOIN dim_warehouse AS sites ON sites.warehouse_code = sales.warehouse_code
 GROUP BY ALL"""
 
 
-def gross_sales_by_channel(spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+def gross_sales_by_channel(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
     """Gross sales per business day and channel."""
-    return sales.gross_sales_by_channel(_lines_with_outlet(spark, data_dir), start, end)
+    return sales.gross_sales_by_channel(open_models(spark, data_dir).sales_with_outlet(), start, end)
 
 
-def units_sold_eaches(spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+def units_sold_eaches(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
     """Single items sold per business day."""
-    return sales.units_sold_eaches(with_product(*_derived(spark, data_dir, "stg_pos_transactions", "dim_product")), start, end)
+    return sales.units_sold_eaches(open_models(spark, data_dir).sales_with_product(), start, end)
 
 
-def basket_count(spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+def basket_count(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
     """Distinct baskets per business day and channel."""
-    return baskets.basket_count(_lines_with_outlet(spark, data_dir), start, end)
+    return baskets.basket_count(open_models(spark, data_dir).sales_with_outlet(), start, end)
 
 
 def basket_count_approx(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a basket sketch per day and channel, and estimate days, months and all time from the stored sketches."""
-    sketches = baskets.daily_basket_sketches(_lines_with_outlet(spark, data_dir))
+    sketches = baskets.daily_basket_sketches(open_models(spark, data_dir).sales_with_outlet())
     return baskets.basket_estimates(Warehouse(spark, warehouse_dir).store("reports.daily_basket_sketches", sketches))
 
 
 def sales_last_fiscal_quarter(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Gross sales per channel in the last complete fiscal quarter."""
-    return sales.sales_last_fiscal_quarter(_lines_with_outlet(spark, data_dir), *_derived(spark, data_dir, "dim_date"), as_of)
+    models = open_models(spark, data_dir)
+    return sales.sales_last_fiscal_quarter(models.sales_with_outlet(), models.read("dim_date"), as_of)
 
 
 def units_last_month(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Eaches sold last month, in total and by channel and category."""
-    return sales.units_last_month(*_derived(spark, data_dir, "fact_sales"), as_of)
+    return sales.units_last_month(open_models(spark, data_dir).read("fact_sales"), as_of)
 
 
 def channel_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per pair of till channel and master channel."""
-    return sales.channel_disagreement(_lines_with_outlet(spark, data_dir))
+    return sales.channel_disagreement(open_models(spark, data_dir).sales_with_outlet())
 
 
 def sales_figure_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily channel figure split over its source files."""
-    return sales.sales_figure_trace(_lines_with_outlet(spark, data_dir))
+    return sales.sales_figure_trace(open_models(spark, data_dir).sales_with_outlet())
 
 
 def sales_restated_by_current_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by the outlet's channel at the time and its channel today."""
-    lines, history = _derived(spark, data_dir, "stg_pos_transactions", "dim_outlet")
-    return sales.sales_restated_by_current_outlet(with_outlet(lines, history), history)
+    models = open_models(spark, data_dir)
+    return sales.sales_restated_by_current_outlet(models.sales_with_outlet(), models.read("dim_outlet"))
 
 
 def result_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tills (left) and the master (right) differ on which outlets sold in which channel on which day."""
-    sold = _lines_with_outlet(spark, data_dir).select("business_date", "outlet_code", "channel_pos", "channel_master").distinct()
+    outlet_day = ["business_date", "outlet_code"]
+    sold = open_models(spark, data_dir).sales_with_outlet().select(*outlet_day, "channel_pos", "channel_master")
+    sold = saved(sold.distinct())
     return compare.result_diff(
-        sold.select("business_date", "outlet_code", F.col("channel_pos").alias("channel")),
-        sold.select("business_date", "outlet_code", "channel_master"),
+        sold.select(*outlet_day, F.col("channel_pos").alias("channel")), sold.select(*outlet_day, "channel_master")
     )
 
 
 def sales_extract_csv_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Export all sale lines as CSV, in place of an earlier export, and return them as read back."""
-    export_dir = export_dir or scratch_folder(spark, "export")
-    export_csv(sales.sales_extract(*_derived(spark, data_dir, "stg_pos_transactions", "dim_outlet")), export_dir)
+    models, export_dir = open_models(spark, data_dir), export_dir or scratch_folder(spark, "export")
+    export_csv(sales.sales_extract(models.read("stg_pos_transactions"), models.read("dim_outlet")), export_dir)
     return read_export(spark, export_dir)
 
 
-def cold_chain_excursion_rate(spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+def cold_chain_excursion_rate(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
     """The share of too-warm readings per site, vendor and month."""
-    return cold_chain.cold_chain_excursion_rate(*_derived(spark, data_dir, "fact_cold_chain_reading"), start, end)
+    fact = open_models(spark, data_dir).read("fact_cold_chain_reading")
+    return cold_chain.cold_chain_excursion_rate(fact, start, end)
 
 
 def trip_breach_rate(
     spark: SparkSession, data_dir: str, pause: timedelta = cold_chain.TRIP_PAUSE, limit: float = BAND_HIGH_C
 ) -> DataFrame:
-    """The monthly share of trips that ran too warm. Repeats cannot change it, so they are not removed first."""
-    return cold_chain.trip_breach_rate(repair_readings(TableFolder(spark, data_dir).read(TELEMETRY)), pause, limit)
+    """The monthly share of trips that ran too warm."""
+    return cold_chain.trip_breach_rate(open_models(spark, data_dir).readings(), pause, limit)
 
 
 def excursion_episodes(
     spark: SparkSession, data_dir: str, pause: timedelta = cold_chain.TRIP_PAUSE, limit: float = BAND_HIGH_C
 ) -> DataFrame:
-    """Each van's too-warm spells. Repeats cannot change them, so they are not removed first."""
-    return cold_chain.excursion_episodes(repair_readings(TableFolder(spark, data_dir).read(TELEMETRY)), pause, limit)
+    """Each van's too-warm spells."""
+    return cold_chain.excursion_episodes(open_models(spark, data_dir).readings(), pause, limit)
 
 
 def temperature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated 5th, 50th and 95th temperature percentiles per site and month."""
-    return cold_chain.temperature_quantiles(*_derived(spark, data_dir, "stg_reefer_telemetry"))
+    return cold_chain.temperature_quantiles(open_models(spark, data_dir).read("stg_reefer_telemetry"))
 
 
-def warehouse_cycle_time_proxy(spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+def warehouse_cycle_time_proxy(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
     """The mean daily gap between each site's median receive and dispatch times."""
-    return handling.warehouse_cycle_time_proxy(*_derived(spark, data_dir, "fact_wms_scan_event"), start, end)
+    return handling.warehouse_cycle_time_proxy(open_models(spark, data_dir).read("fact_wms_scan_event"), start, end)
 
 
 def cycle_time_daily_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median receive and dispatch times per site and day."""
-    return handling.cycle_time_daily_approx(*_derived(spark, data_dir, "stg_wms_scan_events"))
+    return handling.cycle_time_daily_approx(open_models(spark, data_dir).read("stg_wms_scan_events"))
 
 
 def dock_to_dispatch_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median time from receive to dispatch per site, for goods whose scans can be linked."""
-    return handling.dock_to_dispatch_cycle_time(*_derived(spark, data_dir, "stg_wms_scan_events"))
+    return handling.dock_to_dispatch_cycle_time(open_models(spark, data_dir).read("stg_wms_scan_events"))
 
 
 def wms_missing_scan_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of scans that were never sent, per site and stage."""
-    return handling.wms_missing_scan_rate(*_derived(spark, data_dir, "stg_wms_scan_events"))
+    return handling.wms_missing_scan_rate(open_models(spark, data_dir).read("stg_wms_scan_events"))
 
 
 def wms_job_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scans stitched into handling jobs."""
-    return handling.wms_job_stitching(*_derived(spark, data_dir, "stg_wms_scan_events"))
+    return handling.wms_job_stitching(open_models(spark, data_dir).read("stg_wms_scan_events"))
 
 
 def channel_reclassification_history(
-    spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
+    spark: SparkSession, data_dir: str, start: date = START, end: date = END
 ) -> DataFrame:
     """Which outlets changed channel, from what to what, and when."""
-    return outlets.channel_reclassification_history(*_derived(spark, data_dir, "dim_outlet"), start, end)
+    return outlets.channel_reclassification_history(open_models(spark, data_dir).read("dim_outlet"), start, end)
 
 
 def outlet_monthly_snapshots(
-    spark: SparkSession, data_dir: str, first_month: date = PERIOD_START, last_month: date = AS_OF
+    spark: SparkSession, data_dir: str, first_month: date = START, last_month: date = AS_OF
 ) -> DataFrame:
     """Outlets and credit per channel at the start of each month."""
-    return outlets.outlet_monthly_snapshots(*_derived(spark, data_dir, "dim_outlet"), first_month, last_month)
+    return outlets.outlet_monthly_snapshots(open_models(spark, data_dir).read("dim_outlet"), first_month, last_month)
 
 
-def order_value_by_source_system(
-    spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
-) -> DataFrame:
+def order_value_by_source_system(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
     """Number and value of orders per source system."""
-    return orders.order_value_by_source_system(*_derived(spark, data_dir, "orders_current"), start, end)
+    return orders.order_value_by_source_system(open_models(spark, data_dir).read("orders_current"), start, end)
 
 
-def service_level(spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+def service_level(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
     """The share of due orders delivered on time."""
-    return orders.service_level(*_derived(spark, data_dir, "orders_current"), start, end)
+    return orders.service_level(open_models(spark, data_dir).read("orders_current"), start, end)
 
 
 def service_level_by_channel_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time delivery per site and channel."""
-    return orders.service_level_by_channel_warehouse(*_derived(spark, data_dir, "orders_current", "dim_outlet"))
+    models = open_models(spark, data_dir)
+    return orders.service_level_by_channel_warehouse(models.read("orders_current"), models.read("dim_outlet"))
 
 
 def order_source_comparability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's monthly order values beside those of the other sources."""
-    return orders.order_source_comparability(*_derived(spark, data_dir, "orders_current"))
+    return orders.order_source_comparability(open_models(spark, data_dir).read("orders_current"))
 
 
 def order_value_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each source inflates order value, allowing for order size."""
-    return orders.order_value_uplift_model(*_derived(spark, data_dir, "orders_current"))
+    return orders.order_value_uplift_model(open_models(spark, data_dir).read("orders_current"))
 
 
-def kpi_catalogue_run(spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
-    """Build the tables that the governed metrics read, then run the whole catalogue on them."""
-    warehouse = Warehouse(spark)
-    materialize(TableFolder(spark, data_dir), warehouse, catalogue.SOURCE_TABLES)
-    return catalogue.run_catalogue(warehouse, start, end)
+def kpi_catalogue_run(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
+    """Run the whole catalogue on one warehouse, which is built first if ``data_dir`` holds raw input."""
+    return catalogue.run_catalogue(open_models(spark, data_dir).in_warehouse(catalogue.SOURCE_TABLES), start, end)
 
 
 def adhoc_sql_readonly(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Build the sales star, ask it in SQL for sales by fiscal quarter, region and category, and show the statement."""
-    warehouse = Warehouse(spark)
-    materialize(TableFolder(spark, data_dir), warehouse, ["fact_sales", "dim_date", "dim_warehouse"])
-    answer = SqlDesk(warehouse).answer(SALES_BY_QUARTER_REGION_AND_CATEGORY, export_dir or scratch_folder(spark, "export"))
+    """Ask the warehouse in SQL for sales by fiscal quarter, region and category, and show the statement."""
+    desk = SqlDesk(open_models(spark, data_dir).in_warehouse(["fact_sales", "dim_date", "dim_warehouse"]))
+    answer = desk.answer(SALES_BY_QUARTER_REGION_AND_CATEGORY, export_dir or scratch_folder(spark, "export"))
     return answer.rows.withColumn("query_text", F.lit(answer.query_text))
-
-
-def _derived(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [derive(TableFolder(spark, data_dir), name) for name in names]
-
-
-def _lines_with_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact without its product join, which Spark could not drop by itself."""
-    return with_outlet(*_derived(spark, data_dir, "stg_pos_transactions", "dim_outlet"))

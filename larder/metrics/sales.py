@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.amounts import gross_sales, line_value, reported
+from larder.functions.amounts import gross_sales, gross_value, reported
 from larder.functions.times import DAY, month_of
 from larder.metrics.periods import on_days
 from larder.operators.frames import stack_labelled
@@ -43,7 +43,7 @@ def sales_last_fiscal_quarter(sales: DataFrame, calendar: DataFrame, as_of: date
         .orderBy(F.desc("last_day"))
         .limit(1)
     )
-    days = calendar.join(last_complete, quarter, "left_semi").select(F.col("calendar_date").alias("business_date"), *quarter)
+    days = calendar.join(last_complete, quarter, "left_semi").selectExpr("calendar_date AS business_date", *quarter)
     return (
         sales.join(days, "business_date")
         .groupBy(*quarter, _channel())
@@ -85,7 +85,7 @@ def channel_disagreement(sales: DataFrame) -> DataFrame:
 def sales_figure_trace(sales: DataFrame) -> DataFrame:
     """Each daily channel figure, ``figure_inr``, split over the landed files that its lines came from."""
     per_file = sales.groupBy("business_date", _channel(), "source_path").agg(
-        _line_count(), F.sum(line_value()).alias("value"), F.min("txn_id").alias("first_txn_id")
+        _line_count(), gross_value().alias("value"), F.min("txn_id").alias("first_txn_id")
     )
     # The window sees one row per file, not the lines.
     figure = F.sum("value").over(Window.partitionBy("business_date", "channel"))
@@ -105,8 +105,9 @@ def sales_restated_by_current_outlet(sales: DataFrame, outlets: DataFrame) -> Da
     # One row per outlet and month goes into the join, so a busy outlet weighs no more than any other.
     per_outlet = (
         sales.where(F.col("business_date").isNotNull())
-        .groupBy(month_of("business_date").alias("month"), F.col("channel_master").alias("channel_at_sale"), "outlet_code")
-        .agg(_line_count(), F.sum(line_value()).alias("value"))
+        .withColumnRenamed("channel_master", "channel_at_sale")
+        .groupBy(month_of("business_date").alias("month"), "channel_at_sale", "outlet_code")
+        .agg(_line_count(), gross_value().alias("value"))
     )
     today = outlets.where("is_current").select("outlet_code", F.col("channel").alias("channel_today"))
     return (

@@ -62,7 +62,8 @@ def table_of(warehouse: Warehouse, name: str) -> Table:
 def read_models(warehouse: Warehouse, names: Iterable[str]) -> dict[str, DataFrame]:
     """Stored models by name. Their files are listed side by side."""
     names = list(names)
-    return dict(zip(names, run_together(warehouse.spark, (table_of(warehouse, name).read for name in names)), strict=True))
+    tables = run_together(warehouse.spark, (table_of(warehouse, name).read for name in names))
+    return dict(zip(names, tables, strict=True))
 
 
 def derive(raw: RawData, name: str) -> DataFrame:

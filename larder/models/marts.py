@@ -26,7 +26,9 @@ def dim_date(calendar: DataFrame) -> DataFrame:
 
 def dim_warehouse(sites: DataFrame) -> DataFrame:
     """One row per site. Names need not be unique."""
-    return sites.select("warehouse_code", "warehouse_name", "city", "region_name", "timezone", "chilled_capacity_pallets")
+    return sites.select(
+        "warehouse_code", "warehouse_name", "city", "region_name", "timezone", "chilled_capacity_pallets"
+    )
 
 
 def dim_carrier(carriers: DataFrame) -> DataFrame:
@@ -41,7 +43,8 @@ def with_outlet(lines: DataFrame, outlets: DataFrame) -> DataFrame:
     """
     attributes = [F.col(source).alias(name) for name, source in OUTLET_ATTRIBUTES.items()]
     versions = outlets.select("outlet_code", "valid_from", "valid_to", *attributes)
-    return point_in_time_join(lines.withColumnRenamed("channel", "channel_pos"), versions, "outlet_code", "event_ts_utc")
+    lines = lines.withColumnRenamed("channel", "channel_pos")
+    return point_in_time_join(lines, versions, "outlet_code", "event_ts_utc")
 
 
 def with_product(lines: DataFrame, products: DataFrame) -> DataFrame:

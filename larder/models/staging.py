@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.conventions import BUSINESS_DAY_OFFSET, FAST_CLOCKS, VENDOR_UNITS
 from larder.functions.columns import coalesce_renamed
-from larder.functions.times import business_date, business_time, correct_clock_skew, date_of, parse_time
+from larder.functions.times import business_time, correct_clock_skew, date_of, parse_time
 from larder.functions.units import resolve_unit, to_celsius
 from larder.operators.dedup import dedup_across_deliveries, dedup_by_key, dedup_exact
 
@@ -30,13 +30,9 @@ def kept_lines(raw: DataFrame, day_offset: timedelta = BUSINESS_DAY_OFFSET) -> D
 
     The collector delivers at least once, sometimes months apart, so copies are sought across all days.
     """
-    copies = merge_pos_layouts(raw).withColumn("event_ts_utc", parse_time("event_ts")).drop("event_ts")
-    return dedup_by_key(copies, LINE_KEY, copy_precedence()).withColumns(
-        {
-            "event_ts_ist": business_time("event_ts_utc", day_offset),
-            "business_date": business_date("event_ts_utc", day_offset),
-        }
-    )
+    timed = merge_pos_layouts(raw).withColumn("event_ts_utc", parse_time("event_ts")).drop("event_ts")
+    booked = timed.withColumn("event_ts_ist", business_time("event_ts_utc", day_offset))
+    return dedup_by_key(booked.withColumn("business_date", date_of("event_ts_ist")), LINE_KEY, copy_precedence())
 
 
 def stg_pos_transactions(raw: DataFrame, day_offset: timedelta = BUSINESS_DAY_OFFSET) -> DataFrame:

@@ -6,7 +6,7 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.scratch import checkpointed
+from larder.scratch import saved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     ends = ("node", "neighbour")
     proper = edges.where(F.col("node") != F.col("neighbour"))
-    return checkpointed(proper.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct())
+    return saved(proper.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -44,7 +44,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ("node", "neighbour")
     ]
     offers = edges.select(F.explode(F.array("node", "neighbour")).alias("node"), F.least(*ranked_ends).alias("offer"))
-    return checkpointed(offers.groupBy("node").agg(F.min("offer")["id"].alias("target")))
+    return saved(offers.groupBy("node").agg(F.min("offer")["id"].alias("target")))
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:

@@ -6,9 +6,19 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.functions.columns import ColumnOrName
 
+# Input up to this size is written by a fixed number of tasks, of which any one could take it all.
+SMALL_INPUT_BYTES = 8 << 20
+SMALL_INPUT_WRITERS = 8
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
 
 def listing(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
     """One row per value, for reports that must list a name even when there is nothing to say about it."""
@@ -26,7 +36,11 @@ def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on grouping keys, where null is a value like any other."""
+    """Join on grouping keys, where null is a value like any other.
+
+    The keys are packed into one struct, so a side that was just aggregated by them is shuffled afresh.
+    That matters for hot keys: Spark splits a skewed partition only if both sides come straight from a shuffle.
+    """
 
     def packed(frame: DataFrame) -> DataFrame:
         return frame.withColumn("_group", F.struct(*keys)).drop(*keys)
@@ -43,3 +57,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate of ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     plan = frame._jdf.queryExecution().optimizedPlan()
     return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+
+
+def gathered_by_day(rows: DataFrame, day: str) -> DataFrame:
+    """Rows arranged for writing into day folders: a small day gets one file, and a large day many tasks.
+
+    Rebalancing would leave very small input to a single task, which then creates hundreds of files in turn.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    if sum(inputs.apply(position).stats().sizeInBytes() for position in range(inputs.size())) <= SMALL_INPUT_BYTES:
+        return rows.repartition(SMALL_INPUT_WRITERS, day)
+    return rows.hint("rebalance", day)

@@ -36,7 +36,8 @@ def runs_above(rows: DataFrame, key: str, time: str, value: str, limit: float, p
         rows.dropna(subset=[time, value])
         .groupBy(key, F.col(time).alias("started_at"))
         .agg(F.max(value).alias("peak"))
-        .withColumns({"ended_at": F.col("started_at"), "_day": time_slot("started_at", max(DAY, _whole_seconds(pause)))})
+        .withColumn("ended_at", F.col("started_at"))
+        .withColumn("_day", time_slot("started_at", max(DAY, _whole_seconds(pause))))
     )
     is_above = F.col("peak") > limit
 

@@ -14,8 +14,9 @@ SITE_FACTS = ("fact_cold_chain_reading", "fact_wms_scan_event")
 
 def layer_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``layer``, ``table_name`` and ``row_count`` of each model."""
-    counts = stack_labelled("table_name", {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()})
-    return counts.select(mapped("table_name", {name: MODELS[name].layer for name in tables}).alias("layer"), "*")
+    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
+    layer = mapped("table_name", {name: MODELS[name].layer for name in tables})
+    return stack_labelled("table_name", counts).select(layer.alias("layer"), "*")
 
 
 def replay_summary(table: DataFrame, log: DataFrame, key: str) -> DataFrame:
@@ -37,7 +38,8 @@ def sales_join_misses(sales: DataFrame) -> DataFrame:
 def warehouse_join_misses(facts: Mapping[str, DataFrame]) -> DataFrame:
     """Per fact table, the rows without a site name."""
     misses = F.count_if(F.col("warehouse_name").isNull()).alias("warehouse_join_misses")
-    return stack_labelled("table_name", {name: rows.agg(misses, F.count("*").alias("row_count")) for name, rows in facts.items()})
+    counts = {name: rows.agg(misses, F.count("*").alias("row_count")) for name, rows in facts.items()}
+    return stack_labelled("table_name", counts)
 
 
 def lookup_agreement(case_sizes: DataFrame, products: DataFrame) -> DataFrame:

@@ -29,7 +29,9 @@ class BuildReport:
     row_counts: DataFrame
 
 
-def build_warehouse(raw: RawData, warehouse: Warehouse, resume: bool = False, verify_pages: bool = False) -> BuildReport:
+def build_warehouse(
+    raw: RawData, warehouse: Warehouse, resume: bool = False, verify_pages: bool = False
+) -> BuildReport:
     """Check the event feeds against the manifest, build all twelve tables, and audit them.
 
     Unreadable event files and differences from the manifest are logged and reported but do not stop

@@ -26,7 +26,9 @@ def raw_inputs(models: Iterable[Model]) -> list[str]:
     return sorted({name for model in models for name in model.inputs if name not in MODELS})
 
 
-def build_models(raw: RawData, warehouse: Warehouse, models: Iterable[Model], marks: Mapping[str, Any] | None = None) -> None:
+def build_models(
+    raw: RawData, warehouse: Warehouse, models: Iterable[Model], marks: Mapping[str, Any] | None = None
+) -> None:
     """Build models that do not depend on each other, side by side, from raw input and stored earlier layers."""
 
     def build(model: Model) -> None:

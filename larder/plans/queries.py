@@ -1,45 +1,48 @@
-"""One call per layer build and per audit, run on a folder of raw tables.
+"""One call per layer build and per audit, run on a landing zone or a folder of raw tables.
 
 Without a ``warehouse_dir`` the tables are kept in shared scratch space until the application ends.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.models.access import open_models
 from larder.models.catalog import derive, materialize
 from larder.plans import audits, layers
-from larder.sources.raw import TableFolder
+from larder.sources.raw import open_raw
 from larder.sources.schemas import CASE_SIZES
+from larder.sources.screening import open_readable
 from larder.sources.warehouse import Warehouse
 
 
 def staging_layer_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the staging layer and report the duplicates dropped."""
-    return layers.build_staging_layer(TableFolder(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return layers.build_staging_layer(open_raw(spark, data_dir), Warehouse(spark, warehouse_dir))
 
 
 def clean_layer_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the clean layer and summarise each replay."""
-    return layers.build_clean_layer(TableFolder(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return layers.build_clean_layer(open_raw(spark, data_dir), Warehouse(spark, warehouse_dir))
 
 
 def marts_layer_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the staging and clean tables that the marts rest on, then build and check the marts layer."""
-    raw, warehouse = TableFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
+    raw, warehouse = open_readable(spark, data_dir), Warehouse(spark, warehouse_dir)
     materialize(raw, warehouse, layers.MARTS_INPUTS)
     return layers.build_marts_layer(raw, warehouse)
 
 
 def sales_join_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale lines that end up without a channel or a category."""
-    return audits.sales_join_misses(derive(TableFolder(spark, data_dir), "fact_sales"))
+    return audits.sales_join_misses(open_models(spark, data_dir).read("fact_sales"))
 
 
 def warehouse_join_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings and scans that end up without a site."""
-    return audits.warehouse_join_misses({name: derive(TableFolder(spark, data_dir), name) for name in audits.SITE_FACTS})
+    models = open_models(spark, data_dir)
+    return audits.warehouse_join_misses({name: models.read(name) for name in audits.SITE_FACTS})
 
 
 def lookup_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept case sizes that contradict the product master."""
-    raw = TableFolder(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return audits.lookup_agreement(raw.read(CASE_SIZES), derive(raw, "dim_product"))

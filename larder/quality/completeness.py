@@ -22,8 +22,8 @@ LOOK_BACK_DAYS = 14
 
 def daily_rows(raw: RawData, feeds: Sequence[str]) -> DataFrame:
     """The ``rows`` of each ``feed`` per arrival ``day``."""
-    days = stack_labelled("feed", {feed: raw.read(feed).select(F.col(DAY_COLUMNS[feed]).alias("day")) for feed in feeds})
-    return days.groupBy("feed", "day").agg(F.count("*").alias("rows"))
+    days = {feed: raw.read(feed).select(F.col(DAY_COLUMNS[feed]).alias("day")) for feed in feeds}
+    return stack_labelled("feed", days).groupBy("feed", "day").agg(F.count("*").alias("rows"))
 
 
 def partition_presence(raw: RawData, feeds: Sequence[str] = CHANGE_LOGS) -> DataFrame:
@@ -45,22 +45,17 @@ def completeness_report(raw: RawData) -> DataFrame:
     and the checks go on over the other files.
     """
     screening = screen(raw, FEEDS)
-    expected, actual = F.col("expected_rows"), F.coalesce("rows", F.lit(0))
-    disagreement = F.when(expected.isNull(), "UNEXPECTED").when(actual == 0, "MISSING").otherwise("MISMATCH")
-    on_single_days = stack(
+    gaps = entity_day_gaps(screening.raw.read(TELEMETRY), "gateway_id", "dt").withColumnRenamed("dt", "day")
+    of_single_days = stack(
         [
-            daily_rows(screening.raw, EVENT_FEEDS)
-            .join(listed_days(raw.read(MANIFEST)), ["feed", "day"], "full")
-            .where(~expected.eqNullSafe(actual))
-            .select(disagreement.alias("finding"), "feed", "day", expected.alias("expected"), actual.alias("actual")),
-            entity_day_gaps(screening.raw.read(TELEMETRY), "gateway_id", "dt")
-            .withColumnRenamed("dt", "day")
-            .withColumns({"finding": F.lit("GATEWAY_GAP"), "feed": F.lit(TELEMETRY), "actual": F.lit(0)}),
-            screening.unreadable().select(F.lit("UNREADABLE").alias("finding"), "feed", folder_day().alias("day")).distinct(),
+            _days_off_manifest(daily_rows(screening.raw, EVENT_FEEDS), raw.read(MANIFEST)),
+            gaps.withColumns({"finding": F.lit("GATEWAY_GAP"), "feed": F.lit(TELEMETRY), "actual": F.lit(0)}),
+            _unreadable_days(screening.unreadable()),
         ]
     ).withColumns({"first_day": F.col("day"), "last_day": F.col("day")})
-    extents = partition_presence(screening.raw).withColumns({"finding": F.lit("PRESENCE"), "actual": F.col("partitions")})
-    return stack([on_single_days, extents]).select("finding", "feed", "gateway_id", "first_day", "last_day", "expected", "actual")
+    extents = partition_presence(screening.raw).withColumnRenamed("partitions", "actual")
+    findings = stack([of_single_days, extents.withColumn("finding", F.lit("PRESENCE"))])
+    return findings.select("finding", "feed", "gateway_id", "first_day", "last_day", "expected", "actual")
 
 
 def missing_days(raw: RawData) -> DataFrame:
@@ -108,7 +103,9 @@ def gateway_outages(daily: DataFrame) -> DataFrame:
     )
 
 
-def gateway_low_volume_days(daily: DataFrame, look_back_days: int = LOOK_BACK_DAYS, share: float = LOW_VOLUME_SHARE) -> DataFrame:
+def gateway_low_volume_days(
+    daily: DataFrame, look_back_days: int = LOOK_BACK_DAYS, share: float = LOW_VOLUME_SHARE
+) -> DataFrame:
     """Partial outages: days on which a gateway sent less than ``share`` of its median over the days before.
 
     Days on which the whole feed was down neither are judged nor lower the baseline. A day is judged only
@@ -120,7 +117,22 @@ def gateway_low_volume_days(daily: DataFrame, look_back_days: int = LOOK_BACK_DA
     return (
         fill_silent_days(daily, "gateway_id", "dt", "readings")
         .where("feed_active")
-        .withColumns({"baseline_readings": F.percentile("readings", 0.5).over(before), "known": F.count("*").over(before)})
+        .withColumn("baseline_readings", F.percentile("readings", 0.5).over(before))
+        .withColumn("known", F.count("*").over(before))
         .where((F.col("known") * 2 >= look_back_days) & (F.col("readings") < F.col("baseline_readings") * share))
         .select("gateway_id", "dt", "readings", "baseline_readings")
     )
+
+
+def _days_off_manifest(daily: DataFrame, manifest: DataFrame) -> DataFrame:
+    expected, actual = F.col("expected_rows"), F.coalesce("rows", F.lit(0))
+    finding = F.when(expected.isNull(), "UNEXPECTED").when(actual == 0, "MISSING").otherwise("MISMATCH")
+    return (
+        daily.join(listed_days(manifest), ["feed", "day"], "full")
+        .where(~expected.eqNullSafe(actual))
+        .select(finding.alias("finding"), "feed", "day", expected.alias("expected"), actual.alias("actual"))
+    )
+
+
+def _unreadable_days(files: DataFrame) -> DataFrame:
+    return files.select(F.lit("UNREADABLE").alias("finding"), "feed", folder_day().alias("day")).distinct()

@@ -7,7 +7,7 @@ from larder.conventions import CELSIUS, FAHRENHEIT
 from larder.functions.times import correct_clock_skew, epoch_seconds, midnight, parse_time
 from larder.functions.units import default_unit
 from larder.operators.ranks import running_total
-from larder.scratch import checkpointed
+from larder.scratch import saved
 
 
 def firmware_clock_audit(telemetry: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def temp_unit_inference(telemetry: DataFrame) -> DataFrame:
     that state their unit. ``disputed_readings`` are those without a unit for which model and default differ.
     """
     unit = F.col("temp_unit")
-    tally = checkpointed(
+    tally = saved(
         telemetry.where(F.col("temp_value").isNotNull())
         .groupBy("telemetry_vendor", "temp_value")
         .agg(
@@ -52,9 +52,9 @@ def temp_unit_inference(telemetry: DataFrame) -> DataFrame:
         )
     )
     predicted = F.when(F.col("temp_value") > _best_threshold(tally).scalar(), FAHRENHEIT).otherwise(CELSIUS)
-    return tally.withColumns({"default_unit": default_unit("telemetry_vendor"), "predicted_unit": predicted}).withColumn(
-        "disputed_readings", F.when(F.col("predicted_unit") != F.col("default_unit"), F.col("unlabelled")).otherwise(0)
-    )
+    judged = tally.withColumns({"default_unit": default_unit("telemetry_vendor"), "predicted_unit": predicted})
+    is_disputed = F.col("predicted_unit") != F.col("default_unit")
+    return judged.withColumn("disputed_readings", F.when(is_disputed, F.col("unlabelled")).otherwise(0))
 
 
 def _best_threshold(tally: DataFrame) -> DataFrame:

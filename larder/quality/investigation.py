@@ -6,13 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.conventions import BAND_HIGH_C, DISPATCH, RECEIVE
-from larder.functions.amounts import exact, line_value, percent, reported
+from larder.functions.amounts import exact, percent, reported
 from larder.models.catalog import read_models
-from larder.operators.frames import stack, stack_labelled
+from larder.operators.frames import join_groups, stack, stack_labelled
 from larder.quality.unmatched import miss_breakdown
 from larder.sources.warehouse import Warehouse
 
-INVESTIGATED_TABLES = ("stg_pos_transactions", "stg_reefer_telemetry", "stg_wms_scan_events", "dim_outlet", "dim_product")
+INVESTIGATED_TABLES = (
+    "stg_pos_transactions",
+    "stg_reefer_telemetry",
+    "stg_wms_scan_events",
+    "dim_outlet",
+    "dim_product",
+)
 
 
 def excursion_naive_vs_normalized(readings: DataFrame) -> DataFrame:
@@ -26,20 +32,20 @@ def excursion_by_vendor(readings: DataFrame) -> DataFrame:
 
 
 def event_linkage_check(
-    scans: DataFrame, keys: Sequence[str] = ("warehouse_code", "pallet_id"), first: str = RECEIVE, second: str = DISPATCH
+    scans: DataFrame,
+    keys: Sequence[str] = ("warehouse_code", "pallet_id"),
+    first: str = RECEIVE,
+    second: str = DISPATCH,
 ) -> DataFrame:
     """One row: how many ``second`` scans there are, and how many follow a ``first`` scan with equal ``keys``.
 
     Only a key's earliest ``first`` scan matters, so a reused pallet is one row in the join.
     """
-    earliest = scans.where(F.col("event_type") == first).groupBy(*keys).agg(F.min("event_ts_ist").alias("first_at"))
-    return (
-        scans.where(F.col("event_type") == second)
-        .join(earliest, list(keys), "left")
-        .agg(
-            F.count("*").alias(f"{second.lower()}_events"),
-            F.count_if(F.col("first_at") < F.col("event_ts_ist")).alias(f"with_prior_{first.lower()}"),
-        )
+    firsts = scans.where(F.col("event_type") == first).dropna(subset=list(keys))
+    earliest = firsts.groupBy(*keys).agg(F.min("event_ts_ist").alias("first_at"))
+    return join_groups(scans.where(F.col("event_type") == second), earliest, keys, "left").agg(
+        F.count("*").alias(f"{second.lower()}_events"),
+        F.count_if(F.col("first_at") < F.col("event_ts_ist")).alias(f"with_prior_{first.lower()}"),
     )
 
 
@@ -49,7 +55,7 @@ def discount_rate_top_k(lines: DataFrame, k: int = 10) -> DataFrame:
     A few clean percentages on case lines and each lines alike confirm that quantity as sold is the basis
     of revenue.
     """
-    rate = reported(F.try_divide(exact("discount_amount"), line_value()), 3)
+    rate = reported(F.try_divide(exact("discount_amount"), exact("unit_price") * F.col("qty")), 3)
     return (
         lines.where(F.col("discount_amount") > 0)
         .groupBy(rate.alias("rate"))

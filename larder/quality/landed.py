@@ -37,7 +37,8 @@ def pos_layouts_by_day(landing: LandingZone) -> DataFrame:
         **{f"with_{name}": F.count(name) for name in _LAYOUT_COLUMNS},
         "quantity_total": F.coalesce(F.sum(coalesce_renamed("qty", "quantity_units")), F.lit(0)),
     }
-    files = landing.read(POS).groupBy("ingest_date", "source_path").agg(*(value.alias(name) for name, value in counts.items()))
+    by_file = landing.read(POS).groupBy("ingest_date", "source_path")
+    files = by_file.agg(*(value.alias(name) for name, value in counts.items()))
     own_folder = F.concat(F.lit("/ingest_date="), F.col("ingest_date").cast("string"), F.lit("/"))
     return files.groupBy("ingest_date").agg(
         *(F.sum(name).alias(name) for name in counts),

@@ -50,8 +50,11 @@ def null_rate_by_group(rows: DataFrame, column: str, by: str) -> DataFrame:
 
 def lookup_coverage(master: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """One row: the keys of a master and of a lookup, and how many of the master's the lookup lacks."""
-    mentions = stack([master.select(key, F.lit(True).alias("in_master")), lookup.select(key, F.lit(False).alias("in_master"))])
-    per_key = mentions.groupBy(key).agg(F.bool_or("in_master").alias("in_master"), F.count_if(~F.col("in_master")).alias("listed"))
+    mentions = stack_labelled("found_in", {"master": master.select(key), "lookup": lookup.select(key)})
+    per_key = mentions.groupBy(key).agg(
+        F.bool_or(F.col("found_in") == "master").alias("in_master"),
+        F.count_if(F.col("found_in") == "lookup").alias("listed"),
+    )
     return per_key.agg(
         F.count_if("in_master").alias("master_keys"),
         F.coalesce(F.sum("listed"), F.lit(0)).alias("lookup_rows"),
@@ -97,9 +100,10 @@ def arrival_lag(raw: RawData) -> DataFrame:
     }
     timed_rows = F.sum(F.when(F.col("lag_days").isNotNull(), F.col("row_count")))
     feed = Window.partitionBy("feed")
+    arrived = timed_rows.over(feed.orderBy(F.asc_nulls_first("lag_days")))
     return (
         stack_labelled("feed", lags)
         .groupBy("feed", "lag_days")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("arrived_pct", percent(timed_rows.over(feed.orderBy(F.asc_nulls_first("lag_days"))), timed_rows.over(feed)))
+        .withColumn("arrived_pct", percent(arrived, timed_rows.over(feed)))
     )

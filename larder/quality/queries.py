@@ -1,19 +1,23 @@
-"""One call per data quality check, run on a folder of raw tables."""
+"""One call per data quality check.
+
+``data_dir`` is a landing zone or a folder of raw tables. The checks on staged and replayed rows, from
+:func:`unmatched_sale_lines` on, also take a built warehouse.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.conventions import POS_LAYOUT_CHANGE
-from larder.models.catalog import derive, materialize
+from larder.models.access import open_models
 from larder.models.staging import LINE_KEY
 from larder.operators import gaps
 from larder.operators.frames import stack_labelled
 from larder.quality import change_logs, completeness, devices, investigation, manifest, profiles, quarantine, unmatched
 from larder.quality.validation import KNOWN_OUTAGE, GatewayProbe, validate_raw_feeds
-from larder.sources.raw import TableFolder
+from larder.sources.raw import open_raw
 from larder.sources.schemas import CASE_SIZES, DAY_COLUMNS, EVENT_FEEDS, MANIFEST, POS, PRODUCT_LOG, TELEMETRY
-from larder.sources.screening import screen
+from larder.sources.screening import open_readable, screen
 from larder.sources.warehouse import Warehouse
 
 
@@ -21,67 +25,68 @@ def raw_feed_validation(
     spark: SparkSession, data_dir: str, drift_date: date = POS_LAYOUT_CHANGE, probe: GatewayProbe = KNOWN_OUTAGE
 ) -> DataFrame:
     """All checks that precede a build."""
-    return validate_raw_feeds(TableFolder(spark, data_dir), drift_date, probe)
+    return validate_raw_feeds(open_raw(spark, data_dir), drift_date, probe)
 
 
 def manifest_feed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event feed's stored rows against the manifest's total."""
-    raw = TableFolder(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return manifest.manifest_feed_totals(screen(raw, EVENT_FEEDS).files, raw.read(MANIFEST))
 
 
 def schema_drift_profile(spark: SparkSession, data_dir: str, drift_date: date = POS_LAYOUT_CHANGE) -> DataFrame:
     """Till rows in the old layout and in the new."""
-    return profiles.schema_drift_profile(_table(spark, data_dir, POS), "ingest_date", drift_date)
+    return profiles.schema_drift_profile(open_readable(spark, data_dir).read(POS), "ingest_date", drift_date)
 
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of till rows that are redelivered copies."""
-    return profiles.duplicate_profile(_table(spark, data_dir, POS), LINE_KEY)
+    return profiles.duplicate_profile(open_readable(spark, data_dir).read(POS), LINE_KEY)
 
 
 def null_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each vendor's readings that state no unit."""
-    return profiles.null_rate_by_group(_table(spark, data_dir, TELEMETRY), "temp_unit", by="telemetry_vendor")
+    return profiles.null_rate_by_group(open_readable(spark, data_dir).read(TELEMETRY), "temp_unit", "telemetry_vendor")
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products the hand-kept list of case sizes lacks."""
-    return profiles.lookup_coverage(_table(spark, data_dir, PRODUCT_LOG), _table(spark, data_dir, CASE_SIZES), "sku_code")
+    raw = open_raw(spark, data_dir)
+    return profiles.lookup_coverage(raw.read(PRODUCT_LOG), raw.read(CASE_SIZES), "sku_code")
 
 
 def feed_schema_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each column of the event feeds appeared or vanished."""
+    raw = open_readable(spark, data_dir)
     lifetimes = {
-        feed: profiles.column_lifetimes(_table(spark, data_dir, feed).drop("source_path"), DAY_COLUMNS[feed])
-        for feed in EVENT_FEEDS
+        feed: profiles.column_lifetimes(raw.read(feed).drop("source_path"), DAY_COLUMNS[feed]) for feed in EVENT_FEEDS
     }
     return stack_labelled("feed", lifetimes)
 
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each feed's rows arrive."""
-    return profiles.arrival_lag(TableFolder(spark, data_dir))
+    return profiles.arrival_lag(open_readable(spark, data_dir))
 
 
 def feed_completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days that differ from the manifest, silent gateways, and the extent of each change log."""
-    return completeness.completeness_report(TableFolder(spark, data_dir))
+    return completeness.completeness_report(open_raw(spark, data_dir))
 
 
 def feed_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar days on which a feed delivered nothing."""
-    return completeness.missing_days(TableFolder(spark, data_dir))
+    return completeness.missing_days(open_readable(spark, data_dir))
 
 
 def partition_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and range of each change log's extracts."""
-    return completeness.partition_presence(TableFolder(spark, data_dir))
+    return completeness.partition_presence(open_raw(spark, data_dir))
 
 
 def entity_day_gaps(spark: SparkSession, data_dir: str, full_calendar: bool = False) -> DataFrame:
     """The days on which a telemetry gateway was silent."""
-    return gaps.entity_day_gaps(_table(spark, data_dir, TELEMETRY), "gateway_id", "dt", full_calendar)
+    return gaps.entity_day_gaps(open_readable(spark, data_dir).read(TELEMETRY), "gateway_id", "dt", full_calendar)
 
 
 def gateway_low_volume_days(
@@ -91,77 +96,70 @@ def gateway_low_volume_days(
     share: float = completeness.LOW_VOLUME_SHARE,
 ) -> DataFrame:
     """The days on which a gateway sent far less than usual."""
-    daily = completeness.gateway_daily_readings(_table(spark, data_dir, TELEMETRY))
+    daily = completeness.gateway_daily_readings(open_readable(spark, data_dir).read(TELEMETRY))
     return completeness.gateway_low_volume_days(daily, look_back_days, share)
 
 
 def pos_contract_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Split the till feed into an accepted and a quarantine table, and list the quarantined lines."""
-    return quarantine.quarantine_pos(_table(spark, data_dir, POS), Warehouse(spark, warehouse_dir))
+    return quarantine.quarantine_pos(open_readable(spark, data_dir).read(POS), Warehouse(spark, warehouse_dir))
 
 
 def change_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late, tied and revived records in each change log."""
-    return change_logs.change_log_audit(TableFolder(spark, data_dir))
+    return change_logs.change_log_audit(open_raw(spark, data_dir))
 
 
 def firmware_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which firmware lines run ahead, before and after correction."""
-    return devices.firmware_clock_audit(_table(spark, data_dir, TELEMETRY))
+    return devices.firmware_clock_audit(open_readable(spark, data_dir).read(TELEMETRY))
 
 
 def temp_unit_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a reading's value contradicts its vendor's default unit."""
-    return devices.temp_unit_inference(_table(spark, data_dir, TELEMETRY))
+    return devices.temp_unit_inference(open_readable(spark, data_dir).read(TELEMETRY))
 
 
 def unmatched_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale line that finds no outlet or product version, with the reason."""
+    models = open_models(spark, data_dir)
     return unmatched.unmatched_sale_lines(
-        _table(spark, data_dir, "stg_pos_transactions"),
-        outlet=_table(spark, data_dir, "dim_outlet"),
-        product=_table(spark, data_dir, "dim_product"),
+        models.read("stg_pos_transactions"), outlet=models.read("dim_outlet"), product=models.read("dim_product")
     )
 
 
 def outlet_miss_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale lines without an outlet version, counted by reason."""
-    lines = _table(spark, data_dir, "stg_pos_transactions")
-    return unmatched.miss_breakdown(lines, outlet=_table(spark, data_dir, "dim_outlet"))
+    models = open_models(spark, data_dir)
+    return unmatched.miss_breakdown(models.read("stg_pos_transactions"), outlet=models.read("dim_outlet"))
 
 
 def product_miss_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale lines without a product version, counted by reason."""
-    lines = _table(spark, data_dir, "stg_pos_transactions")
-    return unmatched.miss_breakdown(lines, product=_table(spark, data_dir, "dim_product"))
+    models = open_models(spark, data_dir)
+    return unmatched.miss_breakdown(models.read("stg_pos_transactions"), product=models.read("dim_product"))
 
 
 def excursion_naive_vs_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The excursion rate with and without converting Fahrenheit."""
-    return investigation.excursion_naive_vs_normalized(_table(spark, data_dir, "stg_reefer_telemetry"))
+    return investigation.excursion_naive_vs_normalized(open_models(spark, data_dir).read("stg_reefer_telemetry"))
 
 
 def excursion_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's excursion rate with and without converting Fahrenheit."""
-    return investigation.excursion_by_vendor(_table(spark, data_dir, "stg_reefer_telemetry"))
+    return investigation.excursion_by_vendor(open_models(spark, data_dir).read("stg_reefer_telemetry"))
 
 
 def event_linkage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many dispatch scans follow a receive scan of the same pallet at the same site."""
-    return investigation.event_linkage_check(_table(spark, data_dir, "stg_wms_scan_events"))
+    return investigation.event_linkage_check(open_models(spark, data_dir).read("stg_wms_scan_events"))
 
 
 def gross_sales_formula_check(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The commonest discount rates, which show that revenue rests on quantity as sold."""
-    return investigation.discount_rate_top_k(_table(spark, data_dir, "stg_pos_transactions"), k)
+    return investigation.discount_rate_top_k(open_models(spark, data_dir).read("stg_pos_transactions"), k)
 
 
 def data_quality_investigation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the tables that the investigation reads, then run it on them."""
-    warehouse = Warehouse(spark)
-    materialize(TableFolder(spark, data_dir), warehouse, investigation.INVESTIGATED_TABLES)
-    return investigation.investigate(warehouse)
-
-
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return derive(TableFolder(spark, data_dir), name)
+    """Three findings measured on the warehouse, which is built first if ``data_dir`` holds raw input."""
+    return investigation.investigate(open_models(spark, data_dir).in_warehouse(investigation.INVESTIGATED_TABLES))

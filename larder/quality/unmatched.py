@@ -22,9 +22,11 @@ def unmatched_sale_lines(lines: DataFrame, **histories: DataFrame) -> DataFrame:
         key = MASTER_KEYS[master]
         versions = history.select(key, "valid_from", "valid_to", F.lit(True).alias(f"has_{master}"))
         lines = point_in_time_join(lines, versions, key, "event_ts_utc")
-        tests.append(F.struct(F.lit(master).alias("master"), F.col(key).alias("code"), F.col(f"has_{master}").alias("matched")))
+        matched = F.col(f"has_{master}").alias("matched")
+        tests.append(F.struct(F.lit(master).alias("master"), F.col(key).alias("code"), matched))
         extents[master] = history.groupBy(F.col(key).alias("code")).agg(
-            F.min("valid_from").alias("first_start"), F.when(~F.bool_or("is_current"), F.max("valid_to")).alias("last_end")
+            F.min("valid_from").alias("first_start"),
+            F.when(~F.bool_or("is_current"), F.max("valid_to")).alias("last_end"),
         )
     return (
         lines.select("*", F.inline(F.array(*tests)))
@@ -40,7 +42,10 @@ def miss_breakdown(lines: DataFrame, **histories: DataFrame) -> DataFrame:
     return (
         stack([masters, unmatched_sale_lines(lines, **histories)])
         .groupBy("master")
-        .agg(F.count("reason").alias("total_misses"), *(F.count_if(F.col("reason") == name).alias(name) for name in REASONS))
+        .agg(
+            F.count("reason").alias("total_misses"),
+            *(F.count_if(F.col("reason") == name).alias(name) for name in REASONS),
+        )
     )
 
 

@@ -29,7 +29,9 @@ class GatewayProbe:
 KNOWN_OUTAGE = GatewayProbe()
 
 
-def validate_raw_feeds(raw: RawData, drift_date: date = POS_LAYOUT_CHANGE, probe: GatewayProbe = KNOWN_OUTAGE) -> DataFrame:
+def validate_raw_feeds(
+    raw: RawData, drift_date: date = POS_LAYOUT_CHANGE, probe: GatewayProbe = KNOWN_OUTAGE
+) -> DataFrame:
     """One row per check and subject: of ``total`` things, so many were ``found``.
 
     'manifest' holds each event feed's readable rows against the listed ones and is the only check with a
@@ -45,13 +47,14 @@ def validate_raw_feeds(raw: RawData, drift_date: date = POS_LAYOUT_CHANGE, probe
 
     totals = manifest_feed_totals(screening.files, raw.read(MANIFEST))
     layouts = profiles.schema_drift_profile(pos, "ingest_date", drift_date)
+    copies = profiles.duplicate_profile(pos, LINE_KEY)
     volume = profiles.entity_daily_volume(telemetry, "gateway_id", probe.gateway_id, "dt", probe.start, probe.end)
     units = profiles.null_rate_by_group(telemetry, "temp_unit", by="telemetry_vendor")
     coverage = profiles.lookup_coverage(products, raw.read(CASE_SIZES), "sku_code")
     checks = {
         "manifest": totals.selectExpr("feed AS subject", "expected_rows AS total", "actual_rows AS found", "status"),
         "pre_drift": layouts.selectExpr("sum(rows) AS total", "sum(rows) FILTER (WHERE pre_drift) AS found").fillna(0),
-        "duplicates": profiles.duplicate_profile(pos, LINE_KEY).selectExpr("total_rows AS total", "duplicate_rows AS found"),
+        "duplicates": copies.selectExpr("total_rows AS total", "duplicate_rows AS found"),
         "gateway_volume": volume.selectExpr("string(dt) AS subject", "feed_readings AS total", "readings AS found"),
         "null_unit": units.selectExpr("telemetry_vendor AS subject", "rows AS total", "null_rows AS found"),
         "missing_conversion": coverage.selectExpr("master_keys AS total", "missing_keys AS found"),

@@ -1,35 +1,59 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources.storage import Location
+from larder.sources.storage import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The folder that the session names in ``spark.checkpoint.dir``.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if folder is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="larder-"))
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="larder-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty shared folder that is removed when the application ends."""
-    return Location(spark, shared_folder(spark)).make_temporary_folder(f"{purpose}-{uuid.uuid4().hex}").path
+    return _new_folder(spark, purpose).location.path
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into the shared folder, and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def saved(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, into a table in the shared folder, and read it from there until the application ends.
+
+    That cuts its lineage as a checkpoint would. Unlike a checkpoint, it lets later reads prune columns and
+    tells the optimizer the frame's true size.
+    """
+    return _written_to(_new_folder(frame.sparkSession, "frame"), frame)
+
+
+@contextmanager
+def saved_briefly(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`saved`, but only for the length of a block, as a long-running stream needs."""
+    folder = _new_folder(frame.sparkSession, "frame")
+    try:
+        yield _written_to(folder, frame)
+    finally:
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(Location(spark, shared_folder(spark)), f"larder-{purpose}")
+
+
+def _written_to(folder: TemporaryFolder, frame: DataFrame) -> DataFrame:
+    path = (folder.location / "rows").path
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.columns import coalesce_renamed
 from larder.operators.frames import distinct_days
-from larder.scratch import checkpointed
+from larder.scratch import saved
 from larder.sources.csv_files import write_csv
 from larder.sources.raw import LandingZone
 from larder.sources.schemas import MANIFEST, POS, SCHEMAS
@@ -38,7 +38,7 @@ def land_pos_deliveries(deliveries_dir: str, landing: LandingZone) -> DataFrame:
         on_delivered_days = F.lit(True)
         landing.append(POS, delivered)
 
-    folders = checkpointed(_describe_folders(stored().where(on_delivered_days)))
+    folders = saved(_describe_folders(stored().where(on_delivered_days)))
     _extend_manifest(landing, folders)
     return folders
 
@@ -50,7 +50,8 @@ def _describe_folders(stored: DataFrame) -> DataFrame:
         F.sum(F.length("promo_code")).alias("promo_chars"),
     )
     return files.groupBy(
-        F.lit(POS).alias("feed"), F.concat(F.lit("ingest_date="), F.col("ingest_date").cast("string")).alias("partition_dir")
+        F.lit(POS).alias("feed"),
+        F.concat(F.lit("ingest_date="), F.col("ingest_date").cast("string")).alias("partition_dir"),
     ).agg(
         F.count("*").alias("file_count"),
         F.sum("rows").alias("row_count"),

@@ -7,7 +7,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from larder.operators.frames import empty_frame, gathered_by_day
 from larder.sources import schemas
 from larder.sources.csv_files import scan_csv
 from larder.sources.storage import Location
@@ -46,7 +48,7 @@ class RawData(ABC):
         if name not in self.readable:
             return self._traced(self.spark.read.schema(schema).parquet(location.path))
         if not self.readable[name]:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return empty_frame(self.spark, StructType.fromDDL(schema))
         paths = [_literal_glob((Location(self.spark, self.root) / path).path) for path in self.readable[name]]
         return self._traced(self.spark.read.schema(schema).option("basePath", location.path).parquet(*paths))
 
@@ -87,15 +89,22 @@ class LandingZone(RawData):
         return scan_csv(self.spark, files.path, schemas.SCHEMAS[name], schemas.HEADER_ALIASES)
 
     def append(self, feed: str, rows: DataFrame) -> None:
-        """Add rows to a feed's day folders. Spark spreads a large day over several files."""
+        """Add rows to a feed's day folders."""
         day = schemas.DAY_COLUMNS[feed]
-        rows.hint("rebalance", day).write.mode("append").partitionBy(day).parquet(self.location(feed).path)
+        gathered_by_day(rows, day).write.mode("append").partitionBy(day).parquet(self.location(feed).path)
 
     def _traced(self, rows: DataFrame) -> DataFrame:
         """Event rows that do not name their source get the file they lie in, as ``<feed>/<day folder>/<file>``."""
         if "source_path" not in rows.columns:
             return rows
-        return rows.withColumn("source_path", F.coalesce("source_path", F.substring_index("_metadata.file_path", "/", -3)))
+        own_file = F.substring_index("_metadata.file_path", "/", -3)
+        return rows.withColumn("source_path", F.coalesce("source_path", own_file))
+
+
+def open_raw(spark: SparkSession, root: str) -> RawData:
+    """The raw input under ``root``, in whichever layout it has."""
+    is_landing_zone = (Location(spark, root) / "raw").is_folder()
+    return LandingZone(spark, root) if is_landing_zone else TableFolder(spark, root)
 
 
 def _literal_glob(path: str) -> str:

@@ -16,11 +16,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.scratch import checkpointed
-from larder.sources.raw import RawData
+from larder.scratch import saved
+from larder.sources.raw import LandingZone, RawData, open_raw
+from larder.sources.schemas import EVENT_FEEDS
 from larder.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,7 @@ log = logging.getLogger(__name__)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LISTED = "feed string, partition_dir string, path string, byte_count bigint"
-_LISTED_ARROW = pa.schema({"feed": pa.string(), "partition_dir": pa.string(), "path": pa.string(), "byte_count": pa.int64()})
+_LISTED_ARROW = pa.schema({"feed": "string", "partition_dir": "string", "path": "string", "byte_count": "int64"})
 
 # A Parquet file ends with the length of its footer and a magic word, four bytes each.
 _TRAILER_BYTES = 8
@@ -58,7 +59,7 @@ def screen(raw: RawData, feeds: Sequence[str], verify_pages: bool = False) -> Sc
     Footers reveal truncated, empty and foreign files. ``verify_pages`` also decodes all data, to find
     damage inside a file; without it, such damage fails the job that reads the file.
     """
-    files = checkpointed(_inspected_files(raw, feeds, verify_pages))
+    files = saved(_inspected_files(raw, feeds, verify_pages))
     damaged_feeds = set()
     for file in files.where(F.col("error").isNotNull()).collect():
         log.warning("Skipping unreadable file %s: %s", file.path, file.error)
@@ -67,6 +68,14 @@ def screen(raw: RawData, feeds: Sequence[str], verify_pages: bool = False) -> Sc
     return Screening(files, replace(raw, readable={**raw.readable, **readable}))
 
 
+def open_readable(spark: SparkSession, root: str) -> RawData:
+    """The raw input under ``root``. In a landing zone, unreadable event files are logged and left out."""
+    raw = open_raw(spark, root)
+    if not isinstance(raw, LandingZone):
+        return raw
+    return screen(raw, [feed for feed in EVENT_FEEDS if raw.location(feed).exists()]).raw
+
+
 def _inspected_files(raw: RawData, feeds: Sequence[str], verify_pages: bool) -> DataFrame:
     uri = Location(raw.spark, raw.root).uri().replace("s3a://", "s3://", 1)
     storage, root = FileSystem.from_uri(quote(uri, safe="/:@"))
@@ -113,7 +122,8 @@ def _list_files(storage: FileSystem, root: str, batches: Iterator[pa.RecordBatch
         for entry in batch.to_pylist():
             top = storage.get_file_info(entry["path"])
             is_folder = top.type == FileType.Directory
-            files = [info for info in _visible(storage, top.path, recursive=True) if info.is_file] if is_folder else [top]
+            found = _visible(storage, top.path, recursive=True) if is_folder else [top]
+            files = [info for info in found if info.type != FileType.Directory]
             place = {"feed": entry["feed"], "partition_dir": top.base_name if is_folder else None}
             rows = [{**place, "path": info.path.removeprefix(root), "byte_count": info.size} for info in files]
             yield pa.RecordBatch.from_pylist(rows or [place], _LISTED_ARROW)

@@ -21,26 +21,26 @@ class Location:
 
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
-        return self._file_system.makeQualified(self._handle).toString()
+        return self.file_system.makeQualified(self.handle).toString()
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
-        return self._file_system.exists(self._handle)
+        return self.file_system.exists(self.handle)
 
     def is_folder(self) -> bool:
         """Whether there is a folder here."""
-        return self._file_system.isDirectory(self._handle)
+        return self.file_system.isDirectory(self.handle)
 
     def names(self) -> list[str]:
         """The sorted names in this folder, leaving out hidden ones. An absent folder has none."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._handle))
+        names = (status.getPath().getName() for status in self.file_system.listStatus(self.handle))
         return sorted(name for name in names if "=" in name or not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
         """The content of a small text file."""
-        stream = self._file_system.open(self._handle)
+        stream = self.file_system.open(self.handle)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -49,30 +49,40 @@ class Location:
     def create_file(self, name: str, text: str) -> None:
         """Add a small text file to this folder. It appears whole or not at all, and never replaces another."""
         draft, target = self / f".draft-{uuid.uuid4().hex}", self / name
-        stream = self._file_system.create(draft._handle, False)
+        stream = self.file_system.create(draft.handle, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if target.exists() or not self._file_system.rename(draft._handle, target._handle):
+        if target.exists() or not self.file_system.rename(draft.handle, target.handle):
             raise FileExistsError(f"Another writer has already created {target.path}")
 
-    def make_temporary_folder(self, name: str) -> "Location":
-        """Make a new folder in this one, to be removed when the application ends."""
-        folder = self / name
-        if folder.exists():
-            raise FileExistsError(f"{folder.path} already exists")
-        self._file_system.mkdirs(folder._handle)
-        self._file_system.deleteOnExit(folder._handle)
-        return folder
-
     @cached_property
-    def _handle(self) -> Any:
+    def handle(self) -> Any:
+        """The Hadoop ``Path``."""
         return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
 
     @cached_property
-    def _file_system(self) -> Any:
-        return self._handle.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    def file_system(self) -> Any:
+        """The Hadoop ``FileSystem`` that serves the path."""
+        return self.handle.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder:
+    """A newly made folder with a random name, removed on request or when the application ends.
+
+    These folders are the only things that this package ever deletes.
+    """
+
+    def __init__(self, parent: Location, prefix: str) -> None:
+        self.location = parent / f"{prefix}-{uuid.uuid4().hex}"
+        self.location.file_system.mkdirs(self.location.handle)
+        self.location.file_system.deleteOnExit(self.location.handle)
+
+    def remove(self) -> None:
+        """Delete the folder and all that was put into it."""
+        self.location.file_system.delete(self.location.handle, True)
+        self.location.file_system.cancelDeleteOnExit(self.location.handle)
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from larder.operators.changelog import without_deletes
+from larder.operators.frames import empty_frame, gathered_by_day
 from larder.scratch import scratch_folder
 from larder.sources.storage import Journal, Location
 
@@ -79,7 +80,7 @@ class Table:
         schema = StructType.fromJson(version.schema)
         paths = [(self.location / name).path for name in version.folders if days is None or _day_of(name) in days]
         if not paths:
-            return spark.createDataFrame([], schema).limit(0)
+            return empty_frame(spark, schema)
         reader = spark.read.schema(StructType(schema.fields[:]).add(_WRITE_ID, "string"))
         return reader.option("basePath", self.location.path).parquet(*paths).select(*schema.names)
 
@@ -102,7 +103,8 @@ class Table:
             kept = [name for name in kept if _day_of(name) not in crowded]
         folders = kept + self._write_folders(rows, day_column)
         marks = {**current.marks, **(marks or {})}
-        self._publish(Version(current.number + 1, rows.schema.jsonValue(), day_column, folders, marks))
+        if not current.number or (folders, marks) != (current.folders, current.marks):
+            self._publish(Version(current.number + 1, rows.schema.jsonValue(), day_column, folders, marks))
 
     def check_fits(self, rows: DataFrame, day_column: str | None) -> None:
         """Fail if the table was written with other columns or day folders, as by a different kind of job."""
@@ -124,7 +126,7 @@ class Table:
         live = set(self.version().folders)
         live_writes = {name.partition("/")[0] for name in live}
         unused = []
-        for write in self.location.names():
+        for write in (name for name in self.location.names() if name.startswith(f"{_WRITE_ID}=")):
             if write not in live_writes:
                 unused.append(write)
             elif write not in live:
@@ -137,8 +139,7 @@ class Table:
         if day_column is None:
             rows.write.parquet(target.path)
             return [name]
-        # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        rows.hint("rebalance", day_column).write.partitionBy(day_column).parquet(target.path)
+        gathered_by_day(rows, day_column).write.partitionBy(day_column).parquet(target.path)
         return [f"{name}/{day}" for day in target.names()]
 
     def _publish(self, version: Version) -> None:
@@ -160,6 +161,11 @@ class Warehouse:
         layer, table = name.split(".")
         return Table(self.location / layer / table)
 
+    def tables(self) -> list[Table]:
+        """The tables of all layers."""
+        layers = [self.location / layer for layer in self.location.names()]
+        return [Table(layer / name) for layer in layers for name in layer.names()]
+
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
         return self.table(name).read()

@@ -1,4 +1,4 @@
-"""One call per stream: catch up with the files in a folder of raw tables, and return the stored result.
+"""One call per stream: catch up with the files of the raw input, and return the stored result.
 
 Called again with the same ``warehouse_dir``, a stream takes only the files that are new. Without one it
 starts empty in shared scratch space.
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.models.catalog import table_of
-from larder.sources.raw import RawData, TableFolder
+from larder.sources.raw import RawData, open_raw
 from larder.sources.warehouse import Warehouse
 from larder.streaming import handling, masters, sales, telemetry
 
@@ -61,5 +61,5 @@ def _caught_up(
     start: Callable[[RawData, Warehouse], StreamingQuery], spark: SparkSession, data_dir: str, warehouse_dir: str | None
 ) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
-    start(TableFolder(spark, data_dir), warehouse).awaitTermination()
+    start(open_raw(spark, data_dir), warehouse).awaitTermination()
     return warehouse

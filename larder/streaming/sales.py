@@ -19,13 +19,17 @@ LIVE_SALES_TABLE = "reports.live_daily_sales"
 
 _COUNTED_LINES_TABLE = "state.counted_sale_lines"
 _OUTLETS_TABLE = "state.counted_sale_outlets"
-_SALES_COLUMNS = (*LINE_KEY, "outlet_code", "event_ts", "qty", "quantity_units", "unit_price", "ingest_date", "source_path")
+_SALES_COLUMNS = ("outlet_code", "event_ts", "qty", "quantity_units", "unit_price", "ingest_date", "source_path")
 
 
 def start_pos_staging(raw: RawData, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``stg_pos_transactions`` current, with one copy of each line however far apart its copies arrive."""
     table = table_of(warehouse, "stg_pos_transactions")
-    return start_stream("pos_staging", raw.stream(POS), warehouse, lambda batch, _: merge_pos_lines(table, batch), every)
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        merge_pos_lines(table, batch)
+
+    return start_stream("pos_staging", raw.stream(POS), warehouse, apply_batch, every)
 
 
 def start_daily_sales(raw: RawData, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -46,4 +50,5 @@ def start_daily_sales(raw: RawData, warehouse: Warehouse, every: str | None = No
             fresh = daily_channel_sales(with_outlet(lines.read(days), outlets)).drop("units_sold_native")
             figures.refresh_summary(fresh, "business_date", days)
 
-    return start_stream("daily_sales", raw.stream(POS).select(*_SALES_COLUMNS), warehouse, apply_batch, every)
+    stream = raw.stream(POS).select(*LINE_KEY, *_SALES_COLUMNS)
+    return start_stream("daily_sales", stream, warehouse, apply_batch, every)

@@ -9,7 +9,6 @@ from larder.incremental.merge import merge_distinct
 from larder.metrics.cold_chain import hourly_cold_chain, measured
 from larder.models.staging import repair_readings
 from larder.quality.completeness import gateway_daily_readings, gateway_outages
-from larder.scratch import checkpointed
 from larder.sources.raw import RawData
 from larder.sources.schemas import TELEMETRY
 from larder.sources.warehouse import Warehouse
@@ -35,7 +34,8 @@ def start_cold_chain_hourly(raw: RawData, warehouse: Warehouse, every: str | Non
         if hours.needs_refresh(days):
             hours.refresh_summary(hourly_cold_chain(readings.read(days)), date_of("hour_start"), days)
 
-    return start_stream("cold_chain_hourly", measured(repair_readings(raw.stream(TELEMETRY))), warehouse, apply_batch, every)
+    stream = measured(repair_readings(raw.stream(TELEMETRY)))
+    return start_stream("cold_chain_hourly", stream, warehouse, apply_batch, every)
 
 
 def start_gateway_outages(raw: RawData, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -45,7 +45,7 @@ def start_gateway_outages(raw: RawData, warehouse: Warehouse, every: str | None
     """
 
     def apply_batch(daily: DataFrame, _: int) -> None:
-        warehouse.table(OUTAGES_TABLE).replace(gateway_outages(checkpointed(daily)))
+        warehouse.table(OUTAGES_TABLE).replace(gateway_outages(daily))
 
     daily = gateway_daily_readings(raw.stream(TELEMETRY))
     return start_stream("gateway_outages", daily, warehouse, apply_batch, every, output_mode="complete")
