@@ -93,6 +93,7 @@ class _Draw(random.Random):
             )
             for _ in range(500)
         ]
+        rows = [row for row in rows if (row["gateway_id"], row["dt"]) != ("GW-017", day("2026-02-12"))]
         resent = [{**row, "dt": day("2026-03-01"), "source_path": "resent"} for row in self.sample(rows, 30)]
         return self.with_copies(rows + resent)
 
@@ -102,12 +103,13 @@ class _Draw(random.Random):
                 self.maybe((*STAGES, *("RECEIVE", "DISPATCH") * 3, "receive")),
                 self.dirty_time((*DAYS, "2025-07-07", "2025-07-08")),
                 self.choice(DAYS),
+                scan_id=f"N{number}",
                 warehouse_code=self.maybe(SITES),
                 pallet_id=self.maybe(("NOLABEL", "NOLABEL", "P1", "P2", "P3", "P")),
                 batch_id=self.maybe(("B1", "B1", "B2", "1B1")),
                 order_number=self.choice((None, None, None, f"R{self.randrange(90)}")),
             )
-            for _ in range(600)
+            for number in range(600)
         ]
 
     def outlets(self):

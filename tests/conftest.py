@@ -1,14 +1,15 @@
 """Shared fixtures."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from larder.session import get_session
-from larder.sources.raw import TableFolder
+from larder.sources.raw import LandingZone, TableFolder
+from larder.sources.storage import Journal
 from larder.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.records import Record, write_tables
@@ -30,6 +31,21 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes session settings for one test."""
+    originals = {}
+
+    def change(changes: dict[str, str]) -> None:
+        for name, value in changes.items():
+            originals.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables in several sizes."""
@@ -56,3 +72,26 @@ def tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Cal
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def landing(spark: SparkSession, tmp_path: Path) -> LandingZone:
+    """An empty landing zone."""
+    return LandingZone(spark, str(tmp_path / "landing"))
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
+    """Makes the next write to a table stop after its files are written, as a lost application would."""
+    add = Journal.add
+
+    def arm(table: str) -> None:
+        def add_or_stop(journal: Journal, number: int, entry: dict) -> None:
+            if f"/{table}/" in journal.folder.path:
+                monkeypatch.setattr(Journal, "add", add)
+                raise InterruptedError("stopped on purpose")
+            add(journal, number, entry)
+
+        monkeypatch.setattr(Journal, "add", add_or_stop)
+
+    return arm
