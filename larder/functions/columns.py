@@ -1,6 +1,7 @@
 """Small helpers for building column expressions."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column
@@ -27,8 +28,11 @@ def mapped(column: ColumnOrName, values: Mapping[Any, Any], default: Any = None)
     return result
 
 
-def is_among(column: ColumnOrName, values: Iterable[Any]) -> Column:
-    """Like ``isin``, but never null, and a ``None`` among the values matches nulls."""
-    column, values = as_column(column), list(values)
-    known = [value for value in values if value is not None]
-    return F.when(column.isNull(), None in values).otherwise(column.isin(known))
+def is_on_days(column: str, days: Collection[date | None]) -> Column:
+    """Whether a date or time falls on one of ``days``. Never null: a ``None`` among the days matches nulls.
+
+    The list is passed as SQL text because ``isin`` makes several calls into the JVM for each of hundreds of days.
+    """
+    listed = ", ".join(f"DATE '{day}'" for day in days if day)
+    is_listed = F.expr(f"date(`{column}`) IN ({listed})") if listed else F.lit(False)
+    return F.col(column).isNull() | is_listed if None in days else F.col(column).isNotNull() & is_listed

@@ -9,8 +9,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from larder.functions.columns import ColumnOrName, is_among
-from larder.sources.warehouse import Days, Table
+from larder.functions.columns import is_on_days
+from larder.sources.tables import Days, Table
 
 _SOURCE_VERSION = "source_version"
 
@@ -30,14 +30,14 @@ class Derived:
         """Whether there is anything to write, given the days to recompute."""
         return bool(days) or not self.table.exists()
 
-    def refresh_folders(self, fresh: DataFrame, day_column: str, days: Days) -> None:
-        """Replace the folders of ``days`` by ``fresh``, leaving all other folders untouched."""
+    def refresh_days(self, fresh: DataFrame, day_column: str, days: Days) -> None:
+        """Replace the rows of ``days`` by ``fresh``, leaving all other days untouched."""
         self.table.amend(fresh, day_column, days, self._marks())
 
-    def refresh_summary(self, fresh: DataFrame, day: ColumnOrName, days: Days) -> None:
-        """Replace the rows of ``days`` by ``fresh`` in a summary that is too small to be worth day folders."""
+    def refresh_summary(self, fresh: DataFrame, day: str, days: Days) -> None:
+        """Replace the rows of ``days`` by ``fresh`` in a summary that is small enough to rewrite whole."""
         if self.table.exists():
-            fresh = self.table.stored().where(~is_among(day, days)).unionByName(fresh)
+            fresh = self.table.stored().where(~is_on_days(day, days)).unionByName(fresh)
         self.table.replace(fresh.hint("rebalance"), marks=self._marks())
 
     def _marks(self) -> dict[str, int]:

@@ -1,4 +1,4 @@
-"""Merging arrivals into a stored table that is kept in day folders.
+"""Merging arrivals into a stored table that is kept by day.
 
 A merge finds the rows that really change, adds them, and rewrites only the days from which a stored row
 has to go. Its outcome depends on the set of records seen and on nothing else, so arrivals may be merged
@@ -15,9 +15,9 @@ from larder.operators.changelog import close_versions
 from larder.operators.dedup import dedup_by_key
 from larder.operators.frames import distinct_days, join_groups, stack
 from larder.scratch import saved_briefly
-from larder.sources.warehouse import Table
+from larder.sources.tables import Table
 
-# A history's folders go by the month in which a version ended. Open versions share one folder, and the
+# A history is kept by the month in which a version ended. Open versions lie together, and the
 # settled past is rewritten only when a record arrives for it.
 CLOSED_IN = "_closed_in"
 

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.columns import is_among
+from larder.functions.columns import is_on_days
 from larder.functions.times import business_date
 from larder.functions.units import to_eaches
 from larder.incremental.derived import Derived
@@ -24,7 +24,8 @@ from larder.operators.point_in_time import point_in_time_join
 from larder.scratch import saved
 from larder.session import run_together
 from larder.sources.raw import RawData
-from larder.sources.warehouse import Table, Warehouse
+from larder.sources.tables import Table
+from larder.sources.warehouse import Warehouse
 
 FIGURES_TABLE = "reports.published_daily_sales"
 RESTATEMENTS_TABLE = "reports.daily_sales_restatements"
@@ -38,7 +39,7 @@ def refresh_fact_sales(raw: RawData, warehouse: Warehouse, load: Load) -> None:
     if other_days := fact.table.days() - days:
         days |= _restated_days(fact.table.read(other_days), outlets, products, load)
     if fact.needs_refresh(days):
-        fact.refresh_folders(fact_sales(lines.read(days), outlets.read(), products.read()), "business_date", days)
+        fact.refresh_days(fact_sales(lines.read(days), outlets.read(), products.read()), "business_date", days)
 
 
 def restate_daily_sales(raw: RawData, warehouse: Warehouse, load: Load) -> None:
@@ -53,7 +54,7 @@ def restate_daily_sales(raw: RawData, warehouse: Warehouse, load: Load) -> None:
     fresh = saved(daily_channel_sales(with_outlet(lines.read(days), outlets.read())))
     published = fresh.limit(0)
     if figures.table.exists():
-        published = figures.table.read().where(is_among("business_date", days))
+        published = figures.table.read().where(is_on_days("business_date", days))
     changes = saved(figure_changes(published, fresh))
     if changes.isEmpty() and not figures.needs_refresh(figures.stale_days()):
         return

@@ -10,7 +10,7 @@ from larder.incremental.merge import merge_best, merge_history
 from larder.models.clean import order_states
 from larder.models.staging import LINE_KEY, copy_precedence, stg_pos_transactions
 from larder.operators.changelog import open_versions
-from larder.sources.warehouse import Table
+from larder.sources.tables import Table
 
 
 def merge_pos_lines(table: Table, raw_pos: DataFrame, load: int | None = None) -> None:

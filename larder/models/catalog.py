@@ -10,7 +10,8 @@ from larder.models import clean, marts, staging
 from larder.session import run_together
 from larder.sources import schemas
 from larder.sources.raw import RawData
-from larder.sources.warehouse import Table, Warehouse
+from larder.sources.tables import Table
+from larder.sources.warehouse import Warehouse
 
 STAGING, CLEAN, MARTS = "staging", "clean", "marts"
 

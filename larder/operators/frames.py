@@ -10,10 +10,6 @@ from pyspark.sql.types import StructType
 
 from larder.functions.columns import ColumnOrName
 
-# Input up to this size is written by a fixed number of tasks, of which any one could take it all.
-SMALL_INPUT_BYTES = 8 << 20
-SMALL_INPUT_WRITERS = 8
-
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
@@ -59,12 +55,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
 
 
-def gathered_by_day(rows: DataFrame, day: str) -> DataFrame:
-    """Rows arranged for writing into day folders: a small day gets one file, and a large day many tasks.
-
-    Rebalancing would leave very small input to a single task, which then creates hundreds of files in turn.
-    """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    if sum(inputs.apply(position).stats().sizeInBytes() for position in range(inputs.size())) <= SMALL_INPUT_BYTES:
-        return rows.repartition(SMALL_INPUT_WRITERS, day)
-    return rows.hint("rebalance", day)
+def input_bytes(frame: DataFrame) -> int:
+    """The stored size of everything that ``frame`` reads, before any pruning."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(position).stats().sizeInBytes() for position in range(inputs.size()))

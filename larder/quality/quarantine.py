@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.conventions import CASE, CHANNELS, EACH
-from larder.functions.columns import coalesce_renamed, is_among
+from larder.functions.columns import coalesce_renamed
 from larder.functions.times import parse_time
 from larder.models.staging import LINE_KEY
 from larder.session import run_together
@@ -22,8 +22,8 @@ def broken_rules() -> Column:
         "sku": F.col("sku_code").isNull(),
         "quantity": coalesce_renamed("qty", "quantity_units").isNull(),
         "price": F.col("unit_price").isNull(),
-        "channel": ~is_among("channel", CHANNELS),
-        "uom": ~is_among("uom", (None, EACH, CASE)),
+        "channel": F.col("channel").isNull() | ~F.col("channel").isin(*CHANNELS),
+        "uom": ~F.col("uom").isin(EACH, CASE),
     }
     return F.concat_ws(",", *(F.when(is_broken, rule) for rule, is_broken in violations.items()))
 

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.columns import coalesce_renamed
+from larder.functions.columns import coalesce_renamed, is_on_days
 from larder.operators.frames import distinct_days
 from larder.scratch import saved
 from larder.sources.csv_files import write_csv
@@ -32,7 +32,7 @@ def land_pos_deliveries(deliveries_dir: str, landing: LandingZone) -> DataFrame:
         return spark.read.schema(delivered.schema).parquet(feed.path)
 
     if feed.names():
-        on_delivered_days = F.col("ingest_date").isin(list(distinct_days(delivered, "ingest_date")))
+        on_delivered_days = is_on_days("ingest_date", distinct_days(delivered, "ingest_date"))
         landing.append(POS, delivered.exceptAll(stored().where(on_delivered_days).select(*delivered.columns)))
     else:
         on_delivered_days = F.lit(True)

@@ -101,7 +101,7 @@ class Journal:
 
     def add(self, number: int, entry: dict[str, Any]) -> None:
         """Add an entry, failing if another writer has taken the number."""
-        self.folder.create_file(self._name(number), json.dumps(entry))
+        self.folder.create_file(self._name(number), json.dumps(entry, default=str))
 
     @staticmethod
     def _name(number: int) -> str:

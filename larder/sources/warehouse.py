@@ -1,149 +1,10 @@
-"""Stored tables on plain Parquet.
-
-A write never touches existing files. Spark fills a new folder, and only then does a small JSON entry
-name the folders that now make up the table. So readers never see a half-written table, a job may
-read the table that it is changing, and a job that stops at any point can simply be run again.
-
-Each table has one writer at a time. Nothing is deleted here: :meth:`Table.superseded_folders`
-lists what a retention job may remove once no reader needs it.
-"""
-
-import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
-from datetime import date
-from typing import Any
+"""The folder that holds all stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from larder.operators.changelog import without_deletes
-from larder.operators.frames import empty_frame, gathered_by_day
 from larder.scratch import scratch_folder
-from larder.sources.storage import Journal, Location
-
-# A day that has gathered this many folders is merged into one by the next write.
-MAX_FOLDERS_PER_DAY = 16
-
-_WRITE_ID = "write_id"
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-
-Days = Collection[date | None]
-
-
-@dataclass(frozen=True)
-class Version:
-    """A table's state after a write. ``marks`` are the writer's notes, published together with the rows."""
-
-    number: int = 0
-    schema: dict[str, Any] | None = None
-    day_column: str | None = None
-    folders: list[str] = field(default_factory=list)
-    marks: dict[str, Any] = field(default_factory=dict)
-
-    @property
-    def columns(self) -> list[str]:
-        """The stored columns, in order."""
-        return StructType.fromJson(self.schema).names if self.schema else []
-
-
-class Table:
-    """A stored table, optionally kept in one folder per value of a date column."""
-
-    def __init__(self, location: Location) -> None:
-        self.location = location
-        self._journal = Journal(location / "_versions")
-
-    def version(self, number: int | None = None) -> Version:
-        """The current version, or an earlier one. Version 0 is the table before its first write."""
-        number = self._journal.last_number() if number is None else number
-        return Version(**self._journal.read(number)) if number else Version()
-
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return self._journal.last_number() > 0
-
-    def days(self) -> set[date | None]:
-        """The days that have rows."""
-        return set(map(_day_of, self.version().folders))
-
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The table's rows, or those of some days only."""
-        return without_deletes(self.stored(days))
-
-    def stored(self, days: Days | None = None) -> DataFrame:
-        """Like :meth:`read`, but with the remembered deletes and bookkeeping columns that merges need."""
-        version, spark = self.version(), self.location.spark
-        if version.schema is None:
-            raise FileNotFoundError(f"The table {self.location.path} has not been built")
-        schema = StructType.fromJson(version.schema)
-        paths = [(self.location / name).path for name in version.folders if days is None or _day_of(name) in days]
-        if not paths:
-            return empty_frame(spark, schema)
-        reader = spark.read.schema(StructType(schema.fields[:]).add(_WRITE_ID, "string"))
-        return reader.option("basePath", self.location.path).parquet(*paths).select(*schema.names)
-
-    def replace(self, rows: DataFrame, day_column: str | None = None, marks: Mapping[str, Any] | None = None) -> None:
-        """Make ``rows`` the table's whole content."""
-        number = self._journal.last_number() + 1
-        folders = self._write_folders(rows, day_column)
-        self._publish(Version(number, rows.schema.jsonValue(), day_column, folders, dict(marks or {})))
-
-    def amend(
-        self, rows: DataFrame, day_column: str | None, replace_days: Days = (), marks: Mapping[str, Any] | None = None
-    ) -> None:
-        """Drop what is stored for ``replace_days`` and add ``rows``, which may belong to any day."""
-        self.check_fits(rows, day_column)
-        current = self.version()
-        rows = rows.select(*current.columns or rows.columns)
-        kept = [name for name in current.folders if _day_of(name) not in replace_days]
-        if crowded := {day for day, count in Counter(map(_day_of, kept)).items() if count >= MAX_FOLDERS_PER_DAY}:
-            rows = rows.unionByName(self.stored(crowded))
-            kept = [name for name in kept if _day_of(name) not in crowded]
-        folders = kept + self._write_folders(rows, day_column)
-        marks = {**current.marks, **(marks or {})}
-        if not current.number or (folders, marks) != (current.folders, current.marks):
-            self._publish(Version(current.number + 1, rows.schema.jsonValue(), day_column, folders, marks))
-
-    def check_fits(self, rows: DataFrame, day_column: str | None) -> None:
-        """Fail if the table was written with other columns or day folders, as by a different kind of job."""
-        current = self.version()
-        if current.number and (current.day_column != day_column or set(current.columns) != set(rows.columns)):
-            raise ValueError(f"{self.location.path} was written by another kind of job, so this one cannot add to it")
-
-    def append_once(self, rows: DataFrame, day_column: str | None, batch: int) -> None:
-        """Add a batch's rows, unless it is the batch that was added last and is being repeated after a stop."""
-        if self.version().marks.get("batch") != batch:
-            self.amend(rows, day_column, marks={"batch": batch})
-
-    def days_changed_since(self, number: int) -> set[date | None]:
-        """The days that were written or dropped after version ``number``."""
-        return set(map(_day_of, set(self.version().folders) ^ set(self.version(number).folders)))
-
-    def superseded_folders(self) -> list[str]:
-        """The folders of earlier versions and of stopped writes. Ask only while the table's writer is idle."""
-        live = set(self.version().folders)
-        live_writes = {name.partition("/")[0] for name in live}
-        unused = []
-        for write in (name for name in self.location.names() if name.startswith(f"{_WRITE_ID}=")):
-            if write not in live_writes:
-                unused.append(write)
-            elif write not in live:
-                unused += [name for day in (self.location / write).names() if (name := f"{write}/{day}") not in live]
-        return [(self.location / name).path for name in unused]
-
-    def _write_folders(self, rows: DataFrame, day_column: str | None) -> list[str]:
-        name = f"{_WRITE_ID}={uuid.uuid4().hex}"
-        target = self.location / name
-        if day_column is None:
-            rows.write.parquet(target.path)
-            return [name]
-        gathered_by_day(rows, day_column).write.partitionBy(day_column).parquet(target.path)
-        return [f"{name}/{day}" for day in target.names()]
-
-    def _publish(self, version: Version) -> None:
-        self._journal.add(version.number, asdict(version))
+from larder.sources.storage import Location
+from larder.sources.tables import Table
 
 
 class Warehouse:
@@ -170,12 +31,7 @@ class Warehouse:
         """A table's current rows."""
         return self.table(name).read()
 
-    def store(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as read back from storage."""
-        self.table(name).replace(rows, day_column)
+        self.table(name).replace(rows)
         return self.read(name)
-
-
-def _day_of(folder: str) -> date | None:
-    value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", _NULL_DAY) else date.fromisoformat(value)

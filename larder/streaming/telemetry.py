@@ -32,7 +32,7 @@ def start_cold_chain_hourly(raw: RawData, warehouse: Warehouse, every: str | Non
         merge_distinct(readings, batch.withColumn("reading_date", date_of("reading_ts_utc")), "reading_date")
         days = hours.stale_days()
         if hours.needs_refresh(days):
-            hours.refresh_summary(hourly_cold_chain(readings.read(days)), date_of("hour_start"), days)
+            hours.refresh_summary(hourly_cold_chain(readings.read(days)), "hour_start", days)
 
     stream = measured(repair_readings(raw.stream(TELEMETRY)))
     return start_stream("cold_chain_hourly", stream, warehouse, apply_batch, every)

@@ -21,7 +21,6 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -74,6 +73,12 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def day_folders(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes even the smallest write use day folders, as writes of production size do."""
+    monkeypatch.setattr("larder.sources.tables.MIN_BYTES_FOR_DAY_FOLDERS", 0)
+
+
 @pytest.fixture
 def landing(spark: SparkSession, tmp_path: Path) -> LandingZone:
     """An empty landing zone."""

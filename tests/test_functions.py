@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.conventions import FINANCE_WEEK_ANCHOR
 from larder.functions import amounts, times, units
-from larder.functions.columns import is_among
+from larder.functions.columns import is_on_days
 from tests.records import at, day
 
 
@@ -101,8 +101,14 @@ def test_gross_sales_are_added_exactly(evaluate, lines, total):
 
 
 @pytest.mark.parametrize(
-    ("among", "expected"),
-    [(["a"], [True, False, False]), (["a", None], [True, False, True]), ([], [False, False, False])],
+    ("days", "expected"),
+    [
+        ([day("2025-08-01")], [True, False, False]),
+        ([day("2025-08-01"), None], [True, False, True]),
+        ([None], [False, False, True]),
+        ([], [False, False, False]),
+    ],
 )
-def test_is_among_is_never_null(evaluate, among, expected):
-    assert evaluate(is_among("text", among), "text string", ["a", "b", None]) == expected
+def test_is_on_days_is_never_null(evaluate, days, expected):
+    moments = [at("2025-08-01 23:59"), at("2025-08-02"), None]
+    assert evaluate(is_on_days("time", days), "time timestamp_ntz", moments) == expected

@@ -13,6 +13,8 @@ from larder.sources.screening import open_readable
 from tests.comparing import assert_matches, duck, values
 from tests.records import day, deliver, order, outlet, product, reading, sale, truncate
 
+pytestmark = pytest.mark.usefixtures("day_folders")
+
 FIRST, SECOND = loads.loads_cut_at([day("2025-12-01")])
 
 

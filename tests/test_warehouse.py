@@ -6,7 +6,6 @@ from types import SimpleNamespace
 import pytest
 
 from larder import scratch
-from larder.sources import warehouse as warehouse_module
 from larder.sources.storage import Journal
 from tests.comparing import values
 from tests.records import day
@@ -14,8 +13,10 @@ from tests.records import day
 MONDAY, TUESDAY = day("2025-08-04"), day("2025-08-05")
 
 
-@pytest.fixture
-def table(warehouse):
+@pytest.fixture(params=["small writes", "day folders"])
+def table(request, warehouse):
+    if request.param == "day folders":
+        request.getfixturevalue("day_folders")
     return warehouse.table("layer.things")
 
 
@@ -51,12 +52,12 @@ def test_a_reader_keeps_its_version_and_never_sees_a_stopped_write(table, things
     assert (values(opened_early, "name"), values(table.read(), "name")) == (["first"], ["second"])
 
 
-def test_a_repeated_batch_is_appended_once_and_crowded_days_are_merged(table, things, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS_PER_DAY", 2)
+def test_a_repeated_batch_is_appended_once_and_scattered_days_are_gathered(table, things, monkeypatch):
+    monkeypatch.setattr("larder.sources.tables.MAX_WRITES_PER_DAY", 2)
     for batch in (0, 0, 1, 2, 2, 3):
         table.append_once(things((MONDAY, str(batch))), "day", batch)
     assert values(table.read(), "name") == ["0", "1", "2", "3"]
-    assert len(table.version().folders) == 2
+    assert len(table.version().writes) == 2
 
 
 def test_superseded_folders_are_exactly_those_not_in_use(table, things):
