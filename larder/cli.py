@@ -70,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, show or export its result, and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "catalogue":
-        print(catalogue.describe_catalogue())
+        print(catalogue.describe_catalogue(), end="")
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("larder").setLevel(logging.INFO)
@@ -108,7 +108,7 @@ def _build(spark: SparkSession, args: Args) -> DataFrame:
     if args.layer == "staging":
         return layers.build_staging_layer(raw, warehouse, args.verify_pages)
     if args.layer == "clean":
-        return layers.build_clean_layer(raw, warehouse)
+        return layers.build_clean_layer(open_readable(spark, args.raw), warehouse)
     if args.layer == "marts":
         return layers.build_marts_layer(raw, warehouse)
     return build.build_warehouse(raw, warehouse, args.resume, args.verify_pages).row_counts

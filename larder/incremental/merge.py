@@ -32,20 +32,23 @@ def merge_best(
 ) -> None:
     """Keep, for each key, whichever row comes first in ascending ``precedence``; on a tie, the stored one.
 
-    ``arrivals`` holds each key once. A row that replaces another inherits its ``keep_stored`` columns.
-    Of the stored table, only the keys and the precedence columns are scanned in full.
+    A row that replaces another inherits its ``keep_stored`` columns. To find rivals, only the key and
+    precedence columns of the table are read, and only within the arrivals' range of the first key. Where
+    ids grow with time, Parquet statistics then skip all older history.
     """
+    best = dedup_by_key(arrivals, keys, precedence)
     if not table.exists():
-        table.amend(arrivals, day_column)
+        table.amend(best, day_column)
         return
     table.check_fits(arrivals, day_column)
     keys, rank = list(keys), F.struct(*(part.alias(f"_{position}") for position, part in enumerate(precedence)))
-    rivals = table.stored().select(*keys, rank.alias("stored_rank"), day_column, *keep_stored)
+    in_range = F.col(keys[0]).between(*arrivals.agg(F.min(keys[0]), F.max(keys[0])).first())
+    rivals = table.stored().where(in_range).select(*keys, rank.alias("stored_rank"), day_column, *keep_stored)
     verdict = F.struct((F.col("rank") < F.col("stored_rank")).alias("is_replaced"), day_column, *keep_stored)
-    contests = arrivals.select(*keys, rank.alias("rank")).join(rivals, keys).select(*keys, verdict.alias("_stored"))
+    contests = best.select(*keys, rank.alias("rank")).join(rivals, keys).select(*keys, verdict.alias("_stored"))
     with saved_briefly(contests) as verdicts:
         winners = (
-            arrivals.join(verdicts, keys, "left")
+            best.join(verdicts, keys, "left")
             .where(F.col("_stored").isNull() | F.col("_stored.is_replaced"))
             .withColumns({name: F.coalesce(F.col("_stored")[name], name) for name in keep_stored})
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.incremental.merge import merge_best, merge_history
 from larder.models.clean import order_states
-from larder.models.staging import LINE_KEY, copy_precedence, stg_pos_transactions
+from larder.models.staging import LINE_KEY, copy_precedence, repair_lines
 from larder.operators.changelog import open_versions
 from larder.sources.tables import Table
 
@@ -18,7 +18,7 @@ def merge_pos_lines(table: Table, raw_pos: DataFrame, load: int | None = None) -
 
     ``first_load`` is the load that first brought a line, and ``kept_load`` the one whose copy counts.
     """
-    lines = _stamped(stg_pos_transactions(raw_pos), load, "first_load", "kept_load")
+    lines = _stamped(repair_lines(raw_pos), load, "first_load", "kept_load")
     merge_best(table, lines, LINE_KEY, copy_precedence(), "business_date", [] if load is None else ["first_load"])
 
 

@@ -1,5 +1,6 @@
 """Ad hoc questions in SQL. Every answer comes with the statement that produced it."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -12,6 +13,9 @@ from larder.models.catalog import CLEAN, MARTS, models_in, read_models, table_of
 from larder.sources.csv_files import export_csv, read_export
 from larder.sources.warehouse import Warehouse
 
+# The plan nodes behind TRANSFORM, reflect, try_reflect and java_method.
+_RUNS_CODE = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
+
 
 class StatementError(ValueError):
     """A statement was refused or failed. The warehouse and the session are as they were."""
@@ -29,7 +33,7 @@ class Answer:
 class SqlDesk:
     """Runs read-only Spark SQL over the clean and marts tables as they were when the desk was opened.
 
-    The tables go by their plain names, such as ``fact_sales``, and are visible to these statements only.
+    A table goes by its name, as ``fact_sales`` or ``marts.fact_sales``, and is visible to these statements only.
     The desk guards against mistakes; it is no substitute for storage permissions.
     """
 
@@ -46,13 +50,16 @@ class SqlDesk:
         The text runs as a subquery, where Spark's grammar admits nothing that writes, creates or drops.
         """
         tables = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in self.tables)
-        body = text.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        body = _without_layers(text).strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
         try:
-            return self._spark.sql(f"WITH {tables} (\n{body}\n)", args=dict(args or {}), **self.tables)
+            rows = self._spark.sql(f"WITH {tables} (\n{body}\n)", args=dict(args or {}), **self.tables)
         except ParseException as error:
             raise StatementError(f"Only a single, well-formed query is accepted. {error.getMessage()}") from error
         except PySparkException as error:
             raise StatementError(error.getMessage()) from error
+        if _RUNS_CODE.search(rows._jdf.queryExecution().analyzed().toJSON()):
+            raise StatementError("A query may not call scripts or Java methods, since they could change files")
+        return rows
 
     def answer(self, text: str, export_dir: str, args: Mapping[str, Any] | None = None) -> Answer:
         """Run a statement and export its result as CSV with a header."""
@@ -62,3 +69,10 @@ class SqlDesk:
         except (PySparkException, Py4JJavaError) as error:
             raise StatementError(str(error)) from error
         return Answer(text, read_export(self._spark, export_dir), csv_path)
+
+
+def _without_layers(text: str) -> str:
+    """Turn ``marts.fact_sales`` into ``fact_sales``, except in quoted text and comments."""
+    untouched = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--.*"""
+    layers = "|".join(rf"\b{model.layer}\.(?={model.name}\b)" for model in models_in(CLEAN, MARTS))
+    return re.sub(f"({untouched})|{layers}", lambda match: match[1] or "", text, flags=re.IGNORECASE)

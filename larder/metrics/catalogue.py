@@ -149,7 +149,7 @@ def run_catalogue(warehouse: Warehouse, start: date, end: date) -> DataFrame:
 
 def describe_catalogue() -> str:
     """The catalogue as Markdown."""
-    return "\n".join(
+    return "# Governed metrics\n\n" + "\n".join(
         f"## {metric.name}\n\n{metric.definition}\n\n"
         f"- Grain: {metric.grain}\n"
         f"- Source: {MODELS[metric.source].layer}.{metric.source}\n"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.conventions import FREIGHT_INFLATED_SOURCE
 from larder.functions.times import parse_date, parse_time
-from larder.operators.changelog import latest_state, scd2_history, without_deletes
+from larder.operators.changelog import DELETED, is_delete, latest_records, scd2_history, without_deletes
 
 
 def dim_outlet(log: DataFrame) -> DataFrame:
@@ -18,27 +18,26 @@ def dim_product(log: DataFrame) -> DataFrame:
     return scd2_history(log.drop("extract_date"), "sku_code")
 
 
-def order_states(log: DataFrame) -> DataFrame:
-    """Each order's last record, typed, with deletes flagged and ``__seq`` kept for later merges.
+def order_states(records: DataFrame) -> DataFrame:
+    """The state that each order record describes, typed, with deletes flagged and ``__seq`` kept for merges.
 
-    Only the sequence number orders this log: a delete carries the time of its order's insert, so by
-    time it would lose to every update. Freight-inflated values are flagged and never corrected,
-    because the number belongs to Finance.
+    Freight-inflated values are flagged and never corrected, because the number belongs to Finance.
     """
-    return (
-        latest_state(log, "order_number", order_by=["__seq"])
-        .withColumns(
-            {
-                "order_date": parse_date("order_date"),
-                "requested_delivery_date": parse_date("requested_delivery_date"),
-                "partner_api_freight_flag": F.col("source_system") == FREIGHT_INFLATED_SOURCE,
-                "last_updated_ts": parse_time("__op_ts"),
-            }
-        )
-        .drop("__op", "__op_ts", "extract_date")
-    )
+    return records.withColumns(
+        {
+            "order_date": parse_date("order_date"),
+            "requested_delivery_date": parse_date("requested_delivery_date"),
+            "partner_api_freight_flag": F.col("source_system") == FREIGHT_INFLATED_SOURCE,
+            "last_updated_ts": parse_time("__op_ts"),
+            DELETED: is_delete(),
+        }
+    ).drop("__op", "__op_ts", "extract_date")
 
 
 def orders_current(log: DataFrame) -> DataFrame:
-    """The current state of every order that is not deleted."""
-    return without_deletes(order_states(log))
+    """The current state of every order that is not deleted.
+
+    Only the sequence number orders this log: a delete carries the time of its order's insert, so by
+    time it would lose to every update.
+    """
+    return without_deletes(order_states(latest_records(log, "order_number", order_by=["__seq"])))

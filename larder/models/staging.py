@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.conventions import BUSINESS_DAY_OFFSET, FAST_CLOCKS, VENDOR_UNITS
 from larder.functions.columns import coalesce_renamed
-from larder.functions.times import business_time, correct_clock_skew, date_of, parse_time
+from larder.functions.times import business_date, business_time, correct_clock_skew, date_of, parse_time
 from larder.functions.units import resolve_unit, to_celsius
 from larder.operators.dedup import dedup_across_deliveries, dedup_by_key, dedup_exact
 
@@ -25,19 +25,10 @@ def copy_precedence() -> list[Column]:
     return [F.col("event_ts_utc").isNull(), F.col("event_ts_utc"), F.col("ingest_date"), F.col("source_path")]
 
 
-def kept_lines(raw: DataFrame, day_offset: timedelta = BUSINESS_DAY_OFFSET) -> DataFrame:
-    """The copy of each till line that counts, with its times typed. ``raw`` may leave out descriptive columns.
-
-    The collector delivers at least once, sometimes months apart, so copies are sought across all days.
-    """
-    timed = merge_pos_layouts(raw).withColumn("event_ts_utc", parse_time("event_ts")).drop("event_ts")
-    booked = timed.withColumn("event_ts_ist", business_time("event_ts_utc", day_offset))
-    return dedup_by_key(booked.withColumn("business_date", date_of("event_ts_ist")), LINE_KEY, copy_precedence())
-
-
-def stg_pos_transactions(raw: DataFrame, day_offset: timedelta = BUSINESS_DAY_OFFSET) -> DataFrame:
-    """One row per till line, booked on the local day of its sale and not on the day it arrived."""
-    return kept_lines(raw, day_offset).select(
+def repair_lines(raw: DataFrame, day_offset: timedelta = BUSINESS_DAY_OFFSET) -> DataFrame:
+    """Every raw till row, repeats included, booked on the local day of its sale and not on the day it arrived."""
+    sold_at = parse_time("event_ts")
+    return merge_pos_layouts(raw).select(
         *LINE_KEY,
         "basket_id",
         "outlet_code",
@@ -54,14 +45,22 @@ def stg_pos_transactions(raw: DataFrame, day_offset: timedelta = BUSINESS_DAY_OF
         "cashier_id",
         "promo_code",
         "source_file",
-        "event_ts_utc",
-        "event_ts_ist",
-        "business_date",
+        sold_at.alias("event_ts_utc"),
+        business_time(sold_at, day_offset).alias("event_ts_ist"),
+        business_date(sold_at, day_offset).alias("business_date"),
         "ingest_date",
         "source_path",
     )
 
 
+def stg_pos_transactions(raw: DataFrame, day_offset: timedelta = BUSINESS_DAY_OFFSET) -> DataFrame:
+    """One repaired row per till line.
+
+    The collector delivers at least once, sometimes months apart, so copies are sought across all days.
+    """
+    return dedup_by_key(repair_lines(raw, day_offset), LINE_KEY, copy_precedence())
+
+
 def repair_readings(
     raw: DataFrame, fast_clocks: Mapping[str, timedelta] = FAST_CLOCKS, vendor_units: Mapping[str, str] = VENDOR_UNITS
 ) -> DataFrame:

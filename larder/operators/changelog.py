@@ -52,9 +52,9 @@ def scd2_history(log: DataFrame, key: str) -> DataFrame:
     return without_deletes(close_versions(open_versions(log), key))
 
 
-def latest_state(log: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """Each key's last record in ``order_by`` order, flagged if it is a delete."""
-    return dedup_by_key(log, [key], [F.desc(name) for name in order_by]).withColumn(DELETED, is_delete())
+def latest_records(log: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Each key's last record in ``order_by`` order, which may be a delete."""
+    return dedup_by_key(log, [key], [F.desc(name) for name in order_by])
 
 
 def without_deletes(rows: DataFrame) -> DataFrame:

@@ -51,8 +51,8 @@ def distinct_days(rows: DataFrame, day: ColumnOrName) -> set[date | None]:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate of ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    plan = frame._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def input_bytes(frame: DataFrame) -> int:

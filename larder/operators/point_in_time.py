@@ -1,9 +1,8 @@
 """Joining facts to the version of a dimension that was valid when they happened."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.times import epoch_seconds
 from larder.operators.frames import fits_broadcast
 
 # A fact is compared with about this many versions of its key, however long the key's history is.
@@ -24,56 +23,49 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str)
     broadcast if they are small enough; otherwise both sides shuffle and Spark splits skewed partitions.
     """
     attributes = [name for name in versions.columns if name not in (key, "valid_from", "valid_to")]
-    starts, ends = F.col("valid_from"), F.col("valid_to")
     grid = F.broadcast(_slice_grid(versions, key))
-
     sliced_versions = (
-        versions.where(ends.isNull() | (starts < ends))
+        versions.where("valid_to IS NULL OR valid_from < valid_to")
         .join(grid, key, "left")
-        .select(
-            F.col(key).alias("_version_key"),
-            F.explode(F.sequence(_slice_of("valid_from"), _slice_of("valid_to"))).alias("_version_slice"),
-            starts.alias("_starts"),
-            ends.alias("_ends"),
-            *attributes,
+        .selectExpr(
+            f"`{key}` AS _version_key",
+            f"explode(sequence({_slice_of('valid_from')}, {_slice_of('valid_to')})) AS _version_slice",
+            "valid_from AS _starts",
+            "valid_to AS _ends",
+            *(f"`{name}`" for name in attributes),
         )
     )
     if fits_broadcast(versions):
         sliced_versions = F.broadcast(sliced_versions)
 
-    is_valid = (
-        (F.col(key) == F.col("_version_key"))
-        & (F.col("_slice") == F.col("_version_slice"))
-        & (F.col("_starts") <= F.col(at))
-        & (F.col("_ends").isNull() | (F.col(at) < F.col("_ends")))
+    same_slice = F.expr(f"`{key}` = _version_key AND _slice = _version_slice")
+    is_valid = F.expr(f"_starts <= `{at}` AND (_ends IS NULL OR `{at}` < _ends)")
+    return (
+        facts.join(grid, key, "left")
+        .withColumn("_slice", F.expr(_slice_of(at)))
+        .join(sliced_versions, same_slice & is_valid, "left")
+        .selectExpr(*(f"`{name}`" for name in (*facts.columns, *attributes)))
     )
-    sliced_facts = facts.join(grid, key, "left").withColumn("_slice", _slice_of(at))
-    return sliced_facts.join(sliced_versions, is_valid, "left").select(*facts.columns, *attributes)
 
 
 def _slice_grid(versions: DataFrame, key: str) -> DataFrame:
     """For each key with a long history: where its slices start, their width in seconds, and the last one's number."""
-    last_slice = F.ceil(F.col("versions") / VERSIONS_PER_SLICE)
     return (
         versions.groupBy(key)
-        .agg(
-            F.count("*").alias("versions"),
-            epoch_seconds(F.min("valid_from")).alias("first"),
-            epoch_seconds(F.max("valid_from")).alias("last"),
-        )
-        .where(F.col("versions") > VERSIONS_PER_SLICE)
-        .orderBy(F.desc("versions"), key)
+        .agg(F.expr("count(*) AS length"), F.expr("min(valid_from) AS _origin"), F.expr("max(valid_from) AS latest"))
+        .where(f"length > {VERSIONS_PER_SLICE}")
+        .orderBy(F.desc("length"), key)
         .limit(MAX_SLICED_KEYS)
-        .select(
-            key,
-            F.col("first").alias("_origin"),
-            F.greatest((F.col("last") - F.col("first")) / last_slice, F.lit(1.0)).alias("_width"),
-            last_slice.alias("_last_slice"),
+        .selectExpr(
+            f"`{key}`",
+            "_origin",
+            f"greatest(bigint(latest - _origin) / ceil(length / {VERSIONS_PER_SLICE}), 1) AS _width",
+            f"ceil(length / {VERSIONS_PER_SLICE}) AS _last_slice",
         )
     )
 
 
-def _slice_of(time: str) -> Column:
+def _slice_of(time: str) -> str:
     """Unsliced keys have only slice 0. Otherwise -1 is all time before the history, and a null is its open end."""
-    position = F.floor((epoch_seconds(time) - F.col("_origin")) / F.col("_width"))
-    return F.when(F.col("_origin").isNull(), 0).otherwise(F.greatest(F.least(position, "_last_slice"), F.lit(-1)))
+    position = f"floor(bigint(`{time}` - _origin) / _width)"
+    return f"if(_origin IS NULL, 0, greatest(least({position}, _last_slice), -1))"

@@ -61,10 +61,7 @@ def build_staging_layer(raw: RawData, warehouse: Warehouse, verify_pages: bool =
 
 
 def build_clean_layer(raw: RawData, warehouse: Warehouse) -> DataFrame:
-    """Replay the three change logs, and report each table's rows, current rows and keys.
-
-    An unreadable extract fails this build: a history with records left out would be wrong, not just short.
-    """
+    """Replay the three change logs, and report each table's rows, current rows and keys."""
     models = models_in(CLEAN)
     raw.require(raw_inputs(models))
     build_models(raw, warehouse, models)

@@ -21,7 +21,7 @@ def staging_layer_build(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def clean_layer_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the clean layer and summarise each replay."""
-    return layers.build_clean_layer(open_raw(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return layers.build_clean_layer(open_readable(spark, data_dir), Warehouse(spark, warehouse_dir))
 
 
 def marts_layer_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -44,5 +44,5 @@ def warehouse_join_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept case sizes that contradict the product master."""
-    raw = open_raw(spark, data_dir)
+    raw = open_readable(spark, data_dir)
     return audits.lookup_agreement(raw.read(CASE_SIZES), derive(raw, "dim_product"))

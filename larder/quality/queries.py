@@ -51,7 +51,7 @@ def null_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products the hand-kept list of case sizes lacks."""
-    raw = open_raw(spark, data_dir)
+    raw = open_readable(spark, data_dir)
     return profiles.lookup_coverage(raw.read(PRODUCT_LOG), raw.read(CASE_SIZES), "sku_code")
 
 
@@ -81,7 +81,7 @@ def feed_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and range of each change log's extracts."""
-    return completeness.partition_presence(open_raw(spark, data_dir))
+    return completeness.partition_presence(open_readable(spark, data_dir))
 
 
 def entity_day_gaps(spark: SparkSession, data_dir: str, full_calendar: bool = False) -> DataFrame:
@@ -107,7 +107,7 @@ def pos_contract_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 def change_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late, tied and revived records in each change log."""
-    return change_logs.change_log_audit(open_raw(spark, data_dir))
+    return change_logs.change_log_audit(open_readable(spark, data_dir))
 
 
 def firmware_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:

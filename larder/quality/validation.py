@@ -39,9 +39,11 @@ def validate_raw_feeds(
     the probed gateway's 'gateway_volume', 'null_unit' readings per vendor, products with a
     'missing_conversion', and distinct products among the 'conversion_rows'.
 
-    A feed with unreadable files fails its manifest check; all checks go on over what can be read.
+    A feed that is absent or has unreadable files fails its manifest check, and all checks go on over what
+    can be read. Only if no event feed is there at all, or a lookup is missing, does validation stop.
     """
-    raw.require([*EVENT_FEEDS, PRODUCT_LOG, MANIFEST, CASE_SIZES])
+    has_feeds = any(raw.location(feed).exists() for feed in EVENT_FEEDS)
+    raw.require([MANIFEST, CASE_SIZES] if has_feeds else EVENT_FEEDS)
     screening = screen(raw, [*EVENT_FEEDS, PRODUCT_LOG])
     pos, telemetry, products = (screening.raw.read(feed) for feed in (POS, TELEMETRY, PRODUCT_LOG))
 

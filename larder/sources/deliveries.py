@@ -31,12 +31,14 @@ def land_pos_deliveries(deliveries_dir: str, landing: LandingZone) -> DataFrame:
     def stored() -> DataFrame:
         return spark.read.schema(delivered.schema).parquet(feed.path)
 
+    # In an empty landing zone every folder will be a delivered one, which saves a pass over the JSON.
+    on_delivered_days = F.lit(True)
     if feed.names():
         on_delivered_days = is_on_days("ingest_date", distinct_days(delivered, "ingest_date"))
-        landing.append(POS, delivered.exceptAll(stored().where(on_delivered_days).select(*delivered.columns)))
-    else:
-        on_delivered_days = F.lit(True)
-        landing.append(POS, delivered)
+        landed_before = stored().where(on_delivered_days).select(*delivered.columns)
+        if not landed_before.isEmpty():
+            delivered = delivered.exceptAll(landed_before)
+    landing.append(POS, delivered)
 
     folders = saved(_describe_folders(stored().where(on_delivered_days)))
     _extend_manifest(landing, folders)

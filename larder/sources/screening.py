@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from larder.scratch import saved
 from larder.sources.raw import LandingZone, RawData, open_raw
-from larder.sources.schemas import EVENT_FEEDS
+from larder.sources.schemas import FEEDS
 from larder.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -68,12 +68,19 @@ def screen(raw: RawData, feeds: Sequence[str], verify_pages: bool = False) -> Sc
     return Screening(files, replace(raw, readable={**raw.readable, **readable}))
 
 
+class SelfScreeningZone(LandingZone):
+    """A landing zone that screens a feed whenever it is read, so that a job checks only the feeds it uses."""
+
+    def read(self, name: str) -> DataFrame:
+        landing = LandingZone(self.spark, self.root)
+        landing.require([name])
+        return (screen(landing, [name]).raw if name in FEEDS else landing).read(name)
+
+
 def open_readable(spark: SparkSession, root: str) -> RawData:
-    """The raw input under ``root``. In a landing zone, unreadable event files are logged and left out."""
+    """The raw input under ``root``. In a landing zone, unreadable files are logged and left out."""
     raw = open_raw(spark, root)
-    if not isinstance(raw, LandingZone):
-        return raw
-    return screen(raw, [feed for feed in EVENT_FEEDS if raw.location(feed).exists()]).raw
+    return SelfScreeningZone(spark, root) if isinstance(raw, LandingZone) else raw
 
 
 def _inspected_files(raw: RawData, feeds: Sequence[str], verify_pages: bool) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -60,7 +61,7 @@ class Location:
     @cached_property
     def handle(self) -> Any:
         """The Hadoop ``Path``."""
-        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def file_system(self) -> Any:
@@ -92,8 +93,18 @@ class Journal:
     folder: Location
 
     def last_number(self) -> int:
-        """The number of the newest entry, or 0 if there is none."""
-        return max((int(name.removesuffix(".json")) for name in self.folder.names()), default=0)
+        """The number of the newest entry, or 0 if there is none.
+
+        It is found by bisection, because a stream adds too many entries for listing them all each time.
+        """
+
+        def is_free(number: int) -> bool:
+            return not (self.folder / self._name(number)).exists()
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
     def read(self, number: int) -> dict[str, Any]:
         """The entry of that number."""

@@ -141,14 +141,17 @@ class Table:
 
     def append_once(self, rows: DataFrame, day_column: str | None, batch: int) -> None:
         """Add a batch's rows, unless it is the batch that was added last and is being repeated after a stop."""
-        if self.version().marks.get("batch") != batch:
+        current = self.version()
+        if current.number and "batch" not in current.marks:
+            raise self._foreign_writer()
+        if current.marks.get("batch") != batch:
             self.amend(rows, day_column, marks={"batch": batch})
 
     def check_fits(self, rows: DataFrame, day_column: str | None) -> None:
         """Fail if the table was written with other columns or days, as by a different kind of job."""
         current = self.version()
         if current.number and (current.day_column != day_column or set(current.columns) != set(rows.columns)):
-            raise ValueError(f"{self.location.path} was written by another kind of job, so this one cannot add to it")
+            raise self._foreign_writer()
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier versions and of stopped writes. Ask only while the table's writer is idle."""
@@ -184,6 +187,9 @@ class Table:
     def _day_folder(self, write: Write, day_column: str, day: date | None) -> Location:
         return self._folder(write.id) / f"{day_column}={day or _NULL_DAY}"
 
+    def _foreign_writer(self) -> ValueError:
+        return ValueError(f"{self.location.path} was written by another kind of job, so this one cannot add to it")
+
     def _publish(self, version: Version) -> None:
         self._journal.add(version.number, asdict(version))
 

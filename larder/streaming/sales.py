@@ -9,7 +9,7 @@ from larder.incremental.tables import merge_pos_lines
 from larder.metrics.sales import daily_channel_sales
 from larder.models.catalog import derive, table_of
 from larder.models.marts import with_outlet
-from larder.models.staging import LINE_KEY, copy_precedence, kept_lines
+from larder.models.staging import LINE_KEY, copy_precedence, repair_lines
 from larder.sources.raw import RawData
 from larder.sources.schemas import POS
 from larder.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ LIVE_SALES_TABLE = "reports.live_daily_sales"
 
 _COUNTED_LINES_TABLE = "state.counted_sale_lines"
 _OUTLETS_TABLE = "state.counted_sale_outlets"
-_SALES_COLUMNS = ("outlet_code", "event_ts", "qty", "quantity_units", "unit_price", "ingest_date", "source_path")
+_SALES_COLUMNS = ("outlet_code", "qty", "unit_price", "event_ts_utc", "business_date", "ingest_date", "source_path")
 
 
 def start_pos_staging(raw: RawData, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -44,11 +44,11 @@ def start_daily_sales(raw: RawData, warehouse: Warehouse, every: str | None = No
     outlets = warehouse.store(_OUTLETS_TABLE, derive(raw, "dim_outlet"))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        merge_best(lines, kept_lines(batch), LINE_KEY, copy_precedence(), "business_date")
+        merge_best(lines, batch, LINE_KEY, copy_precedence(), "business_date")
         days = figures.stale_days()
         if figures.needs_refresh(days):
             fresh = daily_channel_sales(with_outlet(lines.read(days), outlets)).drop("units_sold_native")
             figures.refresh_summary(fresh, "business_date", days)
 
-    stream = raw.stream(POS).select(*LINE_KEY, *_SALES_COLUMNS)
+    stream = repair_lines(raw.stream(POS)).select(*LINE_KEY, *_SALES_COLUMNS)
     return start_stream("daily_sales", stream, warehouse, apply_batch, every)

@@ -79,6 +79,10 @@ def test_a_metric_run_by_name_equals_the_metric_run_alone(built, awkward_dir, na
     assert_matches(result, duck(awkward_dir, f"FROM {name}"))
 
 
+def test_the_published_definitions_are_those_of_the_code():
+    assert (Path(__file__).parents[1] / "METRICS.md").read_text() == catalogue.describe_catalogue()
+
+
 def test_an_unknown_metric_is_refused(built):
     with pytest.raises(ValueError, match="no metric 'profit'"):
         catalogue.run_metric(built.warehouse, "profit", metrics.START, metrics.END)
@@ -110,6 +114,27 @@ def test_statements_that_change_anything_are_refused(built, desk, statement):
     assert sorted(root.rglob("*")) == before
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT TRANSFORM (carrier_id) USING 'cat' FROM dim_carrier",
+        "SELECT * FROM dim_carrier WHERE carrier_id IN (SELECT java_method('java.lang.Math', 'abs', 1))",
+        "SELECT IDENTIFIER('try_' || 'reflect')('java.lang.Math', 'abs', 1)",
+    ],
+)
+def test_queries_that_run_foreign_code_are_refused(desk, statement):
+    with pytest.raises(StatementError, match="may not call scripts"):
+        desk.query(statement)
+
+
+def test_tables_may_be_named_with_their_layer(desk):
+    text = """
+        SELECT 'marts.dim_carrier', count(*) > 0 -- it's the text that must stay
+        FROM Marts.dim_carrier WHERE EXISTS (SELECT 'x' FROM clean.dim_outlet)
+    """
+    assert [tuple(row) for row in desk.query(text).collect()] == [("marts.dim_carrier", True)]
+
+
 def test_the_desk_reports_a_failure_and_stays_usable(spark, desk, tmp_path):
     with pytest.raises(StatementError, match="no_such_column"):
         desk.answer("SELECT no_such_column FROM fact_sales", str(tmp_path))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import point_in_time
-from larder.operators.changelog import latest_state, scd2_history, without_deletes
+from larder.operators.changelog import latest_records, scd2_history
 from larder.operators.compare import result_diff
 from larder.operators.components import connected_components
 from larder.operators.frames import join_groups
@@ -76,10 +76,10 @@ def test_a_delete_leaves_a_gap_and_ties_leave_zero_length_versions(spark):
     ]
 
 
-def test_latest_state_follows_the_given_order(spark):
-    log = spark.createDataFrame([("k", "U", "2025-01-02", 2, "updated"), ("k", "D", "2025-01-01", 3, None)], LOG)
-    assert values(without_deletes(latest_state(log, "key", ["__seq"]))) == []
-    assert values(without_deletes(latest_state(log, "key", ["__op_ts", "__seq"]))) == [("k", "updated")]
+def test_latest_records_follow_the_given_order(spark):
+    log = spark.createDataFrame([("k", "U", "2025-01-02", 2, None), ("k", "D", "2025-01-01", 3, None)], LOG)
+    assert values(latest_records(log, "key", ["__seq"]), "__op") == ["D"]
+    assert values(latest_records(log, "key", ["__op_ts", "__seq"]), "__op") == ["U"]
 
 
 @pytest.mark.parametrize(("broadcast_limit", "sliced_keys"), [("10m", 1000), ("-1", 1000), ("10m", 1)])

@@ -42,7 +42,11 @@ def test_both_till_layouts_are_read_as_one_feed_with_their_files(landing):
 
 @pytest.mark.parametrize(
     "damage",
-    [truncate, lambda file: file.write_bytes(b""), lambda file: file.write_bytes(b"PAR1" + b"\xff" * 9 + b"\x09\0\0\0PAR1")],
+    [
+        truncate,
+        lambda file: file.write_bytes(b""),
+        lambda file: file.write_bytes(b"PAR1" + b"\xff" * 9 + b"\x09\0\0\0PAR1"),
+    ],
     ids=["truncated", "empty", "garbled footer"],
 )
 def test_a_damaged_file_is_reported_and_its_siblings_are_read(landing, caplog, damage):

@@ -69,10 +69,19 @@ def test_superseded_folders_are_exactly_those_not_in_use(table, things):
     assert listed == set(Path(table.location.path).rglob("*.parquet")) - in_use
 
 
-def test_rows_of_another_shape_are_refused(table, things):
+def test_a_table_that_another_kind_of_job_wrote_is_not_added_to(table, things):
     table.replace(things((MONDAY, "a")))
     with pytest.raises(ValueError, match="another kind of job"):
         table.amend(things((MONDAY, "b")), "day")
+    with pytest.raises(ValueError, match="another kind of job"):
+        table.append_once(things((MONDAY, "a")), None, batch=0)
+
+
+def test_the_newest_journal_entry_is_found(warehouse):
+    journal = Journal(warehouse.location / "journal")
+    for number in range(10):
+        assert journal.last_number() == number
+        journal.add(number + 1, {})
 
 
 def test_two_writers_cannot_publish_the_same_version(warehouse):
@@ -93,7 +102,8 @@ def test_briefly_saved_rows_lie_in_the_shared_folder_until_the_block_ends(spark)
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
