@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.conventions import POS_LAYOUT_CHANGE
 from larder.finance import queries as finance
-from larder.incremental import backfill, loads
+from larder.incremental import backfill, loads, refresh
 from larder.incremental import sales as incremental_sales
 from larder.metrics import catalogue
 from larder.metrics import queries as metrics
@@ -38,6 +38,7 @@ REPORTS = {
     if function.__module__ == module.__name__
 }
 LOAD_JOBS = {
+    "all": refresh.refresh_warehouse,
     "pos_staging": loads.load_pos_lines,
     "orders_current": loads.load_orders,
     "dim_outlet": partial(loads.load_history, history="dim_outlet"),
@@ -75,7 +76,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("larder").setLevel(logging.INFO)
     try:
-        result = args.run(get_session(args.master), args)
+        result = args.run(get_session(args.master, dict(pair.split("=", 1) for pair in args.conf)), args)
     except (FileNotFoundError, ValueError) as error:
         print(f"larder: {error}", file=sys.stderr)
         return 1
@@ -182,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
         for place in places:
             sub.add_argument(place, help=_PLACES[place])
         sub.add_argument("--master", help="Spark master; leave out under spark-submit")
+        sub.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         sub.add_argument("--csv", metavar="FOLDER", help="export the whole result as CSV")
         sub.add_argument("--rows", type=int, default=50, help="rows to show (default: %(default)s)")
         sub.set_defaults(run=run)

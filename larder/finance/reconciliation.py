@@ -51,8 +51,14 @@ def legacy_comparison(published: DataFrame, rebuilt: DataFrame) -> DataFrame:
 def reconciliation_summary(comparison: DataFrame) -> DataFrame:
     """One row on the overall fit. A correlation near zero means that the report does not derive from the feed."""
     amounts = ("legacy_gross_sales_inr", "reconstructed_gross_sales_inr")
+
+    def varies(side: str, other: str) -> Column:
+        paired = F.when(F.col(other).isNotNull(), F.col(side))
+        return F.min(paired) < F.max(paired)
+
     # Spark's corr raises an error when one side is constant, so the quotient is spelled out.
-    correlation = F.try_divide(F.regr_sxy(*amounts), F.sqrt(F.regr_sxx(*amounts) * F.regr_syy(*amounts)))
+    pearson = F.regr_sxy(*amounts) / F.sqrt(F.regr_sxx(*amounts) * F.regr_syy(*amounts))
+    correlation = F.when(varies(*amounts) & varies(*reversed(amounts)), pearson)
     return comparison.agg(
         F.count("*").alias("weeks_compared"),
         reported(F.avg(F.abs(exact("pct_diff"))), 1).alias("avg_abs_pct_diff"),

@@ -81,14 +81,16 @@ def merge_history(table: Table, arrivals: DataFrame, key: str) -> None:
         _exchange_rows(table, outdated, changes.drop("_stored"), identity, CLOSED_IN)
 
 
-def merge_distinct(table: Table, arrivals: DataFrame, day_column: str) -> None:
-    """Add the distinct rows of ``arrivals`` that are not stored yet. Only the days that they name are read."""
-    unseen = arrivals.distinct()
+def merge_new(table: Table, arrivals: DataFrame, identity: Sequence[str], day_column: str) -> None:
+    """Add the arrivals whose ``identity`` is not stored yet, for rows that never change.
+
+    ``arrivals`` holds each identity once, and the identity decides the day, so only the arrivals' days are read.
+    """
     if table.exists():
         table.check_fits(arrivals, day_column)
         stored = table.stored(distinct_days(arrivals, day_column))
-        unseen = join_groups(unseen, stored, arrivals.columns, "left_anti")
-    table.amend(unseen, day_column)
+        arrivals = join_groups(arrivals, stored, identity, "left_anti")
+    table.amend(arrivals, day_column)
 
 
 def _exchange_rows(table: Table, outgoing: DataFrame, incoming: DataFrame, keys: list[str], day_column: str) -> None:

@@ -10,8 +10,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.incremental import loads, sales
-from larder.models.catalog import table_of
+from larder.incremental import loads, refresh, sales
+from larder.models.catalog import MODELS, read_models, table_of
+from larder.plans.audits import layer_row_counts
 from larder.sources.raw import RawData
 from larder.sources.screening import open_readable
 from larder.sources.warehouse import Warehouse
@@ -59,6 +60,14 @@ def daily_sales_restatements(
     return warehouse.read(sales.RESTATEMENTS_TABLE)
 
 
+def warehouse_incremental_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Sequence[date] = LOAD_CUTS
+) -> DataFrame:
+    """The row counts of all twelve tables, kept current one load at a time."""
+    warehouse = _apply_loads(refresh.refresh_warehouse, open_readable(spark, data_dir), warehouse_dir, cuts)
+    return layer_row_counts(read_models(warehouse, MODELS))
+
+
 def _apply_loads(
     job: Callable[[RawData, Warehouse, loads.Load], None], raw: RawData, warehouse_dir: str | None, cuts: Sequence[date]
 ) -> Warehouse:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder.operators.frames import fits_broadcast
 
 # A fact is compared with about this many versions of its key, however long the key's history is.
-VERSIONS_PER_SLICE = 32
+VERSIONS_PER_SLICE = 16
 
 # Bounds the broadcast list of sliced keys to a few megabytes. Further keys join unsliced, still exactly.
 MAX_SLICED_KEYS = 50_000

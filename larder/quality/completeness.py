@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from larder.operators.frames import listing, stack, stack_labelled
 from larder.operators.gaps import entity_day_gaps, fill_silent_days
 from larder.quality.manifest import folder_day, listed_days
+from larder.scratch import saved
 from larder.sources.raw import RawData
 from larder.sources.schemas import CHANGE_LOGS, DAY_COLUMNS, EVENT_FEEDS, FEEDS, MANIFEST, TELEMETRY
 from larder.sources.screening import screen
@@ -63,7 +64,7 @@ def missing_days(raw: RawData) -> DataFrame:
 
     Unlike a check against the manifest, this also finds days on which the ingestion job never ran.
     """
-    active = daily_rows(raw, FEEDS)
+    active = saved(daily_rows(raw, FEEDS))
     period = active.agg(F.min("day").alias("first_day"), F.datediff(F.max("day"), F.min("day")).alias("length"))
     calendar = (
         period.withColumn("offset", F.explode(F.sequence(F.lit(0), "length")))

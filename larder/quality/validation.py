@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from larder.conventions import POS_LAYOUT_CHANGE
 from larder.functions.amounts import percent

@@ -24,7 +24,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: str | None = None, aliases: Mapping[str, str] | None = None
+    spark: SparkSession, path: str | list[str], schema: str | None = None, aliases: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read CSV with a header, failing on any malformed record.
 

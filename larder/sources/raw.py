@@ -88,9 +88,12 @@ class LandingZone(RawData):
     def read(self, name: str) -> DataFrame:
         if name in schemas.FEEDS:
             return super().read(name)
-        # Every load may add a file of its own to the manifest.
-        files = self.location(name) / f"{name}*.csv" if name == schemas.MANIFEST else self.location(name)
-        return scan_csv(self.spark, files.path, schemas.SCHEMAS[name], schemas.HEADER_ALIASES)
+        location = self.location(name)
+        paths = [location.path]
+        if name == schemas.MANIFEST:
+            # Every load may add a file of its own.
+            paths = [(location / part).path for part in location.names() if part.startswith(name)] or paths
+        return scan_csv(self.spark, paths, schemas.SCHEMAS[name], schemas.HEADER_ALIASES)
 
     def append(self, feed: str, rows: DataFrame) -> None:
         """Add rows to a feed's day folders: one file for a small day, and many for a large one."""

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.times import date_of
 from larder.incremental.derived import Derived
-from larder.incremental.merge import merge_distinct
+from larder.incremental.merge import merge_new
 from larder.metrics.cold_chain import hourly_cold_chain, measured
 from larder.models.staging import repair_readings
 from larder.quality.completeness import gateway_daily_readings, gateway_outages
@@ -29,7 +29,8 @@ def start_cold_chain_hourly(raw: RawData, warehouse: Warehouse, every: str | Non
     hours = Derived(warehouse.table(HOURLY_TABLE), readings)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        merge_distinct(readings, batch.withColumn("reading_date", date_of("reading_ts_utc")), "reading_date")
+        arrivals = batch.distinct().withColumn("reading_date", date_of("reading_ts_utc"))
+        merge_new(readings, arrivals, batch.columns, "reading_date")
         days = hours.stale_days()
         if hours.needs_refresh(days):
             hours.refresh_summary(hourly_cold_chain(readings.read(days)), "hour_start", days)

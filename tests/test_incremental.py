@@ -6,8 +6,9 @@ import pytest
 
 from larder.incremental import loads, sales
 from larder.incremental.backfill import backfill_telemetry
-from larder.incremental.queries import LOAD_CUTS
-from larder.models.catalog import derive, materialize, table_of
+from larder.incremental.queries import LOAD_CUTS, warehouse_incremental_refresh
+from larder.incremental.refresh import refresh_warehouse
+from larder.models.catalog import MODELS, derive, materialize, table_of
 from larder.sources.raw import TableFolder
 from larder.sources.screening import open_readable
 from tests.comparing import assert_matches, duck, values
@@ -38,6 +39,15 @@ def test_loads_may_come_in_any_order_and_a_repeat_writes_nothing(spark, awkward_
     assert table.version() == version
 
 
+def test_loads_give_the_same_warehouse_as_a_full_build_and_may_overlap(spark, awkward_dir, warehouse):
+    counts = warehouse_incremental_refresh(spark, awkward_dir, warehouse.location.path, cuts=[day("2025-12-01")])
+    assert_matches(counts, duck(awkward_dir, "FROM layer_row_counts"))
+    refresh_warehouse(TableFolder(spark, awkward_dir), warehouse, loads.Load(3, day("2025-10-01"), day("2026-02-01")))
+    for name in MODELS:
+        stored = table_of(warehouse, name).read().drop("first_load", "kept_load")
+        assert_matches(stored, duck(awkward_dir, f"FROM {name}"))
+
+
 def test_a_table_from_a_full_build_has_forgotten_its_deletes_and_is_not_merged_into(tables, warehouse):
     raw = tables(sales_order_header=[order("R1")])
     materialize(raw, warehouse, ["orders_current"])

@@ -12,7 +12,7 @@ from larder.sources.storage import Journal
 from larder.streaming import handling, queries
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches, duck, values
-from tests.records import day, deliver, reading, scan
+from tests.records import day, deliver, reading, scan, truncate
 
 pytestmark = pytest.mark.usefixtures("day_folders")
 
@@ -65,6 +65,16 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_stored_again(spark,
     assert table_of(warehouse, "fact_wms_scan_event").version().number == 1
 
 
+def test_a_stream_waits_for_a_damaged_file_to_come_again(spark, landing, warehouse):
+    (file,) = deliver(landing, warehouse_master=[], wms_scan_events=[scan("PICK", "2025-08-01")])
+    content = file.read_bytes()
+    truncate(file)
+    with pytest.raises(StreamingQueryException, match=file.name):
+        queries.stream_wms_scan_facts(spark, landing.root, warehouse.location.path)
+    file.write_bytes(content)
+    assert queries.stream_wms_scan_facts(spark, landing.root, warehouse.location.path).count() == 1
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(landing, warehouse):
     deliver(landing, warehouse_master=[], wms_scan_events=[scan("PICK", f"2025-08-0{number}") for number in (1, 2, 3)])
     stream = handling.start_scan_facts(replace(landing, batch_bytes=1), warehouse)
