@@ -14,7 +14,7 @@ from larder.functions.columns import mapped
 from larder.functions.times import epoch_seconds, from_epoch_seconds, minutes_crossed, time_slot
 from larder.metrics.periods import on_days
 from larder.operators.components import connected_components
-from larder.operators.frames import join_groups, stack
+from larder.operators.frames import join_groups
 from larder.operators.ranks import exact_median
 from larder.operators.timeline import with_latest_earlier
 from larder.scratch import saved
@@ -83,16 +83,18 @@ def dock_to_dispatch_cycle_time(scans: DataFrame) -> DataFrame:
 
     Handhelds lose scans, so the median comes with how many of the dispatches could be linked.
     """
-    docked = dock_scans(scans).select(*PALLET_LOAD, "event_type", "event_ts_ist")
-    linkable = with_latest_earlier(
-        docked.where(_names_load()), "received_at", _is_stage(RECEIVE), PALLET_LOAD, "event_ts_ist"
+    instants = (
+        dock_scans(scans)
+        .groupBy(*PALLET_LOAD, "event_ts_ist")
+        .agg(F.count_if(_is_stage(DISPATCH)).alias("dispatches"), F.bool_or(_is_stage(RECEIVE)).alias("received"))
     )
+    is_receive = F.col("received") & _names_load()
     seconds = epoch_seconds("event_ts_ist") - epoch_seconds("received_at")
     cycles = saved(
-        stack([linkable, docked.where(~_names_load())])
-        .where(_is_stage(DISPATCH))
+        with_latest_earlier(instants, "received_at", is_receive, PALLET_LOAD, "event_ts_ist")
+        .where(F.col("dispatches") > 0)
         .groupBy("warehouse_code", seconds.alias("seconds"))
-        .count()
+        .agg(F.sum("dispatches").alias("count"))
     )
     totals = cycles.groupBy("warehouse_code").agg(
         F.sum("count").alias("dispatches"),

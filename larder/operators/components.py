@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from larder.scratch import saved
 
+# Under an unchanged hash, a hub takes on its lowest neighbour's name in one pass and absorbs all others in the next.
+PASSES_PER_SEED = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` that shares an edge with another node the name of one member of its ``component``.
@@ -22,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges)))
+        merges.append(_merge_targets(edges, seed=len(merges) // PASSES_PER_SEED))
         edges = _simplified(_contracted(edges, merges[-1]))
     for merge in reversed(merges):
         components = merge.join(components.withColumnRenamed("node", "target"), "target", "left").select(

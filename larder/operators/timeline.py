@@ -6,10 +6,11 @@ key first, and then connect the days through one or two rows each.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larder.functions.times import date_of
+from larder.operators.frames import stack
 
 
 def with_next(rows: DataFrame, name: str, value: str, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -23,25 +24,26 @@ def with_previous(rows: DataFrame, name: str, value: str, keys: Sequence[str], o
 
 
 def with_latest_earlier(rows: DataFrame, name: str, marked: Column, keys: Sequence[str], time: str) -> DataFrame:
-    """Add ``name``: the time of the key's latest ``marked`` row that is strictly earlier, if any.
+    """Add ``name``: the time of the key's latest earlier ``marked`` row, if any.
 
-    Keys and times must not be null.
+    ``rows`` holds each time of a key once, and no null times.
     """
     rows = rows.withColumns({"_day": date_of(time), "_marked_at": F.when(marked, F.col(time))})
-    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+
+    def latest_before(order: WindowSpec) -> Column:
+        return F.max("_marked_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+    # Each day is opened by a row without a time, which carries the answer in from all earlier days.
+    openers = (
         rows.groupBy(*keys, "_day")
         .agg(F.max("_marked_at").alias("_marked_at"))
-        .select(*keys, "_day", F.max("_marked_at").over(earlier_days).alias("_carried"))
-    )
-    earlier_today = F.expr(
-        f"max(_marked_at) OVER (PARTITION BY {', '.join(keys)}, _day ORDER BY {time} "
-        "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"
+        .withColumn("_marked_at", latest_before(Window.partitionBy(*keys).orderBy("_day")))
     )
     return (
-        rows.join(carried, [*keys, "_day"])
-        .withColumn(name, F.coalesce(earlier_today, "_carried"))
-        .drop("_day", "_marked_at", "_carried")
+        stack([rows, openers])
+        .withColumn(name, latest_before(Window.partitionBy(*keys, "_day").orderBy(F.asc_nulls_first(time))))
+        .where(F.col(time).isNotNull())
+        .drop("_day", "_marked_at")
     )
 
 

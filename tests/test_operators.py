@@ -55,8 +55,8 @@ def test_neighbours_are_found_across_days(spark, days):
     assert values(frame, "id", "previous", "next") == sorted(expected)
 
 
-def test_latest_earlier_row_is_strictly_earlier(spark):
-    rows = random_timeline(500, days=9)
+def test_latest_earlier_row_is_found_across_days(spark):
+    rows = list({row[:2]: row for row in random_timeline(500, days=9)}.values())
     frame = with_latest_earlier(spark.createDataFrame(rows, TIMELINE), "found", F.col("value") == 5, ["key"], "time")
     expected = [
         (number, max((row[1] for row in rows if row[0] == key and row[3] == 5 and row[1] < time), default=None))
