@@ -5,7 +5,8 @@ WITH bookings (step, day, channel, price, quantity) AS (
     UNION ALL SELECT 3, business_date, channel_pos, unit_price, qty FROM fact_sales
     UNION ALL SELECT 4, business_date, channel_master, unit_price, qty FROM fact_sales
 ), entries AS (
-    SELECT step, time_bucket(INTERVAL 7 DAY, day, DATE '2025-01-01') AS week_ending, channel, price::DECIMAL(24, 6) * quantity AS value
+    SELECT step, time_bucket(INTERVAL 7 DAY, day, DATE '2025-01-01') AS week_ending, channel,
+        price::DECIMAL(24, 6) * quantity AS value
     FROM bookings
     WHERE day IS NOT NULL
     UNION ALL BY NAME
@@ -18,6 +19,7 @@ WITH bookings (step, day, channel, price, quantity) AS (
     GROUP BY ALL
 )
 SELECT week_ending, channel, published_inr, round(raw - published_inr::DECIMAL(24, 6), 2)::DOUBLE AS unexplained_inr,
-    round(deduplicated - raw, 2)::DOUBLE AS duplicates_effect_inr, round(redated - deduplicated, 2)::DOUBLE AS dating_effect_inr,
+    round(deduplicated - raw, 2)::DOUBLE AS duplicates_effect_inr,
+    round(redated - deduplicated, 2)::DOUBLE AS dating_effect_inr,
     round(governed - redated, 2)::DOUBLE AS channel_effect_inr, round(governed, 2)::DOUBLE AS governed_inr
 FROM totals

@@ -4,5 +4,6 @@ WITH published AS (
     FROM legacy_finance_weekly_report
 )
 SELECT * EXCLUDE (reconstructed_basket_count),
-    if(legacy_gross_sales_inr <> 0, round(1000 * (reconstructed_gross_sales_inr / legacy_gross_sales_inr - 1)) / 10 + 0.0, NULL) AS pct_diff
+    if(legacy_gross_sales_inr <> 0,
+        round(1000 * (reconstructed_gross_sales_inr / legacy_gross_sales_inr - 1)) / 10 + 0.0, NULL) AS pct_diff
 FROM published NATURAL JOIN legacy_report_reconstruction

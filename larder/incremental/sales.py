@@ -19,6 +19,7 @@ from larder.metrics.sales import daily_channel_sales
 from larder.models.catalog import table_of
 from larder.models.marts import OUTLET_ATTRIBUTES, PRODUCT_ATTRIBUTES, fact_sales, with_outlet
 from larder.operators.changelog import DELETED
+from larder.operators.compare import result_diff
 from larder.operators.frames import distinct_days, join_groups
 from larder.operators.point_in_time import point_in_time_join
 from larder.scratch import saved
@@ -55,12 +56,11 @@ def restate_daily_sales(raw: RawData, warehouse: Warehouse, load: Load) -> None:
     published = fresh.limit(0)
     if figures.table.exists():
         published = figures.table.read().where(is_on_days("business_date", days))
-    changes = saved(figure_changes(published, fresh))
-    if changes.isEmpty() and not figures.needs_refresh(figures.stale_days()):
+    if not figures.needs_refresh(figures.stale_days()) and result_diff(published, fresh).isEmpty():
         return
     # The log is written first, under the version of the figures that it departs from. A run that stops
     # in between finds the same changes again and does not log them twice.
-    log_entries = changes.select(F.lit(load.number).alias("load_no"), "*")
+    log_entries = figure_changes(published, fresh).select(F.lit(load.number).alias("load_no"), "*")
     warehouse.table(RESTATEMENTS_TABLE).append_once(log_entries, None, batch=figures.table.version().number)
     figures.refresh_summary(fresh, "business_date", days)
 

@@ -11,7 +11,8 @@ WITH lines AS (
     FROM outlet_master JOIN numbered_loads ON extract_date < stops
     GROUP BY ALL
 ), figures AS (
-    SELECT lines.load_no, (sold_at + to_minutes(330))::DATE AS business_date, channel, round(sum(value), 2)::DOUBLE AS gross,
+    SELECT lines.load_no, (sold_at + to_minutes(330))::DATE AS business_date, channel,
+        round(sum(value), 2)::DOUBLE AS gross,
         count(*) AS line_count
     FROM lines ASOF LEFT JOIN outlets
         ON lines.load_no = outlets.load_no AND lines.outlet_code = outlets.outlet_code AND sold_at >= effective_at
@@ -20,8 +21,11 @@ WITH lines AS (
 ), sides AS (
     SELECT load_no, business_date, channel, gross AS gross_after_inr, line_count AS lines_after FROM figures
     UNION ALL BY NAME
-    SELECT load_no + 1 AS load_no, business_date, channel, gross AS gross_before_inr, line_count AS lines_before FROM figures
+    SELECT load_no + 1 AS load_no, business_date, channel, gross AS gross_before_inr, line_count AS lines_before
+    FROM figures
 )
-SELECT *, CASE WHEN lines_before IS NULL THEN 'INSERT' WHEN lines_after IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS change_type
-FROM (SELECT load_no, business_date, channel, max(COLUMNS('gross_|lines_')) FROM sides SEMI JOIN numbered_loads USING (load_no) GROUP BY ALL)
+SELECT *, CASE WHEN lines_before IS NULL THEN 'INSERT' WHEN lines_after IS NULL THEN 'DELETE'
+    ELSE 'UPDATE' END AS change_type
+FROM (SELECT load_no, business_date, channel, max(COLUMNS('gross_|lines_'))
+    FROM sides SEMI JOIN numbered_loads USING (load_no) GROUP BY ALL)
 WHERE gross_before_inr IS DISTINCT FROM gross_after_inr OR lines_before IS DISTINCT FROM lines_after

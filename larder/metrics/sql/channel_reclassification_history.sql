@@ -1,5 +1,6 @@
 -- Changes between two known channels in the default reporting period.
-SELECT outlet_code, previous.channel AS channel_before, version.channel AS channel_after, version.valid_from AS changed_at,
+SELECT outlet_code, previous.channel AS channel_before, version.channel AS channel_after,
+    version.valid_from AS changed_at,
     version.is_current
 FROM (
     SELECT outlet_code, unnest(history[:-2]) AS previous, unnest(history[2:]) AS version

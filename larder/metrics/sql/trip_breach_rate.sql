@@ -6,9 +6,11 @@ WITH paced AS (
     WHERE reading_ts_utc IS NOT NULL
     GROUP BY device_id, reading_ts_utc
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 60 MINUTE) OVER (PARTITION BY device_id ORDER BY read_at) AS trip FROM paced
+    SELECT *, count(*) FILTER (pause > INTERVAL 60 MINUTE) OVER (PARTITION BY device_id ORDER BY read_at) AS trip
+    FROM paced
 ), trips AS (
-    SELECT min(read_at) AS started_at, max(temp_c) AS peak FROM numbered GROUP BY device_id, trip HAVING count(temp_c) > 0
+    SELECT min(read_at) AS started_at, max(temp_c) AS peak
+    FROM numbered GROUP BY device_id, trip HAVING count(temp_c) > 0
 )
 SELECT date_trunc('month', started_at)::DATE AS month, count(*) AS trips, count(*) FILTER (peak > 8) AS breached_trips,
     100 * breached_trips / count(*) AS breach_pct

@@ -10,4 +10,5 @@ WITH middles AS (
     GROUP BY ALL
     HAVING count(*) = 2
 )
-SELECT warehouse_name, count(gap) AS days, round(10 * sum(gap) / count(gap)) / 10 + 0.0 AS avg_gap_minutes FROM gaps GROUP BY ALL
+SELECT warehouse_name, count(gap) AS days, round(10 * sum(gap) / count(gap)) / 10 + 0.0 AS avg_gap_minutes
+FROM gaps GROUP BY ALL

@@ -7,7 +7,8 @@ WITH stages (position, stage) AS (
     WHERE COLUMNS(['warehouse_code', 'pallet_id', 'batch_id']) IS NOT NULL
     GROUP BY ALL
 )
-SELECT warehouse_code, stage, count(*) AS expected_loads, count(*) FILTER (NOT list_contains(scanned, position)) AS missing_loads,
+SELECT warehouse_code, stage, count(*) AS expected_loads,
+    count(*) FILTER (NOT list_contains(scanned, position)) AS missing_loads,
     100 * missing_loads / expected_loads AS missing_pct
 FROM loads JOIN stages ON position < list_max(scanned)
 GROUP BY warehouse_code, stage

@@ -1,2 +1,3 @@
 -- Staged scans with their site.
-SELECT * FROM stg_wms_scan_events NATURAL LEFT JOIN (SELECT warehouse_code, warehouse_name, region_name FROM warehouse_master)
+SELECT * FROM stg_wms_scan_events
+    NATURAL LEFT JOIN (SELECT warehouse_code, warehouse_name, region_name FROM warehouse_master)

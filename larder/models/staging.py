@@ -27,8 +27,8 @@ def copy_precedence() -> list[Column]:
 
 def repair_lines(raw: DataFrame, day_offset: timedelta = BUSINESS_DAY_OFFSET) -> DataFrame:
     """Every raw till row, repeats included, booked on the local day of its sale and not on the day it arrived."""
-    sold_at = parse_time("event_ts")
-    return merge_pos_layouts(raw).select(
+    timed = merge_pos_layouts(raw).withColumn("event_ts_utc", parse_time("event_ts"))
+    return timed.select(
         *LINE_KEY,
         "basket_id",
         "outlet_code",
@@ -45,9 +45,9 @@ def repair_lines(raw: DataFrame, day_offset: timedelta = BUSINESS_DAY_OFFSET) ->
         "cashier_id",
         "promo_code",
         "source_file",
-        sold_at.alias("event_ts_utc"),
-        business_time(sold_at, day_offset).alias("event_ts_ist"),
-        business_date(sold_at, day_offset).alias("business_date"),
+        "event_ts_utc",
+        business_time("event_ts_utc", day_offset).alias("event_ts_ist"),
+        business_date("event_ts_utc", day_offset).alias("business_date"),
         "ingest_date",
         "source_path",
     )
@@ -98,11 +98,10 @@ def telemetry_dedup_across_files(raw: DataFrame) -> DataFrame:
 
 def stg_wms_scan_events(raw: DataFrame) -> DataFrame:
     """Every scan with a typed time. Handhelds report site-local time, so nothing is shifted."""
-    scanned_at = parse_time("event_ts")
-    return raw.select(
+    return raw.withColumn("event_ts_ist", parse_time("event_ts")).select(
         *raw.drop("event_ts", "dt", "source_path").columns,
-        scanned_at.alias("event_ts_ist"),
-        date_of(scanned_at).alias("event_date"),
+        "event_ts_ist",
+        date_of("event_ts_ist").alias("event_date"),
         F.col("dt").alias("source_dt"),
         "source_path",
     )

@@ -56,10 +56,11 @@ def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_schema_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each column of the event feeds appeared or vanished."""
+    """When each column of the event feeds appeared or vanished, including columns that nobody declared."""
     raw = open_readable(spark, data_dir)
     lifetimes = {
-        feed: profiles.column_lifetimes(raw.read(feed).drop("source_path"), DAY_COLUMNS[feed]) for feed in EVENT_FEEDS
+        feed: profiles.column_lifetimes(raw.read_as_found(feed).drop("source_path"), DAY_COLUMNS[feed])
+        for feed in EVENT_FEEDS
     }
     return stack_labelled("feed", lifetimes)
 

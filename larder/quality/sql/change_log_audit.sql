@@ -14,6 +14,7 @@ WITH records (feed, key, op, committed, seq, extract_date, true_time) AS (
 SELECT feed, ifnull(sum(records), 0)::BIGINT AS record_count, count(key) AS key_count,
     ifnull(sum(late), 0)::BIGINT AS late_records, ifnull(sum(tied), 0)::BIGINT AS tied_records,
     count(*) FILTER (ops LIKE '%D') AS deleted_keys, count(*) FILTER (regexp_matches(ops, 'D[IU]')) AS revived_keys,
-    count(*) FILTER (last_extracted <> true_last) AS wrong_by_extract, count(*) FILTER (last_by_time <> last_by_seq) AS time_seq_conflicts
+    count(*) FILTER (last_extracted <> true_last) AS wrong_by_extract,
+    count(*) FILTER (last_by_time <> last_by_seq) AS time_seq_conflicts
 FROM unnest(['outlet_master', 'product_master', 'sales_order_header']) AS logs (feed) LEFT JOIN keys USING (feed)
 GROUP BY feed

@@ -4,7 +4,8 @@ WITH active AS (
 ), period AS (
     SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM active
 ), missing AS (
-    SELECT unnest(['pos_transactions', 'reefer_telemetry', 'wms_scan_events', 'outlet_master', 'product_master', 'sales_order_header']) AS feed, day
+    SELECT unnest(['pos_transactions', 'reefer_telemetry', 'wms_scan_events', 'outlet_master', 'product_master',
+        'sales_order_header']) AS feed, day
     FROM period
     EXCEPT FROM active
 )

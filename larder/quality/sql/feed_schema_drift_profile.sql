@@ -13,7 +13,8 @@ WITH cells AS (
     UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE day)))
 )
 SELECT feed, column_name, count(*) FILTER (filled) AS filled_rows, count(*) FILTER (NOT filled) AS null_rows,
-    min(day) FILTER (filled) AS first_day, max(day) FILTER (filled) AS last_day, count(DISTINCT day) FILTER (filled) AS filled_days,
+    min(day) FILTER (filled) AS first_day, max(day) FILTER (filled) AS last_day,
+    count(DISTINCT day) FILTER (filled) AS filled_days,
     (first_day > min(day)) IS TRUE AS appeared, (last_day < max(day)) IS TRUE AS vanished
 FROM cells
 GROUP BY feed, column_name

@@ -1,5 +1,6 @@
 -- All checks that precede a build, with the default drift date and gateway probe.
-SELECT *, 100 * found / nullif(total, 0) AS pct, if(check_name = 'manifest', if(found = total, 'OK', 'FAIL'), NULL) AS status
+SELECT *, 100 * found / nullif(total, 0) AS pct,
+    if(check_name = 'manifest', if(found = total, 'OK', 'FAIL'), NULL) AS status
 FROM (
     SELECT 'manifest', feed, expected_rows, actual_rows FROM manifest_feed_totals
     UNION ALL SELECT 'pre_drift', NULL, count(*), count(*) FILTER (ingest_date < '2025-10-01') FROM pos_transactions

@@ -1,6 +1,7 @@
 -- Each sale line set against all versions of its outlet and of its product; kept if none is valid.
 WITH tests AS (
-    SELECT txn_id, txn_line_no, unnest(['outlet', 'product']) AS master, unnest([outlet_code, sku_code]) AS code, event_ts_utc, source_path
+    SELECT txn_id, txn_line_no, unnest(['outlet', 'product']) AS master, unnest([outlet_code, sku_code]) AS code,
+        event_ts_utc, source_path
     FROM stg_pos_transactions
 ), versions (master, code, starts, ends) AS (
     SELECT 'outlet', outlet_code, valid_from, ifnull(valid_to, 'infinity') FROM dim_outlet

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,13 +48,11 @@ class RawData(ABC):
 
     def read(self, name: str) -> DataFrame:
         """An input with its declared columns."""
-        schema, location = schemas.SCHEMAS[name], self.location(name)
-        if name not in self.readable:
-            return self._traced(self.spark.read.schema(schema).parquet(location.path))
-        if not self.readable[name]:
-            return empty_frame(self.spark, StructType.fromDDL(schema))
-        paths = [_literal_glob((Location(self.spark, self.root) / path).path) for path in self.readable[name]]
-        return self._traced(self.spark.read.schema(schema).option("basePath", location.path).parquet(*paths))
+        return self._scan(name, self.spark.read.schema(schemas.SCHEMAS[name]))
+
+    def read_as_found(self, feed: str) -> DataFrame:
+        """A feed with every column that any of its files has, declared or not. All footers are read to find them."""
+        return self._scan(feed, self.spark.read.option("mergeSchema", True))
 
     def stream(self, feed: str) -> DataFrame:
         """A feed as a stream of arriving files, none of which is ignored for being old."""
@@ -64,6 +62,18 @@ class RawData(ABC):
         reader = self.spark.readStream.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d")
         return self._traced(reader.schema(schemas.SCHEMAS[feed]).parquet(path))
 
+    def _scan(self, name: str, reader: DataFrameReader) -> DataFrame:
+        location, readable = self.location(name), self._readable_paths(name)
+        if readable is None:
+            return self._traced(reader.parquet(location.path))
+        if not readable:
+            return empty_frame(self.spark, StructType.fromDDL(schemas.SCHEMAS[name]))
+        paths = (_literal_glob((Location(self.spark, self.root) / path).path) for path in readable)
+        return self._traced(reader.option("basePath", location.path).parquet(*paths))
+
+    def _readable_paths(self, name: str) -> Sequence[str] | None:
+        return self.readable.get(name)
+
     def _traced(self, rows: DataFrame) -> DataFrame:
         return rows
 

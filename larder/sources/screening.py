@@ -71,10 +71,9 @@ def screen(raw: RawData, feeds: Sequence[str], verify_pages: bool = False) -> Sc
 class SelfScreeningZone(LandingZone):
     """A landing zone that screens a feed whenever it is read, so that a job checks only the feeds it uses."""
 
-    def read(self, name: str) -> DataFrame:
-        landing = LandingZone(self.spark, self.root)
-        landing.require([name])
-        return (screen(landing, [name]).raw if name in FEEDS else landing).read(name)
+    def _readable_paths(self, name: str) -> Sequence[str] | None:
+        self.require([name])
+        return screen(self, [name]).raw.readable.get(name)
 
 
 def open_readable(spark: SparkSession, root: str) -> RawData:

@@ -59,7 +59,7 @@ def test_fact_refresh_rebuilds_only_affected_days_even_after_a_stop(tables, ware
     late = {"arrived": "2025-12-05"}
     raw = tables(
         pos_transactions=[
-            *(sale(f"T{number}", f"2025-10-0{number} 10:00", uom="CS") for number in range(1, 7)),
+            *(sale(f"T{number}", f"2025-10-0{number} 10:00", uom="CS") for number in range(1, 8)),
             sale("T1", "2025-10-01 10:00", **late, uom="CS"),
             sale("T3", "2025-09-20 10:00", **late, uom="CS"),
         ],
@@ -69,7 +69,11 @@ def test_fact_refresh_rebuilds_only_affected_days_even_after_a_stop(tables, ware
             outlet("D", "2025-10-04", 3, **late),
             outlet("U", "2025-10-05", 4),
         ],
-        product_master=[product("I", "2025-01-01", 1, 12), product("U", "2025-10-06", 2, 24, **late)],
+        product_master=[
+            product("I", "2025-01-01", 1, 12),
+            product("U", "2025-10-06", 2, 24, **late),
+            product("D", "2025-10-07", 3, 12, **late),
+        ],
     )
     fact = table_of(warehouse, "fact_sales")
     sales.refresh_fact_sales(raw, warehouse, FIRST)
@@ -80,7 +84,8 @@ def test_fact_refresh_rebuilds_only_affected_days_even_after_a_stop(tables, ware
         sales.refresh_fact_sales(raw, warehouse, SECOND)
 
     assert fact.version().number == 2
-    assert fact.days_changed_since(1) == set(map(day, ["2025-09-20", "2025-10-03", "2025-10-04", "2025-10-06"]))
+    changed = {day(f"2025-{date}") for date in ("09-20", "10-03", "10-04", "10-06", "10-07")}
+    assert fact.days_changed_since(1) == changed
     assert_matches(fact.read(), derive(raw, "fact_sales"))
 
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from larder.quality import queries
@@ -10,7 +11,7 @@ from larder.quality.validation import GatewayProbe
 from larder.sources.raw import TableFolder
 from larder.sources.schemas import POS, TELEMETRY
 from tests.comparing import assert_matches, values
-from tests.records import day, outlet, reading, sale, scan, truncate
+from tests.records import day, deliver, outlet, reading, sale, scan, truncate
 
 
 def test_validation_stops_when_the_input_is_absent(spark, tmp_path):
@@ -42,6 +43,15 @@ def test_an_unreadable_feed_is_reported_without_stopping_other_checks(spark, tab
     assert values(findings, "finding", "feed") == [("MISSING", POS), ("UNEXPECTED", POS), ("UNREADABLE", TELEMETRY)]
 
 
+def test_a_column_that_nobody_declared_shows_in_the_drift_profile(spark, landing):
+    deliver(landing, reefer_telemetry=[reading("2025-08-01", 5.0)], wms_scan_events=[scan("PICK", "2025-08-01")])
+    _, later = deliver(landing, pos_transactions=[sale("A", "2025-09-30"), sale("B", "2025-10-01")])
+    pq.write_table(pq.ParquetFile(later).read().append_column("coupon", [["x"]]), later)
+    profile = queries.feed_schema_drift_profile(spark, landing.root)
+    assert values(profile.where("appeared"), "column_name") == ["coupon", "quantity_units"]
+    assert values(profile.where("vanished"), "column_name") == ["qty"]
+
+
 def test_each_unmatched_line_gets_the_first_reason_that_fits(spark, tables):
     history = [("I", "2025-01-01"), ("D", "2025-03-01"), ("U", "2025-04-01"), ("D", "2025-05-01")]
     raw = tables(
