@@ -17,10 +17,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# In a result of one column a null would be a blank line, which CSV writers and readers skip, so it is spelled out.
+_LONE_NULL = "\\N"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, one per partition, each starting with the header."""
-    rows.write.options(**_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+    writer = rows.write.options(**_DIALECT, **_own_options(rows.schema))
+    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
 
 
 def scan_csv(
@@ -64,8 +68,13 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     if not (number := journal.last_number()):
         raise FileNotFoundError(f"There is no export in {folder}")
     export = journal.read(number)
-    reader = _reader(spark).option("lineSep", "\n").schema(StructType.fromJson(export["schema"]))
-    return reader.csv((root / export["folder"]).path)
+    schema = StructType.fromJson(export["schema"])
+    return _reader(spark).options(**_own_options(schema)).csv((root / export["folder"]).path, schema)
+
+
+def _own_options(schema: StructType) -> dict[str, str]:
+    """What is known about files written here, and so need not be detected."""
+    return {"lineSep": "\n", "nullValue": _LONE_NULL} if len(schema) == 1 else {"lineSep": "\n"}
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

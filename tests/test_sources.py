@@ -132,6 +132,11 @@ def test_every_value_survives_an_export(spark, tmp_path):
     assert read_by_others == {number: text or "" for number, text in enumerate(texts)}
 
 
+def test_a_lone_null_is_not_lost_as_a_blank_line(spark, tmp_path):
+    export_csv(spark.createDataFrame([(None,), ("",), ("a",)], "text string"), str(tmp_path))
+    assert values(read_export(spark, str(tmp_path)), "text") == ["", "a", None]
+
+
 def test_an_export_replaces_the_earlier_one_and_spares_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     export_csv(spark.range(3), str(tmp_path))
