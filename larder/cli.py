@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +58,16 @@ STREAMS = {
     "dim_product": partial(masters.start_history, history="dim_product"),
 }
 
+# How the text of a report's parameter is read, by the type of its default. Pauses are given in minutes.
+_PARAMETER_READERS = {
+    date: date.fromisoformat,
+    timedelta: lambda text: timedelta(minutes=float(text)),
+    bool: lambda text: text.lower() == "true",
+    int: int,
+    float: float,
+    type(None): str,
+}
+
 _PLACES = {
     "raw": "landing zone or folder of raw tables",
     "landing": "landing zone",
@@ -76,7 +86,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("larder").setLevel(logging.INFO)
     try:
-        result = args.run(get_session(args.master, dict(pair.split("=", 1) for pair in args.conf)), args)
+        result = args.run(get_session(args.master, dict(args.conf)), args)
     except (FileNotFoundError, ValueError) as error:
         print(f"larder: {error}", file=sys.stderr)
         return 1
@@ -133,8 +143,16 @@ def _metric(spark: SparkSession, args: Args) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: Args) -> DataFrame:
-    """Run a named analysis, reconciliation or quality check with its default parameters."""
-    return REPORTS[args.name](spark, args.data)
+    """Run a named analysis, reconciliation or quality check."""
+    report = REPORTS[args.name]
+    readers = {
+        name: _PARAMETER_READERS[type(parameter.default)]
+        for name, parameter in inspect.signature(report).parameters.items()
+        if type(parameter.default) in _PARAMETER_READERS
+    }
+    if unknown := [name for name, _ in args.set if name not in readers]:
+        raise ValueError(f"{args.name} has no parameter {unknown[0]}. It takes: {', '.join(readers) or 'none'}")
+    return report(spark, args.data, **{name: readers[name](value) for name, value in args.set})
 
 
 def _sql(spark: SparkSession, args: Args) -> None:
@@ -172,10 +190,16 @@ def _stream(spark: SparkSession, args: Args) -> None:
     STREAMS[args.job](open_raw(spark, args.raw), Warehouse(spark, args.warehouse), args.every).awaitTermination()
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="larder", description="Build, check and query the warehouse.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     day, probe = date.fromisoformat, validation.KNOWN_OUTAGE
+    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     deep_check = {"action": "store_true", "help": "decode all data, to find damage that footers do not show"}
 
     def command(run: Callable[[SparkSession, Args], DataFrame | None], *places: str) -> argparse.ArgumentParser:
@@ -183,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
         for place in places:
             sub.add_argument(place, help=_PLACES[place])
         sub.add_argument("--master", help="Spark master; leave out under spark-submit")
-        sub.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+        sub.add_argument("--conf", **assignments, help="a Spark setting")
         sub.add_argument("--csv", metavar="FOLDER", help="export the whole result as CSV")
         sub.add_argument("--rows", type=int, default=50, help="rows to show (default: %(default)s)")
         sub.set_defaults(run=run)
@@ -213,7 +237,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--start", type=day, required=True)
     sub.add_argument("--end", type=day, required=True)
 
-    command(_report, "data").add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    sub = command(_report, "data")
+    sub.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    sub.add_argument("--set", **assignments, help="a parameter of the report, such as as_of=2026-01-05")
+
     command(_sql, "warehouse").add_argument("statements", nargs="+")
 
     sub = command(_load, "raw", "warehouse")

@@ -123,6 +123,20 @@ _METRICS = (
 METRICS = {metric.name: metric for metric in _METRICS}
 SOURCE_TABLES = tuple(dict.fromkeys(metric.source for metric in _METRICS))
 
+# Completeness is measured on the raw input and has no period, so it is described here but run as a report.
+_COMPLETENESS_ENTRY = """\
+## Are the figures complete?
+
+The report `feed_completeness_report` lists the days whose rows differ from the manifest, the days on which a
+gateway was silent, and the extent of each change log.
+
+- Grain: One finding on one feed and day
+- Source: The six raw feeds and the manifest
+- Owner: Data Engineering
+- Limits: Change logs have no manifest, so their row counts cannot be checked. A day that is neither delivered
+  nor listed shows only in `feed_missing_days`.
+"""
+
 
 def run_metric(warehouse: Warehouse, name: str, start: date, end: date) -> DataFrame:
     """A catalogued metric over the built warehouse."""
@@ -149,7 +163,7 @@ def run_catalogue(warehouse: Warehouse, start: date, end: date) -> DataFrame:
 
 def describe_catalogue() -> str:
     """The catalogue as Markdown."""
-    return "# Governed metrics\n\n" + "\n".join(
+    entries = [
         f"## {metric.name}\n\n{metric.definition}\n\n"
         f"- Grain: {metric.grain}\n"
         f"- Source: {MODELS[metric.source].layer}.{metric.source}\n"
@@ -157,4 +171,5 @@ def describe_catalogue() -> str:
         f"- Left out: {metric.exclusions}\n"
         f"- Limits: {metric.limits}\n"
         for metric in _METRICS
-    )
+    ]
+    return "\n".join(["# Governed metrics\n", *entries, _COMPLETENESS_ENTRY])

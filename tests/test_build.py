@@ -160,6 +160,8 @@ def test_command_line(spark, built, awkward_dir, tmp_path, capsys):
     assert "UNREADABLE" in run("audit", landing)
     assert "fact_sales" in run("status", warehouse)
     assert "2.1.4" in run("report", landing, "firmware_clock_audit")
+    assert "Q2" in run("report", warehouse, "sales_last_fiscal_quarter", "--set", "as_of=2025-10-01")
+    assert "It takes: pause, limit" in run("report", warehouse, "trip_breach_rate", "--set", "as_of=1", status=1)
     assert "Raw input is absent" in run("build", str(tmp_path), warehouse, status=1)
     assert run("superseded", warehouse) == ""
 
@@ -168,3 +170,12 @@ def test_command_line(spark, built, awkward_dir, tmp_path, capsys):
 
     run("metric", warehouse, "service_level", "--start", "2025-07-01", "--end", "2026-02-28", "--csv", str(tmp_path))
     assert_matches(read_export(spark, str(tmp_path)), duck(awkward_dir, "FROM service_level"))
+
+
+def test_command_line_keeps_tables_current(built, awkward_dir, warehouse):
+    places = (built.landing.root, warehouse.location.path)
+    assert cli.main(["load", *places, "orders_current", "--number", "1", "--stop", "2025-12-01"]) == 0
+    assert cli.main(["load", *places, "orders_current", "--number", "2", "--start", "2025-12-01"]) == 0
+    assert cli.main(["stream", *places, "dim_outlet"]) == 0
+    for name in ("orders_current", "dim_outlet"):
+        assert_matches(table_of(warehouse, name).read().drop("kept_load"), duck(awkward_dir, f"FROM {name}"))
