@@ -24,8 +24,13 @@ WITH lines AS (
     SELECT load_no + 1 AS load_no, business_date, channel, gross AS gross_before_inr, line_count AS lines_before
     FROM figures
 )
-SELECT *, CASE WHEN lines_before IS NULL THEN 'INSERT' WHEN lines_after IS NULL THEN 'DELETE'
-    ELSE 'UPDATE' END AS change_type
-FROM (SELECT load_no, business_date, channel, max(COLUMNS('gross_|lines_'))
-    FROM sides SEMI JOIN numbered_loads USING (load_no) GROUP BY ALL)
+SELECT load_no, business_date, channel,
+    CASE WHEN lines_before IS NULL THEN 'INSERT' WHEN lines_after IS NULL THEN 'DELETE' ELSE 'UPDATE' END
+        AS change_type,
+    gross_before_inr, gross_after_inr, lines_before, lines_after
+FROM (
+    SELECT load_no, business_date, channel, max(COLUMNS('gross_|lines_'))
+    FROM sides SEMI JOIN numbered_loads USING (load_no)
+    GROUP BY ALL
+)
 WHERE gross_before_inr IS DISTINCT FROM gross_after_inr OR lines_before IS DISTINCT FROM lines_after

@@ -5,7 +5,8 @@ WITH outlet AS (
     SELECT sku_code, effective_at, if(__op = 'D', NULL, product_records) AS state FROM product_records
 )
 SELECT
-    line.* EXCLUDE (loyalty_id, till_id, cashier_id, source_file, ingest_date) RENAME (channel AS channel_pos),
+    txn_id, txn_line_no, basket_id, line.outlet_code, line.sku_code, business_date, event_ts_utc, event_ts_ist,
+    line.channel AS channel_pos,
     outlet.state.channel AS channel_master,
     outlet.state.outlet_format,
     outlet.state.city AS outlet_city,
@@ -15,7 +16,8 @@ SELECT
     product.state.brand,
     product.state.is_chilled,
     product.state.gst_rate_pct,
-    line.qty * if(line.uom = 'CS', product.state.case_pack, 1) AS qty_eaches
+    qty, uom, qty * if(uom = 'CS', product.state.case_pack, 1) AS qty_eaches,
+    unit_price, discount_amount, tax_amount, payment_mode, promo_code, source_path
 FROM stg_pos_transactions AS line
 ASOF LEFT JOIN outlet ON line.outlet_code = outlet.outlet_code AND line.event_ts_utc >= outlet.effective_at
 ASOF LEFT JOIN product ON line.sku_code = product.sku_code AND line.event_ts_utc >= product.effective_at

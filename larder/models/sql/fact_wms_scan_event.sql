@@ -1,3 +1,3 @@
 -- Staged scans with their site.
-SELECT * FROM stg_wms_scan_events
-    NATURAL LEFT JOIN (SELECT warehouse_code, warehouse_name, region_name FROM warehouse_master)
+SELECT scan_id, warehouse_code, warehouse_name, region_name, scan.* EXCLUDE (scan_id, warehouse_code)
+FROM stg_wms_scan_events AS scan LEFT JOIN warehouse_master USING (warehouse_code)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.models.staging import LINE_KEY
-from larder.operators.frames import listing, stack, stack_labelled
+from larder.operators.frames import join_groups, listing, stack, stack_labelled
 from larder.operators.point_in_time import point_in_time_join
 
 MASTER_KEYS = {"outlet": "outlet_code", "product": "sku_code"}
@@ -28,11 +28,9 @@ def unmatched_sale_lines(lines: DataFrame, **histories: DataFrame) -> DataFrame:
             F.min("valid_from").alias("first_start"),
             F.when(~F.bool_or("is_current"), F.max("valid_to")).alias("last_end"),
         )
-    return (
-        lines.select("*", F.inline(F.array(*tests)))
-        .where(F.col("matched").isNull())
-        .join(stack_labelled("master", extents), ["master", "code"], "left")
-        .select(*LINE_KEY, "master", "code", "event_ts_utc", _reason().alias("reason"), "source_path")
+    misses = lines.select("*", F.inline(F.array(*tests))).where(F.col("matched").isNull())
+    return join_groups(misses, stack_labelled("master", extents), ["master", "code"], "left").select(
+        *LINE_KEY, "master", "code", "event_ts_utc", _reason().alias("reason"), "source_path"
     )
 
 

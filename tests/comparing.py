@@ -31,15 +31,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches(frame: DataFrame, expected: duckdb.DuckDBPyRelation | DataFrame) -> None:
-    """Both have the same column names and the same rows, repeats included; floats may differ in their last digits."""
-    assert sorted(frame.columns) == sorted(expected.columns)
-    if isinstance(expected, DataFrame):
-        wanted = _sorted(expected.select(*frame.columns).collect())
-    else:
-        wanted = _sorted(expected.select(*(f'"{name}"' for name in frame.columns)).fetchall())
-    actual = _sorted(frame.collect())
-    surplus = _sorted((Counter(actual) - Counter(wanted)).elements())
-    lacking = _sorted((Counter(wanted) - Counter(actual)).elements())
+    """Both have the same columns and the same rows, repeats included; floats may differ in their last digits."""
+    assert frame.columns == expected.columns
+    balance = Counter(map(tuple, frame.collect()))
+    balance.subtract(map(tuple, expected.collect() if isinstance(expected, DataFrame) else expected.fetchall()))
+    surplus, lacking = _sorted(balance.elements()), _sorted((-balance).elements())
     assert len(surplus) == len(lacking), f"surplus {surplus[:3]}, lacking {lacking[:3]}"
     for got, want in zip(surplus, lacking, strict=True):
         assert all(map(_agree, got, want)), f"{frame.columns}: got {got}, wanted {want}"
