@@ -246,8 +246,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_load, "raw", "warehouse")
     sub.add_argument("job", choices=LOAD_JOBS)
     sub.add_argument("--number", type=int, required=True, help="the load's number; repeat it to rerun the load")
-    sub.add_argument("--start", type=day, help="first arrival day")
-    sub.add_argument("--stop", type=day, help="first arrival day of the next load")
+    sub.add_argument("--start", type=day, default=date.min, help="first arrival day")
+    sub.add_argument("--stop", type=day, default=date.max, help="first arrival day of the next load")
 
     command(_backfill, "raw", "warehouse").add_argument("days", type=day, nargs="+")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import is_on_days
+from larder.functions.times import DAY
 from larder.models.catalog import table_of
 from larder.models.marts import fact_cold_chain_reading
 from larder.models.staging import stg_reefer_telemetry
@@ -23,7 +24,8 @@ def backfill_telemetry(raw: RawData, warehouse: Warehouse, days: Collection[date
     """
     fact = table_of(warehouse, "fact_cold_chain_reading")
     before = _daily_counts(fact.read(), "before")
-    readings = stg_reefer_telemetry(raw.read(TELEMETRY).where(is_on_days("dt", days)))
+    delivered = raw.read_arrivals(TELEMETRY, min(days), max(days) + DAY).where(is_on_days("dt", days))
+    readings = stg_reefer_telemetry(delivered)
     fact.amend(fact_cold_chain_reading(readings, raw.read(SITES)), "source_dt", replace_days=days)
     return (
         _daily_counts(fact.read(), "after")

@@ -6,34 +6,31 @@ from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from larder.incremental import tables
 from larder.models.catalog import MODELS, table_of
 from larder.sources.raw import RawData
-from larder.sources.schemas import DAY_COLUMNS, LOG_KEYS, ORDER_LOG, POS
+from larder.sources.schemas import LOG_KEYS, ORDER_LOG, POS
 from larder.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Load:
-    """What arrived from ``start`` until before ``stop``. Either end may be open."""
+    """What arrived from ``start`` until before ``stop``."""
 
     number: int
-    start: date | None = None
-    stop: date | None = None
+    start: date = date.min
+    stop: date = date.max
 
     def rows(self, raw: RawData, feed: str) -> DataFrame:
-        """The load's own rows of a feed. In a landing zone, no other day's folder is opened."""
-        rows, day = raw.read(feed), F.col(DAY_COLUMNS[feed])
-        if self.start:
-            rows = rows.where(day >= self.start)
-        return rows.where(day < self.stop) if self.stop else rows
+        """The load's own rows of a feed."""
+        return raw.read_arrivals(feed, self.start, self.stop)
 
 
 def loads_cut_at(days: Sequence[date]) -> list[Load]:
     """Loads that cover all time, a new one starting on each of ``days``."""
-    return [Load(number, *bounds) for number, bounds in enumerate(pairwise([None, *sorted(days), None]), start=1)]
+    bounds = pairwise([date.min, *sorted(days), date.max])
+    return [Load(number, start, stop) for number, (start, stop) in enumerate(bounds, start=1)]
 
 
 def load_pos_lines(raw: RawData, warehouse: Warehouse, load: Load) -> None:

@@ -3,7 +3,8 @@
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ _SMALL_DELIVERY_WRITERS = 8
 class RawData(ABC):
     """The feeds and lookups under ``root``.
 
-    ``readable`` names, for feeds that hold damaged files, the paths under ``root`` to read instead of
-    the whole feed; :func:`larder.sources.screening.screen` fills it in. ``batch_bytes`` bounds how much
+    ``readable`` names the paths under ``root`` to read instead of a whole feed, as when
+    :func:`larder.sources.screening.screen` has found damaged files in it. ``batch_bytes`` bounds how much
     of a backlog a stream takes in one micro-batch.
     """
 
@@ -50,6 +51,11 @@ class RawData(ABC):
         """An input with its declared columns."""
         return self._scan(name, self.spark.read.schema(schemas.SCHEMAS[name]))
 
+    def read_arrivals(self, feed: str, start: date = date.min, stop: date = date.max) -> DataFrame:
+        """The rows of a feed that arrived from ``start`` until before ``stop``."""
+        day = schemas.DAY_COLUMNS[feed]
+        return self.read(feed).where(f"{day} >= DATE '{start}' AND {day} < DATE '{stop}'")
+
     def read_as_found(self, feed: str) -> DataFrame:
         """A feed with every column that any of its files has, declared or not. All footers are read to find them."""
         return self._scan(feed, self.spark.read.option("mergeSchema", True))
@@ -105,6 +111,14 @@ class LandingZone(RawData):
             paths = [(location / part).path for part in location.names() if part.startswith(name)] or paths
         return scan_csv(self.spark, paths, schemas.SCHEMAS[name], schemas.HEADER_ALIASES)
 
+    def read_arrivals(self, feed: str, start: date = date.min, stop: date = date.max) -> DataFrame:
+        """Other days' folders are not even listed, so the cost does not grow with the feed's history."""
+        self.require([feed])
+        folder = self.relative_path(feed)
+        paths = self.readable.get(feed, [f"{folder}/{name}" for name in self.location(feed).names()])
+        first, beyond = (f"{folder}/{schemas.DAY_COLUMNS[feed]}={day}" for day in (start, stop))
+        return replace(self, readable={feed: [path for path in paths if first <= path < beyond]}).read(feed)
+
     def append(self, feed: str, rows: DataFrame) -> None:
         """Add rows to a feed's day folders: one file for a small day, and many for a large one."""
         day = schemas.DAY_COLUMNS[feed]

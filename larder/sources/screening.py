@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from larder.scratch import saved
 from larder.sources.raw import LandingZone, RawData, open_raw
-from larder.sources.schemas import FEEDS
 from larder.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -86,7 +85,7 @@ def _inspected_files(raw: RawData, feeds: Sequence[str], verify_pages: bool) ->
     uri = Location(raw.spark, raw.root).uri().replace("s3a://", "s3://", 1)
     storage, root = FileSystem.from_uri(quote(uri, safe="/:@"))
     root = root.rstrip("/") + "/"
-    entries = [(feed, path) for feed in feeds for path in _top_entries(storage, root + raw.relative_path(feed))]
+    entries = [(feed, path) for feed in feeds for path in _top_entries(storage, root, raw, feed)]
     table = pa.table({"feed": [feed for feed, _ in entries], "path": [path for _, path in entries]})
     return (
         raw.spark.createDataFrame(table, "feed string, path string")
@@ -110,8 +109,11 @@ def _readable_paths(raw: RawData, feed: str, files: DataFrame) -> list[str]:
     return sorted(row[0] for row in paths.collect())
 
 
-def _top_entries(storage: FileSystem, path: str) -> list[str]:
-    """A feed's day folders or files; the path itself if it is a single file or absent."""
+def _top_entries(storage: FileSystem, root: str, raw: RawData, feed: str) -> list[str]:
+    """The day folders or files that ``raw`` would read; the feed's own path if it is a single file or absent."""
+    if feed in raw.readable:
+        return [root + path for path in raw.readable[feed]]
+    path = root + raw.relative_path(feed)
     if storage.get_file_info(path).type != FileType.Directory:
         return [path]
     return [info.path for info in _visible(storage, path, recursive=False)]

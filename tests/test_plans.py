@@ -15,7 +15,8 @@ from larder.quality import queries as quality
 from larder.quality.investigation import event_linkage_check
 from larder.sources.raw import TableFolder
 from larder.sources.schemas import POS
-from tests.records import at, day, deliver, sale
+from larder.sources.screening import open_readable
+from tests.records import at, day, deliver, sale, truncate
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EAGER_SKEW_HANDLING = {
@@ -72,13 +73,20 @@ def test_a_history_is_broadcast_only_within_the_size_limit(spark, awkward_dir, s
     assert version_join() == "SortMergeJoin"
 
 
-def test_periods_and_loads_prune_day_folders(spark, awkward_dir, warehouse, landing, day_folders):
+def test_a_period_prunes_day_folders(spark, awkward_dir, warehouse, day_folders):
     materialize(TableFolder(spark, awkward_dir), warehouse, ["fact_wms_scan_event"])
     in_period = metrics.warehouse_cycle_time_proxy(spark, warehouse.location.path)
     assert re.search(r"PartitionFilters: [^]]*event_date#\d+ >= 2025-07-01", plan_of(in_period))
-    deliver(landing, pos_transactions=[sale("T", "2025-08-01")])
-    in_load = Load(2, day("2025-08-01")).rows(landing, POS)
-    assert re.search(r"PartitionFilters: [^]]*ingest_date#\d+ >= 2025-08-01", plan_of(in_load))
+
+
+def test_a_load_looks_at_its_own_folders_only(spark, landing, caplog):
+    before, within, _ = deliver(landing, pos_transactions=[sale("T", f"2025-08-0{number}") for number in (1, 2, 3)])
+    truncate(before)
+    raw = open_readable(spark, landing.root)
+    (file,) = Load(2, day("2025-08-02"), day("2025-08-03")).rows(raw, POS).inputFiles()
+    assert file.endswith(within.name)
+    assert Load(9, day("2025-09-01")).rows(raw, POS).count() == 0
+    assert before.name not in caplog.text
 
 
 @pytest.fixture
