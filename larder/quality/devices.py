@@ -1,5 +1,7 @@
 """Checking, against the raw telemetry itself, the two assumptions by which staging repairs it."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,12 +60,18 @@ def temp_unit_inference(telemetry: DataFrame) -> DataFrame:
 
 
 def _best_threshold(tally: DataFrame) -> DataFrame:
-    """Raising the threshold past a value wins its Celsius readings and loses its Fahrenheit ones.
+    """Raising the threshold past a labelled value wins its Celsius readings and loses its Fahrenheit ones.
 
-    So the best threshold is where the running balance peaks. Of equally good ones the highest is taken:
-    a value counts as Celsius unless the labelled readings speak against it.
+    So the best threshold lies where the running balance peaks. It is put midway between the labelled values
+    on either side, which gives unlabelled values in between the nearer label.
     """
-    balances = tally.groupBy("temp_value").agg(F.sum(F.col("labelled_c") - F.col("labelled_f")).alias("balance"))
-    gains = running_total(balances, "gain", "balance", [], "temp_value")
-    peak = F.max(F.struct("gain", "temp_value"))
-    return gains.agg(F.when(peak["gain"] >= 0, peak["temp_value"]).otherwise(float("-inf")))
+    balances = (
+        tally.where(F.col("labelled_c") + F.col("labelled_f") > 0)
+        .groupBy("temp_value")
+        .agg(F.sum(F.col("labelled_c") - F.col("labelled_f")).alias("balance"))
+    )
+    last_celsius = F.max(F.struct("gain", "temp_value"))
+    first_fahrenheit = F.max(F.struct((F.col("gain") - F.col("balance")).alias("gain"), "temp_value"))
+    low, high = last_celsius["temp_value"], first_fahrenheit["temp_value"]
+    threshold = F.when(last_celsius["gain"] < 0, -math.inf).when(low < high, (low + high) / 2).otherwise(math.inf)
+    return running_total(balances, "gain", "balance", [], "temp_value").agg(threshold)

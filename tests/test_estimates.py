@@ -114,3 +114,10 @@ def test_unit_inference_is_as_accurate_as_the_best_threshold(spark, data_dir):
 def test_unit_inference_with_one_kind_of_label(spark, tables, stated, predicted):
     raw = tables(reefer_telemetry=[reading("2025-08-01", value, temp_unit=stated) for value in (4.0, 40.0)])
     assert values(quality.temp_unit_inference(spark, raw.root), "predicted_unit") == [predicted] * 2
+
+
+def test_an_unlabelled_value_gets_the_nearer_label(spark, tables):
+    stated = {4.0: "C", 10.0: "C", 24.0: None, 26.0: None, 40.0: "F"}
+    raw = tables(reefer_telemetry=[reading("2025-08-01", value, temp_unit=unit) for value, unit in stated.items()])
+    judged = quality.temp_unit_inference(spark, raw.root).where("unlabelled > 0")
+    assert values(judged, "temp_value", "predicted_unit", "disputed_readings") == [(24.0, "C", 0), (26.0, "F", 1)]
