@@ -66,7 +66,10 @@ class RawData(ABC):
         # The file source takes a folder or a pattern, but not the plain path of a single file.
         path = location.path if location.is_folder() else re.sub(r"([^/]+)$", r"{\1}", location.path)
         reader = self.spark.readStream.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d")
-        return self._traced(reader.schema(schemas.SCHEMAS[feed]).parquet(path))
+        # Batches bring a folder's day as their last column, even if there was no folder yet when the stream began.
+        declared = StructType.fromDDL(schemas.SCHEMAS[feed])
+        day_last = StructType(sorted(declared, key=lambda column: column.name == schemas.DAY_COLUMNS[feed]))
+        return self._traced(reader.schema(day_last).parquet(path)).select(*declared.names)
 
     def _scan(self, name: str, reader: DataFrameReader) -> DataFrame:
         location, readable = self.location(name), self._readable_paths(name)

@@ -27,10 +27,9 @@ def start_scan_facts(raw: RawData, warehouse: Warehouse, every: str | None = Non
     table = table_of(warehouse, "fact_wms_scan_event")
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        table.append_once(batch, "event_date", number)
+        table.append_once(fact_wms_scan_event(batch, raw.read(SITES)), "event_date", number)
 
-    facts = fact_wms_scan_event(stg_wms_scan_events(raw.stream(SCANS)), raw.read(SITES))
-    return start_stream("scan_facts", facts, warehouse, apply_batch, every)
+    return start_stream("scan_facts", stg_wms_scan_events(raw.stream(SCANS)), warehouse, apply_batch, every)
 
 
 def start_dispatch_matching(

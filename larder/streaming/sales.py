@@ -10,8 +10,10 @@ from larder.metrics.sales import daily_channel_sales
 from larder.models.catalog import derive, table_of
 from larder.models.marts import with_outlet
 from larder.models.staging import LINE_KEY, copy_precedence, repair_lines
+from larder.operators.compare import result_diff
 from larder.sources.raw import RawData
 from larder.sources.schemas import POS
+from larder.sources.tables import Days
 from larder.sources.warehouse import Warehouse
 from larder.streaming.runner import start_stream
 
@@ -37,18 +39,26 @@ def start_daily_sales(raw: RawData, warehouse: Warehouse, every: str | None = No
 
     A redelivered line can replace one that was already counted, even on another day, so a running sum
     would be wrong. The counted lines are remembered, and each batch adds up again the days that it changed.
-    The outlet history is the one known when the stream starts.
+    The outlet log is read when the stream starts; if it has changed since the last start, all days are added again.
     """
-    lines = warehouse.table(_COUNTED_LINES_TABLE)
+    lines, outlets = warehouse.table(_COUNTED_LINES_TABLE), warehouse.table(_OUTLETS_TABLE)
     figures = Derived(warehouse.table(LIVE_SALES_TABLE), lines)
-    outlets = warehouse.store(_OUTLETS_TABLE, derive(raw, "dim_outlet"))
+
+    def add_up(days: Days, history: DataFrame) -> None:
+        fresh = daily_channel_sales(with_outlet(lines.read(days), history)).drop("units_sold_native")
+        figures.refresh_summary(fresh, "business_date", days)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         merge_best(lines, batch, LINE_KEY, copy_precedence(), "business_date")
         days = figures.stale_days()
         if figures.needs_refresh(days):
-            fresh = daily_channel_sales(with_outlet(lines.read(days), outlets)).drop("units_sold_native")
-            figures.refresh_summary(fresh, "business_date", days)
+            add_up(days, outlets.read())
+
+    latest_history = derive(raw, "dim_outlet")
+    if not outlets.exists() or not result_diff(outlets.read(), latest_history).isEmpty():
+        if lines.exists():
+            add_up(lines.days() | figures.stale_days(), latest_history)
+        outlets.replace(latest_history)
 
     stream = repair_lines(raw.stream(POS)).select(*LINE_KEY, *_SALES_COLUMNS)
     return start_stream("daily_sales", stream, warehouse, apply_batch, every)

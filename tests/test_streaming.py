@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from larder.sources.storage import Journal
 from larder.streaming import handling, queries
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches, duck, values
-from tests.records import day, deliver, reading, scan, truncate
+from tests.records import day, deliver, outlet, reading, sale, scan, truncate
 
 pytestmark = pytest.mark.usefixtures("day_folders")
 
@@ -91,3 +92,29 @@ def test_late_rows_split_and_then_withdraw_an_outage(spark, landing, warehouse):
     assert outages_after(1, 5) == [(day("2025-08-02"), 3)]
     assert outages_after(3) == [(day("2025-08-02"), 1), (day("2025-08-04"), 1)]
     assert outages_after(2, 4) == []
+
+
+def test_a_running_stream_may_start_before_the_first_file(landing, warehouse):
+    deliver(landing, warehouse_master=[], wms_scan_events=[])
+    record = scan("PICK", "2025-08-01", "2025-08-02")
+    elsewhere = replace(landing, root=f"{landing.root}-incoming")
+    (file,) = deliver(elsewhere, wms_scan_events=[record])
+
+    stream = handling.start_scan_facts(landing, warehouse, every="1 second")
+    try:
+        file.parent.rename(Path(landing.location(SCANS).path) / file.parent.name)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    stored = table_of(warehouse, "fact_wms_scan_event").read()
+    assert values(stored, "source_dt", "source_path") == [(record["dt"], record["source_path"])]
+
+
+def test_daily_sales_follow_an_outlet_history_that_changed_between_runs(spark, landing, warehouse):
+    def channels():
+        return values(queries.stream_gross_sales_by_channel(spark, landing.root, warehouse.location.path), "channel")
+
+    deliver(landing, outlet_master=[outlet("I", "2025-01-01", 1, "GT")], pos_transactions=[sale("T", "2025-08-01")])
+    assert channels() == ["GT"]
+    deliver(landing, outlet_master=[outlet("U", "2025-07-01", 2, "MT", arrived="2025-09-01")])
+    assert channels() == ["MT"]
