@@ -110,7 +110,7 @@ def _audit(spark: SparkSession, args: Args) -> DataFrame:
 
 def _land(spark: SparkSession, args: Args) -> DataFrame:
     """Land JSON till deliveries as Parquet day folders."""
-    return land_pos_deliveries(args.deliveries, LandingZone(spark, args.landing))
+    return land_pos_deliveries(args.deliveries, LandingZone(spark, args.landing), args.day)
 
 
 def _build(spark: SparkSession, args: Args) -> DataFrame:
@@ -220,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--probe-end", type=day, default=probe.end)
 
     command(_audit, "landing").add_argument("--verify-pages", **deep_check)
-    command(_land, "deliveries", "landing")
+    command(_land, "deliveries", "landing").add_argument("--day", type=day, help="arrival day of undated lines")
 
     sub = command(_build, "raw", "warehouse")
     scope = sub.add_mutually_exclusive_group()

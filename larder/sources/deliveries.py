@@ -1,6 +1,7 @@
 """Landing the partners' nightly till deliveries, which come as newline JSON."""
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +16,22 @@ from larder.sources.schemas import MANIFEST, POS, SCHEMAS
 _LOAD_SIZES = ("file_count", "row_count", "byte_count")
 
 
-def land_pos_deliveries(deliveries_dir: str, landing: LandingZone) -> DataFrame:
+def land_pos_deliveries(deliveries_dir: str, landing: LandingZone, arrival_day: date | None = None) -> DataFrame:
     """Convert deliveries to typed Parquet day folders, list them in the manifest, and describe those folders.
 
-    No value is changed and no row is dropped: repeated lines are staging's business, and a malformed
-    line fails the job. Landed files are never rewritten. For a day that has been landed before, only
-    the rows that it lacks are added, so a repeated or interrupted landing doubles nothing.
+    No value is changed and no row is dropped: repeated lines are staging's business. A line that states no
+    ``ingest_date`` lands on ``arrival_day``; without one it fails the job, as a malformed line does.
+
+    Landed files are never rewritten. For a day that has been landed before, only the rows that it lacks
+    are added, so a repeated or interrupted landing doubles nothing.
 
     Returns one row per delivered day, with its manifest figures and two control totals over the stored
     rows: ``quantity_total`` and ``promo_chars``.
     """
     spark, feed = landing.spark, landing.location(POS)
     delivered = spark.read.schema(SCHEMAS[POS]).option("mode", "FAILFAST").json(deliveries_dir).drop("source_path")
+    otherwise = F.lit(arrival_day) if arrival_day else F.raise_error("A line has no ingest_date; give an arrival day")
+    delivered = delivered.withColumn("ingest_date", F.coalesce("ingest_date", otherwise))
 
     def stored() -> DataFrame:
         return spark.read.schema(delivered.schema).parquet(feed.path)

@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from larder.quality import landed
 from larder.sources.csv_files import export_csv, read_export, scan_csv
@@ -171,3 +172,11 @@ def test_landing_changes_no_value_and_doubles_nothing(landing, tables, tmp_path)
     ]
     assert values(landing.read(MANIFEST), "row_count") == [1, 1, len(first)]
     assert values(landed.audit_partitions(landing), "status") == ["OK", "OK"]
+
+
+def test_undated_lines_need_an_arrival_day(landing, tmp_path):
+    write_delivery(tmp_path / "deliveries" / "tills.jsonl", [{"txn_id": "T", "txn_line_no": 1}])
+    with pytest.raises(SparkRuntimeException, match="give an arrival day"):
+        land_pos_deliveries(str(tmp_path / "deliveries"), landing)
+    folders = land_pos_deliveries(str(tmp_path / "deliveries"), landing, day("2025-08-01"))
+    assert values(folders, "partition_dir", "row_count") == [("ingest_date=2025-08-01", 1)]
