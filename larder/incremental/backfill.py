@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.columns import is_on_days
 from larder.functions.times import DAY
-from larder.models.catalog import table_of
-from larder.models.marts import fact_cold_chain_reading
+from larder.models.catalog import MODELS, table_of
 from larder.models.staging import stg_reefer_telemetry
 from larder.sources.raw import RawData
 from larder.sources.schemas import SITES, TELEMETRY
@@ -22,11 +21,12 @@ def backfill_telemetry(raw: RawData, warehouse: Warehouse, days: Collection[date
     Copies of a reading always share their arrival day, so a day can be staged on its own. Returns each
     arrival day's rows and excursions before and after the repair.
     """
-    fact = table_of(warehouse, "fact_cold_chain_reading")
+    model = MODELS["fact_cold_chain_reading"]
+    fact = table_of(warehouse, model.name)
     before = _daily_counts(fact.read(), "before")
     delivered = raw.read_arrivals(TELEMETRY, min(days), max(days) + DAY).where(is_on_days("dt", days))
     readings = stg_reefer_telemetry(delivered)
-    fact.amend(fact_cold_chain_reading(readings, raw.read(SITES)), "source_dt", replace_days=days)
+    fact.amend(model.to_store(readings, raw.read(SITES)), model.day_column, replace_days=days)
     return (
         _daily_counts(fact.read(), "after")
         .join(before, "source_dt", "left")

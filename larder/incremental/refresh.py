@@ -36,4 +36,4 @@ def _load_site_events(raw: RawData, warehouse: Warehouse, load: Load, fact_name:
     (feed,) = MODELS[staging_name].inputs
     staged = MODELS[staging_name].compute(load.rows(raw, feed))
     merge_new(table_of(warehouse, staging_name), staged, staged.columns, "source_dt")
-    merge_new(table_of(warehouse, fact_name), fact.compute(staged, raw.read(sites)), staged.columns, fact.day_column)
+    merge_new(table_of(warehouse, fact_name), fact.to_store(staged, raw.read(sites)), staged.columns, fact.day_column)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.metrics import baskets, cold_chain, handling, orders, outlets, sales
-from larder.models.catalog import MODELS, read_models, table_of
+from larder.models.catalog import MODELS, read_period
 from larder.operators.frames import stack_labelled
 from larder.sources.warehouse import Warehouse
 
@@ -142,12 +142,12 @@ def run_metric(warehouse: Warehouse, name: str, start: date, end: date) -> DataF
     """A catalogued metric over the built warehouse."""
     if name not in METRICS:
         raise ValueError(f"There is no metric {name!r}. Choose from: {', '.join(METRICS)}")
-    return METRICS[name].compute(table_of(warehouse, METRICS[name].source).read(), start, end)
+    return METRICS[name].compute(read_period(warehouse, METRICS[name].source, start, end), start, end)
 
 
 def run_catalogue(warehouse: Warehouse, start: date, end: date) -> DataFrame:
     """Run all metrics on the same versions of the tables, and give each one's size and control total."""
-    tables = read_models(warehouse, SOURCE_TABLES)
+    tables = {name: read_period(warehouse, name, start, end) for name in SOURCE_TABLES}
 
     def summary(metric: Metric) -> DataFrame:
         return metric.compute(tables[metric.source], start, end).agg(

@@ -101,7 +101,7 @@ def sales_extract_csv_export(spark: SparkSession, data_dir: str, export_dir: str
 
 def cold_chain_excursion_rate(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
     """The share of too-warm readings per site, vendor and month."""
-    fact = open_models(spark, data_dir).read("fact_cold_chain_reading")
+    fact = open_models(spark, data_dir).read_period("fact_cold_chain_reading", start, end)
     return cold_chain.cold_chain_excursion_rate(fact, start, end)
 
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.models.catalog import CLEAN, MARTS, STAGING, derive, materialize, table_of
+from larder.models.catalog import CLEAN, MARTS, STAGING, derive, materialize, read_period, table_of
 from larder.models.marts import with_outlet, with_product
 from larder.models.staging import repair_readings
 from larder.sources.raw import RawData
@@ -25,6 +26,10 @@ class StoredModels:
         """A model's rows."""
         return table_of(self.warehouse, name).read()
 
+    def read_period(self, name: str, start: date, end: date) -> DataFrame:
+        """A model for a question about a period."""
+        return read_period(self.warehouse, name, start, end)
+
     def sales_with_outlet(self) -> DataFrame:
         """Sale lines with at least their outlet's attributes."""
         return self.read("fact_sales")
@@ -54,6 +59,10 @@ class DerivedModels:
         """A model's rows."""
         return derive(self.raw, name)
 
+    def read_period(self, name: str, start: date, end: date) -> DataFrame:
+        """The whole model, because a period's rows may have arrived on any day."""
+        return self.read(name)
+
     def sales_with_outlet(self) -> DataFrame:
         """The sales fact without its product join."""
         return with_outlet(self.read("stg_pos_transactions"), self.read("dim_outlet"))

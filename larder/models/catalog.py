@@ -2,11 +2,15 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from larder.functions.times import date_of
 from larder.models import clean, marts, staging
+from larder.operators.changelog import without_deletes
 from larder.session import run_together
 from larder.sources import schemas
 from larder.sources.raw import RawData
@@ -15,21 +19,36 @@ from larder.sources.warehouse import Warehouse
 
 STAGING, CLEAN, MARTS = "staging", "clean", "marts"
 
+_EVENT_DATE = "_event_date"
+
 
 @dataclass(frozen=True)
 class Model:
-    """A table, named after the function that computes it from ``inputs``: raw inputs or other models."""
+    """A table, named after the function that computes it from ``inputs``: raw inputs or other models.
+
+    It is stored by ``day_column``. Where that is the arrival day, ``event_time`` is the time that periods refer to.
+    """
 
     layer: str
     compute: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     day_column: str | None = None
+    event_time: str | None = None
 
     @property
     def name(self) -> str:
         """The table's name within its layer."""
         return self.compute.__name__
 
+    def to_store(self, *inputs: DataFrame) -> DataFrame:
+        """The table's rows as they are stored.
+
+        Spark skips Parquet files by their range of dates but not of zoneless times, so an ``event_time``
+        gets a hidden date beside it.
+        """
+        rows = self.compute(*inputs)
+        return rows.withColumn(_EVENT_DATE, date_of(self.event_time)) if self.event_time else rows
+
 
 MODELS = {
     model.name: model
@@ -44,7 +63,9 @@ MODELS = {
         Model(MARTS, marts.dim_warehouse, (schemas.SITES,)),
         Model(MARTS, marts.dim_carrier, (schemas.CARRIERS,)),
         Model(MARTS, marts.fact_sales, ("stg_pos_transactions", "dim_outlet", "dim_product"), "business_date"),
-        Model(MARTS, marts.fact_cold_chain_reading, ("stg_reefer_telemetry", schemas.SITES), "source_dt"),
+        Model(
+            MARTS, marts.fact_cold_chain_reading, ("stg_reefer_telemetry", schemas.SITES), "source_dt", "reading_ts_utc"
+        ),
         Model(MARTS, marts.fact_wms_scan_event, ("stg_wms_scan_events", schemas.SITES), "event_date"),
     )
 }
@@ -67,6 +88,14 @@ def read_models(warehouse: Warehouse, names: Iterable[str]) -> dict[str, DataFra
     return dict(zip(names, tables, strict=True))
 
 
+def read_period(warehouse: Warehouse, name: str, start: date, end: date) -> DataFrame:
+    """A stored model for a question about a period. Rows outside the period may be left out."""
+    table = table_of(warehouse, name)
+    if MODELS[name].event_time is None:
+        return table.read()
+    return without_deletes(table.stored().where(F.col(_EVENT_DATE).between(start, end)))
+
+
 def derive(raw: RawData, name: str) -> DataFrame:
     """A model as one lazy plan over the raw input, storing nothing on the way."""
     if name not in MODELS:
@@ -78,6 +107,8 @@ def materialize(raw: RawData, warehouse: Warehouse, names: Iterable[str]) -> Non
     """Store just these models, straight from the raw input, in place of earlier ones."""
 
     def store(name: str) -> None:
-        table_of(warehouse, name).replace(derive(raw, name), MODELS[name].day_column)
+        model = MODELS[name]
+        rows = model.to_store(*(derive(raw, source) for source in model.inputs))
+        table_of(warehouse, name).replace(rows, model.day_column)
 
     run_together(warehouse.spark, (partial(store, name) for name in names))

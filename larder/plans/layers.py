@@ -33,7 +33,7 @@ def build_models(
 
     def build(model: Model) -> None:
         inputs = (table_of(warehouse, name).read() if name in MODELS else raw.read(name) for name in model.inputs)
-        table_of(warehouse, model.name).replace(model.compute(*inputs), model.day_column, marks)
+        table_of(warehouse, model.name).replace(model.to_store(*inputs), model.day_column, marks)
 
     run_together(warehouse.spark, (partial(build, model) for model in models))
 

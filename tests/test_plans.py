@@ -79,6 +79,12 @@ def test_a_period_prunes_day_folders(spark, awkward_dir, warehouse, day_folders)
     assert re.search(r"PartitionFilters: [^]]*event_date#\d+ >= 2025-07-01", plan_of(in_period))
 
 
+def test_a_period_reaches_the_files_of_a_fact_that_is_kept_by_arrival_day(spark, awkward_dir, warehouse):
+    materialize(TableFolder(spark, awkward_dir), warehouse, ["fact_cold_chain_reading"])
+    in_period = metrics.cold_chain_excursion_rate(spark, warehouse.location.path)
+    assert "GreaterThanOrEqual(_event_date,2025-07-01)" in plan_of(in_period)
+
+
 def test_a_load_looks_at_its_own_folders_only(spark, landing, caplog):
     before, within, _ = deliver(landing, pos_transactions=[sale("T", f"2025-08-0{number}") for number in (1, 2, 3)])
     truncate(before)
