@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.amounts import gross_sales, gross_value, reported
 from larder.functions.times import DAY, month_of
 from larder.metrics.periods import on_days
-from larder.operators.frames import stack_labelled
+from larder.operators.frames import join_groups, stack_labelled
 from larder.operators.point_in_time import point_in_time_join
+from larder.scratch import saved
 
 
 def gross_sales_by_channel(sales: DataFrame, start: date, end: date) -> DataFrame:
@@ -84,18 +85,20 @@ def channel_disagreement(sales: DataFrame) -> DataFrame:
 
 def sales_figure_trace(sales: DataFrame) -> DataFrame:
     """Each daily channel figure, ``figure_inr``, split over the landed files that its lines came from."""
-    per_file = sales.groupBy("business_date", _channel(), "source_path").agg(
-        _line_count(), gross_value().alias("value"), F.min("txn_id").alias("first_txn_id")
+    figure = ["business_date", "channel"]
+    per_file = saved(
+        sales.groupBy("business_date", _channel(), "source_path").agg(
+            _line_count(), gross_value().alias("value"), F.min("txn_id").alias("first_txn_id")
+        )
     )
-    # The window sees one row per file, not the lines.
-    figure = F.sum("value").over(Window.partitionBy("business_date", "channel"))
-    return per_file.select(
-        "business_date",
-        "channel",
+    # A join, because a window would gather all files of a figure in one task.
+    totals = per_file.groupBy(*figure).agg(reported(F.sum("value")).alias("figure_inr"))
+    return join_groups(per_file, totals, figure).select(
+        *figure,
         "source_path",
         "line_count",
         reported("value").alias("gross_sales_inr"),
-        reported(figure).alias("figure_inr"),
+        "figure_inr",
         "first_txn_id",
     )
 

@@ -79,6 +79,14 @@ def test_a_period_prunes_day_folders(spark, awkward_dir, warehouse, day_folders)
     assert re.search(r"PartitionFilters: [^]]*event_date#\d+ >= 2025-07-01", plan_of(in_period))
 
 
+def test_a_quarter_that_is_found_in_the_calendar_prunes_day_folders(spark, awkward_dir, warehouse, day_folders):
+    materialize(TableFolder(spark, awkward_dir), warehouse, ["fact_sales", "dim_date"])
+    last_quarter = metrics.sales_last_fiscal_quarter(spark, warehouse.location.path)
+    last_quarter.collect()
+    final_plan = plan_of(last_quarter).split("== Initial Plan ==")[0]
+    assert re.search(r"PartitionFilters: [^]]*dynamicpruningexpression\(business_date", final_plan)
+
+
 def test_a_period_reaches_the_files_of_a_fact_that_is_kept_by_arrival_day(spark, awkward_dir, warehouse):
     materialize(TableFolder(spark, awkward_dir), warehouse, ["fact_cold_chain_reading"])
     in_period = metrics.cold_chain_excursion_rate(spark, warehouse.location.path)
