@@ -18,7 +18,8 @@ BINS_PER_LOG_UNIT = 1024
 def running_total(rows: DataFrame, name: str, weight: str, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over the group's rows up to and including this ``value``.
 
-    ``rows`` holds each non-null value once per group.
+    ``rows`` holds each non-null value once per group. Without ``keys`` Spark warns of an unpartitioned
+    window; that window sees the bin totals only.
     """
     rows = rows.withColumn("_bin", _bin_of(value))
     totals = _accumulate(rows, _bin_offsets(rows, weight, keys), weight, keys, value)

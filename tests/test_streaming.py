@@ -103,6 +103,8 @@ def test_a_running_stream_may_start_before_the_first_file(landing, warehouse):
     stream = handling.start_scan_facts(landing, warehouse, every="1 second")
     try:
         file.parent.rename(Path(landing.location(SCANS).path) / file.parent.name)
+        # Twice, because the trigger that is under way may have looked before the file was there.
+        stream.processAllAvailable()
         stream.processAllAvailable()
     finally:
         stream.stop()
