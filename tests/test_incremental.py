@@ -6,11 +6,17 @@ import pytest
 
 from larder.incremental import loads, sales
 from larder.incremental.backfill import backfill_telemetry
-from larder.incremental.queries import LOAD_CUTS, warehouse_incremental_refresh
+from larder.incremental.queries import (
+    LOAD_CUTS,
+    daily_sales_restatements,
+    fact_sales_incremental_refresh,
+    warehouse_incremental_refresh,
+)
 from larder.incremental.refresh import refresh_warehouse
 from larder.models.catalog import MODELS, derive, materialize, table_of
 from larder.sources.raw import TableFolder
 from larder.sources.screening import open_readable
+from tests.awkward import awkward_tables
 from tests.comparing import assert_matches, duck, values
 from tests.records import day, deliver, order, outlet, product, reading, sale, truncate
 
@@ -128,3 +134,19 @@ def test_backfill_replaces_only_the_repaired_day(spark, landing, warehouse):
     assert values(repair()) == [(day("2025-07-13"), 1, 1, 1, 1), (day("2025-07-14"), 1, 2, 0, 1)]
     assert values(repair()) == [(day("2025-07-13"), 1, 1, 1, 1), (day("2025-07-14"), 2, 2, 1, 1)]
     assert table_of(warehouse, "fact_cold_chain_reading").days_changed_since(1) == {day("2025-07-14")}
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [(fact_sales_incremental_refresh, "fact_sales"), (daily_sales_restatements, "daily_sales_restatements")],
+    ids=["fact", "figures"],
+)
+def test_backdated_masters_alone_restate_the_past(spark, tables, query, statement):
+    records = awkward_tables(seed=3)
+    punctual_sales = [
+        {**row, "txn_id": f"T{number}", "ingest_date": day(row["event_ts"][:10])}
+        for number, row in enumerate(records["pos_transactions"])
+        if (row["event_ts"] or "").startswith("20")
+    ]
+    raw = tables(**records | {"pos_transactions": punctual_sales[:60]})
+    assert_matches(query(spark, raw.root), duck(raw.root, f"FROM {statement}"))
