@@ -18,7 +18,7 @@ def channel_reclassification_history(
     Versions are compared over the whole history before the period is applied; otherwise the period's
     first change would have nothing to differ from.
     """
-    compared = with_previous(outlets, "channel_before", "channel", ["outlet_code"], ["valid_from", "version_seq"])
+    compared = with_previous(outlets, "channel_before", "channel", ["outlet_code"], "valid_from", "version_seq")
     return (
         compared.where(F.col("channel_before") != F.col("channel"))
         .where(at_times("valid_from", start, end, whole_end_day))

@@ -40,7 +40,7 @@ def open_versions(log: DataFrame) -> DataFrame:
 
 def close_versions(versions: DataFrame, key: str) -> DataFrame:
     """End each version where the key's next one starts. Tied times give zero-length versions."""
-    closed = with_next(versions, "valid_to", "valid_from", [key], ["valid_from", "version_seq"])
+    closed = with_next(versions, "valid_to", "valid_from", [key], "valid_from", "version_seq")
     return closed.withColumn("is_current", F.col("valid_to").isNull())
 
 

@@ -10,17 +10,23 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larder.functions.times import date_of
-from larder.operators.frames import stack
+from larder.operators.frames import input_bytes, stack
 
+# In input of this size, even the rows that one key has at one instant may be too many for a task.
+LARGE_INPUT_BYTES = 128 << 20
 
-def with_next(rows: DataFrame, name: str, value: str, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Add ``name``: ``value`` in the key's next row, as ``lead`` would. ``order_by`` starts with a time."""
-    return _with_neighbour(rows, name, value, keys, order_by, F.lead)
+# Such rows are then split into blocks of this many sequence numbers.
+TIE_BLOCK = 1 << 16
 
 
-def with_previous(rows: DataFrame, name: str, value: str, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Add ``name``: ``value`` in the key's previous row, as ``lag`` would. ``order_by`` starts with a time."""
-    return _with_neighbour(rows, name, value, keys, order_by, F.lag)
+def with_next(rows: DataFrame, name: str, value: str, keys: Sequence[str], time: str, seq: str) -> DataFrame:
+    """Add ``name``: ``value`` in the key's next row by ``time`` and then the integer ``seq``, as ``lead`` would."""
+    return _with_neighbour(rows, name, value, keys, time, seq, F.lead)
+
+
+def with_previous(rows: DataFrame, name: str, value: str, keys: Sequence[str], time: str, seq: str) -> DataFrame:
+    """Add ``name``: ``value`` in the key's previous row by ``time`` and then the integer ``seq``, as ``lag`` would."""
+    return _with_neighbour(rows, name, value, keys, time, seq, F.lag)
 
 
 def with_latest_earlier(rows: DataFrame, name: str, marked: Column, keys: Sequence[str], time: str) -> DataFrame:
@@ -48,21 +54,26 @@ def with_latest_earlier(rows: DataFrame, name: str, marked: Column, keys: Sequen
 
 
 def _with_neighbour(
-    rows: DataFrame,
-    name: str,
-    value: str,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    step: Callable[[Column], Column],
+    rows: DataFrame, name: str, value: str, keys: Sequence[str], time: str, seq: str, step: Callable[[Column], Column]
 ) -> DataFrame:
-    day = date_of(order_by[0])
+    """Look for neighbours in ever longer stretches of the timeline, the last being all of it.
+
+    A row inside a stretch has met both its neighbours and is parked in a partition of its own, so only
+    each stretch's first and last row go on into the next pass.
+    """
+    stretches = [[date_of(time)], []]
+    if input_bytes(rows) >= LARGE_INPUT_BYTES:
+        stretches.insert(0, [F.col(time), F.floor(F.col(seq) / TIE_BLOCK)])
     # The struct tells a neighbour whose value is null from no neighbour at all.
-    neighbour = step(F.struct(value))
-    same_day = Window.partitionBy(*keys, "_day").orderBy(*order_by)
-    is_inner = F.lag(F.lit(True)).over(same_day) & F.lead(F.lit(True)).over(same_day)
-    first_pass = rows.withColumn("_day", day).withColumns({"_near": neighbour.over(same_day), "_inner": is_inner})
-    # Each day's first and last rows now meet in one partition per key; all others stay with their day.
-    day_edges = Window.partitionBy(*keys, F.when(F.col("_inner"), F.col("_day"))).orderBy(*order_by)
-    return first_pass.withColumn(name, F.coalesce("_near", neighbour.over(day_edges))[value]).drop(
-        "_day", "_near", "_inner"
-    )
+    neighbour, has_previous, has_next = step(F.struct(value)), F.lag(F.lit(True)), F.lead(F.lit(True))
+    rows = rows.withColumns({"_neighbour": F.lit(None), "_parked": F.lit(None).cast("long")})
+    for stretch in stretches:
+        in_order = Window.partitionBy(*keys, "_parked", *stretch).orderBy(time, seq)
+        is_inside = has_previous.over(in_order) & has_next.over(in_order)
+        rows = rows.withColumns(
+            {
+                "_neighbour": F.coalesce("_neighbour", neighbour.over(in_order)),
+                "_parked": F.coalesce("_parked", F.when(is_inside, F.col(seq))),
+            }
+        )
+    return rows.withColumn(name, F.col("_neighbour")[value]).drop("_neighbour", "_parked")

@@ -1,5 +1,6 @@
 """The generic operators against brute force in plain Python, on random rows with one hot key."""
 
+import math
 import random
 import statistics
 from collections import defaultdict
@@ -17,7 +18,7 @@ from larder.operators.frames import join_groups
 from larder.operators.gaps import entity_day_gaps
 from larder.operators.ranks import exact_median, running_total
 from larder.operators.runs import runs_above, sessions
-from larder.operators.timeline import with_latest_earlier, with_next, with_previous
+from larder.operators.timeline import TIE_BLOCK, with_latest_earlier, with_next, with_previous
 from tests.comparing import values
 from tests.records import at, day
 
@@ -44,10 +45,13 @@ def by_key(rows):
 
 
 @pytest.mark.parametrize("days", [3, 200])
-def test_neighbours_are_found_across_days(spark, days):
-    rows = random_timeline(500, days)
-    frame = with_next(spark.createDataFrame(rows, TIMELINE), "next", "value", ["key"], ["time", "id"])
-    frame = with_previous(frame, "previous", "value", ["key"], ["time", "id"])
+@pytest.mark.parametrize("large_from", [0, math.inf], ids=["large input", "small input"])
+def test_neighbours_are_found_across_days_and_blocks_of_ties(spark, monkeypatch, days, large_from):
+    monkeypatch.setattr("larder.operators.timeline.LARGE_INPUT_BYTES", large_from)
+    ties = [("hot", at("2025-11-02 12:00"), number * TIE_BLOCK // 7, float(number)) for number in range(1, 100)]
+    rows = sorted(random_timeline(500, days) + ties)
+    frame = with_next(spark.createDataFrame(rows, TIMELINE), "next", "value", ["key"], "time", "id")
+    frame = with_previous(frame, "previous", "value", ["key"], "time", "id")
     expected = []
     for group in by_key(rows).values():
         padded = [None, *(row[3] for row in group), None]
