@@ -14,6 +14,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def other_columns(docs: DataFrame) -> Column:
+    """All columns but ``text`` as one struct, ``other``, in which their names cannot clash with an operator's."""
+    return F.struct(*(docs[f"`{name}`"] for name in docs.drop("text").columns)).alias("other")
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The UTF-8 size of all texts, counting one more byte for each document."""
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0

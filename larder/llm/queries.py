@@ -4,9 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.corpus import in_fold, read_table
+from larder.llm.decontamination import find_leaks
+from larder.llm.hamming_search import nearest_codes, sign_code
+from larder.llm.language_id import identify_languages, train_language_models
+from larder.llm.near_duplicates import near_duplicate_components
+from larder.llm.packing import cut_pieces, place_pieces
 from larder.llm.perplexity import score_documents, train_word_model
 from larder.llm.sharding import assign_shards, rendezvous_shard
 from larder.llm.substrings import remove_repeats
+from larder.llm.tokenizing import Vocabulary
+from larder.llm.toxicity import REJECTION_SCORE, score_toxicity
+from larder.llm.toxicity_training import train_toxicity
+from larder.operators.frames import join_groups
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +41,49 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict, learnt without the labels of one third of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= REJECTION_SCORE).cast("int").alias("predicted"),
+        F.size("clauses").alias("n_clauses"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it is ``contaminated`` by benchmark items, by how many, and how closely."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    found = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))
+    every = join_groups(docs.select("doc_id"), found, ["doc_id"], "left").fillna(0, ["n_items", "similarity"])
+    return every.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "similarity")
+
+
+def hamming_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every fiftieth embedding, the ``k`` of all embeddings whose sign bits differ least from its own."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    rows = vectors.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
+    return nearest_codes(rows.where(F.col("id") % 50 == 0), rows, k)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, sequence_length: int = 1024) -> DataFrame:
+    """Where each piece of each tokenized document lies in the training sequences, and a checksum of its ids."""
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"), Vocabulary.load(spark), sequence_length)
+    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return place_pieces(digests, sequence_length)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by character models, from whose training one quarter is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    languages = identify_languages(docs, train_language_models(docs.where(~held_out)))
+    return languages.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_char", "rejected")
+
+
 def rendezvous_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Each document's size, checksum, shard and slot, and the shard that it would have if one were added."""
     content = F.coalesce("text", F.lit("")).cast("binary")
@@ -43,3 +95,9 @@ def rendezvous_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> D
     )
     grown_shard = rendezvous_shard(F.col("doc_id"), [1] * (shards + 1))
     return assign_shards(records, [1] * shards).withColumn("grown_shard", grown_shard)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of near copies, linked where three-word shingles agree to 85 % or more."""
+    components = near_duplicate_components(read_table(spark, data_dir, "documents"), shingle_words=3, similarity=0.85)
+    return components.drop("text_hash")

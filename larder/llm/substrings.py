@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import combine, from_binary, spread, to_binary, window_hashes
-from larder.llm.corpus import join_findings, text_bytes, text_hash, texts_of
+from larder.llm.corpus import join_findings, other_columns, text_bytes, text_hash, texts_of
 from larder.llm.parcels import PARCEL_SCHEMA, Buckets, decode_places, encode_places, pack_for_matching, repeated
 from larder.llm.tasks import Batches, map_batches, map_texts, text_chunks
 from larder.llm.words import BYTES_PER_WORD, Words
@@ -70,9 +70,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
             if level.length == window:
                 break
         found = save_result(level.spans())
-    other = F.struct(*(docs[f"`{name}`"] for name in docs.drop("text").columns)).alias("other")
     marked = join_findings(docs, found, "left").select(
-        docs["doc_id"].cast("long"), docs["text"].cast("string"), found["spans"], other
+        docs["doc_id"].cast("long"), docs["text"].cast("string"), found["spans"], other_columns(docs)
     )
     marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS_TYPE)))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
@@ -81,6 +80,20 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     )
 
 
+def drop_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
+    """The documents with their own columns after :func:`remove_repeats`, without those that lost every word.
+
+    If there is a column ``n_chars``, it is counted anew where words were removed.
+    """
+    untouched = F.col("n_removed") == 0
+    columns = {name: F.col("other")[name] for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(untouched, columns["n_chars"]).otherwise(length)
+    remaining = remove_repeats(docs, window).where(untouched | (F.col("n_removed") < F.col("n_words")))
+    return remaining.select(*(column.alias(name) for name, column in columns.items()))
+
+
 def longest_repeats(docs: DataFrame, shortest: int = SHORTEST_WINDOW) -> DataFrame:
     """Per ``doc_id`` with a repeat of ``shortest`` words: the highest doubling of that ``length`` that it repeats.
 
