@@ -81,11 +81,7 @@ def _windows(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
     last_start = F.greatest(F.size("words") - sizes[0], F.lit(0))
     starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
     room = F.size("words") - F.col("start")
-    return (
-        with_fingerprints(starts, sizes)
-        .select(*starts.columns, F.posexplode(F.col("fingerprints")).alias("table", "fingerprint"))
-        .where(F.get(F.lit(list(sizes)), "table") <= room)
-    )
+    return with_fingerprints(starts, sizes).where(F.get(F.lit(list(sizes)), "table") <= room)
 
 
 def _passages(windows: DataFrame, known: DataFrame, errors: list[list[int]], radius: int) -> DataFrame:

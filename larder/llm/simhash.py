@@ -6,27 +6,35 @@ by an adder circuit made of bitwise operations on longs, so the whole of it comp
 
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import chain, combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BITS = (13, 13, 13, 13, 12)
 
+# The code for so many words stays well below the 8,000 bytes beyond which the JVM only interprets a method.
+_WORDS_PER_STEP = 16
+
 
 def with_fingerprints(windows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Add ``fingerprints``: for each of the ascending odd ``sizes``, that of the ``words`` from ``start`` on.
+    """A row for each of the ascending odd ``sizes``, numbered by ``table``, with the window's ``fingerprint``.
 
-    ``words`` is an array of hashes; places beyond its end vote zero. Each size builds on the count of the last.
+    A window is the ``words`` from ``start`` on, in an array of hashes; places beyond its end vote zero.
+    Each size builds on the count of the last.
     """
-    kept, digits, counted = windows.columns, defaultdict(list), 0
-    for size in sizes:
-        added = {f"word_{at}": f"coalesce(get(words, start + {at}), 0L)" for at in range(counted, size)}
-        windows = _with(windows, added)
-        digits[0] += added
-        windows, counted = _carried(windows, digits, size), size
-        windows = _with(windows, {f"fingerprint_{size}": _at_least(digits, size // 2 + 1)})
-    return windows.select(*kept, F.array(*(f"fingerprint_{size}" for size in sizes)).alias("fingerprints"))
+    kept, digits, fingerprints = windows.columns, defaultdict(list), []
+    for counted, size in pairwise([0, *sizes]):
+        for first in range(counted, size, _WORDS_PER_STEP):
+            places = range(first, min(first + _WORDS_PER_STEP, size))
+            added = {f"word_{at}": f"coalesce(get(words, start + {at}), 0L)" for at in places}
+            digits[0] += added
+            windows = _carried(_with(windows, added), digits, places.stop)
+            if places.stop == size:
+                fingerprints.append(f"fingerprint_{size}")
+                windows = _with(windows, {fingerprints[-1]: _at_least(digits, size // 2 + 1)})
+            windows = _evaluated(windows, [*kept, *fingerprints, *chain(*digits.values())])
+    return windows.select(*kept, F.posexplode(F.array(*fingerprints)).alias("table", "fingerprint"))
 
 
 def block_keys(fingerprint: Column, table: Column) -> Column:
@@ -81,3 +89,12 @@ def _at_least(digits: dict[int, list[str]], threshold: int) -> str:
 
 def _with(frame: DataFrame, columns: dict[str, str]) -> DataFrame:
     return frame.selectExpr("*", *(f"{expression} AS {name}" for name, expression in columns.items()))
+
+
+def _evaluated(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same columns, passed through a generator of one row, which ends a step of the circuit.
+
+    Spark starts a new method there, and pushes no filter further down. A filter that sank through the circuit
+    would spell out every shared sum anew, and grow exponentially.
+    """
+    return frame.select(F.inline(F.array(F.struct(*columns))))
