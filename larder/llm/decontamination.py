@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.corpus import join_findings, text_hash
-from larder.llm.simhash import block_errors, block_keys, with_fingerprints
+from larder.llm.simhash import block_errors, block_keys, with_fingerprints, word_features
 from larder.llm.workspace import Workspace, save_result
 from larder.operators.frames import stack
 
@@ -35,7 +35,9 @@ def find_leaks(
     with a null text, and items shorter than a shingle, match nothing. Repeated rows are reported once, null
     ids like any other, and texts that share an ``item_id`` are matched apart. An empty input gives no rows.
     """
-    stride = min(STRIDE, shingle_words)
+    if shingle_words < 2:
+        raise ValueError("A shingle needs at least two words")
+    stride = min(STRIDE, shingle_words - 1)
     with Workspace() as workspace:
         items = workspace.save(_sized_items(benchmark, similarity, shingle_words, stride))
         sizes = sorted(row.size for row in items.select("size").distinct().collect()) or WINDOW_SIZES[:1]
@@ -43,12 +45,11 @@ def find_leaks(
         known = _windows(items, sizes, 1).where(own_size)
         known = known.select("item", "start", F.size("words"), "table", "fingerprint")
         known = workspace.save(known.toDF("item", "offset", "item_words", "table", "item_fingerprint"))
-        errors = block_errors(radius)
-        parts = known.count() * sum(map(len, errors)) // INDEX_ROWS + 1
+        parts = known.count() * sum(map(len, block_errors(radius))) // INDEX_ROWS + 1
         texts = docs.select(F.col("doc_id").cast("long"), text_hash(docs).alias("text_hash"), _words().alias("words"))
         windows = _windows(texts, sizes, stride)
         part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
-        passages = stack(_passages(windows, known.where(part == n), errors, radius) for n in range(parts))
+        passages = stack(_passages(windows, known.where(part == n), radius, workspace) for n in range(parts))
         return save_result(_verified(passages, _weighted_shingles(items, shingle_words), shingle_words, similarity))
 
 
@@ -59,8 +60,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
 
 
 def _words() -> Column:
-    words = F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(r"[\p{IsAlphabetic}\p{N}]++"), 0)
-    return F.transform(words, lambda word: F.xxhash64(word))
+    return F.regexp_extract_all(F.lower(F.col("text").cast("string")), F.lit(r"[a-z\p{IsAlphabetic}\p{N}]++"), 0)
 
 
 def _shingles(words: str, length: int) -> Column:
@@ -72,27 +72,36 @@ def _sized_items(benchmark: DataFrame, similarity: float, shingle_words: int, st
     """Each distinct ``item`` with the largest window ``size`` that fits its smallest leak at any alignment."""
     items = benchmark.select("item_id", _words().alias("words")).distinct().where(F.size("words") >= shingle_words)
     excerpt = F.ceil(similarity * (F.size("words") - shingle_words + 1) - _ROUNDING) + shingle_words - 1
-    size = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + stride - 1 <= excerpt))
+    size = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + stride <= excerpt))
     return items.withColumns({"size": size, "item": F.monotonically_increasing_id()})
 
 
 def _windows(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
     """A row for each window that fits: its ``start``, the ``table`` of its size, and its ``fingerprint``."""
     last_start = F.greatest(F.size("words") - sizes[0], F.lit(0))
-    starts = texts.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
+    hashed = texts.withColumn("features", word_features("words"))
+    starts = hashed.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
     room = F.size("words") - F.col("start")
     return with_fingerprints(starts, sizes).where(F.get(F.lit(list(sizes)), "table") <= room)
 
 
-def _passages(windows: DataFrame, known: DataFrame, errors: list[list[int]], radius: int) -> DataFrame:
+def _passages(windows: DataFrame, known: DataFrame, radius: int, workspace: Workspace) -> DataFrame:
     """For each pair of close windows, the words where the item would lie, with room for a quarter more each side."""
+    # With narrow rows in the order of their keys, a probe finds all its matches in one or two cache lines.
     index = (
-        known.select("*", F.posexplode(block_keys(F.col("item_fingerprint"), F.col("table"))).alias("block", "exact"))
-        .withColumn("flips", F.explode(F.get(F.lit(errors), "block")))
-        .select("item", "offset", "item_words", "item_fingerprint", F.expr("exact ^ flips AS key"))
+        known.select("item_fingerprint", "table")
+        .distinct()
+        .select("*", F.posexplode(block_keys(F.col("item_fingerprint"), F.col("table"))).alias("block", "exact"))
+        .withColumn("flips", F.explode(F.get(F.lit(block_errors(radius)), "block")))
+        .select("item_fingerprint", F.expr("exact ^ flips AS key"))
+        .orderBy("key")
     )
     probes = windows.withColumn("key", F.explode(block_keys(F.col("fingerprint"), F.col("table"))))
-    close = probes.join(F.broadcast(index), "key").where(F.expr("bit_count(fingerprint ^ item_fingerprint)") <= radius)
+    close = (
+        probes.join(F.broadcast(workspace.save(index)), "key")
+        .where(F.expr("bit_count(fingerprint ^ item_fingerprint)") <= radius)
+        .join(F.broadcast(known), ["item_fingerprint", "table"])
+    )
     slack = F.shiftright("item_words", 2)
     first = F.greatest(F.col("start") - F.col("offset") - slack, F.lit(0))
     passage = F.slice("words", first + 1, F.col("item_words") + 2 * slack)

@@ -15,19 +15,32 @@ BLOCK_BITS = (13, 13, 13, 13, 12)
 
 # The code for so many words stays well below the 8,000 bytes beyond which the JVM only interprets a method.
 _WORDS_PER_STEP = 16
+_SHORT_WORD_BYTES = 4
+
+
+def word_features(words: str) -> Column:
+    """A hash of each word, and of a short one together with the next.
+
+    Short words are the commonest in any language. On their own they would draw all fingerprints together.
+    """
+
+    def feature(word: Column, at: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.get(words, at + 1)))
+
+    return F.transform(words, feature)
 
 
 def with_fingerprints(windows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """A row for each of the ascending odd ``sizes``, numbered by ``table``, with the window's ``fingerprint``.
 
-    A window is the ``words`` from ``start`` on, in an array of hashes; places beyond its end vote zero.
+    A window is the ``features`` from ``start`` on, one hash for each word; places beyond its end vote zero.
     Each size builds on the count of the last.
     """
     kept, digits, fingerprints = windows.columns, defaultdict(list), []
     for counted, size in pairwise([0, *sizes]):
         for first in range(counted, size, _WORDS_PER_STEP):
             places = range(first, min(first + _WORDS_PER_STEP, size))
-            added = {f"word_{at}": f"coalesce(get(words, start + {at}), 0L)" for at in places}
+            added = {f"word_{at}": f"coalesce(get(features, start + {at}), 0L)" for at in places}
             digits[0] += added
             windows = _carried(_with(windows, added), digits, places.stop)
             if places.stop == size:
