@@ -1,15 +1,23 @@
-"""Joining facts to the version of a dimension that was valid when they happened."""
+"""Joining facts to the version of a dimension that was valid when they happened.
+
+Joining on the key alone would compare every fact with every version of its key. A long history is therefore
+filed by duration. Time is cut into cells on several scales, each 64 times as wide as the last, and a span goes
+into the cells that it touches on the finest scale that is as wide as it is long. Spans do not overlap, so a cell
+holds some 64 of them at most, however they crowd in time; only spans within one second are not told apart.
+A fact looks into one cell on each scale that its key uses, of which there are eight at most.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.frames import fits_broadcast
+from larder.operators.timeline import with_next
+from larder.scratch import saved
 
-# A fact is compared with about this many versions of its key, however long the key's history is.
-VERSIONS_PER_SLICE = 16
-
-# Bounds the broadcast list of sliced keys to a few megabytes. Further keys join unsliced, still exactly.
-MAX_SLICED_KEYS = 50_000
+# On scale s, a cell is 2**s seconds wide.
+_SCALE_STEP = 6
+_ALL_TIME = 63
+SPANS_PER_CELL = 1 << _SCALE_STEP
 
 
 def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
@@ -18,54 +26,77 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str)
     ``versions`` holds ``key``, ``valid_from``, ``valid_to`` (null while open) and the attributes. A key's
     versions must not overlap. Every fact is kept once; where no version is valid, the attributes are null.
 
-    Joining on the key alone would compare every fact with every version of its key. Long histories are
-    therefore cut into slices of time, and the slice becomes part of the join key. The versions are
-    broadcast if they are small enough; otherwise both sides shuffle and Spark splits skewed partitions.
+    The versions are broadcast if they are small enough; otherwise both sides shuffle and Spark splits skewed
+    partitions.
     """
-    attributes = [name for name in versions.columns if name not in (key, "valid_from", "valid_to")]
-    grid = F.broadcast(_slice_grid(versions, key))
-    sliced_versions = (
-        versions.where("valid_to IS NULL OR valid_from < valid_to")
-        .join(grid, key, "left")
+    probes, cells = probes_and_cells(facts, versions, key, at)
+    same_cell = F.expr(f"`{key}` = _version_key AND _cell = _version_cell")
+    is_valid = F.expr(f"_starts <= `{at}` AND (_ends IS NULL OR `{at}` < _ends)")
+    # Gaps are spans too, so of a fact's several probes exactly one finds its span.
+    return (
+        probes.join(cells, same_cell & is_valid, "left")
+        .where("_scale IS NULL OR _starts IS NOT NULL")
+        .selectExpr(*(f"`{name}`" for name in (*facts.columns, *_attributes(versions, key))))
+    )
+
+
+def probes_and_cells(facts: DataFrame, versions: DataFrame, key: str, at: str) -> tuple[DataFrame, DataFrame]:
+    """The join's two sides: facts by ``key`` and ``_cell``, and spans by ``_version_key`` and ``_version_cell``."""
+    spans, is_small = _spans(versions, key), fits_broadcast(versions)
+    long_histories = (
+        spans.groupBy(key)
+        .agg(F.expr("count(*) AS _length"), F.expr("min(_starts) AS _origin"), F.expr("collect_set(_scale) AS _scales"))
+        .where(f"_length > {SPANS_PER_CELL}")
+    )
+    long_histories = F.broadcast(long_histories) if is_small else _measured(long_histories)
+    probes = (
+        facts.join(long_histories, key, "left")
+        .withColumn("_scale", F.explode_outer(F.expr(f"if(`{at}` >= _origin, _scales, NULL)")))
+        .withColumn("_cell", F.expr(_cell_of(f"`{at}`")))
+    )
+    touched = f"sequence({_cell_of('_starts')}, {_cell_of('coalesce(_ends, _starts)')})"
+    cells = (
+        spans.join(long_histories, key, "left")
+        .withColumn("_scale", F.expr("if(_origin IS NULL, NULL, _scale)"))
         .selectExpr(
             f"`{key}` AS _version_key",
-            f"explode(sequence({_slice_of('valid_from')}, {_slice_of('valid_to')})) AS _version_slice",
-            "valid_from AS _starts",
-            "valid_to AS _ends",
-            *(f"`{name}`" for name in attributes),
+            f"explode({touched}) AS _version_cell",
+            "_starts",
+            "_ends",
+            *(f"`{name}`" for name in _attributes(versions, key)),
         )
     )
-    if fits_broadcast(versions):
-        sliced_versions = F.broadcast(sliced_versions)
-
-    same_slice = F.expr(f"`{key}` = _version_key AND _slice = _version_slice")
-    is_valid = F.expr(f"_starts <= `{at}` AND (_ends IS NULL OR `{at}` < _ends)")
-    return (
-        facts.join(grid, key, "left")
-        .withColumn("_slice", F.expr(_slice_of(at)))
-        .join(sliced_versions, same_slice & is_valid, "left")
-        .selectExpr(*(f"`{name}`" for name in (*facts.columns, *attributes)))
-    )
+    return probes, F.broadcast(cells) if is_small else cells
 
 
-def _slice_grid(versions: DataFrame, key: str) -> DataFrame:
-    """For each key with a long history: where its slices start, their width in seconds, and the last one's number."""
+def _spans(versions: DataFrame, key: str) -> DataFrame:
+    """Each key's time from its first version on: the versions, and the gaps after them with null attributes."""
+    lasting = versions.dropna(subset=[key, "valid_from"]).where("valid_to IS NULL OR valid_from < valid_to")
+    steps = f"int(ceil(log2(greatest(bigint(_ends - _starts), 1)) / {_SCALE_STEP}))"
     return (
-        versions.groupBy(key)
-        .agg(F.expr("count(*) AS length"), F.expr("min(valid_from) AS _origin"), F.expr("max(valid_from) AS latest"))
-        .where(f"length > {VERSIONS_PER_SLICE}")
-        .orderBy(F.desc("length"), key)
-        .limit(MAX_SLICED_KEYS)
+        with_next(lasting, "_next_from", "valid_from", [key], "valid_from")
+        .withColumn("_is_gap", F.expr("explode(if(valid_to <=> _next_from, array(false), array(false, true)))"))
         .selectExpr(
             f"`{key}`",
-            "_origin",
-            f"greatest(bigint(latest - _origin) / ceil(length / {VERSIONS_PER_SLICE}), 1) AS _width",
-            f"ceil(length / {VERSIONS_PER_SLICE}) AS _last_slice",
+            "if(_is_gap, valid_to, valid_from) AS _starts",
+            "if(_is_gap, _next_from, valid_to) AS _ends",
+            *(f"if(_is_gap, NULL, `{name}`) AS `{name}`" for name in _attributes(versions, key)),
         )
+        .withColumn("_scale", F.expr(f"if(_ends IS NULL, {_ALL_TIME}, {steps} * {_SCALE_STEP})"))
     )
 
 
-def _slice_of(time: str) -> str:
-    """Unsliced keys have only slice 0. Otherwise -1 is all time before the history, and a null is its open end."""
-    position = f"floor(bigint(`{time}` - _origin) / _width)"
-    return f"if(_origin IS NULL, 0, greatest(least({position}, _last_slice), -1))"
+def _measured(frame: DataFrame) -> DataFrame:
+    """The frame with its true size, by which Spark can spare the other side of a join its shuffle."""
+    stored = saved(frame)
+    return stored.limit(0) if stored.isEmpty() else stored
+
+
+def _cell_of(time: str) -> str:
+    """A number for the time's cell on the row's ``_scale``. A short history has no scale and is the one cell -1."""
+    seconds = f"bigint({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00')"
+    return f"if(_scale IS NULL, -1L, shiftleft(bigint(_scale), 48) + shiftright({seconds}, _scale))"
+
+
+def _attributes(versions: DataFrame, key: str) -> list[str]:
+    return [name for name in versions.columns if name not in (key, "valid_from", "valid_to")]

@@ -10,17 +10,19 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larder.functions.times import date_of
-from larder.operators.frames import input_bytes, stack
+from larder.operators.frames import stack
 
-# In input of this size, even the rows that one key has at one instant may be too many for a task.
-LARGE_INPUT_BYTES = 128 << 20
-
-# Such rows are then split into blocks of this many sequence numbers.
+# Even the rows of one key at one instant may be too many for a task, so they are split by sequence number.
 TIE_BLOCK = 1 << 16
 
 
-def with_next(rows: DataFrame, name: str, value: str, keys: Sequence[str], time: str, seq: str) -> DataFrame:
-    """Add ``name``: ``value`` in the key's next row by ``time`` and then the integer ``seq``, as ``lead`` would."""
+def with_next(
+    rows: DataFrame, name: str, value: str, keys: Sequence[str], time: str, seq: str | None = None
+) -> DataFrame:
+    """Add ``name``: ``value`` in the key's next row by ``time`` and then the integer ``seq``, as ``lead`` would.
+
+    Leave out ``seq`` if no key has a time twice.
+    """
     return _with_neighbour(rows, name, value, keys, time, seq, F.lead)
 
 
@@ -54,26 +56,32 @@ def with_latest_earlier(rows: DataFrame, name: str, marked: Column, keys: Sequen
 
 
 def _with_neighbour(
-    rows: DataFrame, name: str, value: str, keys: Sequence[str], time: str, seq: str, step: Callable[[Column], Column]
+    rows: DataFrame,
+    name: str,
+    value: str,
+    keys: Sequence[str],
+    time: str,
+    seq: str | None,
+    step: Callable[[Column], Column],
 ) -> DataFrame:
     """Look for neighbours in ever longer stretches of the timeline, the last being all of it.
 
     A row inside a stretch has met both its neighbours and is parked in a partition of its own, so only
     each stretch's first and last row go on into the next pass.
     """
-    stretches = [[date_of(time)], []]
-    if input_bytes(rows) >= LARGE_INPUT_BYTES:
+    stretches, identity = [[date_of(time)], []], F.col(seq) if seq else F.xxhash64(time)
+    if seq:
         stretches.insert(0, [F.col(time), F.floor(F.col(seq) / TIE_BLOCK)])
     # The struct tells a neighbour whose value is null from no neighbour at all.
     neighbour, has_previous, has_next = step(F.struct(value)), F.lag(F.lit(True)), F.lead(F.lit(True))
     rows = rows.withColumns({"_neighbour": F.lit(None), "_parked": F.lit(None).cast("long")})
     for stretch in stretches:
-        in_order = Window.partitionBy(*keys, "_parked", *stretch).orderBy(time, seq)
+        in_order = Window.partitionBy(*keys, "_parked", *stretch).orderBy(time, identity)
         is_inside = has_previous.over(in_order) & has_next.over(in_order)
         rows = rows.withColumns(
             {
                 "_neighbour": F.coalesce("_neighbour", neighbour.over(in_order)),
-                "_parked": F.coalesce("_parked", F.when(is_inside, F.col(seq))),
+                "_parked": F.coalesce("_parked", F.when(is_inside, identity)),
             }
         )
     return rows.withColumn(name, F.col("_neighbour")[value]).drop("_neighbour", "_parked")

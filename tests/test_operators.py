@@ -1,6 +1,5 @@
 """The generic operators against brute force in plain Python, on random rows with one hot key."""
 
-import math
 import random
 import statistics
 from collections import defaultdict
@@ -45,9 +44,7 @@ def by_key(rows):
 
 
 @pytest.mark.parametrize("days", [3, 200])
-@pytest.mark.parametrize("large_from", [0, math.inf], ids=["large input", "small input"])
-def test_neighbours_are_found_across_days_and_blocks_of_ties(spark, monkeypatch, days, large_from):
-    monkeypatch.setattr("larder.operators.timeline.LARGE_INPUT_BYTES", large_from)
+def test_neighbours_are_found_across_days_and_blocks_of_ties(spark, days):
     ties = [("hot", at("2025-11-02 12:00"), number * TIE_BLOCK // 7, float(number)) for number in range(1, 100)]
     rows = sorted(random_timeline(500, days) + ties)
     frame = with_next(spark.createDataFrame(rows, TIMELINE), "next", "value", ["key"], "time", "id")
@@ -86,10 +83,10 @@ def test_latest_records_follow_the_given_order(spark):
     assert values(latest_records(log, "key", ["__op_ts", "__seq"]), "__op") == ["U"]
 
 
-@pytest.mark.parametrize(("broadcast_limit", "sliced_keys"), [("10m", 1000), ("-1", 1000), ("10m", 1)])
-def test_point_in_time_join_equals_a_search_of_the_log(spark, settings, monkeypatch, broadcast_limit, sliced_keys):
+@pytest.mark.parametrize(("broadcast_limit", "long_from"), [("10m", 64), ("-1", 64), ("10m", 0)])
+def test_point_in_time_join_equals_a_search_of_the_log(spark, settings, monkeypatch, broadcast_limit, long_from):
     settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
-    monkeypatch.setattr(point_in_time, "MAX_SLICED_KEYS", sliced_keys)
+    monkeypatch.setattr(point_in_time, "SPANS_PER_CELL", long_from)
     at_one_instant = [("tied", at("2025-11-02"), number, 9.0) for number in range(50)]
     changes = random_timeline(900, days=5, seed=1) + at_one_instant
     facts = [(key, time - timedelta(days=1), number) for key, time, number, _ in random_timeline(600, days=7, seed=2)]
