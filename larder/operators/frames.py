@@ -53,9 +53,3 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate of ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def input_bytes(frame: DataFrame) -> int:
-    """The stored size of everything that ``frame`` reads, before any pruning."""
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(position).stats().sizeInBytes() for position in range(inputs.size()))

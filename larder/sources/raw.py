@@ -10,15 +10,11 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.operators.frames import empty_frame, input_bytes
+from larder.operators.frames import empty_frame
 from larder.sources import schemas
 from larder.sources.csv_files import scan_csv
 from larder.sources.storage import Location
 
-# Rebalancing would leave a delivery this small to one task, which then creates every day's file in turn.
-_SMALL_DELIVERY_BYTES = 8 << 20
-_SMALL_DELIVERY_WRITERS = 8
-
 
 @dataclass(frozen=True)
 class RawData(ABC):
@@ -127,9 +123,7 @@ class LandingZone(RawData):
     def append(self, feed: str, rows: DataFrame) -> None:
         """Add rows to a feed's day folders: one file for a small day, and many for a large one."""
         day = schemas.DAY_COLUMNS[feed]
-        is_small = input_bytes(rows) <= _SMALL_DELIVERY_BYTES
-        by_day = rows.repartition(_SMALL_DELIVERY_WRITERS, day) if is_small else rows.hint("rebalance", day)
-        by_day.write.mode("append").partitionBy(day).parquet(self.location(feed).path)
+        rows.hint("rebalance", day).write.mode("append").partitionBy(day).parquet(self.location(feed).path)
 
     def _traced(self, rows: DataFrame) -> DataFrame:
         """Event rows that do not name their source get the file they lie in, as ``<feed>/<day folder>/<file>``."""

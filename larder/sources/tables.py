@@ -15,20 +15,13 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from larder.operators.changelog import without_deletes
-from larder.operators.frames import distinct_days, empty_frame, input_bytes, stack
+from larder.operators.frames import empty_frame
 from larder.sources.storage import Journal, Location
 
-# Rows computed from less input than this are not split into day folders, which would hold only tiny files.
-MIN_BYTES_FOR_DAY_FOLDERS = 128 << 20
-
-# A day whose rows are scattered over this many writes is gathered up by the next one.
-MAX_WRITES_PER_DAY = 16
-
 _WRITE_ID = "write_id"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,7 +33,6 @@ class Write:
     """One write, and the days whose rows in it still count. A table without days has only None."""
 
     id: str
-    has_day_folders: bool
     days: list[date | None]
 
 
@@ -105,18 +97,11 @@ class Table:
             raise FileNotFoundError(f"The table {self.location.path} has not been built")
         schema, day_column = StructType.fromJson(version.schema), version.day_column
         writes = version.writes if days is None else _narrowed(version.writes, days, keep=True)
-
-        def scan(folders: Iterable[Location]) -> DataFrame:
-            reader = spark.read.schema(StructType(schema.fields[:]).add(_WRITE_ID, "string"))
-            return reader.option("basePath", self.location.path).parquet(*(folder.path for folder in folders))
-
-        frames = []
-        if split := [write for write in writes if write.has_day_folders]:
-            frames.append(scan(self._day_folder(write, day_column, day) for write in split for day in write.days))
-        if unsplit := [write for write in writes if not write.has_day_folders]:
-            rows = scan(self._folder(write.id) for write in unsplit)
-            frames.append(rows.where(_counts_in(unsplit, day_column)) if day_column else rows)
-        return stack(frames).select(*schema.names) if frames else empty_frame(spark, schema)
+        if not writes:
+            return empty_frame(spark, schema)
+        folders = (self._day_folder(write, day_column, day).path for write in writes for day in write.days)
+        reader = spark.read.schema(StructType(schema.fields[:]).add(_WRITE_ID, "string"))
+        return reader.option("basePath", self.location.path).parquet(*folders).select(*schema.names)
 
     def replace(self, rows: DataFrame, day_column: str | None = None, marks: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the table's whole content."""
@@ -131,14 +116,22 @@ class Table:
         self.check_fits(rows, day_column)
         current = self.version()
         rows = rows.select(*current.columns or rows.columns)
-        spread = Counter(day for _, day in current.pieces if day not in replace_days)
-        if scattered := {day for day, writes in spread.items() if writes >= MAX_WRITES_PER_DAY}:
-            rows = rows.unionByName(self.stored(scattered))
-        writes = _narrowed(current.writes, {*replace_days, *scattered}, keep=False) + self._write(rows, day_column)
+        writes = _narrowed(current.writes, replace_days, keep=False) + self._write(rows, day_column)
         marks = {**current.marks, **(marks or {})}
         if not current.number or (writes, marks) != (current.writes, current.marks):
             self._publish(Version(current.number + 1, rows.schema.jsonValue(), day_column, writes, marks))
 
+    def compact(self, min_writes: int = 2) -> set[date | None]:
+        """Gather up each day that lies in at least ``min_writes`` writes, and return those days.
+
+        No row changes, but the days count as written, so the next load recomputes what is derived from them.
+        """
+        current = self.version()
+        spread = Counter(day for _, day in current.pieces)
+        if scattered := {day for day, writes in spread.items() if writes >= min_writes}:
+            self.amend(self.stored(scattered), current.day_column, replace_days=scattered)
+        return scattered
+
     def append_once(self, rows: DataFrame, day_column: str | None, batch: int) -> None:
         """Add a batch's rows, unless it is the batch that was added last and is being repeated after a stop."""
         current = self.version()
@@ -160,7 +153,7 @@ class Table:
         for write in current.writes:
             folder = self._folder(write.id)
             unused.remove(folder)
-            if write.has_day_folders:
+            if current.day_column:
                 unused |= {folder / name for name in folder.names()}
                 unused -= {self._day_folder(write, current.day_column, day) for day in write.days}
         return sorted(folder.path for folder in unused)
@@ -169,23 +162,21 @@ class Table:
         """Put rows into a new folder. The result is empty if they belong to no day at all."""
         write_id = uuid.uuid4().hex
         folder = self._folder(write_id)
-        split = day_column is not None and input_bytes(rows) >= MIN_BYTES_FOR_DAY_FOLDERS
-        if split:
-            # Rebalancing gives a small day one file and spreads a large day over many tasks.
-            rows.hint("rebalance", day_column).write.partitionBy(day_column).parquet(folder.path)
-            values = (day_folder.partition("=")[2] for day_folder in folder.names())
-            days = [None if value == _NULL_DAY else date.fromisoformat(value) for value in values]
-        else:
+        if day_column is None:
             rows.write.parquet(folder.path)
-            reader = self.location.spark.read.schema(rows.schema)
-            days = list(distinct_days(reader.parquet(folder.path), day_column)) if day_column else [None]
-        return [Write(write_id, split, days)] if days else []
+            return [Write(write_id, [None])]
+        # Rebalancing gives a small day one file and spreads a large day over many tasks.
+        rows.hint("rebalance", day_column).write.partitionBy(day_column).parquet(folder.path)
+        values = (day_folder.partition("=")[2] for day_folder in folder.names())
+        days = [None if value == _NULL_DAY else date.fromisoformat(value) for value in values]
+        return [Write(write_id, days)] if days else []
 
     def _folder(self, write_id: str) -> Location:
         return self.location / f"{_WRITE_ID}={write_id}"
 
-    def _day_folder(self, write: Write, day_column: str, day: date | None) -> Location:
-        return self._folder(write.id) / f"{day_column}={day or _NULL_DAY}"
+    def _day_folder(self, write: Write, day_column: str | None, day: date | None) -> Location:
+        folder = self._folder(write.id)
+        return folder / f"{day_column}={day or _NULL_DAY}" if day_column else folder
 
     def _foreign_writer(self) -> ValueError:
         return ValueError(f"{self.location.path} was written by another kind of job, so this one cannot add to it")
@@ -196,14 +187,5 @@ class Table:
 
 def _narrowed(writes: Iterable[Write], days: Days, keep: bool) -> list[Write]:
     """The writes with only, or without, these days. Those left without any day drop out."""
-    return [
-        Write(write.id, write.has_day_folders, left)
-        for write in writes
-        if (left := [day for day in write.days if (day in days) == keep])
-    ]
-
-
-def _counts_in(writes: Iterable[Write], day_column: str) -> Column:
-    """Whether a row's day is among those that count in the write that it lies in."""
-    pieces = ", ".join(f"'{day or ''}{write.id}'" for write in writes for day in write.days)
-    return F.expr(f"concat_ws('', string(`{day_column}`), {_WRITE_ID}) IN ({pieces})")
+    narrowed = (Write(write.id, [day for day in write.days if (day in days) == keep]) for write in writes)
+    return [write for write in narrowed if write.days]

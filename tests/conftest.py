@@ -47,6 +47,8 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -72,12 +74,6 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def day_folders(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Makes even the smallest write use day folders, as writes of production size do."""
-    monkeypatch.setattr("larder.sources.tables.MIN_BYTES_FOR_DAY_FOLDERS", 0)
-
-
 @pytest.fixture
 def landing(spark: SparkSession, tmp_path: Path) -> LandingZone:
     """An empty landing zone."""

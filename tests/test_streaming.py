@@ -15,8 +15,6 @@ from tests.awkward import awkward_tables
 from tests.comparing import assert_matches, duck, values
 from tests.records import day, deliver, outlet, reading, sale, scan, truncate
 
-pytestmark = pytest.mark.usefixtures("day_folders")
-
 # Each stream's feed, the table that it publishes last in a batch, and the statement of its final rows.
 STREAMS = [
     (queries.stream_pos_staging, POS, "stg_pos_transactions", "stg_pos_transactions"),

@@ -13,10 +13,8 @@ from tests.records import day
 MONDAY, TUESDAY = day("2025-08-04"), day("2025-08-05")
 
 
-@pytest.fixture(params=["small writes", "day folders"])
-def table(request, warehouse):
-    if request.param == "day folders":
-        request.getfixturevalue("day_folders")
+@pytest.fixture
+def table(warehouse):
     return warehouse.table("layer.things")
 
 
@@ -52,12 +50,23 @@ def test_a_reader_keeps_its_version_and_never_sees_a_stopped_write(table, things
     assert (values(opened_early, "name"), values(table.read(), "name")) == (["first"], ["second"])
 
 
-def test_a_repeated_batch_is_appended_once_and_scattered_days_are_gathered(table, things, monkeypatch):
-    monkeypatch.setattr("larder.sources.tables.MAX_WRITES_PER_DAY", 2)
+def test_a_repeated_batch_is_appended_once(table, things):
     for batch in (0, 0, 1, 2, 2, 3):
         table.append_once(things((MONDAY, str(batch))), "day", batch)
     assert values(table.read(), "name") == ["0", "1", "2", "3"]
-    assert len(table.version().writes) == 2
+
+
+def test_a_scattered_day_is_left_alone_until_the_table_is_compacted(spark, table):
+    def add(when, name):
+        table.amend(spark.sql("SELECT ? AS day, ? AS name", [when, name]), "day")
+
+    for number in range(17):
+        add(MONDAY, str(number))
+    add(TUESDAY, "other")
+    assert table.days_changed_since(17) == {TUESDAY}
+    rows = values(table.read())
+    assert table.compact() == {MONDAY}
+    assert (values(table.read()), len(table.version().writes)) == (rows, 2)
 
 
 def test_superseded_folders_are_exactly_those_not_in_use(table, things):
