@@ -25,7 +25,8 @@ from larder.session import get_session
 from larder.sources.csv_files import export_csv
 from larder.sources.deliveries import land_pos_deliveries
 from larder.sources.raw import LandingZone, open_raw
-from larder.sources.screening import open_readable
+from larder.sources.schemas import EVENT_FEEDS
+from larder.sources.screening import skip_unreadable
 from larder.sources.warehouse import Warehouse
 from larder.streaming import handling, masters, sales, telemetry
 
@@ -119,7 +120,7 @@ def _build(spark: SparkSession, args: Args) -> DataFrame:
     if args.layer == "staging":
         return layers.build_staging_layer(raw, warehouse, args.verify_pages)
     if args.layer == "clean":
-        return layers.build_clean_layer(open_readable(spark, args.raw), warehouse)
+        return layers.build_clean_layer(raw, warehouse)
     if args.layer == "marts":
         return layers.build_marts_layer(raw, warehouse)
     return build.build_warehouse(raw, warehouse, args.resume, args.verify_pages).row_counts
@@ -137,6 +138,13 @@ def _superseded(spark: SparkSession, args: Args) -> None:
             print(folder)
 
 
+def _compact(spark: SparkSession, args: Args) -> None:
+    """Gather up the days that many loads or batches have added to. Run it while no other job writes."""
+    for table in Warehouse(spark, args.warehouse).tables():
+        if days := table.compact(args.min_writes):
+            print(f"{table.location.path}: {len(days)} days")
+
+
 def _metric(spark: SparkSession, args: Args) -> DataFrame:
     """Run a governed metric for a period."""
     return catalogue.run_metric(Warehouse(spark, args.warehouse), args.name, args.start, args.end)
@@ -175,13 +183,15 @@ def _sql(spark: SparkSession, args: Args) -> None:
 
 def _load(spark: SparkSession, args: Args) -> None:
     """Merge a range of arrival days into stored tables."""
-    load = loads.Load(args.number, args.start, args.stop)
-    LOAD_JOBS[args.job](open_readable(spark, args.raw), Warehouse(spark, args.warehouse), load)
+    raw, warehouse = open_raw(spark, args.raw), Warehouse(spark, args.warehouse)
+    if args.skip_unreadable:
+        raw = skip_unreadable(raw, args.skip_unreadable, warehouse).raw
+    LOAD_JOBS[args.job](raw, warehouse, loads.Load(args.number, args.start, args.stop))
 
 
 def _backfill(spark: SparkSession, args: Args) -> DataFrame:
     """Rebuild arrival days of the cold chain fact after lost files were delivered again."""
-    counts = backfill.backfill_telemetry(open_readable(spark, args.raw), Warehouse(spark, args.warehouse), args.days)
+    counts = backfill.backfill_telemetry(open_raw(spark, args.raw), Warehouse(spark, args.warehouse), args.days)
     return counts.where(counts["source_dt"].isin(args.days))
 
 
@@ -230,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_status, "warehouse")
     command(_superseded, "warehouse")
+    command(_compact, "warehouse").add_argument("--min-writes", type=int, default=16, help="writes that a day lies in")
     commands.add_parser("catalogue", help="Print the definitions of the governed metrics.")
 
     sub = command(_metric, "warehouse")
@@ -248,6 +259,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--number", type=int, required=True, help="the load's number; repeat it to rerun the load")
     sub.add_argument("--start", type=day, default=date.min, help="first arrival day")
     sub.add_argument("--stop", type=day, default=date.max, help="first arrival day of the next load")
+    sub.add_argument("--skip-unreadable", action="append", choices=EVENT_FEEDS, help="go on without its damaged files")
 
     command(_backfill, "raw", "warehouse").add_argument("days", type=day, nargs="+")
 

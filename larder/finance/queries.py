@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.finance import bridge, reconciliation
 from larder.models.catalog import derive
+from larder.sources.raw import open_raw
 from larder.sources.schemas import FINANCE_REPORT, POS
-from larder.sources.screening import open_readable
 from larder.sources.warehouse import Warehouse
 
 
 def legacy_report_reconstruction(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild and store the weekly report with its two suspected faults."""
-    return reconciliation.store_reconstruction(open_readable(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return reconciliation.store_reconstruction(open_raw(spark, data_dir), Warehouse(spark, warehouse_dir))
 
 
 def legacy_report_comparison(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each published weekly figure beside the rebuilt one."""
-    return reconciliation.store_comparison(open_readable(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return reconciliation.store_comparison(open_raw(spark, data_dir), Warehouse(spark, warehouse_dir))
 
 
 def finance_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -29,12 +29,12 @@ def finance_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 def reconciliation_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, in how many weeks the rebuilt figure lies above or below the published one."""
-    raw = open_readable(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     rebuilt = reconciliation.legacy_reconstruction(raw.read(POS))
     return reconciliation.reconciliation_bias(reconciliation.legacy_comparison(raw.read(FINANCE_REPORT), rebuilt))
 
 
 def finance_gap_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between published and governed weekly sales, split by cause."""
-    raw = open_readable(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return bridge.finance_gap_bridge(raw.read(POS), derive(raw, "dim_outlet"), raw.read(FINANCE_REPORT))

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.incremental import loads, refresh, sales
 from larder.models.catalog import MODELS, read_models, table_of
 from larder.plans.audits import layer_row_counts
-from larder.sources.raw import RawData
-from larder.sources.screening import open_readable
+from larder.sources.raw import RawData, open_raw
 from larder.sources.warehouse import Warehouse
 
 LOAD_CUTS = (date(2025, 12, 1), date(2026, 2, 1))
@@ -24,7 +23,7 @@ def pos_incremental_staging(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Sequence[date] = LOAD_CUTS
 ) -> DataFrame:
     """Staged till lines, merged one load at a time."""
-    warehouse = _apply_loads(loads.load_pos_lines, open_readable(spark, data_dir), warehouse_dir, cuts)
+    warehouse = _apply_loads(loads.load_pos_lines, open_raw(spark, data_dir), warehouse_dir, cuts)
     return table_of(warehouse, "stg_pos_transactions").read()
 
 
@@ -32,7 +31,7 @@ def orders_current_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Sequence[date] = LOAD_CUTS
 ) -> DataFrame:
     """Current orders, upserted one load at a time."""
-    warehouse = _apply_loads(loads.load_orders, open_readable(spark, data_dir), warehouse_dir, cuts)
+    warehouse = _apply_loads(loads.load_orders, open_raw(spark, data_dir), warehouse_dir, cuts)
     return table_of(warehouse, "orders_current").read()
 
 
@@ -41,14 +40,14 @@ def dim_outlet_incremental_merge(
 ) -> DataFrame:
     """The outlet history, spliced together one load at a time."""
     job = partial(loads.load_history, history="dim_outlet")
-    return table_of(_apply_loads(job, open_readable(spark, data_dir), warehouse_dir, cuts), "dim_outlet").read()
+    return table_of(_apply_loads(job, open_raw(spark, data_dir), warehouse_dir, cuts), "dim_outlet").read()
 
 
 def fact_sales_incremental_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Sequence[date] = LOAD_CUTS
 ) -> DataFrame:
     """The sales fact, refreshed one load at a time."""
-    warehouse = _apply_loads(sales.refresh_fact_sales, open_readable(spark, data_dir), warehouse_dir, cuts)
+    warehouse = _apply_loads(sales.refresh_fact_sales, open_raw(spark, data_dir), warehouse_dir, cuts)
     return table_of(warehouse, "fact_sales").read()
 
 
@@ -56,7 +55,7 @@ def daily_sales_restatements(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Sequence[date] = LOAD_CUTS
 ) -> DataFrame:
     """The log of what each load did to the published daily sales."""
-    warehouse = _apply_loads(sales.restate_daily_sales, open_readable(spark, data_dir), warehouse_dir, cuts)
+    warehouse = _apply_loads(sales.restate_daily_sales, open_raw(spark, data_dir), warehouse_dir, cuts)
     return warehouse.read(sales.RESTATEMENTS_TABLE)
 
 
@@ -64,7 +63,7 @@ def warehouse_incremental_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cuts: Sequence[date] = LOAD_CUTS
 ) -> DataFrame:
     """The row counts of all twelve tables, kept current one load at a time."""
-    warehouse = _apply_loads(refresh.refresh_warehouse, open_readable(spark, data_dir), warehouse_dir, cuts)
+    warehouse = _apply_loads(refresh.refresh_warehouse, open_raw(spark, data_dir), warehouse_dir, cuts)
     return layer_row_counts(read_models(warehouse, MODELS))
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.models.catalog import CLEAN, MARTS, STAGING, derive, materialize, read_period, table_of
 from larder.models.marts import with_outlet, with_product
 from larder.models.staging import repair_readings
-from larder.sources.raw import RawData
+from larder.sources.raw import RawData, open_raw
 from larder.sources.schemas import TELEMETRY
-from larder.sources.screening import open_readable
 from larder.sources.storage import Location
 from larder.sources.warehouse import Warehouse
 
@@ -86,4 +85,4 @@ def open_models(spark: SparkSession, folder: str) -> StoredModels | DerivedModel
     """The models of a built warehouse, a landing zone or a folder of raw tables."""
     if any((Location(spark, folder) / layer).exists() for layer in (STAGING, CLEAN, MARTS)):
         return StoredModels(Warehouse(spark, folder))
-    return DerivedModels(open_readable(spark, folder))
+    return DerivedModels(open_raw(spark, folder))

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.models import staging
 from larder.models.catalog import materialize, table_of
-from larder.sources.raw import RawData
+from larder.sources.raw import RawData, open_raw
 from larder.sources.schemas import TELEMETRY
-from larder.sources.screening import open_readable
 from larder.sources.warehouse import Warehouse
 
 
@@ -23,49 +22,49 @@ def build_table(raw: RawData, name: str, warehouse_dir: str | None = None) -> Da
 
 def stg_pos_transactions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Till lines, once each, on their business day."""
-    return build_table(open_readable(spark, data_dir), "stg_pos_transactions", warehouse_dir)
+    return build_table(open_raw(spark, data_dir), "stg_pos_transactions", warehouse_dir)
 
 
 def stg_reefer_telemetry(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Van readings in UTC and Celsius, without copies."""
-    return build_table(open_readable(spark, data_dir), "stg_reefer_telemetry", warehouse_dir)
+    return build_table(open_raw(spark, data_dir), "stg_reefer_telemetry", warehouse_dir)
 
 
 def stg_wms_scan_events(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Handling scans with typed times."""
-    return build_table(open_readable(spark, data_dir), "stg_wms_scan_events", warehouse_dir)
+    return build_table(open_raw(spark, data_dir), "stg_wms_scan_events", warehouse_dir)
 
 
 def dim_outlet(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The version history of outlets."""
-    return build_table(open_readable(spark, data_dir), "dim_outlet", warehouse_dir)
+    return build_table(open_raw(spark, data_dir), "dim_outlet", warehouse_dir)
 
 
 def dim_product(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The version history of products."""
-    return build_table(open_readable(spark, data_dir), "dim_product", warehouse_dir)
+    return build_table(open_raw(spark, data_dir), "dim_product", warehouse_dir)
 
 
 def orders_current(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The current state of live orders."""
-    return build_table(open_readable(spark, data_dir), "orders_current", warehouse_dir)
+    return build_table(open_raw(spark, data_dir), "orders_current", warehouse_dir)
 
 
 def fact_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Sale lines with their outlet and product at the time of sale."""
-    return build_table(open_readable(spark, data_dir), "fact_sales", warehouse_dir)
+    return build_table(open_raw(spark, data_dir), "fact_sales", warehouse_dir)
 
 
 def fact_cold_chain_reading(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Readings with their site and band flags."""
-    return build_table(open_readable(spark, data_dir), "fact_cold_chain_reading", warehouse_dir)
+    return build_table(open_raw(spark, data_dir), "fact_cold_chain_reading", warehouse_dir)
 
 
 def fact_wms_scan_event(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Scans with their site."""
-    return build_table(open_readable(spark, data_dir), "fact_wms_scan_event", warehouse_dir)
+    return build_table(open_raw(spark, data_dir), "fact_wms_scan_event", warehouse_dir)
 
 
 def telemetry_dedup_across_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings counted once across all files, each with its first delivery. Not stored."""
-    return staging.telemetry_dedup_across_files(open_readable(spark, data_dir).read(TELEMETRY))
+    return staging.telemetry_dedup_across_files(open_raw(spark, data_dir).read(TELEMETRY))

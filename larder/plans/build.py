@@ -11,8 +11,8 @@ from larder.plans import audits
 from larder.plans.layers import build_models, raw_inputs
 from larder.quality.manifest import manifest_feed_totals
 from larder.sources.raw import RawData
-from larder.sources.schemas import FEEDS, MANIFEST
-from larder.sources.screening import screen
+from larder.sources.schemas import EVENT_FEEDS, MANIFEST
+from larder.sources.screening import skip_unreadable
 from larder.sources.storage import Journal
 from larder.sources.warehouse import Warehouse
 
@@ -34,11 +34,11 @@ def build_warehouse(
 ) -> BuildReport:
     """Check the event feeds against the manifest, build all twelve tables, and audit them.
 
-    Unreadable files and differences from the manifest are logged and reported but do not stop
-    the build. For ``resume``, see :func:`build_tables`.
+    Unreadable event files and differences from the manifest are reported but do not stop the build. A damaged
+    change log does, since a lost change would falsify other rows. For ``resume``, see :func:`build_tables`.
     """
     raw.require([*raw_inputs(MODELS.values()), MANIFEST])
-    screening = screen(raw, FEEDS, verify_pages)
+    screening = skip_unreadable(raw, EVENT_FEEDS, warehouse, verify_pages)
     feed_totals = manifest_feed_totals(screening.files, raw.read(MANIFEST)).collect()
     for total in feed_totals:
         level = logging.INFO if total.status == "OK" else logging.WARNING

@@ -14,7 +14,7 @@ from larder.plans import audits
 from larder.session import run_together
 from larder.sources.raw import RawData
 from larder.sources.schemas import CASE_SIZES, EVENT_FEEDS, LOG_KEYS
-from larder.sources.screening import screen
+from larder.sources.screening import skip_unreadable
 from larder.sources.warehouse import Warehouse
 
 # The stored tables on which the marts are built.
@@ -42,7 +42,7 @@ def build_staging_layer(raw: RawData, warehouse: Warehouse, verify_pages: bool =
     """Stage the readable files of the three event feeds, and report how many duplicates each table dropped."""
     models = models_in(STAGING)
     raw.require(EVENT_FEEDS)
-    screening = screen(raw, EVENT_FEEDS, verify_pages)
+    screening = skip_unreadable(raw, EVENT_FEEDS, warehouse, verify_pages)
     build_models(screening.raw, warehouse, models)
 
     staged_as = mapped("feed", {model.inputs[0]: model.name for model in models})

@@ -10,7 +10,6 @@ from larder.models.catalog import derive, materialize
 from larder.plans import audits, layers
 from larder.sources.raw import open_raw
 from larder.sources.schemas import CASE_SIZES
-from larder.sources.screening import open_readable
 from larder.sources.warehouse import Warehouse
 
 
@@ -21,12 +20,12 @@ def staging_layer_build(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def clean_layer_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the clean layer and summarise each replay."""
-    return layers.build_clean_layer(open_readable(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return layers.build_clean_layer(open_raw(spark, data_dir), Warehouse(spark, warehouse_dir))
 
 
 def marts_layer_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the staging and clean tables that the marts rest on, then build and check the marts layer."""
-    raw, warehouse = open_readable(spark, data_dir), Warehouse(spark, warehouse_dir)
+    raw, warehouse = open_raw(spark, data_dir), Warehouse(spark, warehouse_dir)
     materialize(raw, warehouse, layers.MARTS_INPUTS)
     return layers.build_marts_layer(raw, warehouse)
 
@@ -44,5 +43,5 @@ def warehouse_join_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept case sizes that contradict the product master."""
-    raw = open_readable(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return audits.lookup_agreement(raw.read(CASE_SIZES), derive(raw, "dim_product"))

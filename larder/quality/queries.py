@@ -17,7 +17,7 @@ from larder.quality import change_logs, completeness, devices, investigation, ma
 from larder.quality.validation import KNOWN_OUTAGE, GatewayProbe, validate_raw_feeds
 from larder.sources.raw import open_raw
 from larder.sources.schemas import CASE_SIZES, DAY_COLUMNS, EVENT_FEEDS, MANIFEST, POS, PRODUCT_LOG, TELEMETRY
-from larder.sources.screening import open_readable, screen
+from larder.sources.screening import screen
 from larder.sources.warehouse import Warehouse
 
 
@@ -36,28 +36,28 @@ def manifest_feed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_profile(spark: SparkSession, data_dir: str, drift_date: date = POS_LAYOUT_CHANGE) -> DataFrame:
     """Till rows in the old layout and in the new."""
-    return profiles.schema_drift_profile(open_readable(spark, data_dir).read(POS), "ingest_date", drift_date)
+    return profiles.schema_drift_profile(open_raw(spark, data_dir).read(POS), "ingest_date", drift_date)
 
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of till rows that are redelivered copies."""
-    return profiles.duplicate_profile(open_readable(spark, data_dir).read(POS), LINE_KEY)
+    return profiles.duplicate_profile(open_raw(spark, data_dir).read(POS), LINE_KEY)
 
 
 def null_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each vendor's readings that state no unit."""
-    return profiles.null_rate_by_group(open_readable(spark, data_dir).read(TELEMETRY), "temp_unit", "telemetry_vendor")
+    return profiles.null_rate_by_group(open_raw(spark, data_dir).read(TELEMETRY), "temp_unit", "telemetry_vendor")
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products the hand-kept list of case sizes lacks."""
-    raw = open_readable(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return profiles.lookup_coverage(raw.read(PRODUCT_LOG), raw.read(CASE_SIZES), "sku_code")
 
 
 def feed_schema_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each column of the event feeds appeared or vanished, including columns that nobody declared."""
-    raw = open_readable(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     lifetimes = {
         feed: profiles.column_lifetimes(raw.read_as_found(feed).drop("source_path"), DAY_COLUMNS[feed])
         for feed in EVENT_FEEDS
@@ -67,7 +67,7 @@ def feed_schema_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each feed's rows arrive."""
-    return profiles.arrival_lag(open_readable(spark, data_dir))
+    return profiles.arrival_lag(open_raw(spark, data_dir))
 
 
 def feed_completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,17 +77,17 @@ def feed_completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar days on which a feed delivered nothing."""
-    return completeness.missing_days(open_readable(spark, data_dir))
+    return completeness.missing_days(open_raw(spark, data_dir))
 
 
 def partition_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and range of each change log's extracts."""
-    return completeness.partition_presence(open_readable(spark, data_dir))
+    return completeness.partition_presence(open_raw(spark, data_dir))
 
 
 def entity_day_gaps(spark: SparkSession, data_dir: str, full_calendar: bool = False) -> DataFrame:
     """The days on which a telemetry gateway was silent."""
-    return gaps.entity_day_gaps(open_readable(spark, data_dir).read(TELEMETRY), "gateway_id", "dt", full_calendar)
+    return gaps.entity_day_gaps(open_raw(spark, data_dir).read(TELEMETRY), "gateway_id", "dt", full_calendar)
 
 
 def gateway_low_volume_days(
@@ -97,28 +97,28 @@ def gateway_low_volume_days(
     share: float = completeness.LOW_VOLUME_SHARE,
 ) -> DataFrame:
     """The days on which a gateway sent far less than usual."""
-    daily = completeness.gateway_daily_readings(open_readable(spark, data_dir).read(TELEMETRY))
+    daily = completeness.gateway_daily_readings(open_raw(spark, data_dir).read(TELEMETRY))
     return completeness.gateway_low_volume_days(daily, look_back_days, share)
 
 
 def pos_contract_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Split the till feed into an accepted and a quarantine table, and list the quarantined lines."""
-    return quarantine.quarantine_pos(open_readable(spark, data_dir).read(POS), Warehouse(spark, warehouse_dir))
+    return quarantine.quarantine_pos(open_raw(spark, data_dir).read(POS), Warehouse(spark, warehouse_dir))
 
 
 def change_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late, tied and revived records in each change log."""
-    return change_logs.change_log_audit(open_readable(spark, data_dir))
+    return change_logs.change_log_audit(open_raw(spark, data_dir))
 
 
 def firmware_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which firmware lines run ahead, before and after correction."""
-    return devices.firmware_clock_audit(open_readable(spark, data_dir).read(TELEMETRY))
+    return devices.firmware_clock_audit(open_raw(spark, data_dir).read(TELEMETRY))
 
 
 def temp_unit_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a reading's value contradicts its vendor's default unit."""
-    return devices.temp_unit_inference(open_readable(spark, data_dir).read(TELEMETRY))
+    return devices.temp_unit_inference(open_raw(spark, data_dir).read(TELEMETRY))
 
 
 def unmatched_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:

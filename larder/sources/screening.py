@@ -16,18 +16,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.scratch import saved
-from larder.sources.raw import LandingZone, RawData, open_raw
+from larder.sources.raw import RawData
 from larder.sources.storage import Location
+from larder.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SKIPPED_FILES_TABLE = "reports.skipped_files"
+
 _LISTED = "feed string, partition_dir string, path string, byte_count bigint"
 _LISTED_ARROW = pa.schema({"feed": "string", "partition_dir": "string", "path": "string", "byte_count": "int64"})
 
@@ -67,18 +70,13 @@ def screen(raw: RawData, feeds: Sequence[str], verify_pages: bool = False) -> Sc
     return Screening(files, replace(raw, readable={**raw.readable, **readable}))
 
 
-class SelfScreeningZone(LandingZone):
-    """A landing zone that screens a feed whenever it is read, so that a job checks only the feeds it uses."""
-
-    def _readable_paths(self, name: str) -> Sequence[str] | None:
-        self.require([name])
-        return screen(self, [name]).raw.readable.get(name)
-
-
-def open_readable(spark: SparkSession, root: str) -> RawData:
-    """The raw input under ``root``. In a landing zone, unreadable files are logged and left out."""
-    raw = open_raw(spark, root)
-    return SelfScreeningZone(spark, root) if isinstance(raw, LandingZone) else raw
+def skip_unreadable(raw: RawData, feeds: Sequence[str], warehouse: Warehouse, verify_pages: bool = False) -> Screening:
+    """Screen the input of a job that goes on without damaged files, and add those to ``SKIPPED_FILES_TABLE``."""
+    screening = screen(raw, feeds, verify_pages)
+    skipped = screening.unreadable().withColumn("skipped_at", F.current_timestamp())
+    if not skipped.isEmpty():
+        warehouse.table(SKIPPED_FILES_TABLE).amend(skipped, None)
+    return screening
 
 
 def _inspected_files(raw: RawData, feeds: Sequence[str], verify_pages: bool) -> DataFrame:
