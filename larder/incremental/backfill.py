@@ -10,6 +10,7 @@ from larder.functions.columns import is_on_days
 from larder.functions.times import DAY
 from larder.models.catalog import MODELS, table_of
 from larder.models.staging import stg_reefer_telemetry
+from larder.operators.frames import distinct_days, join_groups
 from larder.sources.raw import RawData
 from larder.sources.schemas import SITES, TELEMETRY
 from larder.sources.warehouse import Warehouse
@@ -19,17 +20,19 @@ def backfill_telemetry(raw: RawData, warehouse: Warehouse, days: Collection[date
     """Rebuild some arrival days of the stored fact from all their files, leaving every other day untouched.
 
     Copies of a reading always share their arrival day, so a day can be staged on its own. Returns each
-    arrival day's rows and excursions before and after the repair.
+    arrival day's rows and excursions before and after the repair. If a stored day has not been delivered, or
+    one of its files is still damaged, the job fails and changes nothing.
     """
     model = MODELS["fact_cold_chain_reading"]
     fact = table_of(warehouse, model.name)
     before = _daily_counts(fact.read(), "before")
     delivered = raw.read_arrivals(TELEMETRY, min(days), max(days) + DAY).where(is_on_days("dt", days))
+    if absent := (set(days) & fact.days()) - distinct_days(delivered, "dt"):
+        raise FileNotFoundError(f"{raw.root} has no telemetry for {', '.join(map(str, sorted(absent)))}")
     readings = stg_reefer_telemetry(delivered)
     fact.amend(model.to_store(readings, raw.read(SITES)), model.day_column, replace_days=days)
     return (
-        _daily_counts(fact.read(), "after")
-        .join(before, "source_dt", "left")
+        join_groups(_daily_counts(fact.read(), "after"), before, ["source_dt"], "full")
         .fillna(0)
         .select("source_dt", "rows_before", "rows_after", "excursions_before", "excursions_after")
     )

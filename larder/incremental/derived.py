@@ -1,15 +1,18 @@
 """Tables that are computed day by day from another stored table.
 
-Such a table notes which version of its source it reflects. The days to recompute then follow from
-storage alone, whichever job changed the source and wherever an earlier run stopped.
+Such a table notes which version of its source and masters it reflects. The days to recompute then follow
+from storage alone, whichever job changed those and wherever an earlier run stopped.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.functions.columns import is_on_days
+from larder.incremental.tables import loads_merged_since
 from larder.sources.tables import Days, Table
 
 _SOURCE_VERSION = "source_version"
@@ -17,15 +20,21 @@ _SOURCE_VERSION = "source_version"
 
 @dataclass(frozen=True)
 class Derived:
-    """``table``, of which each day depends on the same day of ``source``."""
+    """``table``, of which each day depends on the same day of ``source`` and on the named ``masters``."""
 
     table: Table
     source: Table
+    masters: Mapping[str, Table] = field(default_factory=dict)
 
     def stale_days(self) -> set[date | None]:
         """The days that changed in the source since the table was last refreshed."""
         return self.source.days_changed_since(self.table.version().marks.get(_SOURCE_VERSION, 0))
 
+    def unseen_records(self, master: str) -> DataFrame:
+        """A master's records, deletes included, from all loads merged since the table was last refreshed."""
+        history, seen = self.masters[master], self.table.version().marks.get(master, 0)
+        return history.stored().where(F.col("first_load").isin(sorted(loads_merged_since(history, seen))))
+
     def needs_refresh(self, days: Days) -> bool:
         """Whether there is anything to write, given the days to recompute."""
         return bool(days) or not self.table.exists()
@@ -41,4 +50,5 @@ class Derived:
         self.table.replace(fresh.hint("rebalance"), marks=self._marks())
 
     def _marks(self) -> dict[str, int]:
-        return {_SOURCE_VERSION: self.source.version().number}
+        inputs = {_SOURCE_VERSION: self.source, **self.masters}
+        return {name: table.version().number for name, table in inputs.items()}

@@ -5,7 +5,8 @@ has to go. Its outcome depends on the set of records seen and on nothing else, s
 in any order, and merging them again writes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,11 +57,12 @@ def merge_best(
         _exchange_rows(table, losers, winners.drop("_stored"), keys, day_column)
 
 
-def merge_history(table: Table, arrivals: DataFrame, key: str) -> None:
+def merge_history(table: Table, arrivals: DataFrame, key: str, marks: Mapping[str, Any] | None = None) -> None:
     """Splice newly arrived open versions, deletes included, into a stored version history.
 
     Only the keys that ``arrivals`` names are replayed. A late version shortens the one stored before it
-    and ends at the next record, even if that is a delete from an earlier merge.
+    and ends at the next record, even if that is a delete from an earlier merge. ``marks`` are published with
+    the changes, if there are any.
     """
     identity = [key, "version_seq"]
 
@@ -68,7 +70,7 @@ def merge_history(table: Table, arrivals: DataFrame, key: str) -> None:
         return close_versions(versions, key).withColumn(CLOSED_IN, month_of("valid_to"))
 
     if not table.exists():
-        table.amend(closed(arrivals.dropDuplicates(identity)), CLOSED_IN)
+        table.amend(closed(arrivals.dropDuplicates(identity)), CLOSED_IN, marks=marks)
         return
     table.check_fits(closed(arrivals), CLOSED_IN)
     named = join_groups(table.stored(), arrivals.select(key).distinct(), [key], "left_semi")
@@ -77,8 +79,10 @@ def merge_history(table: Table, arrivals: DataFrame, key: str) -> None:
     is_known = F.col("_stored").isNotNull()
     is_unchanged = is_known & F.col("valid_to").eqNullSafe(F.col("_stored.valid_to"))
     with saved_briefly(closed(records).where(~is_unchanged)) as changes:
+        if changes.isEmpty():
+            return
         outdated = changes.where(is_known).select(*identity, f"_stored.{CLOSED_IN}")
-        _exchange_rows(table, outdated, changes.drop("_stored"), identity, CLOSED_IN)
+        _exchange_rows(table, outdated, changes.drop("_stored"), identity, CLOSED_IN, marks)
 
 
 def merge_new(table: Table, arrivals: DataFrame, identity: Sequence[str], day_column: str) -> None:
@@ -93,8 +97,15 @@ def merge_new(table: Table, arrivals: DataFrame, identity: Sequence[str], day_co
     table.amend(arrivals, day_column)
 
 
-def _exchange_rows(table: Table, outgoing: DataFrame, incoming: DataFrame, keys: list[str], day_column: str) -> None:
+def _exchange_rows(
+    table: Table,
+    outgoing: DataFrame,
+    incoming: DataFrame,
+    keys: list[str],
+    day_column: str,
+    marks: Mapping[str, Any] | None = None,
+) -> None:
     """Take out the stored rows that ``outgoing`` names by key and day, and put in ``incoming``."""
     days = distinct_days(outgoing, day_column)
     staying = table.stored(days).join(outgoing, keys, "left_anti")
-    table.amend(staying.unionByName(incoming), day_column, replace_days=days)
+    table.amend(staying.unionByName(incoming), day_column, replace_days=days, marks=marks)

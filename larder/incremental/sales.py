@@ -35,10 +35,10 @@ RESTATEMENTS_TABLE = "reports.daily_sales_restatements"
 def refresh_fact_sales(raw: RawData, warehouse: Warehouse, load: Load) -> None:
     """Bring ``fact_sales`` and the three tables behind it up to date, rebuilding only the days that change."""
     lines, outlets, products = _merge_inputs(raw, warehouse, load, "dim_outlet", "dim_product")
-    fact = Derived(table_of(warehouse, "fact_sales"), lines)
+    fact = Derived(table_of(warehouse, "fact_sales"), lines, {"dim_outlet": outlets, "dim_product": products})
     days = fact.stale_days()
     if other_days := fact.table.days() - days:
-        days |= _restated_days(fact.table.read(other_days), outlets, products, load)
+        days |= _restated_days(fact.table.read(other_days), *map(fact.unseen_records, fact.masters))
     if fact.needs_refresh(days):
         fact.refresh_days(fact_sales(lines.read(days), outlets.read(), products.read()), "business_date", days)
 
@@ -46,10 +46,11 @@ def refresh_fact_sales(raw: RawData, warehouse: Warehouse, load: Load) -> None:
 def restate_daily_sales(raw: RawData, warehouse: Warehouse, load: Load) -> None:
     """Update the published daily channel sales, and log every figure that is added, restated or withdrawn."""
     lines, outlets = _merge_inputs(raw, warehouse, load, "dim_outlet")
-    figures = Derived(warehouse.table(FIGURES_TABLE), lines)
+    figures = Derived(warehouse.table(FIGURES_TABLE), lines, {"dim_outlet": outlets})
     days = figures.stale_days()
     if other_days := lines.days() - days:
-        reached = _reached_by(load, lines.read(other_days), outlets, "outlet_code", {"channel": "channel"})
+        records = figures.unseen_records("dim_outlet")
+        reached = _reached_by(records, lines.read(other_days), "outlet_code", {"channel": "channel"})
         days |= distinct_days(reached, "business_date")
 
     fresh = saved(daily_channel_sales(with_outlet(lines.read(days), outlets.read())))
@@ -94,9 +95,9 @@ def _merge_inputs(raw: RawData, warehouse: Warehouse, load: Load, *histories: st
     return [table_of(warehouse, name) for name in ("stg_pos_transactions", *histories)]
 
 
-def _restated_days(sales: DataFrame, outlets: Table, products: Table, load: Load) -> set[date | None]:
-    """The days on which the load's master records change a value of some stored sale line."""
-    by_outlet = _reached_by(load, sales, outlets, "outlet_code", OUTLET_ATTRIBUTES).where(
+def _restated_days(sales: DataFrame, outlets: DataFrame, products: DataFrame) -> set[date | None]:
+    """The days on which these master records change a value of some stored sale line."""
+    by_outlet = _reached_by(outlets, sales, "outlet_code", OUTLET_ATTRIBUTES).where(
         F.struct(*OUTLET_ATTRIBUTES) != F.col("_new")
     )
     product_columns = {name: name for name in (*PRODUCT_ATTRIBUTES, "case_pack")}
@@ -104,15 +105,14 @@ def _restated_days(sales: DataFrame, outlets: Table, products: Table, load: Load
         *(F.col("_new")[name].alias(name) for name in PRODUCT_ATTRIBUTES),
         to_eaches("qty", "uom", "_new.case_pack").alias("qty_eaches"),
     )
-    by_product = _reached_by(load, sales, products, "sku_code", product_columns).where(
+    by_product = _reached_by(products, sales, "sku_code", product_columns).where(
         F.struct(*PRODUCT_ATTRIBUTES, "qty_eaches") != new_product
     )
     return distinct_days(by_outlet.drop("_new").unionByName(by_product.drop("_new")), "business_date")
 
 
-def _reached_by(load: Load, lines: DataFrame, history: Table, key: str, attributes: dict[str, str]) -> DataFrame:
-    """The lines whose master record came with this load, with its attributes in ``_new``; all null for a delete."""
-    records = history.stored().where(F.col("first_load") == load.number)
+def _reached_by(records: DataFrame, lines: DataFrame, key: str, attributes: dict[str, str]) -> DataFrame:
+    """The lines whose master record is one of these, with its attributes in ``_new``; all null for a delete."""
     values = F.struct(*(F.when(~F.col(DELETED), F.col(source)).alias(name) for name, source in attributes.items()))
     first_day = records.agg(business_date(F.min("valid_from"))).scalar()
     return point_in_time_join(

@@ -33,7 +33,13 @@ def merge_order_changes(table: Table, log: DataFrame, load: int | None = None) -
 
 def merge_master_changes(table: Table, log: DataFrame, key: str, load: int | None = None) -> None:
     """Splice a master's change records into its history. ``first_load`` is the load that brought a version."""
-    merge_history(table, _stamped(open_versions(log.drop("extract_date")), load, "first_load"), key)
+    merge_history(table, _stamped(open_versions(log.drop("extract_date")), load, "first_load"), key, {"load": load})
+
+
+def loads_merged_since(history: Table, version: int) -> set[int]:
+    """The numbers of the loads that changed a history after its ``version``."""
+    later = range(version + 1, history.version().number + 1)
+    return {history.version(number).marks.get("load") for number in later} - {None}
 
 
 def _stamped(rows: DataFrame, load: int | None, *columns: str) -> DataFrame:

@@ -15,13 +15,12 @@ from larder.incremental.queries import (
 from larder.incremental.refresh import refresh_warehouse
 from larder.models.catalog import MODELS, derive, materialize, table_of
 from larder.sources.raw import TableFolder
-from larder.sources.screening import open_readable
+from larder.sources.schemas import TELEMETRY
+from larder.sources.screening import screen
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches, duck, values
 from tests.records import day, deliver, order, outlet, product, reading, sale, truncate
 
-pytestmark = pytest.mark.usefixtures("day_folders")
-
 FIRST, SECOND = loads.loads_cut_at([day("2025-12-01")])
 
 
@@ -122,15 +121,18 @@ def test_restatements_are_logged_once_even_after_a_stop(tables, warehouse, stop_
     ]
 
 
-def test_backfill_replaces_only_the_repaired_day(spark, landing, warehouse):
+def test_backfill_replaces_only_the_repaired_day(landing, warehouse):
     deliver(landing, warehouse_master=[], reefer_telemetry=[reading("2025-07-13", 9.0), reading("2025-07-14", 5.0)])
     (lost,) = deliver(landing, reefer_telemetry=[reading("2025-07-12", 9.0, "2025-07-14", file="b")] * 2)
     content = lost.read_bytes()
     truncate(lost)
-    materialize(open_readable(spark, landing.root), warehouse, ["fact_cold_chain_reading"])
+    materialize(screen(landing, [TELEMETRY]).raw, warehouse, ["fact_cold_chain_reading"])
 
-    lost.write_bytes(content)
     repair = partial(backfill_telemetry, landing, warehouse, [day("2025-07-14")])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        repair()
+
+    lost.write_bytes(content)
     assert values(repair()) == [(day("2025-07-13"), 1, 1, 1, 1), (day("2025-07-14"), 1, 2, 0, 1)]
     assert values(repair()) == [(day("2025-07-13"), 1, 1, 1, 1), (day("2025-07-14"), 2, 2, 1, 1)]
     assert table_of(warehouse, "fact_cold_chain_reading").days_changed_since(1) == {day("2025-07-14")}
@@ -150,3 +152,29 @@ def test_backdated_masters_alone_restate_the_past(spark, tables, query, statemen
     ]
     raw = tables(**records | {"pos_transactions": punctual_sales[:60]})
     assert_matches(query(spark, raw.root), duck(raw.root, f"FROM {statement}"))
+
+
+def test_backfill_refuses_a_day_that_was_not_delivered(tables, warehouse):
+    materialize(tables(reefer_telemetry=[reading("2025-07-14", 5.0)]), warehouse, ["fact_cold_chain_reading"])
+    with pytest.raises(FileNotFoundError, match="no telemetry for 2025-07-14"):
+        backfill_telemetry(tables(), warehouse, [day("2025-07-14")])
+    assert table_of(warehouse, "fact_cold_chain_reading").read().count() == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (sales.refresh_fact_sales, "marts.fact_sales", "channel_master"),
+        (sales.restate_daily_sales, sales.FIGURES_TABLE, "channel"),
+    ],
+    ids=["fact", "figures"],
+)
+def test_a_backdated_record_counts_even_if_another_job_merged_it(tables, warehouse, job, table, column):
+    raw = tables(
+        pos_transactions=[sale("A", "2025-10-03 10:00")],
+        outlet_master=[outlet("I", "2025-01-01", 1, "GT"), outlet("U", "2025-10-02", 2, "MT", arrived="2025-12-05")],
+    )
+    job(raw, warehouse, FIRST)
+    loads.load_history(raw, warehouse, SECOND, "dim_outlet")
+    job(raw, warehouse, loads.Load(3, SECOND.start))
+    assert values(warehouse.read(table), column) == ["MT"]
