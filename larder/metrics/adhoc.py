@@ -7,7 +7,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from larder.models.catalog import CLEAN, MARTS, models_in, read_models, table_of
 from larder.sources.csv_files import export_csv, read_export
@@ -15,6 +15,8 @@ from larder.sources.warehouse import Warehouse
 
 # The plan nodes behind TRANSFORM, reflect, try_reflect and java_method.
 _RUNS_CODE = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
+_ASKS_FOR_SCHEMA = re.compile(r"(DESC|DESCRIBE|SHOW\s+(TABLES|VIEWS|COLUMNS))\b", re.IGNORECASE)
+_EXPLAIN_PREFIX = re.compile(r"(EXPLAIN(\s+(EXTENDED|FORMATTED|COST|CODEGEN))?\b)?", re.IGNORECASE)
 
 
 class StatementError(ValueError):
@@ -42,22 +44,28 @@ class SqlDesk:
         built = [model.name for model in models_in(CLEAN, MARTS) if table_of(warehouse, model.name).exists()]
         if not built:
             raise FileNotFoundError(f"No clean or marts table has been built in {warehouse.location.path}")
-        self.tables = read_models(warehouse, built)
+        self._session = _private_session(warehouse.spark)
+        self.tables = read_models(Warehouse(self._session, warehouse.location.path), built)
+        for name, rows in self.tables.items():
+            rows.createTempView(name)
 
     def query(self, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:
         """A statement's result, not yet computed. ``args`` binds its ``:name`` parameters.
 
-        The text runs as a subquery, where Spark's grammar admits nothing that writes, creates or drops.
+        ``SHOW TABLES``, ``SHOW COLUMNS`` and ``DESCRIBE`` run as they are. Any other text, with or without
+        ``EXPLAIN``, runs in parentheses, where Spark's grammar admits nothing that writes, creates or drops.
         """
-        tables = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in self.tables)
-        body = _without_layers(text).strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        statement = _plain(text)
+        if is_query := not _ASKS_FOR_SCHEMA.match(statement):
+            prefix = _EXPLAIN_PREFIX.match(statement)[0]
+            statement = f"{prefix} (\n{statement.removeprefix(prefix)}\n)"
         try:
-            rows = self._spark.sql(f"WITH {tables} (\n{body}\n)", args=dict(args or {}), **self.tables)
+            rows = self._session.sql(statement, args=dict(args or {}))
         except ParseException as error:
             raise StatementError(f"Only a single, well-formed query is accepted. {error.getMessage()}") from error
         except PySparkException as error:
             raise StatementError(error.getMessage()) from error
-        if _RUNS_CODE.search(rows._jdf.queryExecution().analyzed().toJSON()):
+        if is_query and _RUNS_CODE.search(rows._jdf.queryExecution().analyzed().toJSON()):
             raise StatementError("A query may not call scripts or Java methods, since they could change files")
         return rows
 
@@ -71,8 +79,21 @@ class SqlDesk:
         return Answer(text, read_export(self._spark, export_dir), csv_path)
 
 
-def _without_layers(text: str) -> str:
-    """Turn ``marts.fact_sales`` into ``fact_sales``, except in quoted text and comments."""
-    untouched = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--.*"""
-    layers = "|".join(rf"\b{model.layer}\.(?={model.name}\b)" for model in models_in(CLEAN, MARTS))
-    return re.sub(f"({untouched})|{layers}", lambda match: match[1] or "", text, flags=re.IGNORECASE)
+def _private_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings but views of its own, in which a file path names no table."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
+    return session
+
+
+def _plain(text: str) -> str:
+    """A statement without its comments, its final semicolon and its layer names, which temporary views cannot have."""
+    quoted = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+    comments = r"--[^\n]*|/\*(?!\+).*?\*/"
+    layers = "|".join(
+        rf"(?:`{model.layer}`|\b{model.layer})\s*\.(?=\s*`?{model.name}\b)" for model in models_in(CLEAN, MARTS)
+    )
+    pattern = re.compile(f"{layers}|({quoted})|{comments}", re.IGNORECASE | re.DOTALL)
+    return pattern.sub(lambda match: match[1] or " ", text).strip().removesuffix(";")

@@ -14,10 +14,11 @@ from larder.plans.build import build_status, build_tables, build_warehouse
 from larder.plans.layers import build_marts_layer
 from larder.sources.csv_files import read_export
 from larder.sources.raw import LandingZone, TableFolder
+from larder.sources.screening import SKIPPED_FILES_TABLE
 from larder.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches, duck, values
-from tests.records import deliver, reading, truncate
+from tests.records import deliver, outlet, reading, sale, truncate
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +32,14 @@ def built(spark, tmp_path_factory):
     return SimpleNamespace(landing=landing, warehouse=warehouse, lost=lost, report=build_warehouse(landing, warehouse))
 
 
+@pytest.fixture(scope="module")
+def intact(spark, tmp_path_factory):
+    """The same landing zone without the damaged file."""
+    landing = LandingZone(spark, str(tmp_path_factory.mktemp("intact")))
+    deliver(landing, **awkward_tables(seed=1))
+    return landing
+
+
 @pytest.fixture(scope="module")
 def desk(built):
     return SqlDesk(built.warehouse)
@@ -44,6 +53,7 @@ def test_each_table_holds_what_the_readable_files_say(built, awkward_dir, name):
 def test_the_build_reports_losses_and_counts(built, awkward_dir):
     (unreadable,) = built.report.unreadable_files.collect()
     assert unreadable.path.endswith(built.lost.name)
+    assert values(built.warehouse.read(SKIPPED_FILES_TABLE), "path", "error") == [(unreadable.path, unreadable.error)]
     assert {(total.feed, total.status) for total in built.report.feed_totals if total.unreadable_files} == {
         ("reefer_telemetry", "FAIL")
     }
@@ -89,8 +99,8 @@ def test_an_unknown_metric_is_refused(built):
 
 
 @pytest.mark.parametrize("query", [metrics.channel_disagreement, metrics.units_sold_eaches, metrics.trip_breach_rate])
-def test_questions_get_the_same_answer_from_a_warehouse_and_a_landing_zone(spark, built, awkward_dir, query):
-    for folder in (built.warehouse.location.path, built.landing.root):
+def test_questions_get_the_same_answer_from_a_warehouse_and_a_landing_zone(spark, built, intact, awkward_dir, query):
+    for folder in (built.warehouse.location.path, intact.root):
         assert_matches(query(spark, folder), duck(awkward_dir, f"FROM {query.__name__}"))
 
 
@@ -135,6 +145,18 @@ def test_tables_may_be_named_with_their_layer(desk):
     assert [tuple(row) for row in desk.query(text).collect()] == [("marts.dim_carrier", True)]
 
 
+def test_the_desk_tells_its_tables_columns_and_plans(desk):
+    assert "fact_sales" in values(desk.query("SHOW TABLES"), "tableName")
+    assert "carrier_id" in values(desk.query("DESCRIBE marts.dim_carrier;"), "col_name")
+    assert "Physical Plan" in desk.query("EXPLAIN FORMATTED SELECT * FROM dim_carrier").first()[0]
+    assert desk.query("/* hauliers */ SELECT * FROM `marts`.`dim_carrier`; -- all of them").count() == 1
+
+
+def test_the_desk_reads_no_file_by_its_path(desk, awkward_dir):
+    with pytest.raises(StatementError):
+        desk.query(f"SELECT * FROM parquet.`{awkward_dir}/carrier_master.parquet`")
+
+
 def test_the_desk_reports_a_failure_and_stays_usable(spark, desk, tmp_path):
     with pytest.raises(StatementError, match="no_such_column"):
         desk.answer("SELECT no_such_column FROM fact_sales", str(tmp_path))
@@ -150,7 +172,7 @@ def test_the_desk_reports_a_failure_and_stays_usable(spark, desk, tmp_path):
     assert not spark.catalog.tableExists("dim_carrier")
 
 
-def test_command_line(spark, built, awkward_dir, tmp_path, capsys):
+def test_command_line(spark, built, intact, awkward_dir, tmp_path, capsys):
     def run(*arguments, status=0):
         assert cli.main(arguments) == status
         return "".join(capsys.readouterr())
@@ -159,11 +181,11 @@ def test_command_line(spark, built, awkward_dir, tmp_path, capsys):
     assert all(name in run("catalogue") for name in catalogue.METRICS)
     assert "UNREADABLE" in run("audit", landing)
     assert "fact_sales" in run("status", warehouse)
-    assert "2.1.4" in run("report", landing, "firmware_clock_audit")
+    assert "2.1.4" in run("report", intact.root, "firmware_clock_audit")
     assert "Q2" in run("report", warehouse, "sales_last_fiscal_quarter", "--set", "as_of=2025-10-01")
     assert "It takes: pause, limit" in run("report", warehouse, "trip_breach_rate", "--set", "as_of=1", status=1)
     assert "Raw input is absent" in run("build", str(tmp_path), warehouse, status=1)
-    assert run("superseded", warehouse) == ""
+    assert run("superseded", warehouse) == run("compact", warehouse) == ""
 
     shown = run("sql", warehouse, "DROP TABLE dim_carrier", "SELECT carrier_id FROM dim_carrier", status=1)
     assert all(text in shown for text in ("SELECT carrier_id FROM dim_carrier", "H1", "1 of 2 statements failed"))
@@ -179,3 +201,21 @@ def test_command_line_keeps_tables_current(built, awkward_dir, warehouse):
     assert cli.main(["stream", *places, "dim_outlet"]) == 0
     for name in ("orders_current", "dim_outlet"):
         assert_matches(table_of(warehouse, name).read().drop("kept_load"), duck(awkward_dir, f"FROM {name}"))
+
+
+def test_a_metric_over_a_damaged_change_log_fails(spark, landing):
+    deliver(landing, pos_transactions=[sale("A", "2025-10-03 10:00")], outlet_master=[outlet("I", "2025-01-01", 1)])
+    truncate(*deliver(landing, outlet_master=[outlet("U", "2025-10-02", 2, "MT")]))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        metrics.gross_sales_by_channel(spark, landing.root).collect()
+
+
+def test_a_load_skips_a_damaged_file_only_on_request_and_records_it(landing, warehouse):
+    _, lost = deliver(landing, pos_transactions=[sale("A", "2025-10-03 10:00"), sale("B", "2025-10-04 10:00")])
+    truncate(lost)
+    command = ["load", landing.root, warehouse.location.path, "pos_staging", "--number", "1"]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        cli.main(command)
+    assert cli.main([*command, "--skip-unreadable", "pos_transactions"]) == 0
+    assert values(table_of(warehouse, "stg_pos_transactions").read(), "txn_id") == ["A"]
+    assert warehouse.read(SKIPPED_FILES_TABLE).first().path.endswith(lost.name)
