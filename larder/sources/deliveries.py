@@ -23,7 +23,8 @@ def land_pos_deliveries(deliveries_dir: str, landing: LandingZone, arrival_day:
     ``ingest_date`` lands on ``arrival_day``; without one it fails the job, as a malformed line does.
 
     Landed files are never rewritten. For a day that has been landed before, only the rows that it lacks
-    are added, so a repeated or interrupted landing doubles nothing.
+    are added, so a repeated or interrupted landing doubles nothing. A delivery that corrects landed lines
+    is refused before anything is written; withdraw that day's files and manifest rows first.
 
     Returns one row per delivered day, with its manifest figures and two control totals over the stored
     rows: ``quantity_total`` and ``promo_chars``.
@@ -42,7 +43,7 @@ def land_pos_deliveries(deliveries_dir: str, landing: LandingZone, arrival_day:
         on_delivered_days = is_on_days("ingest_date", distinct_days(delivered, "ingest_date"))
         landed_before = stored().where(on_delivered_days).select(*delivered.columns)
         if not landed_before.isEmpty():
-            delivered = delivered.exceptAll(landed_before)
+            delivered = _additions(delivered, landed_before)
     landing.append(POS, delivered)
 
     folders = saved(_describe_folders(stored().where(on_delivered_days)))
@@ -50,6 +51,15 @@ def land_pos_deliveries(deliveries_dir: str, landing: LandingZone, arrival_day:
     return folders
 
 
+def _additions(delivered: DataFrame, landed: DataFrame) -> DataFrame:
+    """The rows that have not landed yet, unless one of them takes the place of a landed line."""
+    added, withdrawn = delivered.exceptAll(landed), landed.exceptAll(delivered)
+    corrections = added.join(withdrawn, ["ingest_date", "txn_id", "txn_line_no"], "left_semi")
+    if days := distinct_days(corrections, "ingest_date"):
+        raise ValueError(f"The delivery changes lines that have landed for {', '.join(map(str, sorted(days)))}")
+    return added
+
+
 def _describe_folders(stored: DataFrame) -> DataFrame:
     files = stored.groupBy("ingest_date", "_metadata.file_path", "_metadata.file_size").agg(
         F.count("*").alias("rows"),

@@ -12,7 +12,7 @@ from larder.sources.csv_files import export_csv, read_export, scan_csv
 from larder.sources.deliveries import land_pos_deliveries
 from larder.sources.raw import LandingZone, TableFolder, open_raw
 from larder.sources.schemas import CARRIERS, MANIFEST, POS, TELEMETRY
-from larder.sources.screening import open_readable, screen
+from larder.sources.screening import screen
 from tests.awkward import TEXTS
 from tests.comparing import assert_matches, values
 from tests.records import at, day, deliver, reading, sale, truncate
@@ -82,7 +82,7 @@ def test_screening_copes_with_odd_names_and_ignores_unfinished_output(spark, tmp
     (unfinished.parent / "_temporary").mkdir()
     unfinished.rename(unfinished.parent / "_temporary" / unfinished.name)
     assert screen(landing, [TELEMETRY]).unreadable().count() == 1
-    assert open_readable(spark, landing.root).read(TELEMETRY).count() == 1
+    assert screen(landing, [TELEMETRY]).raw.read(TELEMETRY).count() == 1
 
 
 def test_partition_audit_tells_all_five_states_apart(landing):
@@ -174,6 +174,15 @@ def test_landing_changes_no_value_and_doubles_nothing(landing, tables, tmp_path)
     assert values(landed.audit_partitions(landing), "status") == ["OK", "OK"]
 
 
+def test_a_corrected_day_is_refused_rather_than_doubled(landing, tmp_path):
+    for name, price in (("first", 10.0), ("corrected", 12.0)):
+        write_delivery(tmp_path / name / "tills.jsonl", [sale("T", "2025-09-30 10:00", unit_price=price)])
+    land_pos_deliveries(str(tmp_path / "first"), landing)
+    with pytest.raises(ValueError, match="changes lines that have landed for 2025-09-30"):
+        land_pos_deliveries(str(tmp_path / "corrected"), landing)
+    assert (values(landing.read(POS), "unit_price"), values(landing.read(MANIFEST), "row_count")) == ([10.0], [1])
+
+
 def test_undated_lines_need_an_arrival_day(landing, tmp_path):
     write_delivery(tmp_path / "deliveries" / "tills.jsonl", [{"txn_id": "T", "txn_line_no": 1}])
     with pytest.raises(SparkRuntimeException, match="give an arrival day"):
