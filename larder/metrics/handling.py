@@ -23,6 +23,7 @@ PALLET_LOAD = ("warehouse_code", "pallet_id", "batch_id")
 
 # Goods that wait longer than this between receive and dispatch are not paired.
 MAX_DWELL = timedelta(days=7)
+DISPATCHES_PER_SHARE = 256
 
 # An estimated median's rank is off by at most one in this many scans.
 MEDIAN_ACCURACY = 500
@@ -111,6 +112,7 @@ def dispatch_pairs(dispatching: DataFrame, receiving: DataFrame, max_dwell: time
 
     Time is cut into slots of ``max_dwell``, and a receive meets only the dispatches of its own slot and
     the next. A load that is scanned all year is thus spread out and never compared with itself in full.
+    Where a slot is crowded, its dispatches are dealt into shares, and each share meets all of its receives.
     """
     slot = time_slot("event_ts_ist", max_dwell)
     dispatches = dispatching.where(_is_stage(DISPATCH)).select(
@@ -125,9 +127,16 @@ def dispatch_pairs(dispatching: DataFrame, receiving: DataFrame, max_dwell: time
         F.col("scan_id").alias("receive_scan_id"),
         F.col("event_ts_ist").alias("received_at"),
     )
+    place, shares = [*PALLET_LOAD, "slot"], F.coalesce("shares", F.lit(1))
+    sizes = dispatches.groupBy(*place).agg(F.ceil(F.count("*") / DISPATCHES_PER_SHARE).alias("shares"))
+    crowded = sizes.where(F.col("shares") > 1)
+    dispatches = dispatches.join(crowded, place, "left").withColumn(
+        "share", F.pmod(F.xxhash64("dispatch_scan_id"), shares)
+    )
+    receives = receives.join(crowded, place, "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
     dwell = F.col("dispatched_at") - F.col("received_at")
     return (
-        dispatches.join(receives, [*PALLET_LOAD, "slot"])
+        dispatches.join(receives, [*place, "share"])
         .where((F.col("received_at") < F.col("dispatched_at")) & (dwell <= F.lit(max_dwell)))
         .select(
             "dispatch_scan_id",

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from larder.finance import queries as finance
 from larder.incremental.loads import Load
 from larder.metrics import queries as metrics
+from larder.metrics.handling import PALLET_LOAD, dispatch_pairs
 from larder.models.catalog import derive, materialize
-from larder.operators.point_in_time import VERSIONS_PER_SLICE, _slice_grid, point_in_time_join
+from larder.operators.point_in_time import SPANS_PER_CELL, point_in_time_join, probes_and_cells
 from larder.quality import queries as quality
 from larder.quality.investigation import event_linkage_check
-from larder.sources.raw import TableFolder
+from larder.sources.raw import TableFolder, open_raw
 from larder.sources.schemas import POS
-from larder.sources.screening import open_readable
 from tests.records import at, day, deliver, sale, truncate
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -73,13 +73,13 @@ def test_a_history_is_broadcast_only_within_the_size_limit(spark, awkward_dir, s
     assert version_join() == "SortMergeJoin"
 
 
-def test_a_period_prunes_day_folders(spark, awkward_dir, warehouse, day_folders):
+def test_a_period_prunes_day_folders(spark, awkward_dir, warehouse):
     materialize(TableFolder(spark, awkward_dir), warehouse, ["fact_wms_scan_event"])
     in_period = metrics.warehouse_cycle_time_proxy(spark, warehouse.location.path)
     assert re.search(r"PartitionFilters: [^]]*event_date#\d+ >= 2025-07-01", plan_of(in_period))
 
 
-def test_a_quarter_that_is_found_in_the_calendar_prunes_day_folders(spark, awkward_dir, warehouse, day_folders):
+def test_a_quarter_that_is_found_in_the_calendar_prunes_day_folders(spark, awkward_dir, warehouse):
     materialize(TableFolder(spark, awkward_dir), warehouse, ["fact_sales", "dim_date"])
     last_quarter = metrics.sales_last_fiscal_quarter(spark, warehouse.location.path)
     last_quarter.collect()
@@ -93,14 +93,14 @@ def test_a_period_reaches_the_files_of_a_fact_that_is_kept_by_arrival_day(spark,
     assert "GreaterThanOrEqual(_event_date,2025-07-01)" in plan_of(in_period)
 
 
-def test_a_load_looks_at_its_own_folders_only(spark, landing, caplog):
+def test_a_load_looks_at_its_own_folders_only(spark, landing):
     before, within, _ = deliver(landing, pos_transactions=[sale("T", f"2025-08-0{number}") for number in (1, 2, 3)])
     truncate(before)
-    raw = open_readable(spark, landing.root)
+    raw = open_raw(spark, landing.root)
     (file,) = Load(2, day("2025-08-02"), day("2025-08-03")).rows(raw, POS).inputFiles()
     assert file.endswith(within.name)
     assert Load(9, day("2025-09-01")).rows(raw, POS).count() == 0
-    assert before.name not in caplog.text
+    assert Load(2, day("2025-08-02")).rows(raw, POS).count() == 2
 
 
 @pytest.fixture
@@ -111,12 +111,14 @@ def skewed(spark):
     return spark.range(0, 60_000, 1, 8).select("id", key.alias("key"), time.alias("time"))
 
 
-def test_a_long_history_is_cut_into_slices(skewed):
-    versions = skewed.select(
+def test_a_burst_of_versions_after_an_old_insert_costs_few_comparisons(spark, skewed):
+    burst = skewed.select(
         "key", F.col("time").alias("valid_from"), (F.col("time") + timedelta(seconds=3)).alias("valid_to"), "id"
     )
-    (grid,) = _slice_grid(versions, "key").collect()
-    assert (grid.key, grid["_last_slice"]) == (0, 20_000 / VERSIONS_PER_SLICE)
+    versions = burst.union(spark.createDataFrame([(0, at("2015-01-01"), at("2025-08-01"), -1)], burst.schema))
+    probes, cells = probes_and_cells(skewed.withColumnRenamed("id", "own_id"), versions, "key", "time")
+    compared = probes.join(cells, F.expr("key = _version_key AND _cell = _version_cell")).groupBy("own_id").count()
+    assert compared.agg(F.max("count")).first()[0] <= SPANS_PER_CELL
     joined = point_in_time_join(skewed.withColumnRenamed("id", "own_id"), versions, "key", "time")
     assert joined.where("id = own_id").count() == joined.count() == 60_000
 
@@ -128,3 +130,16 @@ def test_spark_can_split_the_hot_partition_of_a_shuffled_join(skewed, settings):
     for result in (point_in_time_join(skewed, versions, "key", "time"), event_linkage_check(scans, ["key"])):
         result.collect()
         assert "skew=true" in plan_of(result)
+
+
+def test_the_pairs_of_a_hot_pallet_load_are_spread_over_tasks(skewed, settings):
+    settings(NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    scans = skewed.selectExpr(
+        "string(id) AS scan_id",
+        "time AS event_ts_ist",
+        "if(id < 5, 'RECEIVE', 'DISPATCH') AS event_type",
+        *(f"string(id DIV 1000000) AS {name}" for name in PALLET_LOAD),
+    )
+    per_task = [row["count"] for row in dispatch_pairs(scans, scans).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 5 * 59_995
+    assert max(per_task) < sum(per_task) / 4
