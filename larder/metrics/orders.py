@@ -34,15 +34,21 @@ def order_value_by_source_system(orders: DataFrame, start: date, end: date) -> D
 
 def service_level(orders: DataFrame, start: date, end: date, grace_days: int = GRACE_DAYS) -> DataFrame:
     """One row: how many of the period's due orders were delivered by their requested date."""
+    outcomes = {
+        "evaluable_orders": F.lit(True),
+        "delivered_on_time": _is_delivered() & _is_in_time(),
+        "delivered_late": _is_delivered() & ~_is_in_time(),
+        "not_delivered": ~_is_delivered(),
+    }
+    # The orders are read once. What is left, a row per due date, is few enough to take the cutoff from in one task.
+    by_due_date = orders.groupBy("requested_delivery_date").agg(
+        F.max("order_date").alias("last_ordered"),
+        *(F.count_if(on_days("order_date", start, end) & holds).alias(name) for name, holds in outcomes.items()),
+    )
     return (
-        _due(orders, grace_days)
-        .where(on_days("order_date", start, end))
-        .agg(
-            F.count("*").alias("evaluable_orders"),
-            F.count_if(_is_delivered() & _is_in_time()).alias("delivered_on_time"),
-            F.count_if(_is_delivered() & ~_is_in_time()).alias("delivered_late"),
-            F.count_if(~_is_delivered()).alias("not_delivered"),
-        )
+        by_due_date.withColumn("cutoff", F.date_sub(F.max("last_ordered").over(Window.partitionBy()), grace_days))
+        .where(F.col("requested_delivery_date") <= F.col("cutoff"))
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in outcomes))
         .withColumn("service_level_pct", percent("delivered_on_time", "evaluable_orders", 2))
     )
 
@@ -74,20 +80,23 @@ def order_source_comparability(orders: DataFrame) -> DataFrame:
         .count()
     )
     totals = values.groupBy(*group).agg(
-        F.sum("count").alias("orders"), F.sum(exact("value") * F.col("count")).alias("total")
+        F.sum("count").alias("orders"),
+        F.sum(exact("value") * F.col("count")).alias("total"),
+        F.sum((F.col("value") - exact("value").cast("double")) * F.col("count")).alias("further_decimals"),
     )
 
     def of_others(column: str) -> Column:
         return F.sum(column).over(Window.partitionBy("month")) - F.col(column)
 
+    others_total = of_others("total").cast("double") + of_others("further_decimals")
     return (
         totals.join(exact_median(values, "median_value", group, "value", weight="count"), group)
         .select(
             *group,
             "orders",
-            (F.col("total").cast("double") / F.col("orders")).alias("mean_value"),
+            ((F.col("total").cast("double") + F.col("further_decimals")) / F.col("orders")).alias("mean_value"),
             "median_value",
-            F.try_divide(of_others("total").cast("double"), of_others("orders")).alias("others_mean_value"),
+            F.try_divide(others_total, of_others("orders")).alias("others_mean_value"),
         )
         .withColumn("value_ratio", F.try_divide("mean_value", "others_mean_value"))
     )

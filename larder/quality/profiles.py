@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.amounts import percent
 from larder.functions.times import business_date, correct_clock_skew, date_of, parse_time
-from larder.operators.frames import stack_labelled
+from larder.operators.frames import listing, stack, stack_labelled
 from larder.sources import schemas
 from larder.sources.raw import RawData
 
@@ -71,8 +71,9 @@ def column_lifetimes(rows: DataFrame, day: str) -> DataFrame:
     columns = [name for name in rows.columns if name != day]
     daily = rows.groupBy(day).agg(F.count("*").alias("_rows"), *(F.count(name).alias(name) for name in columns))
     filled_day = F.when(F.col("filled") > 0, F.col(day))
+    unfilled = listing(rows.sparkSession, "column_name", columns).withColumns({"_rows": F.lit(0), "filled": F.lit(0)})
     return (
-        daily.unpivot([day, "_rows"], columns, "column_name", "filled")
+        stack([daily.unpivot([day, "_rows"], columns, "column_name", "filled"), unfilled])
         .groupBy("column_name")
         .agg(
             F.sum("filled").alias("filled_rows"),

@@ -11,6 +11,15 @@ WITH cells AS (
     SELECT 'wms_scan_events', *
     FROM (SELECT dt AS day, COLUMNS(* EXCLUDE (dt, source_path)) IS NOT NULL FROM wms_scan_events)
     UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE day)))
+    UNION ALL
+    SELECT 'pos_transactions', NULL, column_name, NULL
+    FROM (DESCRIBE SELECT * EXCLUDE (ingest_date, source_path) FROM pos_transactions)
+    UNION ALL
+    SELECT 'reefer_telemetry', NULL, column_name, NULL
+    FROM (DESCRIBE SELECT * EXCLUDE (dt, source_path) FROM reefer_telemetry)
+    UNION ALL
+    SELECT 'wms_scan_events', NULL, column_name, NULL
+    FROM (DESCRIBE SELECT * EXCLUDE (dt, source_path) FROM wms_scan_events)
 )
 SELECT feed, column_name, count(*) FILTER (filled) AS filled_rows, count(*) FILTER (NOT filled) AS null_rows,
     min(day) FILTER (filled) AS first_day, max(day) FILTER (filled) AS last_day,

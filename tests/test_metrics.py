@@ -119,3 +119,13 @@ def test_reconciliation_copes_with_a_zero_and_a_constant_side_and_can_be_rerun(s
         summary = finance.finance_reconciliation(spark, raw.root, warehouse.location.path)
         assert values(summary) == [(2, 25.0, 25.0, 25.0, None)]
     assert values(warehouse.read("reconciliation.legacy_comparison"), "pct_diff") == [25.0, None]
+
+
+def test_source_comparability_keeps_every_decimal(spark, tables):
+    orders = [
+        order("R1", source_system="ERP_WEB", order_value_gross=4e-07),
+        order("R2", source_system="SFA_MOBILE", order_value_gross=8e-07),
+    ]
+    result = queries.order_source_comparability(spark, tables(sales_order_header=orders).root)
+    assert values(result, "mean_value") == pytest.approx([4e-07, 8e-07], rel=1e-9, abs=0)
+    assert values(result, "value_ratio") == pytest.approx([0.5, 2.0])

@@ -96,3 +96,8 @@ def test_quarantine_loses_and_changes_no_row(spark, awkward_dir, warehouse):
     queries.pos_contract_quarantine(spark, awkward_dir, warehouse.location.path)
     stored = warehouse.read(ACCEPTED_TABLE).unionByName(warehouse.read(QUARANTINE_TABLE).drop("reasons"))
     assert_matches(stored, TableFolder(spark, awkward_dir).read(POS))
+
+
+def test_an_empty_feed_still_has_its_columns_profiled(spark, tables):
+    profile = queries.feed_schema_drift_profile(spark, tables().root).where("column_name = 'txn_id'")
+    assert values(profile) == [(POS, "txn_id", 0, 0, None, None, 0, False, False)]
