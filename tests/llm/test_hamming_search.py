@@ -24,7 +24,8 @@ def test_neighbours_equal_brute_force_when_a_third_of_the_codes_are_one(spark, w
 
 
 def test_odd_rows_take_no_part_and_few_rows_give_few_neighbours(spark):
-    rows = spark.createDataFrame([(1, b"a"), (1, b"a"), (2, b"c"), (3, None), (4, b""), (None, b"a"), (5, b"aa")], CODES)
+    codes = [(1, b"a"), (1, b"a"), (2, b"c"), (3, None), (4, b""), (None, b"a"), (5, b"aa")]
+    rows = spark.createDataFrame(codes, CODES)
     assert values(nearest_codes(rows.where("id <> 2"), rows, k=3)) == [(1, 1, 1, 0), (1, 2, 2, 1), (5, 1, 5, 0)]
     assert nearest_codes(rows, rows.limit(0), k=3).count() == 0
 

@@ -31,11 +31,13 @@ def test_clauses_are_weighed_by_target_negation_and_report(text, weights):
 
 
 def test_held_out_labels_are_predicted(spark, data_root):
-    folder = str(data_root / "sf0.01")
-    judged = queries.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    folder = str(data_root / "sf0.1")
+    labels = read_table(spark, folder, "labels")
+    judged = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
+    # Some sample texts are labelled toxic without holding any insult.
     assert flagged[1] > 0.9
-    assert flagged[0] < 0.02
+    assert flagged[0] < 0.01
 
 
 def test_odd_rows_are_kept_and_abuse_at_the_end_of_a_long_text_is_found(spark):
