@@ -19,6 +19,7 @@ PARCEL_SCHEMA = "bucket int, keys binary, values binary"
 RECORDS_PER_BUCKET = 1 << 20
 _FEWEST_BITS = 3
 _NOWHERE = -1
+_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -50,13 +51,22 @@ class Buckets:
 
 
 def pack(bucket: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """Parcels of records that are ordered by ``bucket``."""
+    """Parcels of records that are ordered by ``bucket``. Their rows of ``values`` repeat, so they are compressed."""
     bounds = run_bounds(bucket)
+    rows = [pa.compress(own.as_buffer(), _CODEC, asbytes=True) for own in to_binary(values, bounds)]
     return pa.record_batch(
-        {"bucket": bucket[bounds[:-1]], "keys": to_binary(keys, bounds), "values": to_binary(values, bounds)}
+        {"bucket": bucket[bounds[:-1]], "keys": to_binary(keys, bounds), "values": pa.array(rows, pa.binary())}
     )
 
 
+def unpack(parcels: pa.Table, dtype: type, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of parcels that :func:`pack` has made, and their rows of ``width`` values."""
+    keys, bounds = from_binary(parcels["keys"], np.uint64)
+    sizes = (np.diff(bounds) * width * np.dtype(dtype).itemsize).tolist()
+    rows = b"".join(pa.decompress(own.as_buffer(), size, _CODEC) for own, size in zip(parcels["values"], sizes))
+    return keys, np.frombuffer(rows, dtype).reshape(-1, width)
+
+
 def pack_for_matching(buckets: Buckets, routes: np.ndarray, keys: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
     """Parcels from which :func:`repeated` can tell the ``places`` whose key occurs more than once.
 

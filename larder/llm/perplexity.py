@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import from_binary, sum_by_key
+from larder.llm.arrays import sum_by_key
 from larder.llm.corpus import text_bytes, texts_of
 from larder.llm.files import make_mappable
 from larder.llm.hash_arrays import HashArray, ShardedHashArray
 from larder.llm.kneser_ney import COUNT, DISCOUNTED, Order, Sentences, count_spectrum, settled, tally
-from larder.llm.parcels import PARCEL_SCHEMA, Buckets, pack
+from larder.llm.parcels import PARCEL_SCHEMA, Buckets, pack, unpack
 from larder.llm.tasks import map_texts
 from larder.llm.words import BYTES_PER_WORD, Words
 from larder.llm.workspace import lean_jobs
@@ -111,8 +111,7 @@ def _count_order(texts: DataFrame, length: int, longer: Order | None, buckets: B
         return pack(buckets.of(keys), keys, sums.astype(np.float32))
 
     def store(parcels: pa.Table) -> pa.Table:
-        partial_sums = from_binary(parcels["values"], np.float32)[0].reshape(-1, width)
-        keys, sums = sum_by_key(from_binary(parcels["keys"], np.uint64)[0], partial_sums)
+        keys, sums = sum_by_key(*unpack(parcels, np.float32, width))
         rows, bucket = settled(sums), parcels["bucket"][0].as_py()
         name = HashArray.of(keys << buckets.bits, rows).write(folder, f"{bucket:06d}")
         return pa.table({"bucket": [bucket], "file": [name], "spectrum": [count_spectrum(rows)]})
