@@ -92,7 +92,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"larder: {error}", file=sys.stderr)
         return 1
     if result is not None and args.csv:
-        print(export_csv(result, args.csv))
+        print(export_csv(result, args.csv, args.csv_name))
     elif result is not None:
         result.orderBy(*result.columns).show(args.rows, truncate=False)
     return 0
@@ -131,6 +131,12 @@ def _status(spark: SparkSession, args: Args) -> DataFrame:
     return build.build_status(Warehouse(spark, args.warehouse))
 
 
+def _register(spark: SparkSession, args: Args) -> DataFrame:
+    """Offer the tables to other Spark applications, as views in a database that all later jobs keep current."""
+    Warehouse(spark, args.warehouse).register(args.database)
+    return spark.sql(f"SHOW VIEWS IN `{args.database}`").where("NOT isTemporary").drop("isTemporary")
+
+
 def _superseded(spark: SparkSession, args: Args) -> None:
     """List the folders that no table uses any more, for a retention job to remove."""
     for table in Warehouse(spark, args.warehouse).tables():
@@ -211,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     day, probe = date.fromisoformat, validation.KNOWN_OUTAGE
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     deep_check = {"action": "store_true", "help": "decode all data, to find damage that footers do not show"}
+    export_name = {"metavar": "TABLE", "help": "with --csv: a catalog table that always shows the latest export"}
 
     def command(run: Callable[[SparkSession, Args], DataFrame | None], *places: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
@@ -220,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--conf", **assignments, help="a Spark setting")
         sub.add_argument("--csv", metavar="FOLDER", help="export the whole result as CSV")
         sub.add_argument("--rows", type=int, default=50, help="rows to show (default: %(default)s)")
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=run, csv_name=None)
         return sub
 
     sub = command(_validate, "raw")
@@ -239,18 +246,21 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--verify-pages", **deep_check)
 
     command(_status, "warehouse")
+    command(_register, "warehouse").add_argument("database", help="its name in Spark's catalog")
     command(_superseded, "warehouse")
     command(_compact, "warehouse").add_argument("--min-writes", type=int, default=16, help="writes that a day lies in")
     commands.add_parser("catalogue", help="Print the definitions of the governed metrics.")
 
     sub = command(_metric, "warehouse")
     sub.add_argument("name", choices=catalogue.METRICS)
+    sub.add_argument("--csv-name", **export_name)
     sub.add_argument("--start", type=day, required=True)
     sub.add_argument("--end", type=day, required=True)
 
     sub = command(_report, "data")
     sub.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     sub.add_argument("--set", **assignments, help="a parameter of the report, such as as_of=2026-01-05")
+    sub.add_argument("--csv-name", **export_name)
 
     command(_sql, "warehouse").add_argument("statements", nargs="+")
 

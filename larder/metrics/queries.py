@@ -92,10 +92,13 @@ def result_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sales_extract_csv_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+def sales_extract_csv_export(
+    spark: SparkSession, data_dir: str, export_dir: str | None = None, catalog_name: str | None = None
+) -> DataFrame:
     """Export all sale lines as CSV, in place of an earlier export, and return them as read back."""
     models, export_dir = open_models(spark, data_dir), export_dir or scratch_folder(spark, "export")
-    export_csv(sales.sales_extract(models.read("stg_pos_transactions"), models.read("dim_outlet")), export_dir)
+    lines = sales.sales_extract(models.read("stg_pos_transactions"), models.read("dim_outlet"))
+    export_csv(lines, export_dir, catalog_name)
     return read_export(spark, export_dir)
 
 

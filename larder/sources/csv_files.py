@@ -20,6 +20,8 @@ _DIALECT = {
 # In a result of one column a null would be a blank line, which CSV writers and readers skip, so it is spelled out.
 _LONE_NULL = "\\N"
 
+_EXPORT_COMMENT = "The current CSV export of a larder job"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, one per partition, each starting with the header."""
@@ -46,18 +48,27 @@ def scan_csv(
     return _reader(spark).schema(StructType(fields)).csv(path).toDF(*names).select(*types)
 
 
-def export_csv(rows: DataFrame, folder: str) -> str:
+def export_csv(rows: DataFrame, folder: str, catalog_name: str | None = None) -> str:
     """Make ``rows`` the current export in ``folder``, in place of any earlier one, and return its path.
 
     The files go to a new subfolder that becomes current only when they are complete. A failed export
     therefore leaves the earlier one usable, and nothing that was in ``folder`` is ever overwritten.
+
+    ``catalog_name`` is a table that other Spark applications can read; it always shows the latest export.
     """
-    root = Location(rows.sparkSession, folder)
+    spark = rows.sparkSession
+    if catalog_name and spark.catalog.tableExists(catalog_name):
+        is_export = spark.catalog.getTable(catalog_name).description == _EXPORT_COMMENT
+        if not is_export or spark.table(catalog_name).dtypes != rows.dtypes:
+            raise ValueError(f"{catalog_name} exists and is not an export with these columns")
+    root = Location(spark, folder)
     journal = Journal(root / "_exports")
     number = journal.last_number() + 1
     name = f"export-{number:06d}-{uuid.uuid4().hex[:8]}"
     write_csv(rows, (root / name).path)
     journal.add(number, {"folder": name, "schema": rows.schema.jsonValue()})
+    if catalog_name:
+        _point_at(root / name, catalog_name, rows.schema)
     return (root / name).path
 
 
@@ -72,12 +83,25 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     return _reader(spark).options(**_own_options(schema)).csv((root / export["folder"]).path, schema)
 
 
+def _point_at(export: Location, catalog_name: str, schema: StructType) -> None:
+    spark = export.spark
+    if spark.catalog.tableExists(catalog_name):
+        spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {path}", name=catalog_name, path=export.uri())
+    else:
+        options = {name: str(value) for name, value in (_read_options() | _own_options(schema)).items()}
+        spark.catalog.createTable(catalog_name, export.uri(), "csv", schema, _EXPORT_COMMENT, **options)
+
+
 def _own_options(schema: StructType) -> dict[str, str]:
     """What is known about files written here, and so need not be detected."""
     return {"lineSep": "\n", "nullValue": _LONE_NULL} if len(schema) == 1 else {"lineSep": "\n"}
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_read_options())
+
+
+def _read_options() -> dict[str, str | bool]:
     # Spark reads both an empty field and text equal to nullValue as null. With a nullValue that no
     # text can equal, a quoted empty field stays empty text.
-    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    return _DIALECT | {"multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}

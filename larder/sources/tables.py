@@ -4,6 +4,9 @@ A write never touches existing files. Spark fills a new folder, and only then do
 name the writes that now make up the table. So readers never see a half-written table, a job may
 read the table that it is changing, and a job that stops at any point can simply be run again.
 
+The files lie in a hidden folder, so that a reader who is pointed at the table's folder fails instead of
+counting old versions too. Other Spark applications read a table by its catalog name.
+
 Each table has one writer at a time. Nothing is deleted here: :meth:`Table.superseded_folders`
 lists what a retention job may remove once no reader needs it.
 """
@@ -18,14 +21,16 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from larder.operators.changelog import without_deletes
+from larder.operators.changelog import DELETED, without_deletes
 from larder.operators.frames import empty_frame
 from larder.sources.storage import Journal, Location
 
 _WRITE_ID = "write_id"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-Days = Collection[date | None]
+# A table that is kept by key has bucket numbers where others have dates.
+Day = date | int | None
+Days = Collection[Day]
 
 
 @dataclass(frozen=True)
@@ -33,7 +38,7 @@ class Write:
     """One write, and the days whose rows in it still count. A table without days has only None."""
 
     id: str
-    days: list[date | None]
+    days: list[Day]
 
 
 @dataclass(frozen=True)
@@ -52,16 +57,21 @@ class Version:
         return StructType.fromJson(self.schema).names if self.schema else []
 
     @property
-    def pieces(self) -> set[tuple[str, date | None]]:
+    def pieces(self) -> set[tuple[str, Day]]:
         """Each pair of a write's id and a day that counts in it."""
         return {(write.id, day) for write in self.writes for day in write.days}
 
 
 class Table:
-    """A stored table. If it has a ``day_column``, single days can be read and replaced."""
+    """A stored table. If it has a ``day_column``, single days can be read and replaced.
+
+    With a ``catalog_name``, each write ends by pointing that view at the new rows.
+    """
 
-    def __init__(self, location: Location) -> None:
+    def __init__(self, location: Location, catalog_name: str | None = None) -> None:
         self.location = location
+        self.catalog_name = catalog_name
+        self._files = location / "_files"
         self._journal = Journal(location / "_versions")
 
     def version(self, number: int | None = None) -> Version:
@@ -71,18 +81,18 @@ class Table:
             return Version()
         entry = self._journal.read(number)
         for write in entry["writes"]:
-            write["days"] = [day and date.fromisoformat(day) for day in write["days"]]
+            write["days"] = [day and _parse_day(str(day)) for day in write["days"]]
         return Version(**entry | {"writes": [Write(**write) for write in entry["writes"]]})
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return self._journal.last_number() > 0
 
-    def days(self) -> set[date | None]:
+    def days(self) -> set[Day]:
         """The days that have rows."""
         return {day for _, day in self.version().pieces}
 
-    def days_changed_since(self, number: int) -> set[date | None]:
+    def days_changed_since(self, number: int) -> set[Day]:
         """The days that were written or dropped after version ``number``."""
         return {day for _, day in self.version().pieces ^ self.version(number).pieces}
 
@@ -101,7 +111,7 @@ class Table:
             return empty_frame(spark, schema)
         folders = (self._day_folder(write, day_column, day).path for write in writes for day in write.days)
         reader = spark.read.schema(StructType(schema.fields[:]).add(_WRITE_ID, "string"))
-        return reader.option("basePath", self.location.path).parquet(*folders).select(*schema.names)
+        return reader.option("basePath", self._files.path).parquet(*folders).select(*schema.names)
 
     def replace(self, rows: DataFrame, day_column: str | None = None, marks: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the table's whole content."""
@@ -121,7 +131,7 @@ class Table:
         if not current.number or (writes, marks) != (current.writes, current.marks):
             self._publish(Version(current.number + 1, rows.schema.jsonValue(), day_column, writes, marks))
 
-    def compact(self, min_writes: int = 2) -> set[date | None]:
+    def compact(self, min_writes: int = 2) -> set[Day]:
         """Gather up each day that lies in at least ``min_writes`` writes, and return those days.
 
         No row changes, but the days count as written, so the next load recomputes what is derived from them.
@@ -146,10 +156,30 @@ class Table:
         if current.number and (current.day_column != day_column or set(current.columns) != set(rows.columns)):
             raise self._foreign_writer()
 
+    def register(self) -> None:
+        """Point ``catalog_name`` at the current rows. The view names only Parquet folders, so it needs no package."""
+        version = self.version()
+        types = {_quoted(column.name): column.dataType.simpleString() for column in StructType.fromJson(version.schema)}
+        visible = {name: kind for name, kind in types.items() if not name.startswith("`_")}
+
+        def rows_of(write: Write) -> str:
+            conditions = [f"NOT {DELETED}"] if DELETED in version.columns else []
+            if version.day_column:
+                day = _quoted(version.day_column)
+                days = ", ".join(f"CAST('{one}' AS {types[day]})" for one in write.days if one is not None)
+                conditions.append(f"({day} IN ({days or 'NULL'}) OR {day} IS NULL AND {None in write.days})")
+            columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in visible.items())
+            folder = _quoted(self._folder(write.id).uri())
+            return f"SELECT {columns} FROM parquet.{folder} WHERE {' AND '.join(conditions) or 'true'}"
+
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in visible.items())
+        rows = " UNION ALL ".join(map(rows_of, version.writes)) or f"SELECT {nulls} LIMIT 0"
+        self.location.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name} AS {rows}")
+
     def superseded_folders(self) -> list[str]:
         """The folders of earlier versions and of stopped writes. Ask only while the table's writer is idle."""
         current = self.version()
-        unused = {self.location / name for name in self.location.names() if name.startswith(f"{_WRITE_ID}=")}
+        unused = {self._files / name for name in self._files.names()}
         for write in current.writes:
             folder = self._folder(write.id)
             unused.remove(folder)
@@ -167,22 +197,33 @@ class Table:
             return [Write(write_id, [None])]
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
         rows.hint("rebalance", day_column).write.partitionBy(day_column).parquet(folder.path)
-        values = (day_folder.partition("=")[2] for day_folder in folder.names())
-        days = [None if value == _NULL_DAY else date.fromisoformat(value) for value in values]
+        days = [_parse_day(day_folder.partition("=")[2]) for day_folder in folder.names()]
         return [Write(write_id, days)] if days else []
 
     def _folder(self, write_id: str) -> Location:
-        return self.location / f"{_WRITE_ID}={write_id}"
+        return self._files / f"{_WRITE_ID}={write_id}"
 
-    def _day_folder(self, write: Write, day_column: str | None, day: date | None) -> Location:
+    def _day_folder(self, write: Write, day_column: str | None, day: Day) -> Location:
         folder = self._folder(write.id)
-        return folder / f"{day_column}={day or _NULL_DAY}" if day_column else folder
+        return folder / f"{day_column}={_NULL_DAY if day is None else day}" if day_column else folder
 
     def _foreign_writer(self) -> ValueError:
         return ValueError(f"{self.location.path} was written by another kind of job, so this one cannot add to it")
 
     def _publish(self, version: Version) -> None:
         self._journal.add(version.number, asdict(version))
+        if self.catalog_name:
+            self.register()
+
+
+def _parse_day(text: str) -> Day:
+    if text == _NULL_DAY:
+        return None
+    return int(text) if text.isdigit() else date.fromisoformat(text)
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def _narrowed(writes: Iterable[Write], days: Days, keep: bool) -> list[Write]:

@@ -1,9 +1,11 @@
 """The folder that holds all stored tables."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.scratch import scratch_folder
-from larder.sources.storage import Location
+from larder.sources.storage import Journal, Location
 from larder.sources.tables import Table
 
 
@@ -16,16 +18,40 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.location = Location(spark, root or scratch_folder(spark, "warehouse"))
+        self._registrations = Journal(self.location / "_catalog")
+
+    @cached_property
+    def database(self) -> str | None:
+        """The database of Spark's catalog that shows the tables, if one was ever registered."""
+        if not (number := self._registrations.last_number()):
+            return None
+        database = self._registrations.read(number)["database"]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        return database
+
+    def register(self, database: str) -> None:
+        """Offer every table as ``<database>.<table>`` in Spark's catalog.
+
+        The warehouse remembers the name, so all later builds, loads and streams keep those views current.
+        """
+        if not (database.isascii() and database.isidentifier()):
+            raise ValueError(f"{database!r} is no name for a database")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        if database != self.database:
+            self._registrations.add(self._registrations.last_number() + 1, {"database": database})
+            self.database = database
+        for table in filter(Table.exists, self.tables()):
+            table.register()
 
     def table(self, name: str) -> Table:
         """The table of that name, whether or not it has been built."""
         layer, table = name.split(".")
-        return Table(self.location / layer / table)
+        return Table(self.location / layer / table, self.database and f"`{self.database}`.`{table}`")
 
     def tables(self) -> list[Table]:
         """The tables of all layers."""
-        layers = [self.location / layer for layer in self.location.names()]
-        return [Table(layer / name) for layer in layers for name in layer.names()]
+        layers = self.location.names()
+        return [self.table(f"{layer}.{name}") for layer in layers for name in (self.location / layer).names()]
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
