@@ -27,8 +27,10 @@ class Derived:
     masters: Mapping[str, Table] = field(default_factory=dict)
 
     def stale_days(self) -> set[date | None]:
-        """The days that changed in the source since the table was last refreshed."""
-        return self.source.days_changed_since(self.table.version().marks.get(_SOURCE_VERSION, 0))
+        """The days that changed in the source since the table was last refreshed; after a full build, all."""
+        if (seen := self.table.version().marks.get(_SOURCE_VERSION)) is None:
+            return self.source.days() | self.table.days()
+        return self.source.days_changed_since(seen)
 
     def unseen_records(self, master: str) -> DataFrame:
         """A master's records, deletes included, from all loads merged since the table was last refreshed."""

@@ -1,26 +1,30 @@
-"""Merging arrivals into a stored table that is kept by day.
+"""Merging arrivals into a stored table that is kept by day or by key bucket.
 
-A merge finds the rows that really change, adds them, and rewrites only the days from which a stored row
-has to go. Its outcome depends on the set of records seen and on nothing else, so arrivals may be merged
-in any order, and merging them again writes nothing.
+A merge finds the rows that really change, adds them, and rewrites only the days or buckets from which a stored
+row has to go. Its outcome depends on the set of records seen and on nothing else, so arrivals may be merged
+in any order, and merging them again writes nothing. The first merge after a full build lays the table out anew.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.times import month_of
 from larder.operators.changelog import close_versions
 from larder.operators.dedup import dedup_by_key
 from larder.operators.frames import distinct_days, join_groups, stack
 from larder.scratch import saved_briefly
 from larder.sources.tables import Table
 
-# A history is kept by the month in which a version ended. Open versions lie together, and the
-# settled past is rewritten only when a record arrives for it.
-CLOSED_IN = "_closed_in"
+KEY_BUCKET = "_key_bucket"
+HISTORY_BUCKETS = 64
+
+# Rows from a full build count as brought by this load.
+BUILD_LOAD = 0
+_LOAD_STAMPS = ("first_load", "kept_load")
 
 
 def merge_best(
@@ -34,55 +38,74 @@ def merge_best(
     """Keep, for each key, whichever row comes first in ascending ``precedence``; on a tie, the stored one.
 
     A row that replaces another inherits its ``keep_stored`` columns. To find rivals, only the key and
-    precedence columns of the table are read, and only within the arrivals' range of the first key. Where
-    ids grow with time, Parquet statistics then skip all older history.
+    precedence columns of the table are read, and only within the arrivals' :func:`key_ranges`. Where ids
+    grow with time, Parquet statistics then skip all other history.
     """
     best = dedup_by_key(arrivals, keys, precedence)
     if not table.exists():
         table.amend(best, day_column)
         return
-    table.check_fits(arrivals, day_column)
+    _take_over(table, arrivals, day_column)
     keys, rank = list(keys), F.struct(*(part.alias(f"_{position}") for position, part in enumerate(precedence)))
-    in_range = F.col(keys[0]).between(*arrivals.agg(F.min(keys[0]), F.max(keys[0])).first())
-    rivals = table.stored().where(in_range).select(*keys, rank.alias("stored_rank"), day_column, *keep_stored)
     verdict = F.struct((F.col("rank") < F.col("stored_rank")).alias("is_replaced"), day_column, *keep_stored)
-    contests = best.select(*keys, rank.alias("rank")).join(rivals, keys).select(*keys, verdict.alias("_stored"))
-    with saved_briefly(contests) as verdicts:
-        winners = (
-            best.join(verdicts, keys, "left")
-            .where(F.col("_stored").isNull() | F.col("_stored.is_replaced"))
-            .withColumns({name: F.coalesce(F.col("_stored")[name], name) for name in keep_stored})
-        )
-        losers = verdicts.where("_stored.is_replaced").select(*keys, f"_stored.{day_column}")
-        _exchange_rows(table, losers, winners.drop("_stored"), keys, day_column)
-
-
-def merge_history(table: Table, arrivals: DataFrame, key: str, marks: Mapping[str, Any] | None = None) -> None:
-    """Splice newly arrived open versions, deletes included, into a stored version history.
-
-    Only the keys that ``arrivals`` names are replayed. A late version shortens the one stored before it
-    and ends at the next record, even if that is a delete from an earlier merge. ``marks`` are published with
-    the changes, if there are any.
+    with saved_briefly(best) as batch:
+        near = reduce(or_, (F.col(keys[0]).between(*ends) for ends in key_ranges(batch, keys[0])), F.lit(False))
+        rivals = table.stored().where(near).select(*keys, rank.alias("stored_rank"), day_column, *keep_stored)
+        contests = batch.select(*keys, rank.alias("rank")).join(rivals, keys).select(*keys, verdict.alias("_stored"))
+        with saved_briefly(contests) as verdicts:
+            winners = (
+                batch.join(verdicts, keys, "left")
+                .where(F.col("_stored").isNull() | F.col("_stored.is_replaced"))
+                .withColumns({name: F.coalesce(F.col("_stored")[name], name) for name in keep_stored})
+            )
+            losers = verdicts.where("_stored.is_replaced").select(*keys, f"_stored.{day_column}")
+            _exchange_rows(table, losers, winners.drop("_stored"), keys, day_column)
+
+
+def key_ranges(rows: DataFrame, key: str, about: int = 64) -> list[tuple[Any, Any]]:
+    """Ranges, lowest to highest value, that together hold every non-null ``key``: ``about`` so many, or fewer.
+
+    Keys are grouped by the longest prefix that gives so few groups. A stray old key therefore gets a range of
+    its own instead of widening that of the new ones.
     """
-    identity = [key, "version_seq"]
+    keyed = rows.where(F.col(key).isNotNull())
+    text = F.col(key).cast("string")
+    lengths = keyed.select(text.alias("text"), F.explode(F.sequence(F.lit(0), F.length(text))).alias("length"))
+    prefixes = lengths.groupBy("length").agg(F.approx_count_distinct(F.left("text", "length")).alias("groups"))
+    too_long = prefixes.where(F.col("groups") > about).agg(F.min("length")).first()[0]
+    group = text if too_long is None else F.left(text, F.lit(too_long - 1))
+    return sorted(tuple(row[1:]) for row in keyed.groupBy(group).agg(F.min(key), F.max(key)).collect())
 
-    def closed(versions: DataFrame) -> DataFrame:
-        return close_versions(versions, key).withColumn(CLOSED_IN, month_of("valid_to"))
 
+def merge_history(
+    table: Table, arrivals: DataFrame, key: str, marks: Mapping[str, Any] | None = None, buckets: int = HISTORY_BUCKETS
+) -> None:
+    """Splice newly arrived open versions, deletes included, into a stored version history.
+
+    Only the keys that ``arrivals`` names are replayed, and only their hash buckets are read or rewritten; the
+    first merge fixes the number of ``buckets``. A late version shortens the one stored before it and ends at the
+    next record, even if that is a delete from an earlier merge. ``marks`` are published with the changes, if
+    there are any.
+    """
+    identity, layout = [key, "version_seq"], {"buckets": table.version().marks.get("buckets", buckets)}
+    marks = {**(marks or {}), **layout}
+    bucket = F.pmod(F.xxhash64(key), F.lit(layout["buckets"])).cast("int")
+    arrivals = arrivals.withColumn(KEY_BUCKET, bucket)
     if not table.exists():
-        table.amend(closed(arrivals.dropDuplicates(identity)), CLOSED_IN, marks=marks)
+        table.amend(close_versions(arrivals.dropDuplicates(identity), key), KEY_BUCKET, marks=marks)
         return
-    table.check_fits(closed(arrivals), CLOSED_IN)
-    named = join_groups(table.stored(), arrivals.select(key).distinct(), [key], "left_semi")
-    known = named.withColumn("_stored", F.struct("valid_to", CLOSED_IN))
+    _take_over(table, arrivals, KEY_BUCKET, {KEY_BUCKET: bucket}, layout)
+    stored = table.stored(distinct_days(arrivals, KEY_BUCKET))
+    named = join_groups(stored, arrivals.select(key).distinct(), [key], "left_semi")
+    known = named.withColumn("_stored", F.struct("valid_to"))
     records = dedup_by_key(stack([known, arrivals]), identity, [F.col("_stored").isNull()])
     is_known = F.col("_stored").isNotNull()
     is_unchanged = is_known & F.col("valid_to").eqNullSafe(F.col("_stored.valid_to"))
-    with saved_briefly(closed(records).where(~is_unchanged)) as changes:
+    with saved_briefly(close_versions(records, key).where(~is_unchanged)) as changes:
         if changes.isEmpty():
             return
-        outdated = changes.where(is_known).select(*identity, f"_stored.{CLOSED_IN}")
-        _exchange_rows(table, outdated, changes.drop("_stored"), identity, CLOSED_IN, marks)
+        outdated = changes.where(is_known).select(*identity, KEY_BUCKET)
+        _exchange_rows(table, outdated, changes.drop("_stored"), identity, KEY_BUCKET, marks)
 
 
 def merge_new(table: Table, arrivals: DataFrame, identity: Sequence[str], day_column: str) -> None:
@@ -91,12 +114,29 @@ def merge_new(table: Table, arrivals: DataFrame, identity: Sequence[str], day_co
     ``arrivals`` holds each identity once, and the identity decides the day, so only the arrivals' days are read.
     """
     if table.exists():
-        table.check_fits(arrivals, day_column)
+        _take_over(table, arrivals, day_column)
         stored = table.stored(distinct_days(arrivals, day_column))
         arrivals = join_groups(arrivals, stored, identity, "left_anti")
     table.amend(arrivals, day_column)
 
 
+def _take_over(
+    table: Table,
+    arrivals: DataFrame,
+    day_column: str,
+    added: Mapping[str, Column] | None = None,
+    marks: Mapping[str, Any] | None = None,
+) -> None:
+    """Lay out a table from a full build by ``day_column``, and fail on any other that ``arrivals`` do not fit."""
+    current = table.version()
+    if current.day_column is None:
+        stamps = {name: F.lit(BUILD_LOAD) for name in _LOAD_STAMPS if name in arrivals.columns}
+        rows = table.stored().withColumns({**stamps, **(added or {})})
+        if set(rows.columns) == set(arrivals.columns):
+            table.replace(rows, day_column, {**current.marks, **(marks or {}), "load": BUILD_LOAD})
+    table.check_fits(arrivals, day_column)
+
+
 def _exchange_rows(
     table: Table,
     outgoing: DataFrame,

@@ -27,6 +27,7 @@ class Model:
     """A table, named after the function that computes it from ``inputs``: raw inputs or other models.
 
     It is stored by ``day_column``. Where that is the arrival day, ``event_time`` is the time that periods refer to.
+    ``with_deletes`` computes the same rows and, beside them, the hidden deletes that are stored for later loads.
     """
 
     layer: str
@@ -34,6 +35,7 @@ class Model:
     inputs: tuple[str, ...]
     day_column: str | None = None
     event_time: str | None = None
+    with_deletes: Callable[..., DataFrame] | None = None
 
     @property
     def name(self) -> str:
@@ -46,19 +48,23 @@ class Model:
         Spark skips Parquet files by their range of dates but not of zoneless times, so an ``event_time``
         gets a hidden date beside it.
         """
-        rows = self.compute(*inputs)
+        rows = (self.with_deletes or self.compute)(*inputs)
         return rows.withColumn(_EVENT_DATE, date_of(self.event_time)) if self.event_time else rows
 
 
+def _history(compute: Callable[[DataFrame], DataFrame], log: str) -> Model:
+    return Model(CLEAN, compute, (log,), with_deletes=partial(clean.master_versions, key=schemas.LOG_KEYS[log]))
+
+
 MODELS = {
     model.name: model
     for model in (
         Model(STAGING, staging.stg_pos_transactions, (schemas.POS,)),
         Model(STAGING, staging.stg_reefer_telemetry, (schemas.TELEMETRY,)),
         Model(STAGING, staging.stg_wms_scan_events, (schemas.SCANS,)),
-        Model(CLEAN, clean.dim_outlet, (schemas.OUTLET_LOG,)),
-        Model(CLEAN, clean.dim_product, (schemas.PRODUCT_LOG,)),
-        Model(CLEAN, clean.orders_current, (schemas.ORDER_LOG,)),
+        _history(clean.dim_outlet, schemas.OUTLET_LOG),
+        _history(clean.dim_product, schemas.PRODUCT_LOG),
+        Model(CLEAN, clean.orders_current, (schemas.ORDER_LOG,), with_deletes=clean.last_order_states),
         Model(MARTS, marts.dim_date, (schemas.CALENDAR,)),
         Model(MARTS, marts.dim_warehouse, (schemas.SITES,)),
         Model(MARTS, marts.dim_carrier, (schemas.CARRIERS,)),

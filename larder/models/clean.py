@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from larder.conventions import FREIGHT_INFLATED_SOURCE
 from larder.functions.times import parse_date, parse_time
-from larder.operators.changelog import DELETED, is_delete, latest_records, scd2_history, without_deletes
+from larder.operators.changelog import (
+    DELETED,
+    close_versions,
+    is_delete,
+    latest_records,
+    open_versions,
+    scd2_history,
+    without_deletes,
+)
 
 
 def dim_outlet(log: DataFrame) -> DataFrame:
@@ -18,6 +26,11 @@ def dim_product(log: DataFrame) -> DataFrame:
     return scd2_history(log.drop("extract_date"), "sku_code")
 
 
+def master_versions(log: DataFrame, key: str) -> DataFrame:
+    """A master's history as it is stored: with its deletes, which a later load needs to place late records."""
+    return close_versions(open_versions(log.drop("extract_date")), key)
+
+
 def order_states(records: DataFrame) -> DataFrame:
     """The state that each order record describes, typed, with deletes flagged and ``__seq`` kept for merges.
 
@@ -34,10 +47,15 @@ def order_states(records: DataFrame) -> DataFrame:
     ).drop("__op", "__op_ts", "extract_date")
 
 
+def last_order_states(log: DataFrame) -> DataFrame:
+    """Current orders as they are stored: with their deletes, so that a later load cannot bring one back."""
+    return order_states(latest_records(log, "order_number", order_by=["__seq"]))
+
+
 def orders_current(log: DataFrame) -> DataFrame:
     """The current state of every order that is not deleted.
 
     Only the sequence number orders this log: a delete carries the time of its order's insert, so by
     time it would lose to every update.
     """
-    return without_deletes(order_states(latest_records(log, "order_number", order_by=["__seq"])))
+    return without_deletes(last_order_states(log))

@@ -6,6 +6,7 @@ import pytest
 
 from larder.incremental import loads, sales
 from larder.incremental.backfill import backfill_telemetry
+from larder.incremental.merge import key_ranges
 from larder.incremental.queries import (
     LOAD_CUTS,
     daily_sales_restatements,
@@ -14,8 +15,9 @@ from larder.incremental.queries import (
 )
 from larder.incremental.refresh import refresh_warehouse
 from larder.models.catalog import MODELS, derive, materialize, table_of
+from larder.plans.build import build_tables
 from larder.sources.raw import TableFolder
-from larder.sources.schemas import TELEMETRY
+from larder.sources.schemas import DAY_COLUMNS, TELEMETRY
 from larder.sources.screening import screen
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches, duck, values
@@ -53,11 +55,40 @@ def test_loads_give_the_same_warehouse_as_a_full_build_and_may_overlap(spark, aw
         assert_matches(stored, duck(awkward_dir, f"FROM {name}"))
 
 
-def test_a_table_from_a_full_build_has_forgotten_its_deletes_and_is_not_merged_into(tables, warehouse):
-    raw = tables(sales_order_header=[order("R1")])
-    materialize(raw, warehouse, ["orders_current"])
-    with pytest.raises(ValueError, match="another kind of job"):
-        loads.load_orders(raw, warehouse, SECOND)
+def test_a_full_build_and_a_load_give_what_a_full_build_over_both_would(tables, warehouse):
+    records = awkward_tables(seed=1)
+    early = {feed: [row for row in records[feed] if row[column] < SECOND.start] for feed, column in DAY_COLUMNS.items()}
+    build_tables(tables(**records | early), warehouse)
+    raw = tables(**records)
+    refresh_warehouse(raw, warehouse, SECOND)
+    for name in MODELS:
+        assert_matches(table_of(warehouse, name).read().drop("first_load", "kept_load"), duck(raw.root, f"FROM {name}"))
+
+
+def test_a_delete_from_a_full_build_holds_against_a_stale_update(tables, warehouse):
+    built = [order("R1"), order("R1", "D", seq=3), order("R2")]
+    materialize(tables(sales_order_header=built), warehouse, ["orders_current"])
+    late = [order("R1", "U", seq=2, arrived="2025-12-05"), order("R3", arrived="2025-12-05")]
+    loads.load_orders(tables(sales_order_header=late), warehouse, SECOND)
+    assert values(table_of(warehouse, "orders_current").read(), "order_number", "kept_load") == [("R2", 0), ("R3", 2)]
+
+
+def test_changing_one_outlet_rewrites_only_its_bucket(tables, warehouse):
+    inserts = [outlet("I", "2025-01-01", 1, outlet_code=f"O{number}") for number in range(640)]
+    raw, table = tables(outlet_master=[*inserts, outlet("U", "2025-12-05", 2, "MT")]), table_of(warehouse, "dim_outlet")
+    for load in (FIRST, SECOND):
+        loads.load_history(raw, warehouse, load, "dim_outlet")
+    (bucket,) = table.days_changed_since(1)
+    assert table.read([bucket]).count() < 30
+    assert (table.read().count(), table.read().where("is_current").count()) == (641, 640)
+
+
+def test_one_late_copy_does_not_widen_the_search_to_all_later_keys(spark):
+    numbers = spark.range(900_000, 905_000).union(spark.range(17, 18))
+    ranges = key_ranges(numbers.selectExpr("format_string('T%07d', id) AS txn_id"), "txn_id")
+    assert len(ranges) <= 64
+    assert (ranges[0], ranges[1][0], ranges[-1][1]) == (("T0000017", "T0000017"), "T0900000", "T0904999")
+    assert key_ranges(spark.sql("SELECT CAST(NULL AS string) AS txn_id"), "txn_id") == []
 
 
 def test_fact_refresh_rebuilds_only_affected_days_even_after_a_stop(tables, warehouse, stop_before_publishing):
