@@ -5,6 +5,7 @@ the damage, and hides passing network errors too. Here the executors list every
 footer instead, which also yields exact row counts without reading any data.
 """
 
+import io
 import logging
 import sys
 from collections.abc import Iterator, Sequence
@@ -34,8 +35,7 @@ SKIPPED_FILES_TABLE = "reports.skipped_files"
 _LISTED = "feed string, partition_dir string, path string, byte_count bigint"
 _LISTED_ARROW = pa.schema({"feed": "string", "partition_dir": "string", "path": "string", "byte_count": "int64"})
 
-# A Parquet file ends with the length of its footer and a magic word, four bytes each.
-_TRAILER_BYTES = 8
+_READ_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ def screen(raw: RawData, feeds: Sequence[str], verify_pages: bool = False) -> Sc
     """
     files = saved(_inspected_files(raw, feeds, verify_pages))
     damaged_feeds = set()
-    for file in files.where(F.col("error").isNotNull()).collect():
+    for file in files.where(F.col("error").isNotNull()).hint("rebalance").toLocalIterator():
         log.warning("Skipping unreadable file %s: %s", file.path, file.error)
         damaged_feeds.add(file.feed)
     readable = {feed: _readable_paths(raw, feed, files) for feed in damaged_feeds}
@@ -147,22 +147,38 @@ def _inspect_files(
         yield batch.append_column("error", pa.array([error for _, error in outcomes], pa.string()))
 
 
+class _WatchedFile(io.RawIOBase):
+    """An open file that remembers a failed read, since the Parquet reader reports that just as it does damage."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self.seek, self.tell, self._file = file.seek, file.tell, file
+        self.failure: OSError | None = None
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._file.read(size)
+        except OSError as error:
+            self.failure = error
+            raise
+
+
 def _inspect(storage: FileSystem, path: str, size: int | None, verify_pages: bool) -> tuple[int | None, str | None]:
-    """A file's row count or its fault.
+    """A file's row count or its fault. Pages are decoded through a small buffer, however large the file is.
 
-    Bytes are fetched first and parsed afterwards, so that a storage error fails the task, which Spark
-    retries, and is never mistaken for a damaged file.
+    A storage error fails the task, which Spark retries, and is never mistaken for a damaged file.
     """
     if size is None:
         return None, "No such file or folder"
     with storage.open_input_file(path) as file:
-        wanted = size
-        if not verify_pages and size > _TRAILER_BYTES:
-            footer_bytes = int.from_bytes(file.read_at(4, size - _TRAILER_BYTES), "little")
-            wanted = footer_bytes + _TRAILER_BYTES if footer_bytes + _TRAILER_BYTES <= size else _TRAILER_BYTES
-        content = file.read_at(wanted, size - wanted)
-    try:
-        parquet = pq.ParquetFile(pa.BufferReader(content), page_checksum_verification=True)
-        return parquet.scan_contents() if verify_pages else parquet.metadata.num_rows, None
-    except (pa.ArrowInvalid, OSError) as error:
-        return None, str(error).strip()
+        watched = _WatchedFile(file)
+        try:
+            source = pa.PythonFile(watched, "r")
+            parquet = pq.ParquetFile(source, buffer_size=_READ_BYTES, pre_buffer=False, page_checksum_verification=True)
+            return parquet.scan_contents() if verify_pages else parquet.metadata.num_rows, None
+        except (pa.ArrowInvalid, OSError) as error:
+            if watched.failure:
+                raise
+            return None, str(error).strip()
