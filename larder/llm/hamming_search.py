@@ -22,6 +22,7 @@ from larder.llm.workspace import save_result
 
 _LONGEST_SEGMENT = 16
 _CANDIDATES_AT_ONCE = 1 << 22
+_PARTITIONS_PER_TILE = 3
 
 
 def sign_code(vector: Column) -> Column:
@@ -51,21 +52,23 @@ def nearest_codes(
     spark, queries, rows = rows.sparkSession, _usable(queries), _usable(rows)
     shards = max(-(-rows.count() // rows_per_shard), spark.sparkContext.defaultParallelism)
     blocks = max(-(-queries.count() // queries_per_block), 1)
+    tile = ("shard", "block", "width")
 
     def dealt(frame: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        return frame.withColumns(
+        tiled = frame.withColumns(
             {
                 own: F.pmod(F.xxhash64("id"), F.lit(own_count)).cast("int"),
                 other: F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))),
                 "width": F.octet_length("code"),
             }
         )
+        # A tile is few bytes but much work. Left to choose by bytes, Spark would give many tiles to one task.
+        return tiled.repartition(_PARTITIONS_PER_TILE * shards * blocks, *tile)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k)
 
     ship_library(spark)
-    tile = ("shard", "block", "width")
     found = (
         dealt(queries, "block", blocks, "shard", shards)
         .groupBy(*tile)
