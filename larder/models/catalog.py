@@ -1,6 +1,7 @@
 """Which tables the warehouse holds, and what each is built from."""
 
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from larder.functions.times import date_of
 from larder.models import clean, marts, staging
 from larder.operators.changelog import without_deletes
+from larder.scratch import saved_briefly
 from larder.session import run_together
 from larder.sources import schemas
+from larder.sources.days import by_day, lies_by
 from larder.sources.raw import RawData
 from larder.sources.tables import Table
 from larder.sources.warehouse import Warehouse
@@ -20,6 +23,8 @@ from larder.sources.warehouse import Warehouse
 STAGING, CLEAN, MARTS = "staging", "clean", "marts"
 
 _EVENT_DATE = "_event_date"
+# The arrival day of readings and scans.
+SOURCE_DAY = "source_dt"
 
 
 @dataclass(frozen=True)
@@ -28,6 +33,8 @@ class Model:
 
     It is stored by ``day_column``. Where that is the arrival day, ``event_time`` is the time that periods refer to.
     ``with_deletes`` computes the same rows and, beside them, the hidden deletes that are stored for later loads.
+    A ``wide`` model is stored by a plan that shuffles less when all columns are needed. If it is ``arranged``, that
+    plan reads its inputs several times and leaves the rows partitioned by day.
     """
 
     layer: str
@@ -36,6 +43,8 @@ class Model:
     day_column: str | None = None
     event_time: str | None = None
     with_deletes: Callable[..., DataFrame] | None = None
+    wide: bool = False
+    arranged: bool = False
 
     @property
     def name(self) -> str:
@@ -48,9 +57,15 @@ class Model:
         Spark skips Parquet files by their range of dates but not of zoneless times, so an ``event_time``
         gets a hidden date beside it.
         """
-        rows = (self.with_deletes or self.compute)(*inputs)
+        rows = self.compute(*inputs, wide=True) if self.wide else (self.with_deletes or self.compute)(*inputs)
         return rows.withColumn(_EVENT_DATE, date_of(self.event_time)) if self.event_time else rows
 
+    def arrange(self, rows: DataFrame, events: DataFrame, arrival: str = SOURCE_DAY) -> DataFrame:
+        """The rows to store, partitioned for writing. They lie as the ``events`` from which they were computed do."""
+        if self.day_column is None or self.arranged:
+            return rows
+        return by_day(rows, self.day_column, SOURCE_DAY if lies_by(events, arrival) else None)
+
 
 def _history(compute: Callable[[DataFrame], DataFrame], log: str) -> Model:
     return Model(CLEAN, compute, (log,), with_deletes=partial(clean.master_versions, key=schemas.LOG_KEYS[log]))
@@ -59,8 +74,8 @@ def _history(compute: Callable[[DataFrame], DataFrame], log: str) -> Model:
 MODELS = {
     model.name: model
     for model in (
-        Model(STAGING, staging.stg_pos_transactions, (schemas.POS,)),
-        Model(STAGING, staging.stg_reefer_telemetry, (schemas.TELEMETRY,)),
+        Model(STAGING, staging.stg_pos_transactions, (schemas.POS,), wide=True),
+        Model(STAGING, staging.stg_reefer_telemetry, (schemas.TELEMETRY,), wide=True),
         Model(STAGING, staging.stg_wms_scan_events, (schemas.SCANS,)),
         _history(clean.dim_outlet, schemas.OUTLET_LOG),
         _history(clean.dim_product, schemas.PRODUCT_LOG),
@@ -68,9 +83,16 @@ MODELS = {
         Model(MARTS, marts.dim_date, (schemas.CALENDAR,)),
         Model(MARTS, marts.dim_warehouse, (schemas.SITES,)),
         Model(MARTS, marts.dim_carrier, (schemas.CARRIERS,)),
-        Model(MARTS, marts.fact_sales, ("stg_pos_transactions", "dim_outlet", "dim_product"), "business_date"),
         Model(
-            MARTS, marts.fact_cold_chain_reading, ("stg_reefer_telemetry", schemas.SITES), "source_dt", "reading_ts_utc"
+            MARTS,
+            marts.fact_sales,
+            ("stg_pos_transactions", "dim_outlet", "dim_product"),
+            "business_date",
+            wide=True,
+            arranged=True,
+        ),
+        Model(
+            MARTS, marts.fact_cold_chain_reading, ("stg_reefer_telemetry", schemas.SITES), SOURCE_DAY, "reading_ts_utc"
         ),
         Model(MARTS, marts.fact_wms_scan_event, ("stg_wms_scan_events", schemas.SITES), "event_date"),
     )
@@ -111,10 +133,26 @@ def derive(raw: RawData, name: str) -> DataFrame:
 
 def materialize(raw: RawData, warehouse: Warehouse, names: Iterable[str]) -> None:
     """Store just these models, straight from the raw input, in place of earlier ones."""
+    names = list(names)
+    if any(MODELS[name].day_column for name in names):
+        raw = raw.for_copying()
+
+    def whole(name: str) -> DataFrame:
+        if name in MODELS and MODELS[name].wide:
+            return MODELS[name].to_store(*map(whole, MODELS[name].inputs))
+        return derive(raw, name)
 
     def store(name: str) -> None:
         model = MODELS[name]
-        rows = model.to_store(*(derive(raw, source) for source in model.inputs))
-        table_of(warehouse, name).replace(rows, model.day_column)
+        with ExitStack() as scratch:
+            inputs = [whole(source) for source in model.inputs]
+            if model.arranged:
+                saves = (partial(scratch.enter_context, saved_briefly(rows)) for rows in inputs)
+                inputs = run_together(warehouse.spark, saves)
+            rows = model.to_store(*inputs)
+            if model.day_column:
+                (feed,) = MODELS[model.inputs[0]].inputs
+                rows = model.arrange(rows, raw.read(feed), schemas.DAY_COLUMNS[feed])
+            table_of(warehouse, name).replace(rows, model.day_column, arranged=True)
 
     run_together(warehouse.spark, (partial(store, name) for name in names))

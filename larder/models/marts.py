@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.conventions import BAND_HIGH_C, BAND_LOW_C
 from larder.functions.units import band_flags, to_eaches
-from larder.operators.point_in_time import point_in_time_join
+from larder.operators.point_in_time import join_histories, point_in_time_join
 
 # The outlet attributes that a sale line takes on: the name in the fact, then the name in the history.
 OUTLET_ATTRIBUTES = {
@@ -17,6 +17,7 @@ OUTLET_ATTRIBUTES = {
 }
 PRODUCT_ATTRIBUTES = ("category", "brand", "is_chilled", "gst_rate_pct")
 SITE_ATTRIBUTES = ("warehouse_name", "region_name")
+_STAGING_ONLY = ("loyalty_id", "till_id", "cashier_id", "source_file", "ingest_date", "first_load", "kept_load")
 
 
 def dim_date(calendar: DataFrame) -> DataFrame:
@@ -41,20 +42,26 @@ def with_outlet(lines: DataFrame, outlets: DataFrame) -> DataFrame:
 
     Histories are kept in UTC, so the sale's UTC time is matched and not its local time.
     """
-    attributes = [F.col(source).alias(name) for name, source in OUTLET_ATTRIBUTES.items()]
-    versions = outlets.select("outlet_code", "valid_from", "valid_to", *attributes)
     lines = lines.withColumnRenamed("channel", "channel_pos")
-    return point_in_time_join(lines, versions, "outlet_code", "event_ts_utc")
+    return point_in_time_join(lines, _outlet_versions(outlets), "outlet_code", "event_ts_utc")
 
 
 def with_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Sale lines with their product as it was at the time of sale, and ``qty_eaches`` by its case size then."""
-    versions = products.select("sku_code", "valid_from", "valid_to", *PRODUCT_ATTRIBUTES, "case_pack")
-    return (
-        point_in_time_join(lines, versions, "sku_code", "event_ts_utc")
-        .withColumn("qty_eaches", to_eaches("qty", "uom", "case_pack"))
-        .drop("case_pack")
-    )
+    return _in_eaches(point_in_time_join(lines, _product_versions(products), "sku_code", "event_ts_utc"))
+
+
+def _outlet_versions(outlets: DataFrame) -> DataFrame:
+    attributes = [F.col(source).alias(name) for name, source in OUTLET_ATTRIBUTES.items()]
+    return outlets.select("outlet_code", "valid_from", "valid_to", *attributes)
+
+
+def _product_versions(products: DataFrame) -> DataFrame:
+    return products.select("sku_code", "valid_from", "valid_to", *PRODUCT_ATTRIBUTES, "case_pack")
+
+
+def _in_eaches(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("qty_eaches", to_eaches("qty", "uom", "case_pack")).drop("case_pack")
 
 
 def with_site(rows: DataFrame, sites: DataFrame) -> DataFrame:
@@ -64,9 +71,18 @@ def with_site(rows: DataFrame, sites: DataFrame) -> DataFrame:
     return joined.select(*rows.columns[:cut], *SITE_ATTRIBUTES, *rows.columns[cut:])
 
 
-def fact_sales(lines: DataFrame, outlets: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per staged till line, with its outlet and product as they were when it was sold."""
-    return with_product(with_outlet(lines, outlets), products).select(
+def fact_sales(lines: DataFrame, outlets: DataFrame, products: DataFrame, wide: bool = False) -> DataFrame:
+    """One row per staged till line, with its outlet and product as they were when it was sold.
+
+    ``wide`` is for storing all columns: the lines are shuffled once, and come out partitioned by day.
+    """
+    if wide:
+        histories = {"outlet_code": _outlet_versions(outlets), "sku_code": _product_versions(products)}
+        lines = lines.drop(*_STAGING_ONLY).withColumnRenamed("channel", "channel_pos")
+        sales = _in_eaches(join_histories(lines, histories, "event_ts_utc", "business_date", spread_by="txn_id"))
+    else:
+        sales = with_product(with_outlet(lines, outlets), products)
+    return sales.select(
         "txn_id",
         "txn_line_no",
         "basket_id",

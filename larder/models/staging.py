@@ -53,12 +53,13 @@ def repair_lines(raw: DataFrame, day_offset: timedelta = BUSINESS_DAY_OFFSET) ->
     )
 
 
-def stg_pos_transactions(raw: DataFrame, day_offset: timedelta = BUSINESS_DAY_OFFSET) -> DataFrame:
+def stg_pos_transactions(raw: DataFrame, day_offset: timedelta = BUSINESS_DAY_OFFSET, wide: bool = False) -> DataFrame:
     """One repaired row per till line.
 
     The collector delivers at least once, sometimes months apart, so copies are sought across all days.
+    ``wide`` is for storing all columns: lines without a copy are not shuffled.
     """
-    return dedup_by_key(repair_lines(raw, day_offset), LINE_KEY, copy_precedence())
+    return dedup_by_key(repair_lines(raw, day_offset), LINE_KEY, copy_precedence(), "ingest_date" if wide else None)
 
 
 def repair_readings(
@@ -86,9 +87,9 @@ def repair_readings(
     ).withColumn("temp_c", to_celsius("temp_value", "temp_unit_resolved"))
 
 
-def stg_reefer_telemetry(raw: DataFrame) -> DataFrame:
+def stg_reefer_telemetry(raw: DataFrame, wide: bool = False) -> DataFrame:
     """Repaired readings without the copies inside a file. The feed has no key, so whole rows are compared."""
-    return dedup_exact(repair_readings(raw))
+    return dedup_exact(repair_readings(raw), "source_dt" if wide else None)
 
 
 def telemetry_dedup_across_files(raw: DataFrame) -> DataFrame:

@@ -6,21 +6,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.columns import ColumnOrName
+from larder.operators.sieve import split_repeated
 
 
-def dedup_by_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
+def dedup_by_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], in_place_by: str | None = None
+) -> DataFrame:
     """Keep the first row of each key in ``order_by`` order.
 
     Spark plans this shape as a group limit on both sides of the shuffle: each task sends at most one
     row per key, so any number of copies of one key is harmless. Unlike an aggregate over a struct of
     all columns, it also lets columns that nobody reads be pruned from the scan.
+
+    Wide rows are cheaper to read three times than to shuffle. With ``in_place_by``, only those that may have a copy
+    are shuffled and then gathered by that column; all others stay in their partitions.
     """
+    if in_place_by:
+        repeated, single = split_repeated(rows, keys)
+        return single.unionByName(dedup_by_key(repeated, keys, order_by).hint("rebalance", in_place_by))
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
-def dedup_exact(rows: DataFrame) -> DataFrame:
-    """Keep one of each set of rows that are equal in every column, for feeds that have no key."""
+def dedup_exact(rows: DataFrame, in_place_by: str | None = None) -> DataFrame:
+    """Keep one of each set of rows that are equal in every column, for feeds that have no key.
+
+    For ``in_place_by``, see :func:`dedup_by_key`.
+    """
+    if in_place_by:
+        repeated, single = split_repeated(rows, rows.columns)
+        return single.unionByName(dedup_exact(repeated).hint("rebalance", in_place_by))
     return rows.distinct()
 
 

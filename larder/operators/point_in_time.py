@@ -7,10 +7,14 @@ holds some 64 of them at most, however they crowd in time; only spans within one
 A fact looks into one cell on each scale that its key uses, of which there are eight at most.
 """
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Mapping
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.operators.frames import fits_broadcast
+from larder.operators.frames import fits_broadcast, stack
 from larder.operators.timeline import with_next
 from larder.scratch import saved
 
@@ -19,6 +23,8 @@ _SCALE_STEP = 6
 _ALL_TIME = 63
 SPANS_PER_CELL = 1 << _SCALE_STEP
 
+FACTS_PER_TASK = 200_000
+
 
 def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
     """Add to each fact the attributes of its key's version with ``valid_from <= at < valid_to``.
@@ -40,6 +46,49 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str)
     )
 
 
+def join_histories(
+    facts: DataFrame, histories: Mapping[str, DataFrame], at: str, day: str, spread_by: str
+) -> DataFrame:
+    """:func:`point_in_time_join` with the versions of several keys, shuffling wide facts only once.
+
+    Only keys and times travel to each history. What they find there meets the facts in tasks of equal size that
+    each hold neighbouring days, so the result can be stored by ``day`` as it is. A large day is dealt over several
+    tasks by ``spread_by``. The facts are read several times and should be stored.
+    """
+    placed, tasks = _in_tasks(facts, day, spread_by)
+    place = [day, "_task", at]
+    parts = [placed.select(*place, F.struct(*facts.drop(*place).columns).alias("_fact"))]
+    for key, versions in histories.items():
+        found = point_in_time_join(placed.select(*place, key), versions, key, at)
+        parts.append(found.select(*place, F.struct(key, *_attributes(versions, key)).alias(f"_of_{key}")))
+    rows, added = stack(parts).repartitionById(tasks, F.col("_task")), []
+    for key, versions in histories.items():
+        version = F.col(f"_of_{key}")
+        alike = Window.partitionBy(*place, F.coalesce(F.col("_fact")[key], version[key]))
+        shared = rows.withColumn(f"_for_{key}", F.first(version, ignorenulls=True).over(alike))
+        rows = shared.where(version.isNull()).drop(f"_of_{key}")
+        added += [F.col(f"_for_{key}")[name].alias(name) for name in _attributes(versions, key)]
+    return rows.select("*", "_fact.*").select(*facts.columns, *added)
+
+
+def _in_tasks(facts: DataFrame, day: str, spread_by: str) -> tuple[DataFrame, int]:
+    """The facts with a ``_task`` that rises with their day, and the number of tasks. Only day counts are collected."""
+    counts = facts.groupBy(F.unix_date(day).alias("day")).count().collect()
+    counts.sort(key=lambda row: (row.day is not None, row.day))
+    *starts, total = accumulate((size for _, size in counts), initial=0)
+    tasks = max(total // FACTS_PER_TASK + 1, min(len(counts), facts.sparkSession.sparkContext.defaultParallelism))
+    share = total // tasks + 1
+    # A day that fits one task stays whole.
+    listed = [
+        {"_day": number, "_start": start, "_width": size if size > share else 1}
+        for (number, size), start in zip(counts, starts, strict=True)
+    ]
+    parsed = F.from_json(F.lit(json.dumps(listed)), "array<struct<_day: int, _start: long, _width: long>>")
+    days = F.broadcast(facts.sparkSession.tvf.inline(parsed))
+    task = F.expr(f"int((_start + pmod(xxhash64(`{spread_by}`), _width)) DIV {share}) AS _task")
+    return facts.join(days, F.unix_date(day).eqNullSafe(F.col("_day")), "left").select(*facts.columns, task), tasks
+
+
 def probes_and_cells(facts: DataFrame, versions: DataFrame, key: str, at: str) -> tuple[DataFrame, DataFrame]:
     """The join's two sides: facts by ``key`` and ``_cell``, and spans by ``_version_key`` and ``_version_cell``."""
     spans, is_small = _spans(versions, key), fits_broadcast(versions)

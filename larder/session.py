@@ -34,6 +34,21 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with views of its own, and the same settings apart from these."""
+    return with_settings(spark.newSession(), {**spark.conf.getAll, **settings})
+
+
+def with_settings(session: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Give a session exactly these settings, touching only those that differ."""
+    current = session.conf.getAll
+    for name in current.keys() - settings.keys():
+        session.conf.unset(name)
+    for name, value in settings.items() - current.items():
+        session.conf.set(name, value)
+    return session
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs at once, so that small ones fill the slots that large ones leave idle.
 

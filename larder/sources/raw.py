@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from larder.operators.frames import empty_frame
 from larder.sources import schemas
 from larder.sources.csv_files import scan_csv
+from larder.sources.days import by_day, in_small_tasks
 from larder.sources.storage import Location
 
 
@@ -38,6 +39,10 @@ class RawData(ABC):
         """Where an input lies."""
         return Location(self.spark, self.root) / self.relative_path(name)
 
+    def for_copying(self) -> "RawData":
+        """The same input, read in tasks that are small enough to write their rows by day without a shuffle."""
+        return replace(self, spark=in_small_tasks(self.spark))
+
     def require(self, names: Iterable[str]) -> None:
         """Fail, before any work starts, unless all these inputs are there."""
         if absent := [self.relative_path(name) for name in names if not self.location(name).exists()]:
@@ -120,10 +125,14 @@ class LandingZone(RawData):
         first, beyond = (f"{folder}/{schemas.DAY_COLUMNS[feed]}={day}" for day in (start, stop))
         return replace(self, readable={feed: [path for path in paths if first <= path < beyond]}).read(feed)
 
-    def append(self, feed: str, rows: DataFrame) -> None:
-        """Add rows to a feed's day folders: one file for a small day, and many for a large one."""
+    def append(self, feed: str, rows: DataFrame, arranged: bool = False) -> None:
+        """Add rows to a feed's day folders: one file for a small day, and many for a large one.
+
+        Rows that are ``arranged`` by day already are not shuffled.
+        """
         day = schemas.DAY_COLUMNS[feed]
-        rows.hint("rebalance", day).write.mode("append").partitionBy(day).parquet(self.location(feed).path)
+        rows = rows if arranged else by_day(rows, day)
+        rows.write.mode("append").partitionBy(day).parquet(self.location(feed).path)
 
     def _traced(self, rows: DataFrame) -> DataFrame:
         """Event rows that do not name their source get the file they lie in, as ``<feed>/<day folder>/<file>``."""

@@ -23,10 +23,12 @@ from pyspark.sql.types import StructType
 
 from larder.operators.changelog import DELETED, without_deletes
 from larder.operators.frames import empty_frame
+from larder.sources.days import by_day, in_small_tasks
 from larder.sources.storage import Journal, Location
 
 _WRITE_ID = "write_id"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_CODEC = "zstd"
 
 # A table that is kept by key has bucket numbers where others have dates.
 Day = date | int | None
@@ -113,20 +115,44 @@ class Table:
         reader = spark.read.schema(StructType(schema.fields[:]).add(_WRITE_ID, "string"))
         return reader.option("basePath", self._files.path).parquet(*folders).select(*schema.names)
 
-    def replace(self, rows: DataFrame, day_column: str | None = None, marks: Mapping[str, Any] | None = None) -> None:
-        """Make ``rows`` the table's whole content."""
+    def for_copying(self, days: Days | None = None) -> DataFrame:
+        """Like :meth:`stored`, in tasks that are small enough to write their rows by day without a shuffle."""
+        if days is not None and not days:
+            return self.stored(days)
+        return Table(Location(in_small_tasks(self.location.spark), self.location.path)).stored(days)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        day_column: str | None = None,
+        marks: Mapping[str, Any] | None = None,
+        arranged: bool = False,
+    ) -> None:
+        """Make ``rows`` the table's whole content. Rows that are ``arranged`` by day already are not shuffled."""
         number = self._journal.last_number() + 1
-        writes = self._write(rows, day_column)
+        writes = self._write(rows, day_column, arranged)
         self._publish(Version(number, rows.schema.jsonValue(), day_column, writes, dict(marks or {})))
 
     def amend(
-        self, rows: DataFrame, day_column: str | None, replace_days: Days = (), marks: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        day_column: str | None,
+        replace_days: Days = (),
+        marks: Mapping[str, Any] | None = None,
+        arranged: bool = False,
+        staying: DataFrame | None = None,
     ) -> None:
-        """Drop what is stored for ``replace_days`` and add ``rows``, which may belong to any day."""
+        """Drop what is stored for ``replace_days`` and add ``rows``, which may belong to any day.
+
+        ``staying`` are rows of :meth:`for_copying` that those days keep. They are copied without a shuffle, as are
+        ``rows`` that are ``arranged`` by day already.
+        """
         self.check_fits(rows, day_column)
         current = self.version()
         rows = rows.select(*current.columns or rows.columns)
-        writes = _narrowed(current.writes, replace_days, keep=False) + self._write(rows, day_column)
+        writes = _narrowed(current.writes, replace_days, keep=False) + self._write(rows, day_column, arranged)
+        if replace_days and staying is not None:
+            writes += self._write(staying.select(*rows.columns), day_column, arranged=True)
         marks = {**current.marks, **(marks or {})}
         if not current.number or (writes, marks) != (current.writes, current.marks):
             self._publish(Version(current.number + 1, rows.schema.jsonValue(), day_column, writes, marks))
@@ -188,15 +214,15 @@ class Table:
                 unused -= {self._day_folder(write, current.day_column, day) for day in write.days}
         return sorted(folder.path for folder in unused)
 
-    def _write(self, rows: DataFrame, day_column: str | None) -> list[Write]:
+    def _write(self, rows: DataFrame, day_column: str | None, arranged: bool = False) -> list[Write]:
         """Put rows into a new folder. The result is empty if they belong to no day at all."""
         write_id = uuid.uuid4().hex
         folder = self._folder(write_id)
         if day_column is None:
-            rows.write.parquet(folder.path)
+            rows.write.parquet(folder.path, compression=_CODEC)
             return [Write(write_id, [None])]
-        # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        rows.hint("rebalance", day_column).write.partitionBy(day_column).parquet(folder.path)
+        rows = rows if arranged else by_day(rows, day_column)
+        rows.write.partitionBy(day_column).parquet(folder.path, compression=_CODEC)
         days = [_parse_day(day_folder.partition("=")[2]) for day_folder in folder.names()]
         return [Write(write_id, days)] if days else []
 
