@@ -35,7 +35,8 @@ def loads_cut_at(days: Sequence[date]) -> list[Load]:
 
 def load_pos_lines(raw: RawData, warehouse: Warehouse, load: Load) -> None:
     """Merge a load's till rows into ``stg_pos_transactions``."""
-    tables.merge_pos_lines(table_of(warehouse, "stg_pos_transactions"), load.rows(raw, POS), load.number)
+    arrivals = load.rows(raw.for_copying(), POS)
+    tables.merge_pos_lines(table_of(warehouse, "stg_pos_transactions"), arrivals, load.number)
 
 
 def load_orders(raw: RawData, warehouse: Warehouse, load: Load) -> None:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from larder.operators.changelog import close_versions
 from larder.operators.dedup import dedup_by_key
 from larder.operators.frames import distinct_days, join_groups, stack
+from larder.operators.sieve import split_by_keys
 from larder.scratch import saved_briefly
+from larder.sources.days import by_day, lies_by
 from larder.sources.tables import Table
 
 KEY_BUCKET = "_key_bucket"
@@ -34,16 +36,21 @@ def merge_best(
     precedence: Sequence[Column],
     day_column: str,
     keep_stored: Sequence[str] = (),
+    arrival: str | None = None,
 ) -> None:
     """Keep, for each key, whichever row comes first in ascending ``precedence``; on a tie, the stored one.
 
     A row that replaces another inherits its ``keep_stored`` columns. To find rivals, only the key and
     precedence columns of the table are read, and only within the arrivals' :func:`key_ranges`. Where ids
-    grow with time, Parquet statistics then skip all other history.
+    grow with time, Parquet statistics then skip all other history. Only rows that may have a rival are joined.
+
+    For a large batch of wide rows, name the column with their ``arrival`` day. If they lie by it, only the late ones
+    and those with a copy or a rival are shuffled.
     """
-    best = dedup_by_key(arrivals, keys, precedence)
+    best = dedup_by_key(arrivals, keys, precedence, arrival)
+    arrival = arrival if arrival and lies_by(arrivals, arrival) else None
     if not table.exists():
-        table.amend(best, day_column)
+        table.amend(by_day(best, day_column, arrival), day_column, arranged=True)
         return
     _take_over(table, arrivals, day_column)
     keys, rank = list(keys), F.struct(*(part.alias(f"_{position}") for position, part in enumerate(precedence)))
@@ -51,15 +58,18 @@ def merge_best(
     with saved_briefly(best) as batch:
         near = reduce(or_, (F.col(keys[0]).between(*ends) for ends in key_ranges(batch, keys[0])), F.lit(False))
         rivals = table.stored().where(near).select(*keys, rank.alias("stored_rank"), day_column, *keep_stored)
+        rivals, _ = split_by_keys(rivals, batch, keys)
         contests = batch.select(*keys, rank.alias("rank")).join(rivals, keys).select(*keys, verdict.alias("_stored"))
         with saved_briefly(contests) as verdicts:
+            contested, unopposed = split_by_keys(batch, verdicts, keys)
             winners = (
-                batch.join(verdicts, keys, "left")
+                contested.join(verdicts, keys, "left")
                 .where(F.col("_stored").isNull() | F.col("_stored.is_replaced"))
                 .withColumns({name: F.coalesce(F.col("_stored")[name], name) for name in keep_stored})
             )
             losers = verdicts.where("_stored.is_replaced").select(*keys, f"_stored.{day_column}")
-            _exchange_rows(table, losers, winners.drop("_stored"), keys, day_column)
+            arranged = by_day(unopposed, day_column, arrival)
+            _exchange_rows(table, losers, winners.drop("_stored"), keys, day_column, arranged=arranged)
 
 
 def key_ranges(rows: DataFrame, key: str, about: int = 64) -> list[tuple[Any, Any]]:
@@ -108,16 +118,24 @@ def merge_history(
         _exchange_rows(table, outdated, changes.drop("_stored"), identity, KEY_BUCKET, marks)
 
 
-def merge_new(table: Table, arrivals: DataFrame, identity: Sequence[str], day_column: str) -> None:
+def merge_new(
+    table: Table, arrivals: DataFrame, identity: Sequence[str], day_column: str, arrival: str | None = None
+) -> None:
     """Add the arrivals whose ``identity`` is not stored yet, for rows that never change.
 
     ``arrivals`` holds each identity once, and the identity decides the day, so only the arrivals' days are read.
+    If they lie by their ``arrival`` day, only the late ones and those that may be stored already are shuffled.
     """
+    rows = by_day(arrivals, day_column, arrival)
     if table.exists():
         _take_over(table, arrivals, day_column)
-        stored = table.stored(distinct_days(arrivals, day_column))
-        arrivals = join_groups(arrivals, stored, identity, "left_anti")
-    table.amend(arrivals, day_column)
+        if known_days := distinct_days(arrivals, day_column) & table.days():
+            stored = table.stored(known_days)
+            doubtful, new = split_by_keys(arrivals, stored, identity)
+            alike, _ = split_by_keys(stored, doubtful, identity)
+            absent = join_groups(doubtful, alike, identity, "left_anti")
+            rows = by_day(new, day_column, arrival).unionByName(by_day(absent, day_column))
+    table.amend(rows, day_column, arranged=True)
 
 
 def _take_over(
@@ -144,8 +162,15 @@ def _exchange_rows(
     keys: list[str],
     day_column: str,
     marks: Mapping[str, Any] | None = None,
+    arranged: DataFrame | None = None,
 ) -> None:
-    """Take out the stored rows that ``outgoing`` names by key and day, and put in ``incoming``."""
+    """Take out the stored rows that ``outgoing`` names by key and day, and put in ``incoming``.
+
+    ``arranged`` are further rows to put in, which are partitioned for writing already.
+    """
     days = distinct_days(outgoing, day_column)
-    staying = table.stored(days).join(outgoing, keys, "left_anti")
-    table.amend(staying.unionByName(incoming), day_column, replace_days=days, marks=marks)
+    doubtful, staying = split_by_keys(table.for_copying(days), outgoing, keys)
+    rows = by_day(incoming.unionByName(doubtful.join(outgoing, keys, "left_anti")), day_column)
+    if arranged is not None:
+        rows = rows.unionByName(arranged)
+    table.amend(rows, day_column, replace_days=days, marks=marks, arranged=True, staying=staying)

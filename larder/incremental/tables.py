@@ -19,7 +19,8 @@ def merge_pos_lines(table: Table, raw_pos: DataFrame, load: int | None = None) -
     ``first_load`` is the load that first brought a line, and ``kept_load`` the one whose copy counts.
     """
     lines = _stamped(repair_lines(raw_pos), load, "first_load", "kept_load")
-    merge_best(table, lines, LINE_KEY, copy_precedence(), "business_date", [] if load is None else ["first_load"])
+    inherited, arrival = ([], None) if load is None else (["first_load"], "ingest_date")
+    merge_best(table, lines, LINE_KEY, copy_precedence(), "business_date", inherited, arrival)
 
 
 def merge_order_changes(table: Table, log: DataFrame, load: int | None = None) -> None:

@@ -46,3 +46,8 @@ def test_rows_of_mixed_days_are_not_written_as_they_lie(spark):
     rows = spark.range(0, 4000, 1, 20).selectExpr("id DIV 100 AS ordered", "id % 40 AS mixed")
     assert days.lies_by(rows, "ordered")
     assert not days.lies_by(rows, "mixed")
+
+
+def test_a_corrected_line_does_not_shuffle_the_rest_of_its_day(spark, sold, warehouse):
+    for load in (FIRST, SECOND):
+        assert times_shuffled(spark, lambda load=load: sales.restate_daily_sales(sold, warehouse, load)) < 0.3
