@@ -32,6 +32,10 @@ class Derived:
             return self.source.days() | self.table.days()
         return self.source.days_changed_since(seen)
 
+    def traceable_days(self) -> set[date | None]:
+        """The stored days of which it is known what they reflect; after a full build, none."""
+        return self.table.days() if _SOURCE_VERSION in self.table.version().marks else set()
+
     def unseen_records(self, master: str) -> DataFrame:
         """A master's records, deletes included, from all loads merged since the table was last refreshed."""
         history, seen = self.masters[master], self.table.version().marks.get(master, 0)
@@ -41,9 +45,9 @@ class Derived:
         """Whether there is anything to write, given the days to recompute."""
         return bool(days) or not self.table.exists()
 
-    def refresh_days(self, fresh: DataFrame, day_column: str, days: Days) -> None:
-        """Replace the rows of ``days`` by ``fresh``, leaving all other days untouched."""
-        self.table.amend(fresh, day_column, days, self._marks())
+    def refresh_days(self, fresh: DataFrame, day_column: str, days: Days, staying: DataFrame | None = None) -> None:
+        """Replace the rows of ``days`` by ``fresh`` and ``staying``, both arranged by day. No other day is touched."""
+        self.table.amend(fresh, day_column, days, self._marks(), arranged=True, staying=staying)
 
     def refresh_summary(self, fresh: DataFrame, day: str, days: Days) -> None:
         """Replace the rows of ``days`` by ``fresh`` in a summary that is small enough to rewrite whole."""

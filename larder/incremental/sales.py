@@ -4,7 +4,6 @@ Two things can change a past day: till rows that arrive late or again, and maste
 backdated. A load that stopped midway is finished by running it again.
 """
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,29 +17,50 @@ from larder.incremental.loads import Load, load_history, load_pos_lines
 from larder.metrics.sales import daily_channel_sales
 from larder.models.catalog import table_of
 from larder.models.marts import OUTLET_ATTRIBUTES, PRODUCT_ATTRIBUTES, fact_sales, with_outlet
+from larder.models.staging import LINE_KEY
 from larder.operators.changelog import DELETED
 from larder.operators.compare import result_diff
 from larder.operators.frames import distinct_days, join_groups
 from larder.operators.point_in_time import point_in_time_join
-from larder.scratch import saved
+from larder.operators.sieve import split_by_keys
+from larder.scratch import saved, saved_briefly
 from larder.session import run_together
 from larder.sources.raw import RawData
-from larder.sources.tables import Table
+from larder.sources.tables import Days, Table
 from larder.sources.warehouse import Warehouse
 
 FIGURES_TABLE = "reports.published_daily_sales"
 RESTATEMENTS_TABLE = "reports.daily_sales_restatements"
 
+_LINE_AND_DAY = (*LINE_KEY, "business_date")
+
 
 def refresh_fact_sales(raw: RawData, warehouse: Warehouse, load: Load) -> None:
-    """Bring ``fact_sales`` and the three tables behind it up to date, rebuilding only the days that change."""
+    """Bring ``fact_sales`` and the three tables behind it up to date, rewriting only the days that change.
+
+    Within those days, only new, replaced and restated lines are joined with the masters; the others are copied.
+    """
     lines, outlets, products = _merge_inputs(raw, warehouse, load, "dim_outlet", "dim_product")
     fact = Derived(table_of(warehouse, "fact_sales"), lines, {"dim_outlet": outlets, "dim_product": products})
-    days = fact.stale_days()
-    if other_days := fact.table.days() - days:
-        days |= _restated_days(fact.table.read(other_days), *map(fact.unseen_records, fact.masters))
-    if fact.needs_refresh(days):
-        fact.refresh_days(fact_sales(lines.read(days), outlets.read(), products.read()), "business_date", days)
+    stale, known = fact.stale_days(), fact.traceable_days()
+
+    def publish(days: Days, pending: DataFrame, staying: DataFrame | None = None) -> None:
+        if fact.needs_refresh(days):
+            fresh = fact_sales(pending, outlets.read(), products.read(), wide=True)
+            fact.refresh_days(fresh, "business_date", days, staying)
+
+    if not known:
+        publish(stale, lines.read(stale))
+        return
+    records = (_backdated(fact.unseen_records(master), known) for master in fact.masters)
+    restated = _restated_lines(fact.table.read(), *records)
+    redelivered = _redelivered_lines(fact.table.read(stale & known), lines.read(stale & known))
+    with saved_briefly(restated.union(redelivered)) as changed:
+        days = stale | distinct_days(changed, "business_date")
+        # Both tables split alike, so each line is either joined again or copied.
+        doubtful, _ = split_by_keys(lines.read(days & known), changed, _LINE_AND_DAY)
+        _, staying = split_by_keys(fact.table.for_copying(days), changed, _LINE_AND_DAY)
+        publish(days, lines.read(days - known).unionByName(doubtful), staying)
 
 
 def restate_daily_sales(raw: RawData, warehouse: Warehouse, load: Load) -> None:
@@ -49,7 +69,7 @@ def restate_daily_sales(raw: RawData, warehouse: Warehouse, load: Load) -> None:
     figures = Derived(warehouse.table(FIGURES_TABLE), lines, {"dim_outlet": outlets})
     days = figures.stale_days()
     if other_days := lines.days() - days:
-        records = figures.unseen_records("dim_outlet")
+        records = _backdated(figures.unseen_records("dim_outlet"), other_days)
         reached = _reached_by(records, lines.read(other_days), "outlet_code", {"channel": "channel"})
         days |= distinct_days(reached, "business_date")
 
@@ -95,8 +115,24 @@ def _merge_inputs(raw: RawData, warehouse: Warehouse, load: Load, *histories: st
     return [table_of(warehouse, name) for name in ("stg_pos_transactions", *histories)]
 
 
-def _restated_days(sales: DataFrame, outlets: DataFrame, products: DataFrame) -> set[date | None]:
-    """The days on which these master records change a value of some stored sale line."""
+def _backdated(records: DataFrame, days: Days) -> DataFrame:
+    """The master records that start early enough to reach a sale on one of these days."""
+    return records.where(business_date("valid_from") <= F.lit(max(filter(None, days), default=None)).cast("date"))
+
+
+def _redelivered_lines(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """The key and day of each line that was added, withdrawn or replaced since ``sales`` were made from ``lines``."""
+    lines = lines.withColumnRenamed("channel", "channel_pos")
+    shared = [F.col(name) for name in sales.columns if name in lines.columns]
+    content = F.xxhash64(*shared, *(column.isNull() for column in shared)).alias("content")
+    before = sales.select(*_LINE_AND_DAY, content, F.lit(-1).alias("sign"))
+    after = lines.select(*_LINE_AND_DAY, content, F.lit(1).alias("sign"))
+    balances = before.union(after).groupBy(*_LINE_AND_DAY, "content").agg(F.sum("sign").alias("balance"))
+    return balances.where("balance != 0").select(*_LINE_AND_DAY)
+
+
+def _restated_lines(sales: DataFrame, outlets: DataFrame, products: DataFrame) -> DataFrame:
+    """The key and day of each stored sale line of which these master records change a value."""
     by_outlet = _reached_by(outlets, sales, "outlet_code", OUTLET_ATTRIBUTES).where(
         F.struct(*OUTLET_ATTRIBUTES) != F.col("_new")
     )
@@ -108,15 +144,16 @@ def _restated_days(sales: DataFrame, outlets: DataFrame, products: DataFrame) ->
     by_product = _reached_by(products, sales, "sku_code", product_columns).where(
         F.struct(*PRODUCT_ATTRIBUTES, "qty_eaches") != new_product
     )
-    return distinct_days(by_outlet.drop("_new").unionByName(by_product.drop("_new")), "business_date")
+    return by_outlet.select(*_LINE_AND_DAY).union(by_product.select(*_LINE_AND_DAY))
 
 
 def _reached_by(records: DataFrame, lines: DataFrame, key: str, attributes: dict[str, str]) -> DataFrame:
     """The lines whose master record is one of these, with its attributes in ``_new``; all null for a delete."""
     values = F.struct(*(F.when(~F.col(DELETED), F.col(source)).alias(name) for name, source in attributes.items()))
     first_day = records.agg(business_date(F.min("valid_from"))).scalar()
+    named, _ = split_by_keys(lines.where(F.col("business_date") >= first_day), records, [key])
     return point_in_time_join(
-        lines.where(F.col("business_date") >= first_day),
+        named,
         records.select(key, "valid_from", "valid_to", values.alias("_new")),
         key,
         "event_ts_utc",

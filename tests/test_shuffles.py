@@ -51,3 +51,9 @@ def test_rows_of_mixed_days_are_not_written_as_they_lie(spark):
 def test_a_corrected_line_does_not_shuffle_the_rest_of_its_day(spark, sold, warehouse):
     for load in (FIRST, SECOND):
         assert times_shuffled(spark, lambda load=load: sales.restate_daily_sales(sold, warehouse, load)) < 0.3
+
+
+def test_a_load_joins_only_the_lines_that_it_changes(spark, sold, warehouse):
+    sales.refresh_fact_sales(sold, warehouse, FIRST)
+    assert times_shuffled(spark, lambda: sales.refresh_fact_sales(sold, warehouse, SECOND)) < 0.3
+    assert_stored(sold, warehouse, "fact_sales")
