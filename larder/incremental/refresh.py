@@ -5,9 +5,12 @@ from functools import partial
 from larder.incremental.loads import Load, load_orders
 from larder.incremental.merge import merge_new
 from larder.incremental.sales import refresh_fact_sales
-from larder.models.catalog import MODELS, materialize, table_of
+from larder.models.catalog import MODELS, SOURCE_DAY, materialize, table_of
+from larder.operators.frames import distinct_days
 from larder.session import run_together
+from larder.sources.days import lies_by
 from larder.sources.raw import RawData
+from larder.sources.schemas import DAY_COLUMNS
 from larder.sources.warehouse import Warehouse
 
 _LOOKUP_DIMENSIONS = ("dim_date", "dim_warehouse", "dim_carrier")
@@ -34,6 +37,9 @@ def _load_site_events(raw: RawData, warehouse: Warehouse, load: Load, fact_name:
     fact = MODELS[fact_name]
     staging_name, sites = fact.inputs
     (feed,) = MODELS[staging_name].inputs
-    staged = MODELS[staging_name].compute(load.rows(raw, feed))
-    merge_new(table_of(warehouse, staging_name), staged, staged.columns, "source_dt")
-    merge_new(table_of(warehouse, fact_name), fact.to_store(staged, raw.read(sites)), staged.columns, fact.day_column)
+    arrivals, staging = load.rows(raw.for_copying(), feed), table_of(warehouse, staging_name)
+    staged = MODELS[staging_name].to_store(arrivals)
+    in_order = lies_by(arrivals, DAY_COLUMNS[feed])
+    merge_new(staging, staged, staged.columns, SOURCE_DAY, SOURCE_DAY if in_order else None)
+    facts = fact.to_store(staging.for_copying(distinct_days(arrivals, DAY_COLUMNS[feed])), raw.read(sites))
+    merge_new(table_of(warehouse, fact_name), facts, staged.columns, fact.day_column, SOURCE_DAY)

@@ -57,3 +57,9 @@ def test_a_load_joins_only_the_lines_that_it_changes(spark, sold, warehouse):
     sales.refresh_fact_sales(sold, warehouse, FIRST)
     assert times_shuffled(spark, lambda: sales.refresh_fact_sales(sold, warehouse, SECOND)) < 0.3
     assert_stored(sold, warehouse, "fact_sales")
+
+
+def test_a_load_does_not_shuffle_punctual_readings(spark, tables, warehouse):
+    raw = tables(**heavy_readings())
+    assert times_shuffled(spark, lambda: refresh.refresh_warehouse(raw, warehouse, FIRST)) < 0.3
+    assert_stored(raw, warehouse, "fact_cold_chain_reading")
