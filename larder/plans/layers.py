@@ -31,9 +31,16 @@ def build_models(
 ) -> None:
     """Build models that do not depend on each other, side by side, from raw input and stored earlier layers."""
 
+    def read(name: str) -> DataFrame:
+        if name not in MODELS:
+            return raw.read(name)
+        table = table_of(warehouse, name)
+        return table.for_copying() if MODELS[name].layer == STAGING else table.read()
+
     def build(model: Model) -> None:
-        inputs = (table_of(warehouse, name).read() if name in MODELS else raw.read(name) for name in model.inputs)
-        table_of(warehouse, model.name).replace(model.to_store(*inputs), model.day_column, marks)
+        inputs = [read(name) for name in model.inputs]
+        rows = model.arrange(model.to_store(*inputs), inputs[0])
+        table_of(warehouse, model.name).replace(rows, model.day_column, marks, True)
 
     run_together(warehouse.spark, (partial(build, model) for model in models))
 

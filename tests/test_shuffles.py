@@ -63,3 +63,7 @@ def test_a_load_does_not_shuffle_punctual_readings(spark, tables, warehouse):
     raw = tables(**heavy_readings())
     assert times_shuffled(spark, lambda: refresh.refresh_warehouse(raw, warehouse, FIRST)) < 0.3
     assert_stored(raw, warehouse, "fact_cold_chain_reading")
+
+
+def test_the_marts_layer_shuffles_sale_lines_once(spark, sold):
+    assert times_shuffled(spark, lambda: plans.marts_layer_build(spark, sold.root)) < 1.3
