@@ -67,3 +67,9 @@ def test_a_load_does_not_shuffle_punctual_readings(spark, tables, warehouse):
 
 def test_the_marts_layer_shuffles_sale_lines_once(spark, sold):
     assert times_shuffled(spark, lambda: plans.marts_layer_build(spark, sold.root)) < 1.3
+
+
+def test_rows_that_lie_by_day_land_without_a_shuffle(spark, tables, landing):
+    readings = tables(**heavy_readings()).read("reefer_telemetry")
+    assert times_shuffled(spark, lambda: landing.append("reefer_telemetry", readings, arranged=True)) == 0
+    comparing.assert_matches(landing.read("reefer_telemetry").select(*readings.columns), readings)
