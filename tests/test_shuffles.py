@@ -69,6 +69,14 @@ def test_the_marts_layer_shuffles_sale_lines_once(spark, sold):
     assert times_shuffled(spark, lambda: plans.marts_layer_build(spark, sold.root)) < 1.3
 
 
+def test_a_resumed_build_shuffles_sale_lines_once(spark, sold, warehouse, stop_before_publishing):
+    stop_before_publishing("fact_sales")
+    with pytest.raises(InterruptedError):
+        build.build_tables(sold, warehouse)
+    assert times_shuffled(spark, lambda: build.build_tables(sold, warehouse, resume=True)) < 1.3
+    assert_stored(sold, warehouse, "fact_sales")
+
+
 def test_rows_that_lie_by_day_land_without_a_shuffle(spark, tables, landing):
     readings = tables(**heavy_readings()).read("reefer_telemetry")
     assert times_shuffled(spark, lambda: landing.append("reefer_telemetry", readings, arranged=True)) == 0
