@@ -81,3 +81,8 @@ def test_rows_that_lie_by_day_land_without_a_shuffle(spark, tables, landing):
     readings = tables(**heavy_readings()).read("reefer_telemetry")
     assert times_shuffled(spark, lambda: landing.append("reefer_telemetry", readings, arranged=True)) == 0
     comparing.assert_matches(landing.read("reefer_telemetry").select(*readings.columns), readings)
+
+
+def test_the_catalogue_does_not_shuffle_whole_readings(spark, tables):
+    raw = tables(**heavy_readings())
+    assert times_shuffled(spark, lambda: metrics.kpi_catalogue_run(spark, raw.root).collect()) < 0.3
