@@ -10,6 +10,7 @@ from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.models.catalog import CLEAN, MARTS, models_in, read_models, table_of
+from larder.session import private_session
 from larder.sources.csv_files import export_csv, read_export
 from larder.sources.warehouse import Warehouse
 
@@ -44,7 +45,8 @@ class SqlDesk:
         built = [model.name for model in models_in(CLEAN, MARTS) if table_of(warehouse, model.name).exists()]
         if not built:
             raise FileNotFoundError(f"No clean or marts table has been built in {warehouse.location.path}")
-        self._session = _private_session(warehouse.spark)
+        # In this session a file path names no table.
+        self._session = private_session(warehouse.spark, {"spark.sql.runSQLOnFiles": "false"})
         self.tables = read_models(Warehouse(self._session, warehouse.location.path), built)
         for name, rows in self.tables.items():
             rows.createTempView(name)
@@ -79,15 +81,6 @@ class SqlDesk:
         return Answer(text, read_export(self._spark, export_dir), csv_path)
 
 
-def _private_session(spark: SparkSession) -> SparkSession:
-    """A session with the same settings but views of its own, in which a file path names no table."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.runSQLOnFiles", "false")
-    return session
-
-
 def _plain(text: str) -> str:
     """A statement without its comments, its final semicolon and its layer names, which temporary views cannot have."""
     quoted = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""

@@ -86,3 +86,7 @@ def test_rows_that_lie_by_day_land_without_a_shuffle(spark, tables, landing):
 def test_the_catalogue_does_not_shuffle_whole_readings(spark, tables):
     raw = tables(**heavy_readings())
     assert times_shuffled(spark, lambda: metrics.kpi_catalogue_run(spark, raw.root).collect()) < 0.3
+
+
+def test_a_question_in_sql_shuffles_sale_lines_once(spark, sold):
+    assert times_shuffled(spark, lambda: metrics.adhoc_sql_readonly(spark, sold.root)) < 1.3
