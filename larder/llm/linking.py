@@ -1,8 +1,9 @@
 """Connecting the members of groups that pass a pairwise test, without ever listing a group's pairs.
 
-Everyone is first tested against the group's leader, which settles a crowd of copies in linear time. Two
-settled members are connected already. All other pairs are left to tiles of bounded size, spread over the
-cluster; a tile skips pairs that it has connected meanwhile and returns at most one link per member.
+Everyone is first tested against the group's leader, which settles a crowd of copies in linear time. If many are
+left, they meet one block of the settled members, which is linear too. Two settled members are connected already.
+All other pairs are left to tiles of bounded size, spread over the cluster; a tile skips pairs that it has
+connected meanwhile and returns at most one link per member.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,41 +31,78 @@ def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest, work
     ``members`` lists each ``group``, ``node`` once, with a ``priority`` that is lowest for the best leader.
     ``payloads`` holds each ``node``'s binary ``payload``, on which ``test`` decides.
     """
+    followers, led = _follow_leaders(members, payloads, test, workspace)
+    settled = led.withColumn("settled", F.lit(True)).hint("shuffle_hash")
+    judged = followers.where(F.col("size") > 2).join(settled, ["node", "leader"], "left")
+    judged = judged.select("group", "node", "leader", F.col("settled").isNotNull().alias("settled"))
+    return led.toDF("node", "neighbour").union(_unsettled_links(judged, payloads, test, workspace, mutual=True))
+
+
+def _follow_leaders(
+    members: DataFrame, payloads: DataFrame, test: PairTest, workspace: Workspace, smallest: int = 2
+) -> tuple[DataFrame, DataFrame]:
+    """Each member's ``leader`` in groups of at least ``smallest``, and the pairs ``node``, ``leader`` that pass."""
     heads = members.groupBy("group").agg(F.min(F.struct("priority", "node"))["node"].alias("leader"), F.count("*"))
-    heads = workspace.save(heads.toDF("group", "leader", "size"))
+    heads = workspace.save(heads.toDF("group", "leader", "size").where(F.col("size") >= smallest))
     followers = members.join(heads.hint("shuffle_hash"), "group").where(F.col("node") != F.col("leader"))
     pairs = followers.select("node", "leader").distinct()
     for end in ("node", "leader"):
         pairs = pairs.join(payloads.toDF(end, f"{end}_payload").hint("merge"), end)
-    led = workspace.save(map_batches(pairs, partial(_passing_pairs, test), "node long, leader long"))
-    settled = led.withColumn("settled", F.lit(True)).hint("shuffle_hash")
-    judged = followers.where(F.col("size") > 2).join(settled, ["node", "leader"], "left")
-    tiles = _tiles(judged.select("group", "node", F.col("settled").isNotNull().alias("settled")), payloads, workspace)
-    return led.toDF("node", "neighbour").union(map_batches(tiles, partial(_sweep, test), "node long, neighbour long"))
+    return followers, workspace.save(map_batches(pairs, partial(_passing_pairs, test), "node long, leader long"))
 
 
-def _tiles(followers: DataFrame, payloads: DataFrame, workspace: Workspace) -> DataFrame:
-    """Each block of unsettled members together with itself, each later such block, and each settled block."""
+def _unsettled_links(
+    followers: DataFrame, payloads: DataFrame, test: PairTest, workspace: Workspace, mutual: bool
+) -> DataFrame:
+    """The links of followers that are not ``settled`` with those that are and, if ``mutual``, with each other."""
     share = F.greatest(F.octet_length("payload") / BLOCK_BYTES, F.lit(1 / BLOCK_MEMBERS)).alias("share")
-    followers = workspace.save(followers.join(payloads.select("node", share).hint("shuffle_hash"), "node"))
+    seats = followers.join(payloads.select("node", share).hint("shuffle_hash"), "node")
+    seats = workspace.save(seats.withColumn("seat", F.monotonically_increasing_id()))
+
+    def links(placed: DataFrame, partners: str, name: str) -> DataFrame:
+        tiles = _tiles(placed, payloads, F.expr(f"if(settled, sequence(0, open - 1), {partners})"), name)
+        return map_batches(tiles, partial(_sweep, test), "node long, neighbour long")
+
+    layouts, joined = workspace.save(_layouts(seats)), seats.select("node", "leader").limit(0)
+    if not (large := layouts.where("open > 1 AND closed > 0")).isEmpty():
+        # A seat belongs to one group, so any link of an unsettled one leads to a settled member of that group.
+        trial = links(_in_blocks(seats, large).where("block <= open"), "array(open)", "seat")
+        reached = trial.select(F.explode(F.array("node", "neighbour")).alias("seat"), F.lit(True).alias("reached"))
+        seats = seats.join(reached.distinct().hint("shuffle_hash"), "seat", "left")
+        seats = workspace.save(seats.withColumn("settled", F.expr("settled OR reached IS NOT NULL")))
+        layouts, joined = workspace.save(_layouts(seats)), seats.where("reached").select("node", "leader")
+    partners = f"sequence({'0' if mutual else 'open'}, open + closed - 1)"
+    return links(_in_blocks(seats, layouts), partners, "node").union(joined)
+
+
+def _layouts(seats: DataFrame) -> DataFrame:
+    """For each group with unsettled members, the number of blocks for these (``open``) and the rest (``closed``)."""
 
     def blocks(of: Column) -> Column:
         return F.ceil(F.sum(F.when(of, F.col("share")).otherwise(0)))
 
-    settled, block, other = F.col("settled"), F.col("block"), F.col("other")
-    layouts = followers.groupBy("group").agg(blocks(~settled).alias("open"), blocks(settled).alias("closed"))
-    layouts = workspace.save(layouts.where(F.col("open") > 0))
+    settled = F.col("settled")
+    layouts = seats.groupBy("group").agg(blocks(~settled).alias("open"), blocks(settled).alias("closed"))
+    return layouts.where(F.col("open") > 0)
+
+
+def _in_blocks(seats: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The members of these groups, each with its ``block``. The open blocks come first."""
     draw = F.xxhash64("node")
-    own_block = F.when(settled, F.col("open") + F.pmod(draw, "closed")).otherwise(F.pmod(draw, "open"))
-    partners = F.sequence(F.lit(0), F.col("open") + F.when(settled, 0).otherwise(F.col("closed")) - 1)
+    own_block = F.when(F.col("settled"), F.col("open") + F.pmod(draw, "closed")).otherwise(F.pmod(draw, "open"))
+    return seats.join(layouts.hint("shuffle_hash"), "group").withColumn("block", own_block)
+
+
+def _tiles(placed: DataFrame, payloads: DataFrame, partners: Column, name: str) -> DataFrame:
+    """Each block together with each of its ``partners``. Members go by their column ``name``."""
+    block, other = F.col("block"), F.col("other")
     return (
-        followers.join(layouts.hint("shuffle_hash"), "group")
-        .join(payloads.hint("merge"), "node")
-        .withColumns({"block": own_block, "other": F.explode(partners)})
+        placed.join(payloads.hint("merge"), "node")
+        .withColumn("other", F.explode(partners))
         .select(
             F.xxhash64("group", F.least(block, other), F.greatest(block, other)).alias("tile"),
             F.signum(block - other).cast("byte").alias("side"),
-            "node",
+            F.col(name).alias("node"),
             "payload",
         )
         .repartition("tile")
