@@ -4,6 +4,9 @@ Everyone is first tested against the group's leader, which settles a crowd of co
 left, they meet one block of the settled members, which is linear too. Two settled members are connected already.
 All other pairs are left to tiles of bounded size, spread over the cluster; a tile skips pairs that it has
 connected meanwhile and returns at most one link per member.
+
+Where groups overlap, a crowd would be settled again in each of them. It is therefore found beforehand, from a few
+of its groups, and then counts as one member in all of them.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,12 +20,14 @@ from pyspark.sql import functions as F
 from larder.llm.arrays import run_bounds, spread
 from larder.llm.tasks import Batches, map_batches
 from larder.llm.workspace import Workspace
+from larder.operators.components import connected_components
 
 # Given a column of payloads, makes the test for pairs of its row numbers.
 PairTest = Callable[[pa.ChunkedArray], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 BLOCK_BYTES = 4 << 20
 BLOCK_MEMBERS = 512
+CROWD_MEMBERS = 32
 
 
 def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest, workspace: Workspace) -> DataFrame:
@@ -38,6 +43,38 @@ def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest, work
     return led.toDF("node", "neighbour").union(_unsettled_links(judged, payloads, test, workspace, mutual=True))
 
 
+def find_crowds(members: DataFrame, payloads: DataFrame, test: PairTest, workspace: Workspace) -> DataFrame:
+    """Each ``node`` that tests against leaders alone connect with many others, and the ``crowd``, one of them."""
+    drawn = members.withColumn("priority", F.xxhash64("group", "node"))
+    _, led = _follow_leaders(drawn, payloads, test, workspace, smallest=CROWD_MEMBERS)
+    connected = workspace.save(connected_components(led).toDF("node", "crowd"))
+    large = connected.groupBy("crowd").count().where(F.col("count") >= CROWD_MEMBERS)
+    return workspace.save(connected.join(large.hint("shuffle_hash"), "crowd", "left_semi").select("node", "crowd"))
+
+
+def links_around_crowds(
+    members: DataFrame, crowds: DataFrame, payloads: DataFrame, test: PairTest, workspace: Workspace
+) -> DataFrame:
+    """Like :func:`spanning_links`, for ``members`` in which each of the ``crowds`` stands for all of its nodes.
+
+    Whoever shares any group with a crowd meets the whole crowd, once. So a passing pair may be linked although
+    it shares no group.
+    """
+    members = members.withColumn("priority", F.lit(0))
+    if crowds.isEmpty():
+        return spanning_links(members, payloads, test, workspace)
+    names = crowds.where("node = crowd").hint("shuffle_hash")
+    among_others = spanning_links(members.join(names, "node", "left_anti"), payloads, test, workspace)
+    hosts = members.join(names, "node").select("group", "crowd").hint("shuffle_hash")
+    visits = members.join(hosts, "group").where("node != crowd").select("node", "crowd").distinct()
+    # Of two crowds, the one with the higher name visits the other.
+    guests = visits.join(crowds.toDF("member", "node").hint("merge"), "node", "left")
+    guests = guests.where("member IS NULL OR node > crowd").selectExpr("coalesce(member, node)", "crowd", "false")
+    meetings = crowds.selectExpr("node", "crowd AS leader", "true AS settled").union(guests)
+    meetings = meetings.withColumn("group", F.col("leader"))
+    return among_others.union(crowds).union(_unsettled_links(meetings, payloads, test, workspace, mutual=False))
+
+
 def _follow_leaders(
     members: DataFrame, payloads: DataFrame, test: PairTest, workspace: Workspace, smallest: int = 2
 ) -> tuple[DataFrame, DataFrame]:

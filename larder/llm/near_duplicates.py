@@ -2,7 +2,7 @@
 
 1. Documents with equal shingle sets become one node.
 2. Nodes that share an index key are compared by signature. That finds every pair within the scheme's radius,
-   and joins them into families.
+   and joins them into families. Crowds of near copies are found first, from a few keys, and indexed as one.
 3. Only the members of families are shingled again. Within a family, close pairs are confirmed on their full
    sets, and the confirmed links make the components.
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import from_binary, to_binary
 from larder.llm.corpus import join_findings, text_hash, texts_of
-from larder.llm.linking import spanning_links
+from larder.llm.linking import find_crowds, links_around_crowds, spanning_links
 from larder.llm.minhash import SignatureScheme, shingle_sets
 from larder.llm.parcels import PARCEL_SCHEMA, Buckets, pack_for_matching, repeated
 from larder.llm.tasks import Batches, map_batches, map_texts
@@ -29,6 +29,8 @@ from larder.llm.workspace import Workspace, lean_jobs, save_result
 from larder.operators.components import connected_components
 
 _SIGNATURES_AT_ONCE = 4096
+# One key from each of so many chunks is enough to gather nearly all members of a crowd.
+_CROWD_CHUNKS = 12
 
 
 def near_duplicate_components(
@@ -95,24 +97,36 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 def _families(nodes: DataFrame, scheme: SignatureScheme, workspace: Workspace) -> DataFrame:
     """The nodes that have another within the Hamming radius, each with the ``group`` that such pairs connect."""
-    buckets = Buckets.for_records(nodes.count() * scheme.symbols)
-    signatures = nodes.select("node", F.col("signature").alias("payload"))
+    signatures, close = nodes.select("node", F.col("signature").alias("payload")), partial(_close, scheme)
+    every_key = np.arange(scheme.symbols)
+    few_keys = every_key[:: scheme.chunk_length][:_CROWD_CHUNKS]
+    crowds = find_crowds(workspace.save(_shared_keys(signatures, scheme, few_keys)), signatures, close, workspace)
+    holders = signatures
+    if not crowds.isEmpty():
+        holders = signatures.join(crowds.hint("shuffle_hash"), "node", "left")
+        holders = workspace.save(holders.select(F.coalesce("crowd", "node").alias("node"), "payload"))
+    members = workspace.save(_shared_keys(holders, scheme, every_key).distinct())
+    links = links_around_crowds(members, crowds, signatures, close, workspace)
+    described = nodes.select("node", "doc_id", "text_hash", "priority")
+    return described.join(connected_components(links).toDF("node", "group").hint("shuffle_hash"), "node")
+
+
+def _shared_keys(signatures: DataFrame, scheme: SignatureScheme, places: np.ndarray) -> DataFrame:
+    """As ``group`` and ``node``, the keys at these ``places`` of a signature that another signature has too."""
+    buckets = Buckets.for_records(signatures.count() * len(places))
 
     def index(batches: Batches) -> Batches:
         for batch in batches:
             for part in pa.table(batch).sort_by("node").to_batches(_SIGNATURES_AT_ONCE):
-                keys = scheme.keys(from_binary(part["payload"])[0].reshape(-1, scheme.symbols)).ravel()
-                yield pack_for_matching(buckets, keys, keys, np.repeat(part["node"].to_numpy(), scheme.symbols))
+                keys = scheme.keys(from_binary(part["payload"])[0].reshape(-1, scheme.symbols))[:, places].ravel()
+                yield pack_for_matching(buckets, keys, keys, np.repeat(part["node"].to_numpy(), len(places)))
 
     def shared(parcels: pa.Table) -> pa.Table:
         keys, holders, _ = repeated(parcels)
-        return pa.table({"group": keys.view(np.int64), "node": holders})
+        held = pa.table({"group": keys.view(np.int64), "node": holders})
+        return held.group_by(held.column_names, use_threads=False).aggregate([])
 
-    parcels = map_batches(signatures, index, PARCEL_SCHEMA)
-    members = workspace.save(buckets.reduce(parcels, shared, "group long, node long"))
-    links = spanning_links(members.withColumn("priority", F.lit(0)), signatures, partial(_close, scheme), workspace)
-    described = nodes.select("node", "doc_id", "text_hash", "priority")
-    return described.join(connected_components(links).toDF("node", "group").hint("shuffle_hash"), "node")
+    return buckets.reduce(map_batches(signatures, index, PARCEL_SCHEMA), shared, "group long, node long")
 
 
 def _full_sets(scheme: SignatureScheme, shingle_words: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
