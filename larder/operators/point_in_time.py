@@ -8,10 +8,10 @@ A fact looks into one cell on each scale that its key uses, of which there are e
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.frames import fits_broadcast, stack
@@ -36,14 +36,7 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, key: str, at: str)
     partitions.
     """
     probes, cells = probes_and_cells(facts, versions, key, at)
-    same_cell = F.expr(f"`{key}` = _version_key AND _cell = _version_cell")
-    is_valid = F.expr(f"_starts <= `{at}` AND (_ends IS NULL OR `{at}` < _ends)")
-    # Gaps are spans too, so of a fact's several probes exactly one finds its span.
-    return (
-        probes.join(cells, same_cell & is_valid, "left")
-        .where("_scale IS NULL OR _starts IS NOT NULL")
-        .selectExpr(*(f"`{name}`" for name in (*facts.columns, *_attributes(versions, key))))
-    )
+    return _matched(probes, cells, key, at, [*facts.columns, *_attributes(versions, key)])
 
 
 def join_histories(
@@ -51,24 +44,43 @@ def join_histories(
 ) -> DataFrame:
     """:func:`point_in_time_join` with the versions of several keys, shuffling wide facts only once.
 
-    Only keys and times travel to each history. What they find there meets the facts in tasks of equal size that
-    each hold neighbouring days, so the result can be stored by ``day`` as it is. A large day is dealt over several
-    tasks by ``spread_by``. The facts are read several times and should be stored.
+    The facts go to tasks of equal size that each hold neighbouring days, so the result can be stored by ``day`` as
+    it is. A large day is dealt over several tasks by ``spread_by``. Each task is sent the versions that its facts
+    may need, once however many facts share them. The facts are read several times and should be stored.
     """
     placed, tasks = _in_tasks(facts, day, spread_by)
-    place = [day, "_task", at]
-    parts = [placed.select(*place, F.struct(*facts.drop(*place).columns).alias("_fact"))]
-    for key, versions in histories.items():
-        found = point_in_time_join(placed.select(*place, key), versions, key, at)
-        parts.append(found.select(*place, F.struct(key, *_attributes(versions, key)).alias(f"_of_{key}")))
-    rows, added = stack(parts).repartitionById(tasks, F.col("_task")), []
+    periods = placed.groupBy(F.col("_task").alias("_version_task")).agg(
+        F.min(at).alias("_earliest"), F.max(at).alias("_latest")
+    )
+    # All sides of the joins below are partitioned by task, so none is shuffled again.
+    rows = placed.repartitionById(tasks, F.col("_task"))
     for key, versions in histories.items():
-        version = F.col(f"_of_{key}")
-        alike = Window.partitionBy(*place, F.coalesce(F.col("_fact")[key], version[key]))
-        shared = rows.withColumn(f"_for_{key}", F.first(version, ignorenulls=True).over(alike))
-        rows = shared.where(version.isNull()).drop(f"_of_{key}")
-        added += [F.col(f"_for_{key}")[name].alias(name) for name in _attributes(versions, key)]
-    return rows.select("*", "_fact.*").select(*facts.columns, *added)
+        long_histories, cells = _filed(versions, key)
+        sent = _cells_by_task(_probes(placed, long_histories, [key], at), cells, periods, key)
+        scales = placed.select(key, "_task").join(long_histories, key).distinct()
+        rows = _matched(
+            _probes(rows, scales.repartitionById(tasks, F.col("_task")), [key, "_task"], at),
+            sent.repartitionById(tasks, F.col("_version_task")),
+            key,
+            at,
+            [*rows.columns, *_attributes(versions, key)],
+            within="_task = _version_task",
+        )
+    return rows.drop("_task").sortWithinPartitions(day, spread_by)
+
+
+def _cells_by_task(probes: DataFrame, cells: DataFrame, periods: DataFrame, key: str) -> DataFrame:
+    """For each ``_version_task``, the spans that reach into its period, out of the cells that its facts look into."""
+    wanted = probes.groupBy(F.col(key).alias("_version_key"), F.col("_cell").alias("_version_cell")).agg(
+        F.collect_set("_task").alias("_tasks")
+    )
+    return (
+        wanted.join(cells, ["_version_key", "_version_cell"])
+        .withColumn("_version_task", F.explode("_tasks"))
+        .join(F.broadcast(periods), "_version_task")
+        .where("_starts <= _latest AND (_ends IS NULL OR _earliest < _ends)")
+        .select("_version_task", *cells.columns)
+    )
 
 
 def _in_tasks(facts: DataFrame, day: str, spread_by: str) -> tuple[DataFrame, int]:
@@ -86,11 +98,42 @@ def _in_tasks(facts: DataFrame, day: str, spread_by: str) -> tuple[DataFrame, in
     parsed = F.from_json(F.lit(json.dumps(listed)), "array<struct<_day: int, _start: long, _width: long>>")
     days = F.broadcast(facts.sparkSession.tvf.inline(parsed))
     task = F.expr(f"int((_start + pmod(xxhash64(`{spread_by}`), _width)) DIV {share}) AS _task")
-    return facts.join(days, F.unix_date(day).eqNullSafe(F.col("_day")), "left").select(*facts.columns, task), tasks
+    placed = facts.join(days, F.unix_date(day).eqNullSafe(F.col("_day")), "left").select(*facts.columns, task)
+    # Spark may shuffle a lone partition anew for a join, which would scatter its days.
+    return placed, max(tasks, 2)
 
 
 def probes_and_cells(facts: DataFrame, versions: DataFrame, key: str, at: str) -> tuple[DataFrame, DataFrame]:
     """The join's two sides: facts by ``key`` and ``_cell``, and spans by ``_version_key`` and ``_version_cell``."""
+    long_histories, cells = _filed(versions, key)
+    return _probes(facts, long_histories, [key], at), cells
+
+
+def _probes(facts: DataFrame, long_histories: DataFrame, on: list[str], at: str) -> DataFrame:
+    """Each fact once for every ``_cell`` in which its span may be filed."""
+    return (
+        facts.join(long_histories, on, "left")
+        .withColumn("_scale", F.explode_outer(F.expr(f"if(`{at}` >= _origin, _scales, NULL)")))
+        .withColumn("_cell", F.expr(_cell_of(f"`{at}`")))
+    )
+
+
+def _matched(
+    probes: DataFrame, cells: DataFrame, key: str, at: str, columns: Sequence[str], within: str = "true"
+) -> DataFrame:
+    """Each fact once, with the ``columns`` of itself and its span. ``within`` is a further condition of the join."""
+    same_cell = F.expr(f"`{key}` = _version_key AND _cell = _version_cell AND {within}")
+    is_valid = F.expr(f"_starts <= `{at}` AND (_ends IS NULL OR `{at}` < _ends)")
+    # Gaps are spans too, so of a fact's several probes exactly one finds its span.
+    return (
+        probes.join(cells, same_cell & is_valid, "left")
+        .where("_scale IS NULL OR _starts IS NOT NULL")
+        .selectExpr(*(f"`{name}`" for name in columns))
+    )
+
+
+def _filed(versions: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The ``_origin`` and ``_scales`` of each long history, and all spans by ``_version_key`` and ``_version_cell``."""
     spans, is_small = _spans(versions, key), fits_broadcast(versions)
     long_histories = (
         spans.groupBy(key)
@@ -98,11 +141,6 @@ def probes_and_cells(facts: DataFrame, versions: DataFrame, key: str, at: str) -
         .where(f"_length > {SPANS_PER_CELL}")
     )
     long_histories = F.broadcast(long_histories) if is_small else _measured(long_histories)
-    probes = (
-        facts.join(long_histories, key, "left")
-        .withColumn("_scale", F.explode_outer(F.expr(f"if(`{at}` >= _origin, _scales, NULL)")))
-        .withColumn("_cell", F.expr(_cell_of(f"`{at}`")))
-    )
     touched = f"sequence({_cell_of('_starts')}, {_cell_of('coalesce(_ends, _starts)')})"
     cells = (
         spans.join(long_histories, key, "left")
@@ -115,7 +153,7 @@ def probes_and_cells(facts: DataFrame, versions: DataFrame, key: str, at: str) -
             *(f"`{name}`" for name in _attributes(versions, key)),
         )
     )
-    return probes, F.broadcast(cells) if is_small else cells
+    return long_histories, F.broadcast(cells) if is_small else cells
 
 
 def _spans(versions: DataFrame, key: str) -> DataFrame:

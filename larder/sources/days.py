@@ -10,6 +10,7 @@ from larder.session import with_settings
 # A writer sorts its task's rows by day, and in memory they take some twenty times the bytes of their files.
 _SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "256k"}
 _MOST_ROWS_PER_TASK = 1_250_000
+_MOST_SHARES_PER_TASK = 2
 _MOST_FILES_PER_DAY = 3
 
 # Executors compile generated code anew for every session, so each session gets only one companion.
@@ -25,12 +26,18 @@ def in_small_tasks(spark: SparkSession) -> SparkSession:
 
 
 def lies_by(rows: DataFrame, day: str) -> bool:
-    """Whether writing these rows by ``day``, as they are partitioned, makes few files and overloads no task."""
+    """Whether writing these rows by ``day``, as they are partitioned, makes few files and overloads no task.
+
+    Large tasks that share the rows evenly among the cores are not overloaded: at worst their sort puts each row on
+    disk once, which a shuffle always does.
+    """
     pieces = rows.select(F.spark_partition_id().alias("task"), day).groupBy("task", day).count()
     tasks = pieces.groupBy("task").agg(F.sum("count").alias("rows"), F.collect_list(F.struct(day)).alias("days"))
-    files = tasks.select("task", "rows", F.explode("days").alias("day"))
+    files = tasks.select("task", "rows", F.posexplode("days").alias("place", "day"))
     few = F.count("*") <= _MOST_FILES_PER_DAY * (F.size(F.collect_set("day")) + F.size(F.collect_set("task")))
-    return bool(files.agg(few & (F.max("rows") <= _MOST_ROWS_PER_TASK)).first()[0])
+    share = F.sum(F.when(F.col("place") == 0, F.col("rows"))) / rows.sparkSession.sparkContext.defaultParallelism
+    even = F.max("rows") <= F.greatest(F.lit(_MOST_ROWS_PER_TASK), _MOST_SHARES_PER_TASK * share)
+    return bool(files.agg(few & even).first()[0])
 
 
 def by_day(rows: DataFrame, day: str, arrival: str | None = None) -> DataFrame:

@@ -28,7 +28,8 @@ from larder.sources.storage import Journal, Location
 
 _WRITE_ID = "write_id"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-_CODEC = "zstd"
+# A scan cannot split a row group, so only small ones let a large file be copied in small tasks.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "250000"}
 
 # A table that is kept by key has bucket numbers where others have dates.
 Day = date | int | None
@@ -219,10 +220,10 @@ class Table:
         write_id = uuid.uuid4().hex
         folder = self._folder(write_id)
         if day_column is None:
-            rows.write.parquet(folder.path, compression=_CODEC)
+            rows.write.options(**_FILE_OPTIONS).parquet(folder.path)
             return [Write(write_id, [None])]
         rows = rows if arranged else by_day(rows, day_column)
-        rows.write.partitionBy(day_column).parquet(folder.path, compression=_CODEC)
+        rows.write.options(**_FILE_OPTIONS).partitionBy(day_column).parquet(folder.path)
         days = [_parse_day(day_folder.partition("=")[2]) for day_folder in folder.names()]
         return [Write(write_id, days)] if days else []
 

@@ -1,6 +1,7 @@
 """Measuring what a job shuffles, on made-up rows that carry a long random text."""
 
 import random
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,15 @@ def heavy_readings() -> dict[str, list[Record]]:
     return {"reefer_telemetry": [*readings, readings[0]]}
 
 
+def heavy_outlets() -> dict[str, list[Record]]:
+    """Outlets with two versions each."""
+    records = [
+        outlet("U", f"2025-0{1 + number % 2}-01", number, outlet_code=f"O{number // 2}", outlet_name=text)
+        for number, text in enumerate(long_texts(2))
+    ]
+    return {"outlet_master": records}
+
+
 def times_shuffled(spark: SparkSession, job: Callable[[], object]) -> float:
     """The bytes that ``job`` shuffles, as a multiple of those of one set of long texts."""
     context = spark.sparkContext._jsc.sc()
@@ -43,3 +53,17 @@ def times_shuffled(spark: SparkSession, job: Callable[[], object]) -> float:
     before = written()
     job()
     return (written() - before) / (ROWS * TEXT_BYTES)
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows that ``job`` sends through all its shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
