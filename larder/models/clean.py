@@ -28,7 +28,7 @@ def dim_product(log: DataFrame) -> DataFrame:
 
 def master_versions(log: DataFrame, key: str) -> DataFrame:
     """A master's history as it is stored: with its deletes, which a later load needs to place late records."""
-    return close_versions(open_versions(log.drop("extract_date")), key)
+    return close_versions(open_versions(log.drop("extract_date")), key, wide=True)
 
 
 def order_states(records: DataFrame) -> DataFrame:

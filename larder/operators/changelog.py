@@ -38,9 +38,12 @@ def open_versions(log: DataFrame) -> DataFrame:
     ).drop("__op", "__op_ts", "__seq")
 
 
-def close_versions(versions: DataFrame, key: str) -> DataFrame:
-    """End each version where the key's next one starts. Tied times give zero-length versions."""
-    closed = with_next(versions, "valid_to", "valid_from", [key], "valid_from", "version_seq")
+def close_versions(versions: DataFrame, key: str, wide: bool = False) -> DataFrame:
+    """End each version where the key's next one starts. Tied times give zero-length versions.
+
+    ``wide`` is for storing all columns: the versions of a short history are shuffled only once.
+    """
+    closed = with_next(versions, "valid_to", "valid_from", [key], "valid_from", "version_seq", wide)
     return closed.withColumn("is_current", F.col("valid_to").isNull())
 
 

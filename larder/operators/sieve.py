@@ -22,10 +22,10 @@ def split_by_keys(rows: DataFrame, named: DataFrame, keys: Sequence[str]) -> tup
     return _split(rows, F.xxhash64(*keys), named.select(F.xxhash64(*keys).alias("hash")))
 
 
-def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows that may share their ``keys`` with another, and those that certainly do not. Only hashes shuffle."""
+def split_repeated(rows: DataFrame, keys: Sequence[str], more_than: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may occur ``more_than`` so many times, and all others. Only hashes shuffle."""
     counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    return _split(rows, F.xxhash64(*keys), counts.where(F.col("count") > 1))
+    return _split(rows, F.xxhash64(*keys), counts.where(F.col("count") > more_than))
 
 
 def _split(rows: DataFrame, own_hash: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,18 +11,30 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import date_of
 from larder.operators.frames import stack
+from larder.operators.sieve import split_repeated
 
 # Even the rows of one key at one instant may be too many for a task, so they are split by sequence number.
 TIE_BLOCK = 1 << 16
 
+# A key with no more rows than this is no burden to one task.
+SHORT_TIMELINE = 1 << 12
+
 
 def with_next(
-    rows: DataFrame, name: str, value: str, keys: Sequence[str], time: str, seq: str | None = None
+    rows: DataFrame, name: str, value: str, keys: Sequence[str], time: str, seq: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Add ``name``: ``value`` in the key's next row by ``time`` and then the integer ``seq``, as ``lead`` would.
 
     Leave out ``seq`` if no key has a time twice.
+
+    ``wide`` rows are cheaper to read three times than to shuffle in every pass. Their keys are counted first, and
+    only long timelines take more than one pass.
     """
+    if wide:
+        long, short = split_repeated(rows, keys, more_than=SHORT_TIMELINE)
+        in_order = Window.partitionBy(*keys).orderBy(time, *([seq] if seq else []))
+        at_once = short.withColumn(name, F.lead(value).over(in_order))
+        return at_once.unionByName(with_next(long, name, value, keys, time, seq))
     return _with_neighbour(rows, name, value, keys, time, seq, F.lead)
 
 

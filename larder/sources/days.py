@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from larder.session import with_settings
 
-# A writer sorts its task's rows by day, and in memory they take some twenty times the bytes of their files.
-_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "256k"}
+# A writer sorts its task's rows by day, and in memory they take up to forty times the bytes of their files.
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.openCostInBytes": "256k"}
 _MOST_ROWS_PER_TASK = 1_250_000
 _MOST_SHARES_PER_TASK = 2
 _MOST_FILES_PER_DAY = 3
