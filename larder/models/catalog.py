@@ -132,15 +132,22 @@ def derive(raw: RawData, name: str) -> DataFrame:
 
 
 def materialize(raw: RawData, warehouse: Warehouse, names: Iterable[str]) -> None:
-    """Store just these models, straight from the raw input, in place of earlier ones."""
+    """Store just these models, straight from the raw input, in place of earlier ones.
+
+    A history that another of them needs is stored first and read back, so that its log is replayed once.
+    """
     names = list(names)
     if any(MODELS[name].day_column for name in names):
         raw = raw.for_copying()
+    sources = {source for name in names for source in MODELS[name].inputs}
+    shared = [name for name in names if name in sources and MODELS[name].layer == CLEAN]
 
     def whole(name: str) -> DataFrame:
-        if name in MODELS and MODELS[name].wide:
-            return MODELS[name].to_store(*map(whole, MODELS[name].inputs))
-        return derive(raw, name)
+        if name not in MODELS:
+            return raw.read(name)
+        if name in shared:
+            return table_of(warehouse, name).read()
+        return without_deletes(MODELS[name].to_store(*map(whole, MODELS[name].inputs)))
 
     def store(name: str) -> None:
         model = MODELS[name]
@@ -155,4 +162,5 @@ def materialize(raw: RawData, warehouse: Warehouse, names: Iterable[str]) -> Non
                 rows = model.arrange(rows, raw.read(feed), schemas.DAY_COLUMNS[feed])
             table_of(warehouse, name).replace(rows, model.day_column, arranged=True)
 
-    run_together(warehouse.spark, (partial(store, name) for name in names))
+    for batch in (shared, [name for name in names if name not in shared]):
+        run_together(warehouse.spark, (partial(store, name) for name in batch))
